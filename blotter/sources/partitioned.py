@@ -1,0 +1,107 @@
+"""Plain partitioned Parquet that can be changed folder by folder and survives a stop at any moment.
+
+Spark's dynamic partition overwrite swaps folders one at a time, so a stop in its commit can lose rows
+that exist nowhere else. New folder contents are therefore staged first and noted in a marker file; the
+next change begins by finishing whatever the marker names. A table has one writer at a time.
+"""
+
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from blotter.sources import files
+from blotter.sources.tables import from_rows, read_parquet, write_table
+
+MAX_FOLDERS = 100_000
+
+Folders = Sequence[int | None]
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A Parquet table with one folder per value of the integer column `partition`, a year or a bucket."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partition: str
+
+    def read(self, folders: Folders | None = None) -> DataFrame:
+        """The whole table, or the given folders only. A table that was never written is empty."""
+        if not files.exists(self.spark, self.path):
+            return from_rows(self.spark, [], self.schema)
+        table = read_parquet(self.spark, self.path, self.schema)
+        if folders is None:
+            return table
+        wanted = F.col(self.partition).isin([value for value in folders if value is not None])
+        return table.where(wanted | F.isnull(self.partition) if None in folders else wanted)
+
+    def folders_of(self, rows: DataFrame) -> Folders:
+        """The folders in which `rows` belong."""
+        found = rows.select(self.partition).distinct().limit(MAX_FOLDERS + 1).collect()
+        if len(found) > MAX_FOLDERS:
+            raise ValueError(f"{self.partition} has too many values to name folders")
+        return [value for (value,) in found]
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Start the table afresh with `rows`."""
+        write_table(rows.select(*self.schema.names), self.path, [self.partition])
+
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` and leave the existing files alone."""
+        rows.select(*self.schema.names).write.parquet(self.path, mode="append", partitionBy=self.partition)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Insert `changes`, each in place of the stored row with its `keys`; null keys match each other.
+
+        The keys must determine the folder. `changes` is read more than once, so pass a materialized table.
+        """
+        changed = changes.select(F.struct(*keys).alias("_changed"))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            kept = stored.join(changed, F.struct(*keys) == F.col("_changed"), "left_anti")
+            return kept.unionByName(changes).hint("rebalance", self.partition)
+
+        self.rewrite(self.folders_of(changes), merge)
+
+    def rewrite(self, folders: Folders, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of `folders` by `change(those rows)`. No other folder is read or written."""
+        self.recover()
+        if not folders:
+            return
+        rows = change(self.read(folders)).select(*self.schema.names)
+        if not files.exists(self.spark, self.path):
+            self.append(rows)
+            return
+        with files.staging_folder(self.spark, self.path) as staging:
+            pending = {"staged": f"{staging}/rows", "folders": list(folders)}
+            write_table(rows, pending["staged"])
+            files.write_text(self.spark, self._marker, json.dumps(pending))
+            self._publish(**pending)
+
+    def recover(self) -> None:
+        """Finish a change that was stopped after it had been staged."""
+        try:
+            pending = json.loads(files.read_text(self.spark, self._marker))
+        except json.JSONDecodeError:
+            # An empty or half-written marker means that no folder is in mid-change.
+            return
+        self._publish(**pending)
+
+    @property
+    def _marker(self) -> str:
+        return f"{self.path}/_pending.json"
+
+    def _publish(self, staged: str, folders: Folders) -> None:
+        rows = read_parquet(self.spark, staged, self.schema)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
+        # A dynamic overwrite passes over the folders that have lost their last row.
+        for value in set(folders) - set(self.folders_of(rows)):
+            name = "__HIVE_DEFAULT_PARTITION__" if value is None else int(value)
+            write_table(rows.drop(self.partition).limit(0), f"{self.path}/{self.partition}={name}")
+        files.write_text(self.spark, self._marker, "")
