@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import ColumnLike, column
+from blotter.functions.columns import ColumnLike, column, name_at
 
 # Spanish display names, in calendar order; the week starts on Sunday.
 MONTH_ABBREVIATIONS = ("Ene", "Feb", "Mar", "Abr", "May", "Jun", "Jul", "Ago", "Sep", "Oct", "Nov", "Dic")
@@ -58,8 +58,7 @@ def parse_hour(clock_time: ColumnLike) -> Column:
 
 def day_period(hour: ColumnLike) -> Column:
     """The name of the period of the day that holds an hour from 0 to 23."""
-    by_hour = [name for name, (first, last) in DAY_PERIODS.items() for _ in range(first, last + 1)]
-    return F.get(F.lit(by_hour), column(hour))
+    return name_at(hour, [name for name, (first, last) in DAY_PERIODS.items() for _ in range(first, last + 1)])
 
 
 def is_weekend(day: ColumnLike) -> Column:
@@ -69,7 +68,7 @@ def is_weekend(day: ColumnLike) -> Column:
 
 def calendar_label(index: ColumnLike, names: Sequence[str]) -> Column:
     """The name of a month or weekday numbered from 1; null outside the list."""
-    return F.get(F.lit(list(names)), column(index) - 1)
+    return name_at(column(index) - 1, names)
 
 
 def month_start(year: ColumnLike, month: ColumnLike) -> Column:

@@ -1,7 +1,7 @@
 """Small helpers for naming columns and building expressions from Python values."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 ColumnLike = Column | str
 
 
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier, safe with dots, spaces and backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(ref: ColumnLike) -> Column:
-    """The top-level column with exactly this name, dots and backticks included; expressions pass through."""
-    return F.col("`" + ref.replace("`", "``") + "`") if isinstance(ref, str) else ref
+    """The top-level column with exactly this name; expressions pass through."""
+    return F.col(quoted(ref)) if isinstance(ref, str) else ref
 
 
 def named(expressions: Mapping[str, Column]) -> list[Column]:
@@ -20,6 +25,11 @@ def named(expressions: Mapping[str, Column]) -> list[Column]:
     return [expression.alias(name) for name, expression in expressions.items()]
 
 
+def struct_of(names: Iterable[str]) -> Column:
+    """The named columns as one struct."""
+    return F.expr(f"struct({', '.join(map(quoted, names))})")
+
+
 def add_up(terms: Iterable[Column]) -> Column:
     """The sum of several expressions within a row."""
     return reduce(operator.add, terms)
@@ -30,6 +40,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def name_at(position: ColumnLike, names: Sequence[str]) -> Column:
+    """The entry of `names` at a zero-based position; null outside the list."""
+    return F.get(F.lit(list(names)).cast("array<string>"), column(position))
+
+
 def translate(key: ColumnLike, table: Mapping[object, object]) -> Column:
     """The value or expression that `table` lists for `key`; null for any other key."""
     source = column(key)

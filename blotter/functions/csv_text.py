@@ -38,29 +38,32 @@ def closes_quote(line: ColumnLike) -> Column:
 
 def has_odd_quotes(line: ColumnLike) -> Column:
     """True if the line holds an odd number of double quotes."""
-    return F.regexp_count(column(line), F.lit('"')).bitwiseAND(1) == 1
+    text = column(line)
+    return text.contains('"') & (F.regexp_count(text, F.lit('"')).bitwiseAND(1) == 1)
 
 
-def raw_fields(record: ColumnLike) -> Column:
-    """The fields of a well-formed record, still with their enclosing quotes."""
+def split_fields(record: ColumnLike, width: int) -> Column:
+    """A record's fields without their quotes. The array has `width` elements only if the record is well formed.
+
+    Most records hold no quotes and are simply cut at the commas; only the others meet a regular expression.
+    """
     text = column(record)
-    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ","))
+    is_plain = ~(text.contains('"') | text.contains("\n") | text.contains("\r"))
+    raw_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(is_plain, F.split(text, ",")).when(is_well_formed(text, width), F.transform(raw_fields, _unquote))
 
 
-def unquote(field: ColumnLike) -> Column:
-    """A field's text, without enclosing quotes and with doubled quotes made single; null if empty."""
-    text = column(field)
-    inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-    return F.when(text.isin("", '""'), None).when(text.startswith('"'), inner).otherwise(text)
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def strict_cast(text: ColumnLike, data_type: DataType) -> Column:
-    """Read plain digits, a plain decimal or a real `yyyy-MM-dd` day; anything else gives null."""
+    """Read non-empty text, plain digits, a plain decimal or a real `yyyy-MM-dd` day; anything else gives null."""
     source = column(text)
     if isinstance(data_type, StringType):
-        return source
+        return F.when(source != "", source)
     for family, form in _READABLE_FORMS.items():
         if isinstance(data_type, family):
-            return F.when(source.rlike(form), source.try_cast(data_type))
+            return F.when(source.rlike(form), source.try_cast(data_type.simpleString()))
     raise TypeError(f"No strict text form for {data_type.simpleString()}")

@@ -1,0 +1,69 @@
+"""What a task does with its shard during an epoch: measure a network's loss and improve its weights.
+
+A shard is a matrix whose rows hold the network's inputs followed by its targets.
+"""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+
+from blotter.models.network import DenseNetwork, softmax
+
+# Given outputs and targets, the summed loss of the rows and each row's gradient with respect to its outputs.
+Objective = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray]]
+
+_EVALUATION_ROWS = 1_024
+
+# Adam's usual decay rates for the gradient and its square.
+_MOMENTUM_DECAY, _ENERGY_DECAY = 0.9, 0.999
+
+
+def squared_error(outputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
+    """For regression: a row's loss is the mean squared error of its outputs."""
+    errors, width = outputs - targets, outputs.shape[1]
+    return np.sum(errors * errors, dtype=np.float64) / width, errors * (2 / width)
+
+
+def cross_entropy(outputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
+    """For classification: a row's only target is its class code."""
+    gradients = softmax(outputs)
+    true_class = np.arange(len(outputs)), targets[:, 0].astype(np.intp)
+    loss = -np.log(np.maximum(gradients[true_class], 1e-7)).sum(dtype=np.float64)
+    gradients[true_class] -= 1
+    return loss, gradients
+
+
+def total_loss(network: DenseNetwork, rows: np.ndarray, objective: Objective) -> float:
+    """The loss summed over the rows."""
+    total = 0.0
+    for first in range(0, len(rows), _EVALUATION_ROWS):
+        inputs, targets = np.hsplit(rows[first : first + _EVALUATION_ROWS], [network.n_inputs])
+        total += objective(network.activations(inputs)[-1], targets)[0]
+    return total
+
+
+def gradient(network: DenseNetwork, rows: np.ndarray, objective: Objective) -> np.ndarray:
+    """The gradient of `total_loss`, in the order of the network's parameters."""
+    *inputs, outputs = network.activations(rows[:, : network.n_inputs])
+    error = objective(outputs, rows[:, network.n_inputs :])[1]
+    parts = []
+    for depth in reversed(range(len(inputs))):
+        parts = [error.sum(axis=0), (inputs[depth].T @ error).ravel(), *parts]
+        if depth:
+            error = (error @ network.layers[depth][1:].T) * (inputs[depth] > 0)
+    return np.concatenate(parts)
+
+
+def adam_pass(start: DenseNetwork, rows: np.ndarray, objective: Objective, batch_size: int, rate: float) -> np.ndarray:
+    """The parameters after one pass of Adam (Kingma and Ba, 2015) over the rows."""
+    parameters = start.parameters()
+    network = start.with_parameters(parameters)
+    momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
+    for step, first in enumerate(range(0, len(rows), batch_size), 1):
+        slope = gradient(network, rows[first : first + batch_size], objective) / batch_size
+        momentum += (1 - _MOMENTUM_DECAY) * (slope - momentum)
+        energy += (1 - _ENERGY_DECAY) * (slope * slope - energy)
+        step_size = rate * math.sqrt(1 - _ENERGY_DECAY**step) / (1 - _MOMENTUM_DECAY**step)
+        parameters -= step_size * momentum / (np.sqrt(energy) + 1e-8)
+    return parameters

@@ -17,6 +17,7 @@ from blotter.errors import NoTrainingDataError
 from blotter.operators.ordering import first_rows
 from blotter.operators.splits import SEED
 from blotter.sources.tables import from_rows
+from blotter.workspace import shared_dir
 
 REGRESSORS = {
     # A vanishing penalty keeps the normal equations solvable when a rolling mean repeats the lags.
@@ -24,12 +25,18 @@ REGRESSORS = {
     "forest": partial(RandomForestRegressor, numTrees=50, maxDepth=5, minInstancesPerNode=5, seed=SEED),
     "boosted": partial(GBTRegressor, maxIter=30, maxDepth=3, subsamplingRate=0.8, seed=SEED),
     "boosted_tuned": partial(
-        GBTRegressor, maxIter=800, maxDepth=6, stepSize=0.02, subsamplingRate=0.6, featureSubsetStrategy="0.9", seed=SEED
+        GBTRegressor,
+        maxIter=800,
+        maxDepth=6,
+        stepSize=0.02,
+        subsamplingRate=0.6,
+        featureSubsetStrategy="0.9",
+        seed=SEED,
     ),
 }
 
 CLASSIFIERS = {
-    "logistic": partial(LogisticRegression, maxIter=200, tol=1e-8),
+    "logistic": partial(LogisticRegression, maxIter=200),
     "forest": partial(
         RandomForestClassifier, numTrees=20, maxDepth=7, minInstancesPerNode=5, featureSubsetStrategy="0.6", seed=SEED
     ),
@@ -41,6 +48,8 @@ _RAW, _SCALED, _INPUTS = "_raw_inputs", "_scaled_inputs", "_inputs"
 def _fit(train: DataFrame, numeric: Sequence[str], unscaled: Sequence[str], estimator: Estimator) -> PipelineModel:
     if train.isEmpty():
         raise NoTrainingDataError("There are no train rows to learn from")
+    # Boosting cuts its lineage with reliable checkpoints, provided that the session has a folder for them.
+    shared_dir(train.sparkSession)
     stages = [
         VectorAssembler(inputCols=list(numeric), outputCol=_RAW),
         StandardScaler(inputCol=_RAW, outputCol=_SCALED, withMean=True),
@@ -85,11 +94,12 @@ def load_model(path: str) -> PipelineModel:
 
 def model_sizes(spark: SparkSession, models: Mapping[str, PipelineModel]) -> DataFrame:
     """Each model's parameters: the nodes of its trees, or its coefficients and intercept."""
-    fitted = {name: model.stages[-1] for name, model in models.items()}
-    rows = [
-        (name, model.totalNumNodes if is_tree_model(models[name]) else len(model.coefficients) + 1)
-        for name, model in fitted.items()
-    ]
+
+    def size(model: PipelineModel) -> int:
+        fitted = model.stages[-1]
+        return fitted.totalNumNodes if is_tree_model(model) else len(fitted.coefficients) + 1
+
+    rows = [(name, size(model)) for name, model in models.items()]
     return from_rows(spark, rows, "model_name string, num_parameters long")
 
 

@@ -9,14 +9,14 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from blotter.models.arima import ArimaFit, Order, fit_arima
 from blotter.models.learners import Regressor
-from blotter.operators.series import DAY, TOTAL, FeatureSpec
+from blotter.operators.series import DAY, TOTAL, FeatureSpec, timeline
 from blotter.operators.splits import FUTURE, SPLIT, TEST, TRAIN
 from blotter.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, schema_of
 
@@ -142,13 +142,14 @@ def backtest_by_year(
             before, during = year < test_year, year == test_year
             if before.sum() >= min_train:
                 errors = totals[during] - learner(inputs[before], totals[before]).predict(inputs[during])
-                scores = np.abs(errors).mean(), np.sqrt(np.mean(errors**2)), np.abs(totals - last_week)[during].mean()
-                folds.append((int(test_year), int(before.sum()), int(during.sum()), *scores))
+                mae, rmse = np.abs(errors).mean(), np.sqrt(np.mean(errors**2))
+                naive_mae = np.abs(totals - last_week)[during].mean()
+                folds.append((int(test_year), int(before.sum()), int(during.sum()), mae, rmse, naive_mae))
         return {"folds": folds}
 
     fold = schema_of(test_year=INT, n_train=LONG, n_test=LONG, mae=DOUBLE, rmse=DOUBLE, naive_mae=DOUBLE)
     rows = model_rows(series.withColumn(SPLIT, F.lit(TEST)), keys, spec).withColumns(
-        {"year": F.year(DAY), "last_week": F.lag(TOTAL, WEEK).over(Window.partitionBy(*keys).orderBy(DAY))}
+        {"year": F.year(DAY), "last_week": F.lag(TOTAL, WEEK).over(timeline(keys))}
     )
     return for_each_series(rows, keys, fit, schema_of(folds=ArrayType(fold))).select(*keys, F.inline("folds"))
 

@@ -1,6 +1,6 @@
 """Forecasting with one MLlib model for all series."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import named
 from blotter.models.mllib import fit_regressor, predict
+from blotter.operators.joins import enrich, fits_broadcast
 from blotter.operators.ordering import first_rows
 from blotter.operators.scaling import fit_scaler, scale, unscale
 from blotter.operators.series import DAY, TOTAL, FeatureSpec
@@ -23,12 +24,12 @@ def recursive_forecast(
     keys: Sequence[str],
     spec: FeatureSpec,
     steps: int = 12,
-    add_known: Callable[[DataFrame], DataFrame] | None = None,
+    calendar: DataFrame | None = None,
 ) -> DataFrame:
     """Predict the `steps` days after each series' last, feeding each prediction into the next day's features.
 
     All series advance together, as one row each that carries its recent totals. Days before a short series
-    count 0. `add_known` supplies the columns in `spec.known` for a table with `fecha`.
+    count 0. `calendar` gives the columns in `spec.known` for each `fecha` that is forecast.
     """
     recent = first_rows(series, [F.desc(DAY)], spec.memory, keys)
     newest_first = F.sort_array(F.collect_list(F.struct("rank_no", TOTAL)))[TOTAL].cast("array<double>")
@@ -36,15 +37,19 @@ def recursive_forecast(
 
     features = named(spec.from_history(lambda k: F.col("history")[k - 1]) | spec.from_calendar())
     state = state.withColumn("history", F.concat("history", F.array_repeat(F.lit(0.0), spec.memory)))
+    is_small = calendar is not None and fits_broadcast(calendar)
     for step in range(steps):
         if step % _STEPS_PER_CHECKPOINT == 0:
             state = materialize(state)
-        day = state.withColumn(DAY, F.date_add(DAY, 1)).select("*", *features)
-        scored = predict(model, add_known(day) if add_known else day)
+        next_day = state.withColumn(DAY, F.date_add(DAY, 1)).select("*", *features)
+        if calendar is not None:
+            next_day = enrich(next_day, calendar, [DAY], "left", broadcast=is_small)
+        scored = predict(model, next_day)
         state = scored.select(*keys, DAY, F.array_prepend("history", F.col("prediction")).alias("history"))
 
     days = state.select(*keys, DAY, F.posexplode(F.slice("history", 1, steps)).alias("back", "prediction"))
-    return days.select(*keys, (steps - F.col("back")).alias("step_no"), F.date_sub(DAY, "back").alias(DAY), "prediction")
+    step_no, day = steps - F.col("back"), F.date_sub(DAY, "back")
+    return days.select(*keys, step_no.alias("step_no"), day.alias(DAY), "prediction")
 
 
 def scaled_forecast(frame: DataFrame, keys: Sequence[str], features: Sequence[str], kind: str = "linear") -> DataFrame:
@@ -56,6 +61,9 @@ def scaled_forecast(frame: DataFrame, keys: Sequence[str], features: Sequence[st
     rows = materialize(frame.withColumn("target", F.col(TOTAL)))
     scaler = materialize(fit_scaler(rows.where(in_split(TRAIN)), [*features, "target"], "range", keys))
     scaled = scale(rows, scaler, keys).where(F.isnotnull("target"))
+    held_out = scaled.where(~in_split(TRAIN))
+    if held_out.isEmpty():
+        return held_out.select(*keys, DAY, TOTAL, F.col("target").alias("prediction"))
     model = fit_regressor(scaled.where(in_split(TRAIN)), features, "target", kind)
-    predicted = predict(model, scaled.where(~in_split(TRAIN))).select(*keys, DAY, TOTAL, "prediction")
+    predicted = predict(model, held_out).select(*keys, DAY, TOTAL, "prediction")
     return unscale(predicted, scaler, "prediction", "target", keys)

@@ -1,15 +1,17 @@
 """Data-parallel training of dense networks, with early stopping.
 
 The examples are dealt into equal shards of bounded size and cached as matrices. In each epoch every task
-improves the current weights on its own shard with Adam, and the results are averaged (McMahan et al.,
-2017). Only weights move between epochs, and a lost shard is rebuilt from its lineage.
+improves the current weights on its own shard, and the results are averaged (McMahan et al., 2017). Only
+weights move between epochs, and a lost shard is rebuilt from its lineage.
 
 MLlib's perceptron is not used because it has no regression output, no rectified units and no way to watch
 a validation set while it trains.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,33 +22,21 @@ from pyspark.sql import functions as F
 
 from blotter.errors import NoTrainingDataError
 from blotter.functions.matrices import to_matrix
-from blotter.models.network import DenseNetwork, softmax
+from blotter.models.descent import Objective, adam_pass, total_loss
+from blotter.models.network import DenseNetwork
 from blotter.operators.splits import SEED, TRAIN, VALIDATION, in_split
 from blotter.sources.tables import from_rows
 
+log = logging.getLogger(__name__)
+
 MAX_SHARD_ROWS = 250_000
 MIN_SHARD_ROWS = 4_000
-FAN_IN = 32
-
-_EVALUATION_ROWS = 1_024
-_PARTIAL_SUMS = "shard int, vector binary"
-
-# Given outputs and targets, the summed loss of the rows and each row's gradient with respect to its outputs.
-Objective = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray]]
-
-
-def squared_error(outputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
-    """For regression: a row's loss is the mean squared error of its outputs."""
-    errors, width = outputs - targets, outputs.shape[1]
-    return np.sum(errors * errors, dtype=np.float64) / width, errors * (2 / width)
 
+# No process adds up the results of more than this many shards.
+FAN_IN = 32
 
-def cross_entropy(outputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
-    """For classification: a row's only target is its class code."""
-    gradients, own = softmax(outputs), (np.arange(len(outputs)), targets[:, 0].astype(np.intp))
-    loss = -np.log(np.maximum(gradients[own], 1e-7)).sum(dtype=np.float64)
-    gradients[own] -= 1
-    return loss, gradients
+_SHARD = "shard int, width long, train binary, validation binary"
+_PARTIAL_SUM = "shard int, vector binary"
 
 
 @dataclass(frozen=True)
@@ -82,43 +72,47 @@ class Training:
         return from_rows(spark, rows, "round_no int, loss double, val_loss double, is_best boolean")
 
 
+class _Shards(NamedTuple):
+    table: DataFrame
+    count: int
+
+
 def train_network(
     examples: DataFrame,
     start: DenseNetwork,
     objective: Objective,
     schedule: Schedule,
-    on_gain: Callable[[DenseNetwork], object] | None = None,
+    on_gain: Callable[[int, DenseNetwork], object] | None = None,
 ) -> Training:
     """Train from `start` on rows of `split_name` and the arrays `features` and `target`.
 
-    Validation rows only decide when to stop; if there are none, the training loss does. `on_gain` is given
-    each network that beats all before it.
+    Validation rows only decide when to slow down and stop; if there are none, the training loss does.
+    `on_gain` is given the number and the network of each epoch that beats all before it.
     """
-    shards, n_shards = _deal(examples, start.n_inputs)
-    shards.persist()
-    try:
-        rate, history, best, best_epoch = schedule.learning_rate, [], start, 0
-        _, network = _run_epoch(shards, n_shards, start, objective, schedule, 0, rate)
+    rate, history = schedule.learning_rate, []
+    best, best_epoch = start, 0
+    with _dealt(examples) as shards:
+        _, network = _run_epoch(shards, start, objective, schedule, 0, rate)
         for number in range(1, schedule.max_epochs + 1):
             # One job measures this epoch's network and already trains the next one.
-            losses, successor = _run_epoch(shards, n_shards, network, objective, schedule, number, rate)
+            losses, successor = _run_epoch(shards, network, objective, schedule, number, rate)
             history.append(losses)
+            log.info("Epoch %d: loss %.6g, validation loss %.6g", number, *losses)
             if number == 1 or losses.val_loss < history[best_epoch - 1].val_loss:
                 best, best_epoch = network, number
                 if on_gain:
-                    on_gain(best)
+                    on_gain(number, network)
             elif number - best_epoch >= schedule.patience:
                 break
             else:
                 rate *= schedule.slowdown
             network = successor
-        return Training(best, best_epoch, tuple(history))
-    finally:
-        shards.unpersist()
+    return Training(best, best_epoch, tuple(history))
 
 
-def _deal(examples: DataFrame, n_inputs: int) -> tuple[DataFrame, int]:
-    """One row per shard. Rows are dealt in turn, so neither a hot class nor copies can overfill a shard."""
+@contextmanager
+def _dealt(examples: DataFrame) -> Iterator[_Shards]:
+    """Cache one row per shard. Rows are dealt in turn, so neither a hot class nor copies can overfill one."""
     used = examples.where(in_split(TRAIN, VALIDATION))
     n_rows, n_train = used.agg(F.count("*"), F.count_if(in_split(TRAIN))).first()
     if not n_train:
@@ -126,80 +120,59 @@ def _deal(examples: DataFrame, n_inputs: int) -> tuple[DataFrame, int]:
     cores = examples.sparkSession.sparkContext.defaultParallelism
     n_shards = max(math.ceil(n_rows / MAX_SHARD_ROWS), min(cores, math.ceil(n_rows / MIN_SHARD_ROWS)))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (parts := list(batches)):
-            return
-        # Sorting by content makes the shard the same in whatever order the shuffle delivered it.
-        table = pa.Table.from_batches(parts).sort_by("digest")
-        rows = to_matrix(table["values"], len(table["values"][0]))
-        is_train = table["is_train"].to_numpy()
-        yield pa.record_batch(
-            {
-                "shard": parts[0]["shard"][:1],
-                "width": [rows.shape[1]],
-                "train": [rows[is_train].tobytes()],
-                "validation": [rows[~is_train].tobytes()],
-            }
-        )
-
     values = F.concat("features", "target").cast("array<float>")
     dealt = used.select(in_split(TRAIN).alias("is_train"), values.alias("values")).repartition(n_shards)
     tagged = dealt.withColumns({"shard": F.spark_partition_id(), "digest": F.xxhash64("values")})
-    return tagged.mapInArrow(pack, "shard int, width long, train binary, validation binary"), n_shards
+    shards = tagged.mapInArrow(_pack, _SHARD).persist()
+    try:
+        yield _Shards(shards, n_shards)
+    finally:
+        shards.unpersist()
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = list(batches)
+    if not parts:
+        return
+    # Sorting by content makes the shard the same in whatever order the shuffle delivered it.
+    table = pa.Table.from_batches(parts).sort_by("digest")
+    rows = to_matrix(table["values"], len(table["values"][0]))
+    is_train = table["is_train"].to_numpy()
+    yield pa.record_batch(
+        {
+            "shard": parts[0]["shard"][:1],
+            "width": [rows.shape[1]],
+            "train": [rows[is_train].tobytes()],
+            "validation": [rows[~is_train].tobytes()],
+        }
+    )
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for shard, width, *matrices in zip(*batch.columns, strict=True):
+            train, validation = (np.frombuffer(matrix.as_buffer(), np.float32) for matrix in matrices)
+            yield shard.as_py(), train.reshape(-1, width.as_py()), validation.reshape(-1, width.as_py())
 
 
 def _run_epoch(
-    shards: DataFrame,
-    n_shards: int,
-    network: DenseNetwork,
-    objective: Objective,
-    schedule: Schedule,
-    number: int,
-    rate: float,
+    shards: _Shards, network: DenseNetwork, objective: Objective, schedule: Schedule, number: int, rate: float
 ) -> tuple[Epoch, DenseNetwork]:
     """The losses of `network`, and the average of the networks that the shards train from it."""
     compact = network.with_parameters(network.parameters().astype(np.float32))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (row for batch in batches for row in batch.to_pylist()):
-            train, validation = (
-                np.frombuffer(shard[split], np.float32).reshape(-1, shard["width"]) for split in (TRAIN, VALIDATION)
-            )
-            order = np.random.default_rng([schedule.seed, number, shard["shard"]]).permutation(len(train))
-            trained = _adam_pass(compact, train[order], objective, schedule.batch_size, rate)
-            totals = [len(train), len(validation), *(_total_loss(compact, rows, objective) for rows in (train, validation))]
-            yield _partial_sum(shard["shard"], np.concatenate([totals, len(train) * trained.astype(np.float64)]))
-
-    sums = _sum_vectors(shards.mapInArrow(work, _PARTIAL_SUMS), n_shards)
-    (n_train, n_validation, loss, val_loss), weighted = sums[:4].tolist(), sums[4:]
+        for shard, train, validation in _unpack(batches):
+            order = np.random.default_rng([schedule.seed, number, shard]).permutation(len(train))
+            trained = adam_pass(compact, train[order], objective, schedule.batch_size, rate).astype(np.float64)
+            sizes = len(train), len(validation)
+            losses = total_loss(compact, train, objective), total_loss(compact, validation, objective)
+            yield _partial_sum(shard, np.concatenate([sizes, losses, len(train) * trained]))
+
+    sums = _sum_vectors(shards.table.mapInArrow(work, _PARTIAL_SUM), shards.count)
+    n_train, n_validation, loss, val_loss = sums[:4].tolist()
     losses = Epoch(loss / n_train, val_loss / n_validation if n_validation else loss / n_train)
-    return losses, network.with_parameters(weighted / n_train)
-
-
-def _total_loss(network: DenseNetwork, rows: np.ndarray, objective: Objective) -> float:
-    chunks = (rows[first : first + _EVALUATION_ROWS] for first in range(0, len(rows), _EVALUATION_ROWS))
-    split = network.n_inputs
-    return sum(objective(network(chunk[:, :split]), chunk[:, split:])[0] for chunk in chunks)
-
-
-def _adam_pass(start: DenseNetwork, rows: np.ndarray, objective: Objective, batch_size: int, rate: float) -> np.ndarray:
-    """The parameters after one pass of Adam (Kingma and Ba, 2015) over `rows`."""
-    parameters = start.parameters()
-    gradient, momentum, energy = np.zeros((3, len(parameters)), np.float32)
-    network, slopes = start.with_parameters(parameters), start.with_parameters(gradient)
-    for step, first in enumerate(range(0, len(rows), batch_size), 1):
-        batch = rows[first : first + batch_size]
-        *inputs, outputs = network.activations(batch[:, : network.n_inputs])
-        error = objective(outputs, batch[:, network.n_inputs :])[1] / batch_size
-        for depth in reversed(range(len(inputs))):
-            slopes.layers[depth][0] = error.sum(axis=0)
-            np.matmul(inputs[depth].T, error, out=slopes.layers[depth][1:])
-            if depth:
-                error = (error @ network.layers[depth][1:].T) * (inputs[depth] > 0)
-        momentum += 0.1 * (gradient - momentum)
-        energy += 0.001 * (gradient * gradient - energy)
-        parameters -= rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step) * momentum / (np.sqrt(energy) + 1e-8)
-    return parameters
+    return losses, network.with_parameters(sums[4:] / n_train)
 
 
 def _partial_sum(shard: int, vector: np.ndarray) -> pa.RecordBatch:
@@ -211,12 +184,13 @@ def _add_rows(table: pa.Table) -> np.ndarray:
 
 
 def _sum_vectors(partial_sums: DataFrame, n_rows: int) -> np.ndarray:
-    """Add one vector per shard in a tree, so that no process ever holds more than `FAN_IN` of them."""
+    """Add one vector per shard in a tree of width `FAN_IN`."""
 
     def merge(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_partial_sum(key[0].as_py(), _add_rows(table))])
 
     while n_rows > FAN_IN:
         parents = partial_sums.withColumn("parent", F.floor(F.col("shard") / FAN_IN))
-        partial_sums, n_rows = parents.groupBy("parent").applyInArrow(merge, _PARTIAL_SUMS), math.ceil(n_rows / FAN_IN)
+        partial_sums = parents.groupBy("parent").applyInArrow(merge, _PARTIAL_SUM)
+        n_rows = math.ceil(n_rows / FAN_IN)
     return _add_rows(partial_sums.toArrow())

@@ -76,6 +76,7 @@ def run_trials(
     results = for_each_series(copies.repartitionById(slots, "_slot"), ["_slot", "_trial", *keys], trial, _TRIAL)
 
     log = results.drop("_slot", "_trial")
+    # This commit algorithm publishes a task's file when the task ends, not when the whole job does.
     log.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(log_path, mode="overwrite")
     standing = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc_nulls_last("r2"), "trial_no"))
     return read_parquet(series.sparkSession, log_path, log.schema).withColumn("is_best", standing == 1)
@@ -83,7 +84,8 @@ def run_trials(
 
 def best_settings(trials: DataFrame, settings: Sequence[Boosting]) -> Boosting:
     """The settings with the highest R², averaged over the series if `run_trials` had several."""
-    leader = trials.groupBy("trial_no").agg(F.avg("r2").alias("r2")).orderBy(F.desc_nulls_last("r2"), "trial_no").first()
+    scores = trials.groupBy("trial_no").agg(F.avg("r2").alias("r2"))
+    leader = scores.orderBy(F.desc_nulls_last("r2"), "trial_no").first()
     if leader is None:
         raise NoTrainingDataError("No series has both train days and days to score")
     return settings[leader.trial_no - 1]

@@ -26,6 +26,11 @@ def share(condition: Column) -> Column:
     return F.avg(condition.cast("int"))
 
 
+def accuracy(df: DataFrame, label: str, prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
+    """The share of each group's rows that were predicted rightly."""
+    return df.groupBy(*by).agg(share(F.col(prediction) == F.col(label)).alias("accuracy"))
+
+
 def classifier_metrics(scores: DataFrame, by: Sequence[str] = (), k: int = 3) -> DataFrame:
     """Accuracy, top-`k` accuracy, in which ties favour the true class, and log loss."""
     own = F.col("_own")
@@ -48,7 +53,7 @@ def outcome_counts(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _top_class_outcomes(outcomes: DataFrame, by: Sequence[str], top: int) -> DataFrame:
-    """One row per top class with its `support` and `predicted`, its rows per top class predicted."""
+    """The `top` by `top` table of true and predicted classes: `n` rows in the cell, `support` in its true class."""
     supports = outcomes.groupBy(*by, TRUE).agg(F.sum("n").alias("n"))
     leaders = first_rows(supports, by_frequency(TRUE), top, by).groupBy(*by).agg(F.collect_list(TRUE).alias("classes"))
     kept = attach(outcomes, leaders, by).where(F.array_contains("classes", F.col(TRUE)))
@@ -56,8 +61,8 @@ def _top_class_outcomes(outcomes: DataFrame, by: Sequence[str], top: int) -> Dat
     rows = kept.groupBy(*by, TRUE, "classes").agg(
         F.sum("n").alias("support"), F.map_from_entries(F.collect_list(entry)).alias("predicted")
     )
-    cells = rows.withColumn(PREDICTED, F.explode("classes"))
-    return cells.select(*by, TRUE, PREDICTED, F.zeroifnull(F.try_element_at("predicted", F.col(PREDICTED))).alias("n"), "support")
+    count = F.zeroifnull(F.try_element_at("predicted", F.col(PREDICTED)))
+    return rows.withColumn(PREDICTED, F.explode("classes")).select(*by, TRUE, PREDICTED, count.alias("n"), "support")
 
 
 def confusion_matrix(outcomes: DataFrame, by: Sequence[str] = (), top: int = 10) -> DataFrame:
@@ -132,19 +137,17 @@ def one_vs_rest_auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     group = [*by, "class_no"]
     listed = scores.select(*by, TRUE, F.posexplode(PROBABILITIES).alias("class_no", "score"))
     levels = _pairs_won(listed, F.col(TRUE) == F.col("class_no"), "score", group)
+    # Against a negative that scores 0, a positive wins, ties or loses by the sign of its own score.
     wins_over_zero = F.col("positives") * (F.signum("score") + 1) / 2
-    soft = levels.select(*group, "wins", "negatives", wins_over_zero.alias("wins_over_zero"))
-
-    outcomes, n = outcome_counts(scores, by), F.col("n")
-    is_hit = F.col(TRUE) == F.col(PREDICTED)
-    truths = outcomes.select(*by, F.col(TRUE).alias("class_no"), n.alias("n_positive"), F.when(is_hit, n).alias("hits"))
-    mistakes = outcomes.where(~is_hit).select(*by, F.col(PREDICTED).alias("class_no"), n.alias("false_alarms"))
-    parts = soft.unionByName(truths, True).unionByName(mistakes, True)
-    tallies = parts.groupBy(*group).agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in parts.columns if name not in group])
+    contests = levels.groupBy(*group).agg(
+        F.sum("wins").alias("wins"),
+        F.sum(wins_over_zero).alias("wins_over_zero"),
+        F.sum("negatives").alias("listed_negatives"),
+    )
 
-    classes = attach(tallies.where("n_positive > 0"), outcomes.groupBy(*by).agg(F.sum(n).alias("n_rows")), by)
+    classes = attach(_hard_tallies(outcome_counts(scores, by), by), contests, group)
     positives, negatives = F.col("n_positive"), F.col("n_rows") - F.col("n_positive")
-    wins = F.col("wins") + F.col("wins_over_zero") * (negatives - F.col("negatives"))
+    wins = F.col("wins") + F.col("wins_over_zero") * (negatives - F.col("listed_negatives"))
     return classes.select(
         *group,
         positives,
@@ -152,3 +155,15 @@ def one_vs_rest_auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.try_divide(wins / positives, negatives).alias("auc"),
         ((1 + F.col("hits") / positives - F.try_divide("false_alarms", negatives)) / 2).alias("hard_auc"),
     )
+
+
+def _hard_tallies(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each class that occurs, its rows, its right and wrong predictions, and the rows of all classes."""
+    is_true, is_predicted = F.col(TRUE) == F.col("class_no"), F.col(PREDICTED) == F.col("class_no")
+    conditions = {"n_positive": is_true, "hits": is_true & is_predicted, "false_alarms": ~is_true & is_predicted}
+    concerned = outcomes.withColumn("class_no", F.explode(F.array_distinct(F.array(TRUE, PREDICTED))))
+    tallies = concerned.groupBy(*by, "class_no").agg(
+        *[F.sum(F.col("n") * condition.cast("int")).alias(name) for name, condition in conditions.items()]
+    )
+    # The window holds one row per class, so no more rows than a single list of probabilities has elements.
+    return tallies.where("n_positive > 0").withColumn("n_rows", F.sum("n_positive").over(Window.partitionBy(*by)))

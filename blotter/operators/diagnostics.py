@@ -25,8 +25,10 @@ def decompose(series: DataFrame, keys: Sequence[str] = (), period: int = 7) -> D
     summed = series.withColumns({"_position": F.row_number().over(order) - 1, "_through": F.sum(TOTAL).over(so_far)})
 
     through, total = F.col("_through"), F.col(TOTAL)
-    window_end, window_start = (through, through - total) if period % 2 else (through - total / 2,) * 2
-    trend = (F.lead(window_end, half).over(order) - F.lag(window_start, half).over(order)) / period
+    edge_weight = 1 if period % 2 else 0.5
+    to_window_end = F.lead(through - (1 - edge_weight) * total, half).over(order)
+    to_window_start = F.lag(through - edge_weight * total, half).over(order)
+    trend = (to_window_end - to_window_start) / period
     phased = summed.withColumns({"trend": trend, "_phase": F.pmod("_position", F.lit(period))})
 
     detrended = total - F.col("trend")
@@ -40,18 +42,15 @@ def decompose(series: DataFrame, keys: Sequence[str] = (), period: int = 7) -> D
 
 def _correlations(series: DataFrame, keys: Sequence[str], lags: int, longer_than: int) -> DataFrame:
     """One row per long enough, varying series: its length `n` and `r`, the correlations at lags 0 and up."""
-    order, deviation = timeline(keys), F.col("_deviation")
+    order = timeline(keys)
     everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     centred = series.withColumn("_deviation", F.col(TOTAL) - F.avg(TOTAL).over(everything))
-    products = {f"_product_{k}": deviation * F.lag(deviation, k).over(order) for k in range(lags + 1)}
-    sums = (
-        centred.withColumns(products)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n"),
-            (F.max(TOTAL) > F.min(TOTAL)).alias("varies"),
-            F.array(*map(F.sum, products)).alias("sums"),
-        )
+    paired = centred.withColumn("_onward", F.collect_list("_deviation").over(order.rowsBetween(0, lags)))
+    products = ", ".join(f"sum(_deviation * get(_onward, {k}))" for k in range(lags + 1))
+    sums = paired.groupBy(*keys).agg(
+        F.count("*").alias("n"),
+        (F.max(TOTAL) > F.min(TOTAL)).alias("varies"),
+        F.expr(f"array({products})").alias("sums"),
     )
     usable = sums.where(F.col("varies") & (F.col("n") > longer_than))
     return usable.select(*keys, "n", F.transform("sums", lambda total: total / F.col("sums")[0]).alias("r"))
@@ -62,7 +61,7 @@ def acf(series: DataFrame, keys: Sequence[str] = (), lags: int = 50) -> DataFram
 
     Constant series, and those no longer than `lags`, give no rows.
     """
-    rows = _correlations(series, keys, lags, lags).select("*", F.posexplode("r").alias("lag_no", "acf"))
+    rows = _correlations(series, keys, lags, longer_than=lags).select("*", F.posexplode("r").alias("lag_no", "acf"))
     squares = F.aggregate(F.slice("r", 2, F.col("lag_no") - 1), F.lit(0.0), lambda total, r: total + r * r)
     return rows.select(*keys, "lag_no", "acf", _band(1 + 2 * squares))
 
@@ -77,7 +76,8 @@ def pacf(series: DataFrame, keys: Sequence[str] = (), lags: int = 50) -> DataFra
     def partial(correlations: pa.Array) -> pa.Array:
         return from_matrix(_durbin_levinson(to_matrix(correlations, lags + 1)))
 
-    rows = _correlations(series, keys, lags, 2 * lags).select(*keys, "n", F.posexplode(partial("r")).alias("lag_no", "pacf"))
+    correlated = _correlations(series, keys, lags, longer_than=2 * lags)
+    rows = correlated.select(*keys, "n", F.posexplode(partial("r")).alias("lag_no", "pacf"))
     return rows.select(*keys, "lag_no", "pacf", _band(F.lit(1)))
 
 

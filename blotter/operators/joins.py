@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from blotter.functions.columns import add_up, column
+from blotter.functions.columns import column, quoted
 from blotter.workspace import materialize, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -16,17 +16,23 @@ _FACT_SIDE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure `df` and tell whether it is small enough to send to every executor."""
-    row_bytes = add_up(_value_bytes(column(field.name), field.dataType) for field in df.schema)
-    size = df.agg(F.sum(row_bytes + _ROW_OVERHEAD_BYTES)).first()[0]
+    cells = [_value_bytes(quoted(field.name), field.dataType) for field in df.schema]
+    (size,) = df.selectExpr(f"sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(cells)})").first()
     return (size or 0) <= BROADCAST_BYTES
 
 
-def _value_bytes(value: Column, data_type: DataType) -> Column:
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """`df` as the side of a join without hot keys: broadcast if it measures small enough, else shuffled."""
+    return F.broadcast(df) if fits_broadcast(df) else df.hint("merge")
+
+
+def _value_bytes(value: str, data_type: DataType) -> str:
+    """SQL for a generous estimate of the bytes that a value takes in a row."""
     if isinstance(data_type, (ArrayType, MapType, StructType)):
-        return _value_bytes(F.to_json(value), StringType()) * 4
+        return f"4L * {_value_bytes(f'to_json({value})', StringType())}"
     if isinstance(data_type, (StringType, BinaryType)):
-        return F.zeroifnull(F.octet_length(value)).cast("long") + 16
-    return F.lit(8)
+        return f"(zeroifnull(octet_length({value})) + 16L)"
+    return "8"
 
 
 def enrich(

@@ -1,11 +1,11 @@
 """Order-dependent results that never sort a whole table or a whole group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import ColumnLike, column, named
+from blotter.functions.columns import ColumnLike, column, named, quoted, struct_of
 from blotter.workspace import materialize
 
 
@@ -73,7 +73,17 @@ def take_ordered(
 
 
 def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each group by `order`. An aggregate, so a hot key shrinks before the shuffle."""
-    others = [name for name in df.columns if name not in keys]
-    winners = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"))
-    return winners.select(*keys, "_latest.*").select(*df.columns)
+    """The last row of each group by `order`."""
+    return _one_per_group(df, keys, lambda row: F.max_by(row, struct_of(order)))
+
+
+def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of each group, for tables in which rows with equal `keys` are copies of each other."""
+    return _one_per_group(df, keys, F.first)
+
+
+def _one_per_group(df: DataFrame, keys: Sequence[str], choose: Callable[[Column], Column]) -> DataFrame:
+    """An aggregate over the whole row as one value, so a hot key shrinks to one row per task before the shuffle."""
+    row = struct_of(name for name in df.columns if name not in keys)
+    chosen = df.groupBy(*keys).agg(choose(row).alias("_chosen"))
+    return chosen.select(*keys, "_chosen.*").selectExpr(*map(quoted, df.columns))

@@ -1,76 +1,78 @@
 """Data-quality profiles. Each covers all its columns at once instead of scanning once per column."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import StructType
 
-from blotter.functions.columns import add_up, column, named
+from blotter.functions.columns import column, name_at, quoted
 from blotter.functions.numeric import finite, percent
 from blotter.operators.ordering import exact_quantiles, first_rows
 from blotter.operators.ranking import leading_values, value_counts
 from blotter.operators.selection import columns_of_kind, kind_of, role_of
+from blotter.sources.tables import from_rows
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+_FLOATING_TYPES = ("float", "double")
 
-def per_column(
-    df: DataFrame, names: Sequence[str], measure: Callable[[str], Mapping[str, Column]], by: Sequence[str] = ()
-) -> DataFrame:
-    """Aggregate `measure(name)` for all columns in one pass, and return one row per `column_name`."""
-    entries = [F.struct(F.lit(name).alias("column_name"), *named(measure(name))) for name in names]
-    return df.groupBy(*by).agg(F.array(*entries).alias("_columns")).select(*by, F.inline("_columns"))
+
+def per_column(df: DataFrame, names: Sequence[str], measures: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """Aggregate all the named columns in one pass, and return one row per `column_name`.
+
+    `measures` maps each output to an SQL aggregate in which `{0}` stands for the column.
+    """
+    template = ", ".join(f"{aggregate} AS {output}" for output, aggregate in measures.items())
+    entries = F.array(*[F.expr(f"struct({template.format(quoted(name))})") for name in names])
+    rows = df.groupBy(*by).agg(entries.alias("entries")).select(*by, F.posexplode("entries").alias("position", "entry"))
+    return rows.select(*by, name_at("position", names).alias("column_name"), "entry.*")
+
+
+def _describe_columns(schema: StructType) -> Iterator[tuple]:
+    taken = {None}
+    for number, field in enumerate(schema, 1):
+        role = role_of(field.name)
+        yield field.name, number, field.dataType.simpleString(), kind_of(field.dataType), role, role not in taken
+        taken.add(role)
 
 
 def table_overview(df: DataFrame) -> DataFrame:
     """Each column's position, type, guessed role and size as text, beside the table's row count.
 
-    Floating-point numbers have no single text form, so their `text_chars` is null.
+    `is_main` marks the first column of each role. Floating-point numbers have no single text form, so they
+    are not read and their `text_chars` is null.
     """
-    names, schema = df.columns, df.schema
-    roles = [role_of(name) for name in names]
-
-    def describe(name: str) -> dict[str, Column]:
-        position, data_type = names.index(name), schema[name].dataType
-        role = roles[position]
-        is_float = isinstance(data_type, (DoubleType, FloatType))
-        characters = F.lit(None) if is_float else F.zeroifnull(F.sum(F.length(column(name).cast("string"))))
-        return {
-            "column_no": F.lit(position + 1),
-            "type_name": F.lit(data_type.simpleString()),
-            "kind": F.lit(kind_of(data_type)),
-            "column_role": F.lit(role).cast("string"),
-            "is_main": F.lit(role is not None and roles.index(role) == position),
-            "n_rows": F.count("*"),
-            "text_chars": characters.cast("long"),
-        }
-
-    return per_column(df, names, describe)
+    described = from_rows(
+        df.sparkSession,
+        _describe_columns(df.schema),
+        "column_name string, column_no int, type_name string, kind string, column_role string, is_main boolean",
+    )
+    readable = df.withColumns({name: F.lit("") for name, type_name in df.dtypes if type_name in _FLOATING_TYPES})
+    sizes = per_column(readable, df.columns, {"n_rows": "count(*)", "text_chars": "sum(length(string({0})))"})
+    characters = F.when(~F.col("type_name").isin(*_FLOATING_TYPES), F.zeroifnull("text_chars"))
+    return described.join(sizes, "column_name").withColumn("text_chars", characters)
 
 
 def text_size(df: DataFrame) -> DataFrame:
-    """One row with the table's rows, columns and characters when every value is written as text."""
-    row_text = F.concat_ws("", *[column(name).cast("string") for name in df.columns])
-    return df.agg(
+    """One row with the table's rows and columns, and its characters and UTF-8 bytes with every value as text."""
+    cells = ", ".join(f"string({quoted(name)})" for name in df.columns)
+    return df.selectExpr(f"concat_ws('', {cells}) AS text").agg(
         F.count("*").alias("n_rows"),
         F.lit(len(df.columns)).alias("n_columns"),
-        F.zeroifnull(F.sum(F.length(row_text))).alias("text_chars"),
+        F.zeroifnull(F.sum(F.length("text"))).alias("text_chars"),
+        F.zeroifnull(F.sum(F.octet_length("text"))).alias("text_bytes"),
     )
 
 
 def null_profile(df: DataFrame, only_missing: bool = True) -> DataFrame:
     """The columns ranked by their nulls, with count and percent."""
-    all_rows = F.count("*")
-
-    def missing(name: str) -> dict[str, Column]:
-        nulls = all_rows - F.count(column(name))
-        return {"n_null": nulls, "null_pct": percent(nulls, all_rows)}
-
-    ranked = first_rows(per_column(df, df.columns, missing), [F.desc("n_null"), "column_name"], len(df.columns))
+    counts = per_column(df, df.columns, {"n_null": "count(*) - count({0})", "n_rows": "count(*)"})
+    shares = counts.select("column_name", "n_null", percent("n_null", "n_rows").alias("null_pct"))
+    ranked = first_rows(shares, [F.desc("n_null"), "column_name"], len(df.columns))
     return ranked.where("n_null > 0") if only_missing else ranked
 
 
@@ -80,10 +82,13 @@ def quality_summary(df: DataFrame, identity: str | None = None) -> DataFrame:
     Whole rows are compared. With an `identity` column, rows of one identity are told apart by a 64-bit
     digest of their cells, so that the shuffle carries a few numbers per row instead of the table.
     """
-    cells = [column(name) for name in df.columns]
-    present = [cell.isNotNull().cast("int") for cell in cells]
-    content = cells if identity is None else [column(identity), F.xxhash64(*cells, *present)]
-    copies = df.groupBy(*content).agg(F.count("*").alias("_copies"), F.sum(add_up(present)).alias("_filled"))
+    cells = [quoted(name) for name in df.columns]
+    is_filled = [f"int({cell} IS NOT NULL)" for cell in cells]
+    # The hash skips nulls, so the flags are what tells a row from one with its nulls in other places.
+    content = cells if identity is None else [quoted(identity), f"xxhash64({', '.join(cells + is_filled)})"]
+    copies = df.groupBy(*map(F.expr, content)).agg(
+        F.count("*").alias("_copies"), F.sum(F.expr(" + ".join(is_filled))).alias("_filled")
+    )
     counts = copies.agg(
         F.zeroifnull(F.sum("_copies")).alias("total_rows"),
         F.count("*").alias("distinct_rows"),
@@ -116,10 +121,14 @@ def _finite_numbers(df: DataFrame, names: Sequence[str] | None) -> DataFrame:
 def describe_numeric(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values."""
     numbers = _finite_numbers(df, names)
-    summaries = {"n": F.count, "mean_value": F.avg, "std_value": F.stddev_samp, "min_value": F.min, "max_value": F.max}
-    moments = per_column(
-        numbers, numbers.columns, lambda name: {label: summary(column(name)) for label, summary in summaries.items()}
-    )
+    measures = {
+        "n": "count({0})",
+        "mean_value": "avg({0})",
+        "std_value": "stddev_samp({0})",
+        "min_value": "min({0})",
+        "max_value": "max({0})",
+    }
+    moments = per_column(numbers, numbers.columns, measures)
     quartiles = exact_quantiles(numbers.unpivot([], None, "column_name", "value"), "value", QUARTILES, ["column_name"])
     return moments.join(quartiles, "column_name", "left").select(
         "column_name", "n", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
@@ -130,24 +139,18 @@ def approx_quartiles(df: DataFrame, names: Sequence[str] | None = None, rel_erro
     """Each column's quartiles within `rel_error` of their rank, from sketches merged in one pass."""
     numbers = _finite_numbers(df, names)
     # Four times the accuracy asked for leaves room for rounding to whole ranks.
-    accuracy = round(4 / rel_error)
-
-    def sketch(name: str) -> dict[str, Column]:
-        estimates = F.percentile_approx(column(name), list(QUARTILES.values()), accuracy)
-        return {"n": F.count(column(name)), "estimates": estimates}
-
-    sketches = per_column(numbers, numbers.columns, sketch).withColumn("quartile_no", F.explode(F.lit([1, 2, 3])))
-    estimate = F.element_at("estimates", F.col("quartile_no"))
-    return sketches.select("column_name", "quartile_no", "n", estimate.alias("estimate"))
+    estimates = f"percentile_approx({{0}}, array(0.25, 0.5, 0.75), {round(4 / rel_error)})"
+    sketches = per_column(numbers, numbers.columns, {"n": "count({0})", "estimates": estimates})
+    return sketches.withColumn("quartile_no", F.explode(F.lit([1, 2, 3]))).select(
+        "column_name", "quartile_no", "n", F.element_at("estimates", F.col("quartile_no")).alias("estimate")
+    )
 
 
 def cardinality_profile(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """The exact number of different values in each text column, where null counts as one."""
-    chosen = list(names or columns_of_kind(df, "categorical"))
+    chosen = names or columns_of_kind(df, "categorical")
     # A row of weight 0 per column keeps the columns of an empty table in the profile.
-    listed = df.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(chosen)).alias("column_name"), F.lit(0).alias("n")
-    )
+    listed = from_rows(df.sparkSession, [(name, 0) for name in chosen], "column_name string, n long")
     counts = value_counts(df, chosen).unionByName(listed, allowMissingColumns=True)
     profile = counts.groupBy("column_name").agg(
         F.count_if(F.col("n") > 0).alias("n_distinct"),
@@ -159,14 +162,10 @@ def cardinality_profile(df: DataFrame, names: Sequence[str] | None = None) -> Da
 
 def approx_cardinality(df: DataFrame, names: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """An estimate of each text column's different non-null values. Only fixed-size sketches are shuffled."""
-
-    def sketch(name: str) -> dict[str, Column]:
-        value = column(name)
-        # The sketch would skip empty text, but it counts the hash of empty text.
-        hashes = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        return {"n_filled": F.count(value), "approx_distinct": F.hll_sketch_estimate(hashes)}
-
-    return per_column(df, names or columns_of_kind(df, "categorical"), sketch, by)
+    # The sketch skips empty text, so that one value is counted beside it.
+    others = f"hll_sketch_estimate(hll_sketch_agg(binary(string({{0}})), {_SKETCH_BITS}))"
+    measures = {"n_filled": "count({0})", "approx_distinct": others + " + least(count_if(string({0}) = ''), 1)"}
+    return per_column(df, names or columns_of_kind(df, "categorical"), measures, by)
 
 
 def top_values(df: DataFrame, names: Sequence[str] | None = None, k: int = 5) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import column, named, translate
+from blotter.functions.columns import column, name_at, named, quoted, translate
 from blotter.functions.numeric import percent
 from blotter.operators.joins import attach, enrich, with_row_count
 from blotter.operators.ordering import first_rows, running_totals
@@ -21,16 +21,18 @@ def by_frequency(value: str) -> list[Column]:
     return [F.desc("n"), column(value).asc_nulls_last()]
 
 
-def count_by(df: DataFrame, *groups: Column | str) -> DataFrame:
-    """The rows of each group, counted in `n`."""
-    return df.groupBy(*map(column, groups)).agg(F.count("*").alias("n"))
+def count_by(df: DataFrame, *groups: Column | str, weight: str | None = None) -> DataFrame:
+    """The rows of each group, counted in `n`. With `weight`, a row stands for as many as that column says."""
+    return df.groupBy(*map(column, groups)).agg((F.sum(weight) if weight else F.count("*")).alias("n"))
 
 
-def value_counts(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def value_counts(df: DataFrame, names: Sequence[str], by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """`n` rows per `column_name` and `key_value` (as text), and per `by` if given."""
-    texts = df.select(*by, *[column(name).cast("string").alias(name) for name in names])
-    cells = texts.unpivot(list(by), [column(name) for name in names], "column_name", "key_value")
-    return count_by(cells, "column_name", "key_value", *by)
+    texts = F.array(*[F.expr(f"string({quoted(name)})") for name in names])
+    # Cells are counted under their column's position, which is cheaper to hash and to shuffle than its name.
+    cells = df.select("*", F.posexplode(texts).alias("_position", "_value"))
+    counts = count_by(cells, "_position", F.col("_value").alias("key_value"), *by, weight=weight)
+    return counts.select(name_at("_position", names).alias("column_name"), "key_value", *by, "n")
 
 
 def rank_values(counts: DataFrame, limits: Mapping[str, int]) -> DataFrame:
@@ -86,7 +88,7 @@ def _top_keys(counts: DataFrame, name: str, k: int) -> DataFrame:
 
 def keep_top_keys(df: DataFrame, name: str, k: int) -> DataFrame:
     """The rows whose value is among the `k` most frequent. Null can take a place but matches nothing."""
-    return enrich(df, _top_keys(count_by(df, name), name, k), [name], "left_semi", broadcast=True)
+    return enrich(df, materialize(_top_keys(count_by(df, name), name, k)), [name], "left_semi")
 
 
 def top_keys_by_year(df: DataFrame, date: str, limits: Mapping[str, int]) -> DataFrame:
@@ -94,7 +96,8 @@ def top_keys_by_year(df: DataFrame, date: str, limits: Mapping[str, int]) -> Dat
     value = ["column_name", "key_value"]
     yearly = materialize(value_counts(df.withColumn("anio", F.year(date)), list(limits), by=["anio"]))
     leaders = rank_values(yearly.groupBy(*value).agg(F.sum("n").alias("n")), limits)
-    return enrich(yearly, leaders.select(*value), value, "left_semi", broadcast=True)
+    # A value has one row per year at most, so this join has no hot key.
+    return yearly.join(leaders, value, "left_semi")
 
 
 def top_crosstab(df: DataFrame, rows: str, columns: str, k: int = 10) -> DataFrame:
@@ -102,9 +105,7 @@ def top_crosstab(df: DataFrame, rows: str, columns: str, k: int = 10) -> DataFra
     pairs = materialize(count_by(df, rows, columns))
     headings = _top_keys(pairs, columns, k).agg(F.collect_list(columns).alias(columns))
     cells = attach(_top_keys(pairs, rows, k), headings).withColumn(columns, F.explode(columns))
-    filled = enrich(pairs, cells, [rows, columns], "left_semi", broadcast=True)
-    empty = cells.withColumn("n", F.lit(0))
-    return filled.unionByName(empty).groupBy(rows, columns).agg(F.sum("n").alias("n"))
+    return cells.join(pairs, [rows, columns], "left").withColumn("n", F.zeroifnull("n"))
 
 
 def distinct_dimension(df: DataFrame, name: str, n: int = 10, **constants: object) -> DataFrame:
@@ -128,18 +129,16 @@ def pareto(df: DataFrame, name: str, top: int | None = None) -> DataFrame:
     )
 
 
-def concentration(df: DataFrame, names: Sequence[str], cutoff: int = 80, top: int | None = None) -> DataFrame:
-    """How many of each column's leading values fit within `cutoff` percent of the rows.
+def concentration(counts: DataFrame, cutoff: int = 80) -> DataFrame:
+    """From `value_counts`, how many of each column's leading values fit within `cutoff` percent of its rows.
 
-    Values with one count are interchangeable, so only the distinct counts are ranked. A table of N rows
-    has fewer than sqrt(2N) of those, however many values it has. `top` looks at the leaders alone.
+    The value that crosses the cutoff is not counted. Values with the same count are interchangeable, so only
+    these tiers are ranked: N rows have fewer than sqrt(2N) tiers, however many values they have.
     """
-    counts = value_counts(df, names)
-    if top is not None:
-        counts = rank_values(counts, dict.fromkeys(names, top))
     tiers = counts.groupBy("column_name", "n").agg(F.count("*").alias("n_keys"), F.sum("n").alias("tier_rows"))
     ranking = Window.partitionBy("column_name")
     rows_above = F.sum("tier_rows").over(ranking.orderBy(F.desc("n"))) - F.col("tier_rows")
+    # The room left under the cutoff, in hundredths of a row, so that the comparison needs no rounding.
     tiers = tiers.withColumn("room", cutoff * F.sum("tier_rows").over(ranking) - 100 * rows_above)
     fitting = F.greatest(F.lit(0), F.least("n_keys", F.expr("room DIV (100 * n)")))
     summary = tiers.groupBy("column_name").agg(

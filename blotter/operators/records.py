@@ -1,17 +1,20 @@
 """Parsing, validating and profiling CSV records: rows of `file_name`, `line_no` and `csv_text`.
 
-Rows whose `line_no` is not above 0 are headers.
+Rows whose `line_no` is not above 0 are headers. Every record is judged on its own, so no record's text is
+ever shuffled and it does not matter how the records are spread over files.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from blotter.functions.csv_text import is_well_formed, raw_fields, strict_cast, unquote
-from blotter.sources.schemas import DATE, DOUBLE, INT, LONG
+from blotter.functions.csv_text import is_well_formed, split_fields, strict_cast
+from blotter.sources.schemas import DATE, DOUBLE, LONG
 from blotter.sources.tables import from_rows
 
-HEADER, CLEAN, MALFORMED, BAD_VALUES = "header", "clean", "malformed", "bad_values"
+MALFORMED, BAD_VALUES = "malformed", "bad_values"
 
 
 def is_record() -> Column:
@@ -19,41 +22,24 @@ def is_record() -> Column:
     return F.col("line_no") > 0
 
 
-def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
-    """Add each row's `status`, its typed values as the struct `parsed`, and its `unreadable` columns.
-
-    A malformed record has no values. In any other, empty and unreadable fields are null.
-    """
-    sound = is_record() & is_well_formed("csv_text", len(schema))
-    # A filter cannot be pushed through a generator, so one on the status does not split a record once per column.
-    split = records.withColumn("_fields", F.explode(F.array(F.when(sound, raw_fields("csv_text")))))
-    texts = {f"_text_{position}": unquote(F.col("_fields")[position]) for position in range(len(schema))}
-    fields = list(zip(texts, schema, strict=True))
-    parsed = F.struct(*[strict_cast(text, field.dataType).alias(field.name) for text, field in fields])
-    failures = [
-        F.when(F.isnotnull(text) & F.col("parsed")[field.name].isNull(), field.name)
-        for text, field in fields
-        if not isinstance(field.dataType, StringType)
-    ]
-    status = (
-        F.when(~is_record(), HEADER)
-        .when(F.isnull("_fields"), MALFORMED)
-        .when(F.col("unreadable") != "", BAD_VALUES)
-        .otherwise(CLEAN)
-    )
-    return (
-        split.withColumns(texts)
-        .withColumn("parsed", parsed)
-        .withColumn("unreadable", F.concat_ws(", ", *failures))
-        .select(*records.columns, status.alias("status"), "parsed", "unreadable")
-    )
+def _computed_once(value: Column) -> Column:
+    """Spark copies an expression into every filter that it pushes down, but pushes none through a generator."""
+    return F.explode(F.array(value))
+
+
+def _with_fields(records: DataFrame, width: int) -> DataFrame:
+    """The records without the headers, each with its `fields` and whether it `is_sound`."""
+    split = records.where(is_record()).withColumn("fields", _computed_once(split_fields("csv_text", width)))
+    return split.withColumn("is_sound", F.array_size("fields").eqNullSafe(width))
 
 
 def accepted_rows(records: DataFrame, schema: StructType) -> DataFrame:
-    """The typed rows of the well-formed records."""
-    return parse_records(records.where(is_record() & is_well_formed("csv_text", len(schema))), schema).select(
-        "parsed.*"
-    )
+    """The typed rows of the well-formed records. Empty and unreadable fields are null."""
+    values = [
+        strict_cast(F.get("fields", position), field.dataType).alias(field.name)
+        for position, field in enumerate(schema)
+    ]
+    return _with_fields(records, len(schema)).where("is_sound").select(*values)
 
 
 def rejected_records(records: DataFrame, width: int) -> DataFrame:
@@ -61,28 +47,54 @@ def rejected_records(records: DataFrame, width: int) -> DataFrame:
     return records.where(is_record() & ~is_well_formed("csv_text", width))
 
 
+def faulty_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """The records that are not clean, with the `reason` and the names of their `unreadable` columns."""
+    failures = []
+    for position, field in enumerate(schema):
+        if not isinstance(field.dataType, StringType):
+            text = F.get("fields", position)
+            failures.append(F.when((text != "") & strict_cast(text, field.dataType).isNull(), field.name))
+    unreadable = F.when(F.col("is_sound"), F.concat_ws(", ", *failures))
+    checked = _with_fields(records, len(schema)).withColumn("unreadable", _computed_once(unreadable))
+    reason = F.when(F.col("is_sound"), BAD_VALUES).otherwise(MALFORMED)
+    return checked.where("NOT is_sound OR unreadable != ''").select(
+        "file_name", "line_no", reason.alias("reason"), "unreadable", "csv_text"
+    )
+
+
 def validation_report(records: DataFrame, faults: DataFrame) -> DataFrame:
-    """Count each file's records by status. `faults` are the rows that `parse_records` did not find clean."""
+    """Count each file's clean and faulty records, given its `faulty_records`. The text is not read again."""
     rows = records.select("file_name", is_record().alias("is_record")).unionByName(
-        faults.select("file_name", "status", "line_no"), allowMissingColumns=True
+        faults.select("file_name", "reason", "line_no"), allowMissingColumns=True
     )
     return rows.groupBy("file_name").agg(
         F.count_if("is_record").alias("n_records"),
-        F.count_if(F.col("status") == MALFORMED).alias("n_malformed"),
-        F.count_if(F.col("status") == BAD_VALUES).alias("n_bad_values"),
-        (F.count_if("is_record") - F.count("status")).alias("n_clean"),
+        F.count_if(F.col("reason") == MALFORMED).alias("n_malformed"),
+        F.count_if(F.col("reason") == BAD_VALUES).alias("n_bad_values"),
+        (F.count_if("is_record") - F.count("reason")).alias("n_clean"),
         F.min("line_no").alias("first_bad_line"),
     )
 
 
-def infer_types(records: DataFrame, names: list[str]) -> DataFrame:
+def _narrowest_form(text: Column) -> Column:
+    """`empty`, or the name of the narrowest type that reads the text."""
+    integer = strict_cast(text, LONG)
+    return (
+        F.when(text == "", "empty")
+        # Numbers and dates start with a minus or a digit, so one comparison settles most other text.
+        .when(~text.between("-", ":"), "string")
+        .when(integer.isNotNull(), F.when(integer.between(-(2**31), 2**31 - 1), "int").otherwise("bigint"))
+        .when(strict_cast(text, DOUBLE).isNotNull(), "double")
+        .when(strict_cast(text, DATE).isNotNull(), "date")
+        .otherwise("string")
+    )
+
+
+def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """The narrowest type that reads all of a column's fields, with the number of fields of each form."""
-    sound = records.where(is_record() & is_well_formed("csv_text", len(names)))
-    fields = sound.select(F.posexplode(raw_fields("csv_text"))).select("pos", unquote("col").alias("text"))
-    narrowest = F.when(F.isnull("text"), "empty")
-    for data_type in (INT, LONG, DOUBLE, DATE):
-        narrowest = narrowest.when(strict_cast("text", data_type).isNotNull(), data_type.simpleString())
-    forms = fields.groupBy("pos", narrowest.otherwise("string").alias("form")).count()
+    sound = _with_fields(records, len(names)).where("is_sound")
+    fields = sound.select(F.posexplode("fields").alias("position", "text"))
+    forms = fields.groupBy("position", _narrowest_form(F.col("text")).alias("form")).count()
 
     def fields_of(*kinds: str) -> Column:
         return F.sum(F.when(F.col("form").isin(*kinds), F.col("count")).otherwise(0))
@@ -96,9 +108,9 @@ def infer_types(records: DataFrame, names: list[str]) -> DataFrame:
         .when(filled == fields_of("date"), "date")
         .otherwise("string")
     )
-    listed = from_rows(records.sparkSession, enumerate(names), "pos int, column_name string")
+    listed = from_rows(records.sparkSession, enumerate(names), "position int, column_name string")
     return (
-        listed.join(forms, "pos", "left")
+        listed.join(forms, "position", "left")
         .groupBy("column_name")
         .agg(
             fields_of("empty").alias("n_empty"),

@@ -10,47 +10,57 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.columns import column, quoted, struct_of
 from blotter.operators.joins import attach
 
 Method = Literal["sample", "population", "range"]
 
+# The offset and the spread of each method, as aggregates of the column `{0}`.
+_STATISTICS = {
+    "sample": ("avg({0})", "stddev_samp({0})"),
+    "population": ("avg({0})", "stddev_pop({0})"),
+    "range": ("min({0})", "max({0}) - min({0})"),
+}
+
 
 def fit_scaler(df: DataFrame, names: Sequence[str], method: Method, keys: Sequence[str] = ()) -> DataFrame:
     """Fit on `df`: the mean with the `sample` or `population` deviation, or the minimum with the `range`."""
 
     def fitted(name: str) -> Column:
-        value = F.col(name).cast("double")
-        low, high = F.min(value), F.max(value)
-        if method == "range":
-            offset, spread = low, high - low
-        else:
-            offset, spread = F.avg(value), {"sample": F.stddev_samp, "population": F.stddev_pop}[method](value)
+        value = f"double({quoted(name)})"
+        offset, spread = (aggregate.format(value) for aggregate in _STATISTICS[method])
         # The extremes recognise a constant column; its computed deviation can be rounding noise instead of 0.
-        varies = (high > low) & (spread > 0)
+        varies = f"max({value}) > min({value}) AND {spread} > 0"
         return F.struct(
-            F.when(varies, offset).otherwise(F.zeroifnull(low)).alias("offset"),
-            F.when(varies, spread).otherwise(1.0).alias("spread"),
+            F.expr(f"if({varies}, {offset}, coalesce(min({value}), 0))").alias("offset"),
+            F.expr(f"if({varies}, {spread}, 1)").alias("spread"),
         ).alias(name)
 
     return df.groupBy(*keys).agg(*map(fitted, names))
 
 
-def _with_scaler(df: DataFrame, scaler: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_statistics(df: DataFrame, scaler: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[str, tuple]]:
+    """`df` and the offset and spread of each scaled column: constants without keys, else joined columns."""
+    if not keys:
+        return df, scaler.first().asDict()
     names = [name for name in scaler.columns if name not in keys]
-    return attach(df, scaler.select(*keys, F.struct(*names).alias("_scaler")), keys)
+    joined = attach(df, scaler.select(*keys, struct_of(names).alias("_scaler")), keys)
+    paths = {name: f"_scaler.{quoted(name)}" for name in names}
+    return joined, {name: (F.col(f"{path}.offset"), F.col(f"{path}.spread")) for name, path in paths.items()}
 
 
 def scale(df: DataFrame, scaler: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Scale the scaler's columns in place, without clipping. A group that it has not seen gets nulls."""
-    fitted = {name: F.col("_scaler")[name] for name in scaler.columns if name not in keys}
-    scaled = {name: (F.col(name) - fit["offset"]) / fit["spread"] for name, fit in fitted.items()}
-    return _with_scaler(df, scaler, keys).withColumns(scaled).drop("_scaler")
+    rows, statistics = _with_statistics(df, scaler, keys)
+    scaled = {name: (column(name) - offset) / spread for name, (offset, spread) in statistics.items()}
+    return rows.withColumns(scaled).drop("_scaler")
 
 
 def unscale(df: DataFrame, scaler: DataFrame, name: str, like: str, keys: Sequence[str] = ()) -> DataFrame:
     """Map column `name` back to the original units of the scaler's column `like`."""
-    fit = F.col("_scaler")[like]
-    return _with_scaler(df, scaler, keys).withColumn(name, fit["offset"] + fit["spread"] * F.col(name)).drop("_scaler")
+    rows, statistics = _with_statistics(df, scaler.select(*keys, column(like)), keys)
+    offset, spread = statistics[like]
+    return rows.withColumn(name, column(name) * spread + offset).drop("_scaler")
 
 
 def zscore(df: DataFrame, names: Sequence[str]) -> DataFrame:

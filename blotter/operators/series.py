@@ -7,7 +7,7 @@ per calendar day, however many events a key has.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import TypeVar
+from typing import Literal, TypeVar
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,10 +38,20 @@ class FeatureSpec:
     """
 
     lags: tuple[int, ...] = (1, 2, 3, 4, 5, 6, 7, 14, 30)
-    rolling: tuple[tuple[str, int], ...] = (("mean", 7), ("std", 7), ("mean", 30))
+    rolling: tuple[tuple[Literal["mean", "std"], int], ...] = (("mean", 7), ("std", 7), ("mean", 30))
     calendar: tuple[str, ...] = tuple(_CALENDAR_FEATURES)
     known: tuple[str, ...] = ()
 
+    @property
+    def means(self) -> list[int]:
+        """The lengths of the rolling means."""
+        return [rows for statistic, rows in self.rolling if statistic == "mean"]
+
+    @property
+    def stds(self) -> list[int]:
+        """The lengths of the rolling sample deviations."""
+        return [rows for statistic, rows in self.rolling if statistic == "std"]
+
     @property
     def memory(self) -> int:
         """How many earlier rows the features need."""
@@ -156,22 +166,19 @@ def moving_average(series: DataFrame, keys: Sequence[str] = (), n: int = 30) ->
     return series.withColumn(f"moving_avg_{n}", F.when(is_full, F.sum(TOTAL).over(order.rowsBetween(1 - n, 0)) / n))
 
 
-def supervised_frame(
-    series: DataFrame, keys: Sequence[str] = (), spec: FeatureSpec = STANDARD_FEATURES
-) -> DataFrame:
+def supervised_frame(series: DataFrame, keys: Sequence[str] = (), spec: FeatureSpec = STANDARD_FEATURES) -> DataFrame:
     """The series with the features of `spec`, without the first rows, which only supply history."""
-    lagged = add_lags(series, keys, range(1, spec.memory + 1)).where(F.isnotnull(f"lag_{spec.memory}"))
-    features = spec.from_history(lambda k: F.col(f"lag_{k}")) | spec.from_calendar()
+    described = add_trailing_stats(add_lags(series, keys, spec.lags), keys, spec.means, spec.stds)
+    numbered = described.withColumn("_position", F.row_number().over(timeline(keys)))
     carried = [name for name in series.columns if name not in spec.known]
-    return lagged.select(*carried, *named(features), *spec.known)
+    complete = numbered.where(F.col("_position") > spec.memory)
+    return complete.withColumns(spec.from_calendar()).select(*carried, *spec.names)
 
 
-def make_sequences(series: DataFrame, keys: Sequence[str] = (), length: int = 30, value: str = TOTAL) -> DataFrame:
-    """Add `inputs`, the `length` values before the row, oldest first, and drop rows that have fewer."""
-    order = timeline(keys)
-    inputs = F.array(*[F.lag(value, k).over(order) for k in range(length, 0, -1)])
-    windows = series.withColumns({"inputs": inputs, "_position": F.row_number().over(order)})
-    return windows.where(F.col("_position") > length).drop("_position")
+def make_sequences(series: DataFrame, keys: Sequence[str] = (), length: int = 30) -> DataFrame:
+    """Add `inputs`, the `length` totals before the row, oldest first, and drop rows that have fewer."""
+    before = timeline(keys).rowsBetween(-length, -1)
+    return series.withColumn("inputs", F.collect_list(TOTAL).over(before)).where(F.array_size("inputs") == length)
 
 
 def future_days(series: DataFrame, keys: Sequence[str] = (), steps: int = 12) -> DataFrame:
@@ -182,10 +189,11 @@ def future_days(series: DataFrame, keys: Sequence[str] = (), steps: int = 12) ->
 
 
 def extend(series: DataFrame, keys: Sequence[str] = (), steps: int = 12) -> DataFrame:
-    """The series followed by `steps` days with a null total, in one pass and with no further shuffle."""
+    """The series followed by its `future_days` with a null total, in one pass and with no further shuffle."""
     extra_days = F.when(F.lead(DAY).over(timeline(keys)).isNull(), steps).otherwise(0)
     rows = series.withColumn("_extra", extra_days).withColumn("_step", F.explode(F.sequence(F.lit(0), "_extra")))
-    return rows.select(*keys, F.date_add(DAY, "_step").alias(DAY), F.when(F.col("_step") == 0, F.col(TOTAL)).alias(TOTAL))
+    total = F.when(F.col("_step") == 0, F.col(TOTAL))
+    return rows.select(*keys, F.date_add(DAY, "_step").alias(DAY), total.alias(TOTAL))
 
 
 def append_forecast(history: DataFrame, forecast: DataFrame) -> DataFrame:

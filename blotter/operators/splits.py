@@ -1,4 +1,4 @@
-"""Train, validation and test splits, as a `split_name` column. None depends on row order or partitioning."""
+"""Dividing rows into train, validation and test sets, or into batches. Row order and partitioning never matter."""
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.numeric import unit_hash
+from blotter.functions.numeric import bin_index, unit_hash
 from blotter.operators.series import DAY, timeline
 
 SPLIT = "split_name"
@@ -49,3 +49,11 @@ def ordered_split(
     validation_end = train_end + F.floor(F.col("_length") * validation)
     split = F.when(position <= train_end, TRAIN).when(position <= validation_end, VALIDATION).otherwise(TEST)
     return numbered.withColumn(SPLIT, split).drop("_position", "_length")
+
+
+def in_time_slices(changes: DataFrame, moment: str, n_slices: int = 2) -> list[DataFrame]:
+    """Cut a backlog into batches that cover equal stretches of time, oldest first. Together they are all of it."""
+    seconds = F.unix_timestamp(moment)
+    first, last = (F.lit(end).cast("long") for end in changes.agg(F.min(seconds), F.max(seconds)).first())
+    slice_no = F.zeroifnull(bin_index(seconds, first, last, n_slices))
+    return [changes.where(slice_no == position) for position in range(n_slices)]

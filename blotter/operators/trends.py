@@ -5,8 +5,9 @@ without another scan of the events. Windows only ever see calendar periods, neve
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import (
@@ -20,17 +21,13 @@ from blotter.functions.calendar import (
 )
 from blotter.functions.numeric import percent, percent_change
 from blotter.operators.joins import attach
-from blotter.operators.ranking import count_by, key_of_largest, key_of_smallest
+from blotter.operators.ranking import count_by, extremes, key_of_largest, key_of_smallest
 from blotter.operators.selection import drop_incomplete, since_year
 
 
-def _events(weight: str | None) -> Column:
-    return (F.sum(weight) if weight else F.count("*")).alias("n")
-
-
 def yearly_counts(df: DataFrame, date: str, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Events `n` per year `anio`; those without a date form a null year."""
-    return df.groupBy(*keys, F.year(date).alias("anio")).agg(_events(weight))
+    return count_by(df, *keys, F.year(date).alias("anio"), weight=weight)
 
 
 def monthly_counts(
@@ -38,13 +35,13 @@ def monthly_counts(
 ) -> DataFrame:
     """Events `n` per calendar month, from the year `since` on if given. Empty months are absent."""
     dated = drop_incomplete(df, [date]) if since is None else since_year(df, date, since)
-    months = dated.groupBy(*keys, F.year(date).alias("anio"), F.month(date).alias("mes")).agg(_events(weight))
+    months = count_by(dated, *keys, F.year(date).alias("anio"), F.month(date).alias("mes"), weight=weight)
     return months.select(*keys, "anio", "mes", month_start("anio", "mes").alias("month_start"), "n")
 
 
 def month_profile(df: DataFrame, date: str, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Events per month of the year over all years, with a `seasonal_index` that averages 100."""
-    months = drop_incomplete(df, [date]).groupBy(*keys, F.month(date).alias("mes")).agg(_events(weight))
+    months = count_by(drop_incomplete(df, [date]), *keys, F.month(date).alias("mes"), weight=weight)
     index = percent("n", F.avg("n").over(Window.partitionBy(*keys)))
     name = calendar_label("mes", MONTH_ABBREVIATIONS)
     return months.select(*keys, "mes", name.alias("month_name"), "n", index.alias("seasonal_index"))
@@ -52,7 +49,7 @@ def month_profile(df: DataFrame, date: str, keys: Sequence[str] = (), weight: st
 
 def weekday_profile(df: DataFrame, date: str, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Events per day of the week, numbered from Sunday = 1."""
-    days = drop_incomplete(df, [date]).groupBy(*keys, F.dayofweek(date).alias("weekday_no")).agg(_events(weight))
+    days = count_by(drop_incomplete(df, [date]), *keys, F.dayofweek(date).alias("weekday_no"), weight=weight)
     return days.select(*keys, "weekday_no", calendar_label("weekday_no", WEEKDAY_NAMES).alias("weekday_name"), "n")
 
 
@@ -118,26 +115,41 @@ def trend_summary(yearly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def kpi_summary(yearly: DataFrame, months: DataFrame, values: DataFrame, place: str, kind: str) -> DataFrame:
-    """One row of headline indicators from `yearly_counts`, `month_profile` and `value_counts`."""
+    """One row of headline indicators from `yearly_counts`, `month_profile` and `value_counts`.
+
+    `place` and `kind` name the columns of `values` that say where an event happened and what it was. The
+    monthly and daily means spread all events, undated ones too, over whole years from the first to the last.
+    """
 
-    def distinct_and_leader(name: str, n_values: str, leader: str) -> DataFrame:
+    def variety(name: str, label: str) -> DataFrame:
         counts = values.where(F.col("column_name") == name)
-        return counts.agg(F.count("*").alias(n_values), key_of_largest("key_value").alias(leader))
+        return counts.agg(F.count("*").alias(f"n_{label}s"), key_of_largest("key_value").alias(f"top_{label}"))
 
-    row = trend_summary(yearly).drop("total")
-    for part in (
+    parts = [
+        trend_summary(yearly).drop("total"),
         yearly.agg(F.zeroifnull(F.sum("n")).alias("total")),
-        months.agg(key_of_largest("mes").alias("peak_month"), key_of_smallest("mes").alias("low_month")),
-        distinct_and_leader(place, "n_boroughs", "top_borough"),
-        distinct_and_leader(kind, "n_offences", "top_offence"),
-    ):
-        row = attach(row, part)
+        extremes(months, "mes").toDF("peak_month", "low_month"),
+        variety(place, "place"),
+        variety(kind, "kind"),
+    ]
     span = F.col("last_year") - F.col("first_year") + 1
-    return row.select(
-        *("total", "first_year", "last_year", "n_years", "mean_per_year"),
+    return reduce(attach, parts).select(
+        "total",
+        "first_year",
+        "last_year",
+        "n_years",
+        "mean_per_year",
         (F.col("total") / (12 * span)).alias("mean_per_month"),
         (F.col("total") / (365 * span)).alias("mean_per_day"),
-        *("busiest_year", "quietest_year", "peak_month", "low_month"),
-        *("change_pct", "mean_growth_pct", "latest_growth_pct"),
-        *("n_boroughs", "n_offences", "top_borough", "top_offence"),
+        "busiest_year",
+        "quietest_year",
+        "peak_month",
+        "low_month",
+        "change_pct",
+        "mean_growth_pct",
+        "latest_growth_pct",
+        "n_places",
+        "n_kinds",
+        "top_place",
+        "top_kind",
     )

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from blotter.functions.calendar import is_weekend
 from blotter.models import per_series
 from blotter.models.learners import least_squares
-from blotter.models.pooled import scaled_forecast
+from blotter.models.mllib import fit_regressor
+from blotter.models.pooled import recursive_forecast, scaled_forecast
 from blotter.operators.holidays import flag_holidays
 from blotter.operators.regression_metrics import regression_metrics
-from blotter.operators.series import DAY, HOLIDAY_FEATURES, STANDARD_FEATURES, TOTAL, extend, supervised_frame
+from blotter.operators.series import DAY, HOLIDAY_FEATURES, STANDARD_FEATURES, TOTAL, extend, future_days
 from blotter.operators.splits import FUTURE, SPLIT, TRAIN, split_at_date
 from blotter.plans.cases import last_event_day, series_by
-from blotter.plans.city_forecast import ARIMA_REGRESSORS
+from blotter.plans.city_forecast import ARIMA_REGRESSORS, training_frame
 from blotter.sources.tables import write_table, write_tables
 from blotter.workspace import materialize
 
@@ -37,10 +38,22 @@ def forecast_ahead(
     return days.select(area, (F.col("pos") + 1).alias("step_no"), f"col.{DAY}", "col.prediction")
 
 
+def forecast_ahead_together(
+    cases: DataFrame, rules: DataFrame, area: str, kind: str = "linear", steps: int = 12
+) -> DataFrame:
+    """Forecast the days after the register's last with one MLlib model that learns from all areas' days.
+
+    An area that is too young for a model of its own still gets a forecast this way.
+    """
+    series = materialize(series_by(cases, area, until=last_event_day(cases)))
+    model = fit_regressor(materialize(training_frame(series, rules, [area])), HOLIDAY_FEATURES.names, TOTAL, kind)
+    calendar = materialize(flag_holidays(future_days(series, steps=steps), rules).select(DAY, "is_holiday"))
+    return recursive_forecast(model, series, [area], HOLIDAY_FEATURES, steps, calendar)
+
+
 def forecast_pooled(cases: DataFrame, rules: DataFrame, area: str, out_dir: str) -> DataFrame:
     """Predict all areas' held-out days with one shared model, and write its accuracy in counts."""
-    days = flag_holidays(series_by(cases, area), rules).drop("n_rules")
-    frame = split_at_date(supervised_frame(days, [area], HOLIDAY_FEATURES))
+    frame = training_frame(series_by(cases, area), rules, [area])
     predicted = write_table(scaled_forecast(frame, [area], HOLIDAY_FEATURES.names), f"{out_dir}/predictions")
     write_table(regression_metrics(predicted, TOTAL), f"{out_dir}/metrics")
     return predicted

@@ -1,7 +1,12 @@
-"""Forecasting the city's daily cases: choosing a model, tuning one, comparing families and reporting."""
+"""Forecasting the city's daily cases: choosing a model, tuning one and comparing model families.
 
+The cases are scanned once and reduced to one count per day. Everything after that works on the calendar,
+so its cost is the same for a thousand cases as for a trillion.
+"""
+
+import logging
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -10,34 +15,25 @@ from pyspark.sql import functions as F
 from blotter.models import mllib, per_series, tuning
 from blotter.models.learners import Boosting
 from blotter.models.pooled import recursive_forecast, scaled_forecast
-from blotter.operators import diagnostics, distributions
 from blotter.operators.holidays import flag_holidays
 from blotter.operators.joins import enrich
-from blotter.operators.regression_metrics import regression_metrics, with_residual
-from blotter.operators.series import (
-    DAY,
-    HOLIDAY_FEATURES,
-    REPORT_FEATURES,
-    STANDARD_FEATURES,
-    TOTAL,
-    append_forecast,
-    extend,
-    supervised_frame,
-)
+from blotter.operators.regression_metrics import regression_metrics
+from blotter.operators.series import DAY, HOLIDAY_FEATURES, STANDARD_FEATURES, TOTAL, append_forecast, supervised_frame
 from blotter.operators.splits import FUTURE, SPLIT, TEST, TRAIN, in_split, split_at_date
 from blotter.plans.cases import city_series
-from blotter.sources import files
 from blotter.sources.tables import write_table, write_tables
 from blotter.workspace import concurrently, materialize
 
+log = logging.getLogger(__name__)
+
 CANDIDATES = ("linear", "forest", "boosted")
 ARIMA_REGRESSORS = ("is_holiday", "is_weekend")
 
 
-def training_frame(cases: DataFrame, rules: DataFrame) -> DataFrame:
-    """The city's days with their 17 lag, rolling, calendar and holiday features and their split."""
-    days = flag_holidays(city_series(cases), rules).drop("n_rules")
-    return split_at_date(supervised_frame(days, spec=HOLIDAY_FEATURES))
+def training_frame(series: DataFrame, rules: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """A series' days with their 17 lag, rolling, calendar and holiday features and their split."""
+    days = flag_holidays(series, rules).drop("n_rules")
+    return split_at_date(supervised_frame(days, keys, HOLIDAY_FEATURES))
 
 
 def _fit_candidates(frame: DataFrame, kinds: Sequence[str]) -> dict[str, PipelineModel]:
@@ -47,24 +43,36 @@ def _fit_candidates(frame: DataFrame, kinds: Sequence[str]) -> dict[str, Pipelin
 
 
 def select_and_forecast(cases: DataFrame, out_dir: str) -> DataFrame:
-    """Fit the three candidates, choose the one with the best test R², and let it forecast twelve days."""
+    """Fit a linear, a forest and a boosted model, and let the one with the best test R² forecast twelve days.
+
+    Writes every model's `metrics` per split and `sizes`, the winning `model`, its `forecast` and, if it is
+    a tree model, its `importances`. Returns all days with each model's prediction, then the forecast.
+    """
     spark, series = cases.sparkSession, materialize(city_series(cases))
-    days = frame = materialize(split_at_date(supervised_frame(series)))
+    frame = materialize(split_at_date(supervised_frame(series)))
     models = _fit_candidates(frame, CANDIDATES)
     for kind, model in models.items():
-        days = mllib.predict(model, days, kind)
-    days = materialize(days.select(DAY, SPLIT, TOTAL, *CANDIDATES))
+        frame = mllib.predict(model, frame, kind)
+    days = materialize(frame.select(DAY, SPLIT, TOTAL, *CANDIDATES))
 
     by_model = days.unpivot([SPLIT, TOTAL], list(CANDIDATES), "model_name", "prediction")
     reports = write_tables(
-        out_dir, metrics=regression_metrics(by_model, TOTAL, by=["model_name", SPLIT]), sizes=mllib.model_sizes(spark, models)
+        out_dir,
+        metrics=regression_metrics(by_model, TOTAL, by=["model_name", SPLIT]),
+        sizes=mllib.model_sizes(spark, models),
     )
+    # Test scores decide; train scores only stand in for a series that ends before the test period.
     best = reports["metrics"].orderBy(in_split(TEST).desc(), F.desc_nulls_last("r2"), "model_name").first().model_name
+    log.info("The %s model forecasts best", best)
     if mllib.is_tree_model(models[best]):
         importances = mllib.tree_importances(spark, {best: models[best]})
         write_table(mllib.leading_features(importances, ["model_name"]), f"{out_dir}/importances")
 
-    forecast = write_table(recursive_forecast(models[best], series, [], STANDARD_FEATURES), f"{out_dir}/forecast")
+    forecast, _ = concurrently(
+        spark,
+        lambda: write_table(recursive_forecast(models[best], series, [], STANDARD_FEATURES), f"{out_dir}/forecast"),
+        lambda: mllib.save_model(models[best], f"{out_dir}/model"),
+    )
     rows = append_forecast(days.withColumn("prediction", F.col(best)), forecast.withColumn(SPLIT, F.lit(FUTURE)))
     return rows.select(*days.columns, F.lit(best).alias("best_model"), "prediction")
 
@@ -75,56 +83,19 @@ def rank_tree_features(cases: DataFrame) -> DataFrame:
     return mllib.leading_features(mllib.tree_importances(cases.sparkSession, models), ["model_name"])
 
 
-def write_report(cases: DataFrame, rules: DataFrame, out_dir: str, learner: Boosting = Boosting()) -> DataFrame:
-    """Write the operational report with its tables, and return the test days and the twelve days ahead."""
-    spark, series = cases.sparkSession, materialize(city_series(cases))
-    calendar = flag_holidays(split_at_date(extend(series)), rules).drop("n_rules")
-    calendar = materialize(calendar.withColumn(SPLIT, F.when(F.isnull(TOTAL), FUTURE).otherwise(F.col(SPLIT))))
-    fits, _ = concurrently(
-        spark,
-        lambda: materialize(per_series.fit_each_series(calendar, [], REPORT_FEATURES, learner)),
-        lambda: write_tables(
-            out_dir,
-            decomposition=diagnostics.decompose(series, period=365),
-            autocorrelation=diagnostics.acf(series),
-            partial_autocorrelation=diagnostics.pacf(series),
-        ),
-    )
-    predicted = per_series.predictions(fits).join(calendar.select(DAY, "is_holiday"), DAY)
-    days = with_residual(predicted.select(DAY, SPLIT, "is_holiday", TOTAL, "prediction"), TOTAL)
-    days = write_table(days, f"{out_dir}/predictions")
-    tables = write_tables(
-        out_dir,
-        metrics=regression_metrics(days, TOTAL),
-        residual_histogram=distributions.histogram(days, "residual"),
-        residual_density=distributions.density_curve(days, "residual"),
-        importances=mllib.leading_features(per_series.importances(fits)),
-    )
-    sections = {
-        "Forecast": days.where(in_split(FUTURE)).select(DAY, "is_holiday", "prediction").orderBy(DAY),
-        "Accuracy on the test days": tables["metrics"].select("n", "r2", "mae", "rmse", "mape"),
-        "Features by error reduction": tables["importances"].where("measure = 'gain'").drop("measure").orderBy("rank_no"),
-    }
-    rendered = concurrently(spark, *(partial(_markdown_section, *section) for section in sections.items()))
-    files.write_text(spark, f"{out_dir}/report.md", "\n".join(["# Daily case forecast\n", *rendered]))
-    return days
-
-
-def _markdown_section(title: str, table: DataFrame) -> str:
-    """A heading and a table of at most a screenful of rows."""
-    body = [[f"{value:.4f}" if isinstance(value, float) else str(value) for value in row] for row in table.collect()]
-    lines = [table.columns, ["---"] * len(table.columns), *body]
-    return f"## {title}\n\n" + "".join(f"| {' | '.join(cells)} |\n" for cells in lines)
-
-
 def tune_boosted(
     series: DataFrame, rules: DataFrame, out_dir: str, settings: Sequence[Boosting] | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Try the settings, by default 100 drawn ones, and refit the best. Returns the trials and its test days."""
+    """Try the settings, by default 100 drawn ones, and refit the best. Returns the trials and its test days.
+
+    The test days choose the winner, so its `best_metrics` are a little optimistic.
+    """
     settings = settings or tuning.draw_settings()
     calendar = materialize(flag_holidays(split_at_date(series), rules))
     trials = tuning.run_trials(calendar, [], HOLIDAY_FEATURES, settings, f"{out_dir}/trials")
-    refit = per_series.fit_each_series(calendar, [], HOLIDAY_FEATURES, tuning.best_settings(trials, settings))
+    best = tuning.best_settings(trials, settings)
+    log.info("The best of %d trials is %s", len(settings), best)
+    refit = per_series.fit_each_series(calendar, [], HOLIDAY_FEATURES, best)
     days = write_table(per_series.predictions(refit), f"{out_dir}/best_predictions")
     write_table(regression_metrics(days, TOTAL), f"{out_dir}/best_metrics")
     return trials, days
@@ -133,13 +104,13 @@ def tune_boosted(
 def compare_forecasters(
     cases: DataFrame, rules: DataFrame, out_dir: str, settings: Sequence[Boosting] | None = None
 ) -> DataFrame:
-    """Tuned boosted trees, a scaled regressor and a seasonal ARIMA on the same test days.
+    """Set tuned boosted trees, a scaled regressor and a seasonal ARIMA against each other on the test days.
 
     The first two see the true totals up to the day before. The ARIMA forecasts the whole period unaided,
-    so its error answers a harder question.
+    so its error answers a harder question. Writes the `trials`, the `seasonal_order` and the `metrics`.
     """
     series = materialize(city_series(cases))
-    frame = materialize(split_at_date(supervised_frame(flag_holidays(series, rules), spec=HOLIDAY_FEATURES)))
+    frame = materialize(training_frame(series, rules))
 
     def arima() -> DataFrame:
         fits = materialize(per_series.fit_seasonal_arima(frame, [], ARIMA_REGRESSORS, min_train=1))
@@ -151,10 +122,8 @@ def compare_forecasters(
         "scaled": lambda: materialize(scaled_forecast(frame, [], HOLIDAY_FEATURES.names)),
         "sarima": arima,
     }
-    boosted, scaled, sarima = (
-        days.select(F.lit(name).alias("model_name"), DAY, TOTAL, "prediction")
-        for name, days in zip(contenders, concurrently(cases.sparkSession, *contenders.values()), strict=True)
-    )
-    days = boosted.union(scaled).union(sarima)
+    results = zip(contenders, concurrently(cases.sparkSession, *contenders.values()), strict=True)
+    labelled = [rows.select(F.lit(name).alias("model_name"), DAY, TOTAL, "prediction") for name, rows in results]
+    days = reduce(DataFrame.unionByName, labelled)
     metrics = write_table(regression_metrics(days, TOTAL, by=["model_name"]), f"{out_dir}/metrics")
     return enrich(days, metrics.select("model_name", "mae", "rmse"), ["model_name"])

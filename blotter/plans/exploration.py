@@ -8,11 +8,20 @@ from blotter.sources.schemas import OFFENCE, OPENED, TYPED_BOROUGH
 from blotter.sources.tables import write_table, write_tables
 from blotter.workspace import concurrently, materialize
 
+_INDICATOR_NAMES = {
+    "n_places": "n_boroughs",
+    "n_kinds": "n_offences",
+    "top_place": "top_borough",
+    "top_kind": "top_offence",
+}
+
 
 def explore(cases: DataFrame, out_dir: str) -> DataFrame:
-    """Write the summary tables under `out_dir` and return the row of indicators.
+    """Summarise when, where and for what cases are opened, and return the row of headline indicators.
 
-    Three columns of the cases are read, once each. Every table is derived from their counts.
+    Writes the counts `by_year`, `by_month` and `by_weekday`, the `borough_ranking` and `offence_ranking`,
+    the `anomalous_months` and the `indicators`. Three columns of the cases are read, once each, and every
+    table is derived from their counts.
     """
     days, values = concurrently(
         cases.sparkSession,
@@ -30,4 +39,4 @@ def explore(cases: DataFrame, out_dir: str) -> DataFrame:
         anomalous_months=months.where(F.col("anomaly") != outliers.NORMAL),
     )
     indicators = trends.kpi_summary(tables["by_year"], tables["by_month"], values, TYPED_BOROUGH, OFFENCE)
-    return write_table(indicators, f"{out_dir}/indicators")
+    return write_table(indicators.withColumnsRenamed(_INDICATOR_NAMES), f"{out_dir}/indicators")

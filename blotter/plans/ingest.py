@@ -45,10 +45,13 @@ def convert_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
 
 def validate_exports(exports: DataFrame, out_dir: str) -> DataFrame:
     """Report on each export file, and write the records that are not clean to `<out_dir>/faults`."""
-    checked = records.parse_records(exports, CASE_FILES)
-    faults = checked.where(F.col("status").isin(records.MALFORMED, records.BAD_VALUES))
-    stored = write_table(faults.select("file_name", "line_no", "status", "unreadable", "csv_text"), f"{out_dir}/faults")
-    return records.validation_report(exports, stored)
+    faults = write_table(records.faulty_records(exports, CASE_FILES), f"{out_dir}/faults")
+    return records.validation_report(exports, faults)
+
+
+def validate_folder(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Check a folder of case exports without loading it; writes the `report` per file and the `faults`."""
+    return write_table(validate_exports(read_records(spark, csv_dir, len(CASE_FILES)), out_dir), f"{out_dir}/report")
 
 
 def audit_conversion(cases: DataFrame, out_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ have applied, so batches may overlap, repeat or arrive out of order.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import enrich, fits_broadcast
-from blotter.operators.ordering import latest
+from blotter.operators.joins import broadcast_if_small, enrich
+from blotter.operators.ordering import drop_copies, latest
 from blotter.operators.selection import drop_incomplete
 from blotter.operators.series import DAY, TOTAL, daily_counts
 from blotter.sources.partitioned import PartitionedTable
@@ -70,7 +70,8 @@ class CaseStore:
 
     def create(self, cases: DataFrame) -> None:
         """Start the store from a case table; copies of a case collapse."""
-        rows = with_store_year(cases.dropDuplicates([CASE_ID]), OPENED).withColumn("revision_id", F.lit(None).cast(LONG))
+        unique = drop_copies(with_store_year(cases, OPENED), [STORE_YEAR, CASE_ID])
+        rows = unique.withColumn("revision_id", F.lit(None).cast(LONG))
         concurrently(cases.sparkSession, lambda: self._table.overwrite(rows), self._ledger.reset)
 
     def merge(self, revisions: DataFrame) -> None:
@@ -81,16 +82,12 @@ class CaseStore:
         """
         self._table.recover()
         winners = materialize(with_store_year(self._ledger.unapplied(revisions), OPENED))
-        revised, incoming = winners.select(CASE_ID), winners.where("NOT withdrawn").select(*self._table.schema.names)
-        is_small = fits_broadcast(revised)
-
-        def among_revised(stored: DataFrame, how: str) -> DataFrame:
-            # Each case is stored once, so the plain shuffle join for a large batch has no hot key.
-            return stored.join(F.broadcast(revised) if is_small else revised.hint("merge"), CASE_ID, how)
-
-        outgoing = among_revised(self._table.read(), "left_semi")
+        # Each case is stored once, so even the shuffle join of a large batch has no hot key.
+        revised = broadcast_if_small(winners.select(CASE_ID))
+        incoming = winners.where("NOT withdrawn").select(*self._table.schema.names)
+        outgoing = self._table.read().join(revised, CASE_ID, "left_semi")
         years = self._table.folders_of(outgoing.unionByName(incoming))
-        self._table.rewrite(years, lambda stored: among_revised(stored, "left_anti").unionByName(incoming))
+        self._table.rewrite(years, lambda stored: stored.join(revised, CASE_ID, "left_anti").unionByName(incoming))
         self._ledger.record(winners)
 
     def read(self) -> DataFrame:
@@ -112,7 +109,8 @@ class DailyCountStore:
         """Count each case once."""
         counts = daily_counts(_placements(cases).distinct(), OCCURRED, [BOROUGH])
         rows = counts.withColumns({"n_before": F.col(TOTAL), "n_after": F.col(TOTAL), "anio": F.year(DAY)})
-        concurrently(cases.sparkSession, lambda: self._table.overwrite(rows.hint("rebalance", "anio")), self._ledger.reset)
+        by_year = rows.hint("rebalance", "anio")
+        concurrently(cases.sparkSession, lambda: self._table.overwrite(by_year), self._ledger.reset)
 
     def refresh(self, cases: DataFrame, revisions: DataFrame) -> None:
         """Upsert the counts that a batch changes. `cases` is the table that the store was created from.
@@ -142,13 +140,3 @@ class DailyCountStore:
 
 def _placements(cases: DataFrame) -> DataFrame:
     return drop_incomplete(cases.select(CASE_ID, BOROUGH, OCCURRED))
-
-
-def in_time_slices(changes: DataFrame, moment: str, n_slices: int = 2) -> list[DataFrame]:
-    """Cut a backlog into batches that cover equal stretches of time, oldest first. Together they are all of it."""
-    first, last = changes.agg(F.min(moment), F.max(moment)).first()
-    if first is None:
-        return [changes]
-    cuts = [(first + (last - first) * part / n_slices).isoformat() for part in range(1, n_slices)]
-    passed = sum(((F.col(moment) >= F.lit(cut).cast(changes.schema[moment].dataType)).cast("int") for cut in cuts), F.lit(0))
-    return [changes.where(F.zeroifnull(passed) == position) for position in range(n_slices)]

@@ -1,8 +1,11 @@
 """Ready-made analyses of a data folder that holds the register's tables as `<name>.parquet`.
 
 Each takes `(spark, data_dir)` and returns a DataFrame. Those that write something also take `out_dir`,
-which defaults to a fresh folder under `spark.checkpoint.dir`. Repeated rows count each time and text is
-compared exactly as stored, unless a query says otherwise.
+which defaults to a fresh folder under `spark.checkpoint.dir`.
+
+Unless a query says otherwise, repeated rows count each time, text is compared exactly as stored, and ties
+go to the smaller value with null last. A *usable* case has an event day and finite coordinates. An area's
+or category's *daily series* starts no earlier than 2016 and has a 0 for every day without cases.
 
 A `*_sql` module states the results of the module beside it once more, in DuckDB SQL, for the tests.
 """

@@ -23,55 +23,80 @@ def _residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each classifier's accuracy, top-3 accuracy and log loss."""
+    """Each classifier's accuracy, top-3 accuracy and log loss.
+
+    Like the other classifier queries, it leaves out examples whose probabilities are not all finite or do not
+    cover the true class.
+    """
     return class_metrics.classifier_metrics(_scores(spark, data_dir), BY_MODEL)
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall and F1 of each classifier's ten commonest classes, with their averages."""
+    """Precision, recall and F1 of each classifier's ten commonest classes, with micro, macro and weighted means.
+
+    A macro mean well below the weighted one shows a model that lives off its largest classes.
+    """
     return class_metrics.class_report(class_metrics.outcome_counts(_scores(spark, data_dir), BY_MODEL), BY_MODEL)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of its ten commonest classes each classifier takes for which."""
+    """Which of its ten commonest classes each classifier takes for which.
+
+    Predictions of rarer classes are left out before `row_share` is taken, so read true recall from
+    `class_report`.
+    """
     return class_metrics.confusion_matrix(class_metrics.outcome_counts(_scores(spark, data_dir), BY_MODEL), BY_MODEL)
 
 
 def one_vs_rest_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact area under the ROC curve of every class of every classifier."""
+    """The exact area under the ROC curve of every class of every classifier against all other classes.
+
+    `auc` ranks by probability; `hard_auc` sees only the predicted class, and the gap is what a threshold could
+    gain.
+    """
     return class_metrics.one_vs_rest_auc(_scores(spark, data_dir), BY_MODEL)
 
 
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each forecast neighbourhood's last 30 days, followed by the 12 that the `gru` model predicts."""
+    """Each forecast neighbourhood's last 30 days, followed by the 12 that the `gru` model predicts, for charts."""
     return history_and_forecast(load_table(spark, data_dir, "issued_forecasts"), load_cases(spark, data_dir), "gru")
 
 
 def forecast_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's actual count beside the predictions and errors of both sequence models."""
+    """Each day's actual count beside the predictions and errors of `lstm` and `gru`, where both have one.
+
+    Like the other forecast queries, it takes each model's last issued finite prediction, for days that have
+    passed.
+    """
     return regression_metrics.align_predictions(_forecasts(spark, data_dir), AREA_DAY, ["lstm", "gru"])
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every model's MAE, MSE, RMSE, R² and MAPE in every neighbourhood."""
+    """Every model's MAE, MSE, RMSE, R² and MAPE in every neighbourhood.
+
+    MAPE cannot use days without cases, so weigh it by `n_zero_actuals`.
+    """
     return regression_metrics.regression_metrics(_forecasts(spark, data_dir), "actual", by=[*BY_MODEL, AREA])
 
 
 def residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bias and spread of each forecaster's residuals."""
+    """The bias and spread of each forecaster's residuals; a positive mean says that it predicts too few cases."""
     return regression_metrics.residual_summary(_forecasts(spark, data_dir), "actual", by=BY_MODEL)
 
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each forecaster's residuals in 50 equal bins."""
+    """Each forecaster's residuals in 50 equal bins between their extremes, which shows skew and heavy tails."""
     return distributions.histogram(_residuals(spark, data_dir), "residual", keys=BY_MODEL)
 
 
 def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each forecaster's residuals smoothed into a density curve of 200 points."""
+    """Each forecaster's residuals smoothed into a Gaussian kernel density of 200 points, to overlay on a chart."""
     return distributions.density_curve(_residuals(spark, data_dir), "residual", keys=BY_MODEL)
 
 
 def ensemble_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error of the models' mean forecast against their own errors, per neighbourhood and day."""
+    """The error of the models' mean forecast beside the mean of their own errors, per neighbourhood and day.
+
+    The difference is what blending gains where the models err in opposite directions.
+    """
     return regression_metrics.ensemble_errors(_forecasts(spark, data_dir), AREA_DAY)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import runs, weights
-from blotter.plans.revisions import in_time_slices
+from blotter.operators.splits import in_time_slices
 from blotter.sources.csv_files import write_csv
 from blotter.sources.run_store import RunStore
 from blotter.sources.tables import load_table
@@ -12,7 +12,10 @@ from blotter.workspace import scratch_path
 
 
 def run_store_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The results store after logging all runs in batches: each study's newest run of each model."""
+    """The results store after logging all runs in batches: each study's newest run of each model.
+
+    A failed run is kept too, with `n_metrics` 0, so that a stale success never hides it.
+    """
     store = RunStore(spark, f"{out_dir or scratch_path(spark, 'run-store')}/runs")
     for batch in in_time_slices(load_table(spark, data_dir, "model_runs"), "finished_at"):
         store.log(batch)
@@ -20,24 +23,37 @@ def run_store_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each study's models with task, main metric and size, as exported to CSV."""
+    """Each study's current run of each of the five known models, with task, main metric and size.
+
+    The table is exported to CSV and returned as read back. A model that a study lacks has no row.
+    """
     board = runs.leaderboard(load_table(spark, data_dir, "model_runs"))
     return write_csv(board, f"{out_dir or scratch_path(spark, 'leaderboard')}/leaderboard")
 
 
 def best_model_per_task(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each study's best model for classification, for forecasting and for anomalies."""
+    """Each study's recommended model for classification, for forecasting and for anomalies.
+
+    Only current runs with a finite metric compete; `n_candidates` tells a real win from a walkover.
+    """
     return runs.best_models(load_table(spark, data_dir, "model_runs"))
 
 
 def challenger_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each study's `gru` against its `lstm` on error and size, with a verdict, as exported to CSV."""
+    """Each study's `gru` against its `lstm`: percent changes in error and size, and a verdict.
+
+    The verdict is `better`, `lower_error`, `smaller` or `worse`. The table is exported to CSV and returned as
+    read back.
+    """
     comparison = runs.compare_models(load_table(spark, data_dir, "model_runs"), base="lstm", challenger="gru")
     return write_csv(comparison, f"{out_dir or scratch_path(spark, 'challengers')}/comparison")
 
 
 def training_curve_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Early stopping replayed on every logged history: the epoch to keep and the epochs wasted."""
+    """Early stopping replayed on every logged history: the epoch to keep, and the epochs trained in vain.
+
+    Forecasters get 15 epochs of patience and all other models 10.
+    """
     patience = F.when(F.col("model_name").isin("lstm", "gru"), 15).otherwise(10)
     return runs.replay_early_stopping(load_table(spark, data_dir, "model_runs"), patience)
 

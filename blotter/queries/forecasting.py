@@ -7,7 +7,7 @@ from blotter.models.network import stored_network
 from blotter.models.per_series import backtest_by_year
 from blotter.models.scoring import score_windows
 from blotter.operators.series import STANDARD_FEATURES
-from blotter.plans import area_forecast, city_forecast, sequences
+from blotter.plans import area_forecast, city_forecast, report, sequences
 from blotter.plans.cases import city_series, series_by, usable_series
 from blotter.sources.schemas import BOROUGH, NEIGHBOURHOOD
 from blotter.sources.tables import load_cases, load_table
@@ -19,54 +19,87 @@ def _cases_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def citywide_forecast_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Linear, forest and boosted predictions of the city's days, and the winner's 12-day forecast."""
+    """Linear, forest and boosted predictions of the city's days, and the winner's 12-day forecast.
+
+    The model with the highest R² on the test days is named in `best_model` and repeated in `prediction`. The
+    forecast days have the split `future` and no total.
+    """
     cases = load_cases(spark, data_dir)
     return city_forecast.select_and_forecast(cases, out_dir or scratch_path(spark, "selection"))
 
 
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 leading features of the city's forest and boosted trees, by error reduction and by splits."""
+    """The 15 leading features of the city's forest and boosted trees, by error reduction and by splits.
+
+    A feature that is split on often but reduces little error has many distinct values rather than much signal.
+    """
     return city_forecast.rank_tree_features(load_cases(spark, data_dir))
 
 
 def forecast_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The tuned boosted model's test days and holiday-aware 12-day forecast; the report goes to the folder."""
-    return city_forecast.write_report(*_cases_and_rules(spark, data_dir), out_dir or scratch_path(spark, "report"))
+    """The tuned boosted model's test days with their residuals, and a 12-day forecast that knows holidays.
+
+    The written report, with the series' decomposition, autocorrelations and feature ranking, goes to the output
+    folder.
+    """
+    return report.write_report(*_cases_and_rules(spark, data_dir), out_dir or scratch_path(spark, "report"))
 
 
 def boosted_tuning_trials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One hundred settings of the boosted forecaster with their R², the best one marked."""
+    """One hundred drawn settings of the boosted city forecaster, each with its R² on the test days.
+
+    The draw is seeded, so a rerun tries the same settings. The best one is marked and refitted.
+    """
     cases, rules = _cases_and_rules(spark, data_dir)
     trials, _ = city_forecast.tune_boosted(city_series(cases), rules, out_dir or scratch_path(spark, "tuning"))
     return trials
 
 
 def forecaster_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tuned boosted trees, a scaled regressor and a seasonal ARIMA on the city's held-out days."""
+    """Tuned boosted trees, a scaled regressor and a seasonal ARIMA on the city's held-out days.
+
+    One row per model and day, each with its model's overall MAE and RMSE, to decide which family is worth
+    running.
+    """
     cases, rules = _cases_and_rules(spark, data_dir)
     return city_forecast.compare_forecasters(cases, rules, out_dir or scratch_path(spark, "forecasters"))
 
 
 def sequence_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The city's usable cases per day, each day predicted by a network from the 30 before it."""
+    """The city's usable, categorised cases per day, each day predicted by a network from the 30 before it.
+
+    Days are split 70/15/15 in time order: the first part trains, the second decides when to stop, and the third
+    gives an honest error.
+    """
     series = usable_series(load_cases(spark, data_dir))
     return sequences.forecast_sequence(series, out_dir or scratch_path(spark, "sequence"))
 
 
 def sequence_forecast_challenger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The base sequence forecaster and a lighter one on the test days, with their sizes and error change."""
+    """The base sequence forecaster and a lighter one, side by side on the test days.
+
+    The lighter one is worth switching to if `mae_change_pct`, its error against the base's, is near or below 0.
+    """
     series = usable_series(load_cases(spark, data_dir))
     return sequences.challenge_base_model(series, out_dir or scratch_path(spark, "challenger"))
 
 
 def early_stopped_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The learning curve of one sequence forecaster for all boroughs, up to where validation stalls."""
+    """The learning curve of one sequence forecaster for all boroughs, in squared counts per epoch.
+
+    It ends after 100 epochs, or after 15 in a row without a lower validation error. `is_best` marks the epoch
+    whose model is kept.
+    """
     series = series_by(load_cases(spark, data_dir), BOROUGH)
     return sequences.train_with_early_stopping(series, [BOROUGH], out_dir or scratch_path(spark, "early-stop"))
 
 
 def network_sequence_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored `next_day` network's prediction for every 30-day window of every neighbourhood."""
+    """The stored `next_day` network's prediction for every day of every neighbourhood that has 30 before it.
+
+    The network was trained elsewhere on series scaled to 0-1, so each series is scaled by its own range and the
+    predictions are mapped back to counts.
+    """
     weights = load_table(spark, data_dir, "network_weights")
     network = stored_network(weights, "next_day", n_inputs=sequences.WINDOW, n_layers=3, n_outputs=1)
     series = series_by(load_cases(spark, data_dir), NEIGHBOURHOOD)
@@ -74,38 +107,65 @@ def network_sequence_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighbourhood_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every neighbourhood's held-out days, predicted one day ahead by its own linear model."""
+    """Every neighbourhood's held-out days, predicted one day ahead by its own least-squares model.
+
+    A neighbourhood needs 100 train days with a full 30-day history to get one.
+    """
     return area_forecast.predict_holdout(load_cases(spark, data_dir), NEIGHBOURHOOD)
 
 
 def neighbourhood_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every neighbourhood's next 12 days by its own linear model, each prediction feeding the next."""
+    """Every neighbourhood's next 12 days by its own least-squares model, each prediction feeding the next.
+
+    All series run up to the register's last day, so that all forecasts cover the same dates.
+    """
     return area_forecast.forecast_ahead(load_cases(spark, data_dir), NEIGHBOURHOOD)
 
 
+def neighbourhood_pooled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every neighbourhood's next 12 days by one holiday-aware model that learns from all of them.
+
+    Unlike the models per neighbourhood, it also covers those with only a short history.
+    """
+    return area_forecast.forecast_ahead_together(*_cases_and_rules(spark, data_dir), NEIGHBOURHOOD)
+
+
 def borough_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every borough's next 12 days by its own boosted trees, with the settings tuned for the city."""
     return area_forecast.forecast_ahead(load_cases(spark, data_dir), BOROUGH, Boosting())
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each borough's linear model would have done with yearly retraining, beside last week's count."""
+    """How each borough's linear model would have done in each year, had it been retrained every January.
+
+    The model earns its keep where `mae` is below `naive_mae`, the error of repeating the count of a week ago.
+    """
     series = series_by(load_cases(spark, data_dir), BOROUGH)
     return backtest_by_year(series, [BOROUGH], STANDARD_FEATURES, least_squares)
 
 
 def pooled_scaled_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every borough's held-out days, predicted by one model that sees each on its own scale."""
+    """Every borough's held-out days, predicted one day ahead by a single model for all boroughs.
+
+    Each borough is scaled by its own train days, so the busy ones do not drown out the quiet ones.
+    """
     cases, rules = _cases_and_rules(spark, data_dir)
     return area_forecast.forecast_pooled(cases, rules, BOROUGH, out_dir or scratch_path(spark, "pooled"))
 
 
 def seasonal_arima_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every borough's whole held-out period, forecast unaided by its own weekly seasonal ARIMA."""
+    """Every borough's whole held-out period, forecast unaided by its own weekly seasonal ARIMA.
+
+    Where no order gives a stable forecast, the last train week is repeated and `is_fallback` says so.
+    """
     cases, rules = _cases_and_rules(spark, data_dir)
     return area_forecast.forecast_seasonal(cases, rules, BOROUGH, out_dir or scratch_path(spark, "seasonal"))
 
 
 def seasonal_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each borough's weekly seasonal ARIMA order with the lowest AIC; both differences are 1."""
+    """Each borough's weekly seasonal ARIMA order with the lowest AIC on its train days.
+
+    `p` and `q` go up to 3, the seasonal terms up to 1, and the series is differenced once daily and once
+    weekly.
+    """
     return area_forecast.fit_seasonal(*_cases_and_rules(spark, data_dir), BOROUGH).drop("predictions")

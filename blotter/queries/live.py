@@ -19,22 +19,25 @@ def _catch_up(
 
 
 def stream_case_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The yearly store that the arriving cases were appended to, each exactly once."""
+    """The yearly store that the arriving cases were appended to, each exactly once however late a copy comes."""
     return _catch_up(CaseIngest(spark, out_dir or scratch_path(spark, "live-cases")), spark, data_dir)
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The running counts per day and offence category, late reports included."""
+    """The running counts per event day and offence category, equal to a count over all cases so far."""
     return _catch_up(DailyCounts(spark, out_dir or scratch_path(spark, "live-counts")), spark, data_dir)
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The days from 2024 on when a borough opened more cases than its earlier days make usual."""
+    """The days from 2024 on when a borough opened more cases than the upper quartile fence of its earlier days.
+
+    An alert is written in the batch that passes the fence, and its count is kept current afterwards.
+    """
     job = AnomalyAlerts(spark, out_dir or scratch_path(spark, "live-alerts"))
     job.learn_fences(load_cases(spark, data_dir))
     return _catch_up(job, spark, data_dir).drop("raised_in_batch")
 
 
 def stream_dashboard_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each borough's headline figures as last published to the dashboard."""
+    """Each borough's cases, offence types, span and daily mean, as last published to the dashboard."""
     return _catch_up(DashboardTotals(spark, out_dir or scratch_path(spark, "live-dashboard")), spark, data_dir)

@@ -3,31 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.records import infer_types
+from blotter.operators.splits import in_time_slices
 from blotter.plans import ingest
-from blotter.plans.revisions import CaseStore, DailyCountStore, in_time_slices
+from blotter.plans.revisions import CaseStore, DailyCountStore
 from blotter.sources.schemas import CASE_FILES
 from blotter.sources.tables import load_cases, load_table
 from blotter.workspace import scratch_path
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each export column's fields allow, with the counts that rule out a narrower one."""
+    """The narrowest type that each export column allows, judged on every well-formed record.
+
+    The counts per form explain the outcome: a handful in `n_other` is what keeps a date column as text.
+    """
     return infer_types(load_table(spark, data_dir, "case_csv"), CASE_FILES.names)
 
 
 def csv_validation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each export file's clean, malformed and unreadable records, and its first bad line."""
+    """Each export file's clean, malformed and unreadable records, and its first bad line.
+
+    Run it before a load to decide which files to send back. The faulty records are written with their reason.
+    """
     exports = load_table(spark, data_dir, "case_csv")
     return ingest.validate_exports(exports, out_dir or scratch_path(spark, "validation"))
 
 
 def store_conversion_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rows and bytes per year of the Parquet store, and the space that it saves against CSV."""
+    """Rows, files and bytes per year of the Parquet store, and the space that it saves against CSV.
+
+    Both copies are written and read back, and the query fails if either has lost a row.
+    """
     return ingest.audit_conversion(load_cases(spark, data_dir), out_dir or scratch_path(spark, "conversion"))
 
 
 def merge_case_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The yearly case store after working through the backlog of revisions, batch by batch."""
+    """The yearly case store after working through the backlog of revisions, batch by batch.
+
+    It has one row per case that was not withdrawn, in the state of its latest revision, which `revision_id`
+    names. How the backlog is cut and ordered makes no difference.
+    """
     store = CaseStore(spark, out_dir or scratch_path(spark, "case-store"))
     store.create(load_cases(spark, data_dir))
     for batch in in_time_slices(load_table(spark, data_dir, "case_revisions"), "revised_at"):
@@ -36,7 +50,10 @@ def merge_case_revisions(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def refresh_daily_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Distinct cases per borough and day, before and after the revisions."""
+    """Distinct cases per borough and event day, as first stored and as the revisions leave them.
+
+    Only the counts that change are written again, so forecasters get current numbers without a full recount.
+    """
     cases = load_cases(spark, data_dir)
     store = DailyCountStore(spark, out_dir or scratch_path(spark, "count-store"))
     store.create(cases)

@@ -10,52 +10,77 @@ from blotter.sources.tables import load_cases, with_store_year
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row on the table's repeated rows and missing cells."""
+    """One row on the table's repeated rows and missing cells.
+
+    The first check of a new delivery: a drop in `uniqueness_pct` points to a double load, and one in
+    `completeness_pct` to a broken export. Only null is missing; empty text and NaN are values.
+    """
     return profiling.quality_summary(load_cases(spark, data_dir), identity=CASE_ID)
 
 
 def column_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column with its type, the role that its name suggests and its size as text."""
+    """Every column with its type, the role that its name suggests and its size as text.
+
+    `is_main` marks the date, place and offence column that an analysis would pick without being told.
+    """
     return profiling.table_overview(load_cases(spark, data_dir))
 
 
+def table_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row with the table's rows, columns and size as plain text, to plan for an export before making it."""
+    return profiling.text_size(load_cases(spark, data_dir))
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that have nulls, worst first."""
+    """The columns that have nulls, worst first, which shows what an analysis can and cannot lean on."""
     return profiling.null_profile(load_cases(spark, data_dir))
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moments, extremes and exact quartiles of the years and coordinates."""
+    """Mean, sample deviation, extremes and exact quartiles of the years and coordinates.
+
+    Extremes far from the quartiles reveal mistyped years and points out of town. Only finite values count.
+    """
     return profiling.describe_numeric(load_cases(spark, data_dir).drop(CASE_ID))
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles of the years and coordinates within 1% of rank, in a single pass."""
+    """Quartiles of the years and coordinates within 1% of rank, in one pass and without the exact ones' sort."""
     return profiling.approx_quartiles(load_cases(spark, data_dir).drop(CASE_ID))
 
 
 def cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of different values in every text column."""
+    """The exact number of different values in every text column, null being one of them.
+
+    It tells categories, which can be encoded for a model, from free text, which cannot.
+    """
     return profiling.cardinality_profile(load_cases(spark, data_dir))
 
 
 def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of every text column's different values per stored year, cheap enough to run routinely."""
+    """An estimate of every text column's different non-null values per opening year.
+
+    Cheap enough to run routinely; a jump from one year to the next shows a change in how a field is filled in.
+    """
     return profiling.approx_cardinality(with_store_year(load_cases(spark, data_dir), OPENED), by=[STORE_YEAR])
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most frequent values of every text column."""
+    """The five most frequent values of every text column, null included, which brings placeholders to light."""
     return profiling.top_values(load_cases(spark, data_dir))
 
 
 def case_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row with the number of cases and of different values in each place and offence column."""
+    """One row with the number of cases and of different non-null values in each place and offence column."""
     texts = select_by_type(load_cases(spark, data_dir), "categorical")
     chosen = select_by_keyword(texts, ROLE_KEYWORDS["place"] + ROLE_KEYWORDS["offence"])
     return profiling.totals(chosen, chosen.columns)
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unevenly the usable cases spread over offence types."""
+    """Each offence type's count, share and rank among the usable cases that name one.
+
+    The leading share is the accuracy that a classifier gets for free, and `imbalance_ratio`, the largest
+    class over the smallest, warns how little it will learn about the rare ones.
+    """
     return ranking.class_balance(drop_incomplete(usable_cases(load_cases(spark, data_dir)), [OFFENCE]), OFFENCE)

@@ -7,59 +7,69 @@ from blotter.operators import diagnostics, series
 from blotter.operators.holidays import flag_holidays
 from blotter.operators.scaling import fit_scaler, scale
 from blotter.operators.series import DAY, TOTAL
-from blotter.operators.splits import SPLIT, ordered_split
-from blotter.plans.cases import series_by
+from blotter.operators.splits import SPLIT
+from blotter.plans.cases import city_series, series_by
 from blotter.plans.city_forecast import training_frame
+from blotter.plans.sequences import split_windows
 from blotter.sources.schemas import BOROUGH, CATEGORY, NEIGHBOURHOOD, OCCURRED
 from blotter.sources.tables import load_cases, load_table
 from blotter.workspace import materialize
 
 
 def neighbourhood_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every neighbourhood's gap-free daily cases with their 30-day moving average."""
+    """Every neighbourhood's daily series, with the mean of the last 30 days to show the level behind the noise."""
     return series.moving_average(series_by(load_cases(spark, data_dir), NEIGHBOURHOOD), [NEIGHBOURHOOD])
 
 
 def holiday_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day with cases, and whether it is a public holiday."""
+    """Every day on which an event happened, with its cases and the number of holiday rules that name it."""
     days = series.daily_counts(load_cases(spark, data_dir), OCCURRED)
     return flag_holidays(days, load_table(spark, data_dir, "holiday_rules"))
 
 
 def supervised_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city's daily cases as a training table of lag, rolling, calendar and holiday features."""
-    return training_frame(load_cases(spark, data_dir), load_table(spark, data_dir, "holiday_rules"))
+    """The city's cases per day as a forecaster's training table, split into train and test at 2024.
+
+    The 17 lag, rolling, calendar and holiday features use earlier days only, so they leak nothing about the
+    day's own total. Days without cases have no row, and lags count rows.
+    """
+    return training_frame(city_series(load_cases(spark, data_dir)), load_table(spark, data_dir, "holiday_rules"))
 
 
 def neighbourhood_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lag, rolling and calendar features of every neighbourhood's days."""
+    """The 16 lag, rolling and calendar features of every neighbourhood's days after its first 30."""
     return series.supervised_frame(series_by(load_cases(spark, data_dir), NEIGHBOURHOOD), [NEIGHBOURHOOD])
 
 
 def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each borough's series, scaled to 0-1, as 30-day windows with a next-day target, split in time order."""
+    """Each borough's daily series as the examples of a sequence model: 30 days as `inputs`, the next as target.
+
+    A series is scaled to 0-1 over its whole span, and its examples are split 70/15/15 in time order.
+    """
     keys = [BOROUGH]
     days = materialize(series_by(load_cases(spark, data_dir), BOROUGH))
     scaled = scale(days, fit_scaler(days, [TOTAL], "range", keys), keys)
-    windows = ordered_split(series.make_sequences(scaled, keys), keys)
-    return windows.select(*keys, DAY, "inputs", F.col(TOTAL).alias("target_value"), SPLIT)
+    return split_windows(scaled, keys).select(*keys, DAY, "inputs", F.col(TOTAL).alias("target_value"), SPLIT)
 
 
 def weekly_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every neighbourhood's series as trend, weekly pattern and residual."""
+    """Every neighbourhood's daily series of two weeks or more as trend plus weekly pattern plus residual."""
     return diagnostics.decompose(series_by(load_cases(spark, data_dir), NEIGHBOURHOOD), [NEIGHBOURHOOD], period=7)
 
 
 def yearly_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every offence category's series as trend, yearly pattern and residual."""
+    """Every offence category's daily series of two years or more as trend plus 365-day pattern plus residual."""
     return diagnostics.decompose(series_by(load_cases(spark, data_dir), CATEGORY), [CATEGORY], period=365)
 
 
 def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every neighbourhood's autocorrelation up to lag 50, with a 95% band."""
+    """How much each neighbourhood's days resemble those up to 50 days earlier.
+
+    A value outside plus or minus `band` is unlikely to be chance, and marks a lag worth giving to a forecaster.
+    """
     return diagnostics.acf(series_by(load_cases(spark, data_dir), NEIGHBOURHOOD), [NEIGHBOURHOOD])
 
 
 def partial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every neighbourhood's partial autocorrelation up to lag 50, with a 95% band."""
+    """What each lag up to 50 tells about a neighbourhood's days beyond the shorter lags, with a 95% band."""
     return diagnostics.pacf(series_by(load_cases(spark, data_dir), NEIGHBOURHOOD), [NEIGHBOURHOOD])

@@ -27,53 +27,69 @@ REGISTER_YEARS = range(2016, 2026)
 
 
 def executive_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The headline indicators; the summary tables behind them are written to the output folder."""
+    """One row of headline indicators: volume, growth, busiest periods, and the leading borough and offence.
+
+    The summary tables behind them are written to the output folder.
+    """
     return explore(load_cases(spark, data_dir), out_dir or scratch_path(spark, "summary"))
 
 
 def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cases opened per year, with the change from the year before."""
+    """Cases opened per year, with the percent change from the last year that had any.
+
+    Undated cases form a null year, so the counts add up to the table. A running year is not scaled up.
+    """
     return trends.growth_rate(trends.yearly_counts(load_cases(spark, data_dir), OPENED))
 
 
 def month_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cases opened per month of the year, with a seasonal index."""
+    """Cases opened per month of the year over all years; a `seasonal_index` above 100 marks a busy month."""
     return trends.month_profile(load_cases(spark, data_dir), OPENED)
 
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cases opened per day of the week."""
+    """Cases opened per day of the week, from Sunday = 1, which shows when the offices need most staff."""
     return trends.weekday_profile(load_cases(spark, data_dir), OPENED)
 
 
 def day_period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each offence category's events by period of the day, on weekdays and weekends."""
+    """Each offence category's events by period of the day, on weekdays and on weekends.
+
+    It goes by when the event happened, not when it was reported. Unreadable times form a null period.
+    """
     return trends.day_period_profile(load_cases(spark, data_dir), OCCURRED, "hora_hecho", [CATEGORY])
 
 
 def recent_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cases opened per month from 2020 on."""
+    """Cases opened per calendar month from 2020 on. The scan skips the row groups of earlier years."""
     return trends.monthly_counts(load_cases(spark, data_dir), OPENED, since=2020)
 
 
 def year_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cases opened, laid out for a heat map of months by years."""
+    """Cases opened, laid out for a heat map: a row per month, a column per year, and null in empty cells."""
     return trends.year_month_matrix(load_cases(spark, data_dir), OPENED, REGISTER_YEARS)
 
 
 def yearly_variation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unevenly each year's cases spread over its months."""
+    """How unevenly each year's cases spread over its months; a high `variation_pct` marks a disrupted year."""
     return trends.yearly_variation(trends.monthly_counts(load_cases(spark, data_dir), OPENED))
 
 
 def monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every month labelled as unusually busy, unusually quiet or normal, beside a two-sigma band."""
+    """Every month with cases, labelled as unusually busy, unusually quiet or normal.
+
+    The label goes by the quartile fences, which the unusual months themselves hardly move. The band of two
+    deviations around the mean is there for charts.
+    """
     months = trends.monthly_counts(load_cases(spark, data_dir), OPENED).select("month_start", "n")
     return outliers.sigma_bands(outliers.iqr_anomalies(months))
 
 
 def top_anomalous_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each neighbourhood's five largest months among those that are unusual for it."""
+    """Each neighbourhood's five largest months among those that lie outside its own quartile fences.
+
+    A local surge shows here even when it vanishes in the city's total.
+    """
     keys = [NEIGHBOURHOOD]
     months = trends.monthly_counts(drop_incomplete(load_cases(spark, data_dir), keys), OPENED, keys)
     largest = outliers.top_anomalies(outliers.iqr_anomalies(months, keys=keys), "month_start", keys=keys)
@@ -81,24 +97,27 @@ def top_anomalous_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighbourhood_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each neighbourhood's growth over the years, with its busiest and its quietest year."""
+    """Each neighbourhood's overall, mean and latest yearly growth, with its busiest and its quietest year."""
     keys = [NEIGHBOURHOOD]
     years = trends.yearly_counts(drop_incomplete(load_cases(spark, data_dir), keys), OPENED, keys)
     return trends.trend_summary(years, keys).drop("n_years", "mean_per_year")
 
 
 def leading_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leading boroughs, offences and categories, with shares and running totals."""
+    """The 16 leading boroughs, 20 leading offences and 15 leading categories.
+
+    `pct` is a value's share of all cases; `running_pct` accumulates over the leaders alone and ends at 100.
+    """
     return ranking.leading_values(load_cases(spark, data_dir), {TYPED_BOROUGH: 16, OFFENCE: 20, CATEGORY: 15})
 
 
 def shares_with_other(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All cases split into the leading boroughs, or the leading offences, and one remainder."""
+    """The slices of two pie charts: the 10 leading boroughs, and the 15 leading offences, each with a remainder."""
     return ranking.top_with_other(load_cases(spark, data_dir), {TYPED_BOROUGH: 10, OFFENCE: 15})
 
 
 def top_keys_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten leading boroughs and five leading offences, year by year."""
+    """The yearly counts of the ten boroughs and five offences that lead overall, to see which of them still grow."""
     return ranking.top_keys_by_year(load_cases(spark, data_dir), OPENED, {TYPED_BOROUGH: 10, OFFENCE: 5})
 
 
@@ -110,34 +129,54 @@ def borough_year_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offence_borough_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten leading offences against the ten leading boroughs."""
+    """The ten leading offences against the ten leading boroughs, with 0 where a pair never occurs."""
     return ranking.top_crosstab(load_cases(spark, data_dir), OFFENCE, TYPED_BOROUGH)
 
 
 def neighbourhood_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Pareto curve over all neighbourhoods as typed."""
+    """The Pareto curve over all neighbourhoods as typed: each one's rank, count and running share of the cases.
+
+    The field is free text with ever more spellings, so the ranking is spread over the cluster.
+    """
     return ranking.pareto(load_cases(spark, data_dir), TYPED_NEIGHBOURHOOD)
 
 
 def concentration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How few boroughs, neighbourhoods and offences make up 80% of the cases."""
-    return ranking.concentration(load_cases(spark, data_dir), [TYPED_BOROUGH, TYPED_NEIGHBOURHOOD, OFFENCE])
+    """How few boroughs, neighbourhoods and offences fit within 80% of all cases, and so where effort pays most."""
+    counts = ranking.value_counts(load_cases(spark, data_dir), [TYPED_BOROUGH, TYPED_NEIGHBOURHOOD, OFFENCE])
+    return ranking.concentration(counts)
+
+
+def leader_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few of the 16 leading boroughs and 20 leading offences fit within 80% of those leaders' cases.
+
+    Stray spellings make any column look concentrated; looking at the leaders alone takes them out of the picture.
+    """
+    limits = {TYPED_BOROUGH: 16, OFFENCE: 20}
+    counts = ranking.value_counts(load_cases(spark, data_dir), list(limits))
+    return ranking.concentration(ranking.rank_values(counts, limits))
 
 
 def zone_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every case of a catalogued borough, with that borough's zone."""
+    """Every case of a catalogued borough with that borough's zone, for reporting by zone. Other cases drop out."""
     zones = load_table(spark, data_dir, "boroughs").withColumnRenamed("alcaldia", BOROUGH)
     return enrich(load_cases(spark, data_dir), zones, [BOROUGH]).select(CASE_ID, OCCURRED, OFFENCE, BOROUGH, "zona")
 
 
 def tagged_borough_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten borough names as a list tagged 'Central', with the cases that each covers."""
+    """The first ten borough names in sort order, tagged 'Central', with the cases that each covers.
+
+    This is how a provisional zone list is drawn from the cases when no catalogue is at hand.
+    """
     counts = materialize(ranking.count_by(load_cases(spark, data_dir), TYPED_BOROUGH))
     tagged = ranking.distinct_dimension(counts, TYPED_BOROUGH, 10, zona="Central")
-    return enrich(counts, tagged, [TYPED_BOROUGH], broadcast=True).select(TYPED_BOROUGH, "zona", "n")
+    return enrich(counts, tagged, [TYPED_BOROUGH]).select(TYPED_BOROUGH, "zona", "n")
 
 
 def hotspot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each offence category's ten densest spots on the map grid."""
+    """Each offence category's ten densest spots on the 50 by 50 map grid of the usable cases.
+
+    A cell is judged together with its eight neighbours, so a hotspot that straddles a border is not missed.
+    """
     located = spatial.with_cells(usable_cases(load_cases(spark, data_dir)), LATITUDE, LONGITUDE)
     return spatial.hotspots(drop_incomplete(located, [CATEGORY]), [CATEGORY])

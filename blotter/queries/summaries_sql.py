@@ -148,15 +148,23 @@ SELECT rank_no::BIGINT AS rank_no, key_value AS colonia_hecho, n, (sum(n) OVER (
 FROM {ranked_values("colonia_hecho")}
 """
 
+_CORE = """column_name, count(*) AS n_keys, count(*) FILTER (is_core) AS n_core,
+    coalesce(sum(n) FILTER (is_core), 0)::BIGINT AS core_rows, 100 * n_core / n_keys AS core_pct"""
+
 CONCENTRATION_SUMMARY = f"""
-SELECT column_name, count(*) AS n_keys, count(*) FILTER (is_core) AS n_core,
-    coalesce(sum(n) FILTER (is_core), 0)::BIGINT AS core_rows, 100 * n_core / n_keys AS core_pct
-FROM (
+SELECT {_CORE} FROM (
     SELECT *, 5 * sum(n) OVER (PARTITION BY column_name ORDER BY rank_no) <= 4 * {_ALL_ROWS} AS is_core
     FROM {ranked_values("alcaldia_hecho", "colonia_hecho", "delito")}
 ) GROUP BY column_name
 """
 
+LEADER_CONCENTRATION = f"""
+SELECT {_CORE} FROM (
+    SELECT *, 5 * running_n <= 4 * max(running_n) OVER (PARTITION BY column_name) AS is_core
+    FROM ({LEADING_KEYS}) WHERE column_name <> 'categoria_delito'
+) GROUP BY column_name
+"""
+
 ZONE_ENRICHMENT = """
 SELECT carpeta_id, fecha_hecho, delito, alcaldia_catalogo, zona FROM case_files JOIN boroughs ON alcaldia_catalogo = alcaldia
 """

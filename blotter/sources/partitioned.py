@@ -30,9 +30,13 @@ class PartitionedTable:
     schema: StructType
     partition: str
 
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+        return files.exists(self.spark, self.path)
+
     def read(self, folders: Folders | None = None) -> DataFrame:
         """The whole table, or the given folders only. A table that was never written is empty."""
-        if not files.exists(self.spark, self.path):
+        if not self.exists():
             return from_rows(self.spark, [], self.schema)
         table = read_parquet(self.spark, self.path, self.schema)
         if folders is None:
@@ -74,7 +78,7 @@ class PartitionedTable:
         if not folders:
             return
         rows = change(self.read(folders)).select(*self.schema.names)
-        if not files.exists(self.spark, self.path):
+        if not self.exists():
             self.append(rows)
             return
         with files.staging_folder(self.spark, self.path) as staging:

@@ -1,5 +1,6 @@
 """The stream of arriving cases, and how a job is started on it."""
 
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,9 @@ from blotter.sources.schemas import CASE_FILES
 
 def stream_cases(spark: SparkSession, path: str, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single such file, read against the case schema."""
-    parent, name = path.rstrip("/").rsplit("/", 1) if "/" in path.rstrip("/") else (".", path)
+    parent, name = posixpath.split(path.rstrip("/"))
     # The file source refuses a path that is a file, but takes a pattern that matches one.
-    pattern = f"{parent}/{{{name}}}"
+    pattern = posixpath.join(parent, "{" + name + "}")
     return spark.readStream.schema(CASE_FILES).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
@@ -23,5 +24,6 @@ def start_job(
 
     With an interval such as "5 minutes" the job keeps running; without, it ends once it has caught up.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", f"{out_dir}/checkpoint")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(sink).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{out_dir}/checkpoint").start()

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.operators.joins import broadcast_if_small, enrich
+from blotter.operators.ordering import drop_copies
 from blotter.operators.outliers import iqr_fences
 from blotter.operators.selection import drop_incomplete, since_year
 from blotter.operators.series import DAY, TOTAL, daily_counts
@@ -38,7 +40,8 @@ class CaseIngest:
     """Appends arriving cases to a yearly store, each exactly once.
 
     The store itself is the memory of which cases were seen. Copies are therefore dropped however late they
-    come, with no streaming state that would grow with every case.
+    come, with no streaming state that would grow with every case, and a batch that is replayed after a stop
+    adds only what its first attempt did not.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
@@ -54,13 +57,15 @@ class CaseIngest:
         return self._table.read()
 
     def _append_unseen(self, batch: DataFrame, _batch_id: int) -> None:
-        # A copy has its original's year and number, so only those folders and that range need searching.
-        years = batch.groupBy(STORE_YEAR).agg(F.min(CASE_ID).alias("low"), F.max(CASE_ID).alias("high")).collect()
-        if not years:
-            return
-        in_range = F.col(CASE_ID).between(min(year.low for year in years), max(year.high for year in years))
-        seen = self._table.read([year[STORE_YEAR] for year in years]).where(in_range).select(CASE_ID)
-        self._table.append(batch.dropDuplicates([CASE_ID]).join(seen, CASE_ID, "left_anti"))
+        if self._table.exists():
+            batch = enrich(batch, self._already_stored(batch), [CASE_ID], "left_anti")
+        self._table.append(drop_copies(batch, [STORE_YEAR, CASE_ID]))
+
+    def _already_stored(self, batch: DataFrame) -> DataFrame:
+        """A copy has its original's year, so only the case numbers in the batch's years are searched."""
+        arrived = materialize(batch.select(STORE_YEAR, CASE_ID).distinct())
+        stored = self._table.read(self._table.folders_of(arrived)).select(CASE_ID)
+        return materialize(stored.join(broadcast_if_small(arrived), CASE_ID, "left_semi"))
 
 
 class DailyCounts:
@@ -86,11 +91,12 @@ class DailyCounts:
 class AnomalyAlerts:
     """Raises one alert per borough and day as soon as its opened cases pass the borough's usual upper limit."""
 
+    _SCHEMA = schema_of(alcaldia_catalogo=TEXT, fecha=DATE, n=LONG, upper_fence=DOUBLE, raised_in_batch=LONG, anio=INT)
+
     def __init__(self, spark: SparkSession, out_dir: str, live_from: dt.date = HOLDOUT_START) -> None:
-        schema = schema_of(alcaldia_catalogo=TEXT, fecha=DATE, n=LONG, upper_fence=DOUBLE, raised_in_batch=LONG, anio=INT)
         self._spark, self._out_dir, self._live_from = spark, out_dir, live_from
         self._fences_path = f"{out_dir}/fences"
-        self._table = PartitionedTable(spark, f"{out_dir}/alerts", schema, "anio")
+        self._table = PartitionedTable(spark, f"{out_dir}/alerts", self._SCHEMA, "anio")
 
     def learn_fences(self, cases: DataFrame) -> None:
         """Store each borough's limit from its days before `live_from`. Limits that are already stored stay."""
