@@ -20,8 +20,7 @@ from blotter.sources.tables import from_rows
 from blotter.workspace import shared_dir
 
 REGRESSORS = {
-    # A vanishing penalty keeps the normal equations solvable when a rolling mean repeats the lags.
-    "linear": partial(LinearRegression, solver="normal", regParam=1e-9),
+    "linear": partial(LinearRegression, solver="normal"),
     "forest": partial(RandomForestRegressor, numTrees=50, maxDepth=5, minInstancesPerNode=5, seed=SEED),
     "boosted": partial(GBTRegressor, maxIter=30, maxDepth=3, subsamplingRate=0.8, seed=SEED),
     "boosted_tuned": partial(

@@ -18,6 +18,15 @@ from blotter.workspace import materialize
 _STEPS_PER_CHECKPOINT = 4
 
 
+def fit_next_day(train: DataFrame, spec: FeatureSpec, kind: str, label: str = TOTAL) -> PipelineModel:
+    """Fit one of the MLlib regressors to the rows of a `supervised_frame`.
+
+    A feature that others add up to cannot change a linear model's predictions, but would leave its equations
+    without a unique solution, so that kind goes without it.
+    """
+    return fit_regressor(train, spec.independent_names if kind == "linear" else spec.names, label, kind)
+
+
 def recursive_forecast(
     model: PipelineModel,
     series: DataFrame,
@@ -52,18 +61,18 @@ def recursive_forecast(
     return days.select(*keys, step_no.alias("step_no"), day.alias(DAY), "prediction")
 
 
-def scaled_forecast(frame: DataFrame, keys: Sequence[str], features: Sequence[str], kind: str = "linear") -> DataFrame:
+def scaled_forecast(frame: DataFrame, keys: Sequence[str], spec: FeatureSpec, kind: str = "linear") -> DataFrame:
     """Train one regressor on all series, each min-max scaled by its train days, and predict the other days.
 
     Scaling lets quiet and busy series share a model. `frame` is a `supervised_frame` with a `split_name`;
     a series without train days gives no rows.
     """
     rows = materialize(frame.withColumn("target", F.col(TOTAL)))
-    scaler = materialize(fit_scaler(rows.where(in_split(TRAIN)), [*features, "target"], "range", keys))
+    scaler = materialize(fit_scaler(rows.where(in_split(TRAIN)), [*spec.names, "target"], "range", keys))
     scaled = scale(rows, scaler, keys).where(F.isnotnull("target"))
     held_out = scaled.where(~in_split(TRAIN))
     if held_out.isEmpty():
         return held_out.select(*keys, DAY, TOTAL, F.col("target").alias("prediction"))
-    model = fit_regressor(scaled.where(in_split(TRAIN)), features, "target", kind)
+    model = fit_next_day(scaled.where(in_split(TRAIN)), spec, kind, "target")
     predicted = predict(model, held_out).select(*keys, DAY, TOTAL, "prediction")
     return unscale(predicted, scaler, "prediction", "target", keys)

@@ -13,6 +13,9 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 _FACT_SIDE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
+# Pieces are placed by hash, so several may meet in one task. Keeping them small makes that harmless.
+_PIECES_PER_TASK = 4
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure `df` and tell whether it is small enough to send to every executor."""
@@ -51,13 +54,14 @@ def enrich(
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join in which a key with more than one task's share of the facts goes to many tasks."""
-    tasks = shuffle_partitions(facts.sparkSession)
+    """A shuffle join in which the facts of a hot key are cut into pieces that go to different tasks."""
+    pieces = _PIECES_PER_TASK * shuffle_partitions(facts.sparkSession)
     key_hash = F.xxhash64(*map(column, on))
     sizes = materialize(facts.groupBy(key_hash.alias("_key")).count())
     shares = attach(sizes, sizes.agg(F.sum("count").alias("all_rows")))
-    # Fewer than `tasks` keys can each hold more than 1 / `tasks` of the rows, which bounds this broadcast.
-    hot = shares.select("_key", F.ceil(F.col("count") / F.col("all_rows") * tasks).alias("_ways")).where("_ways > 1")
+    # Fewer than `pieces` keys can each hold more than 1 / `pieces` of the rows, which bounds this broadcast.
+    ways = F.ceil(F.col("count") / F.col("all_rows") * pieces)
+    hot = materialize(shares.select("_key", ways.alias("_ways")).where("_ways > 1"))
 
     def with_ways(side: DataFrame) -> DataFrame:
         return side.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left").fillna({"_ways": 1})

@@ -67,6 +67,12 @@ class FeatureSpec:
         """All features, in the order in which models see them."""
         return [*self.from_history(float), *self.day_names]
 
+    @property
+    def independent_names(self) -> list[str]:
+        """The features without any rolling mean that only averages lags which are features themselves."""
+        repeats = {f"rolling_mean_{rows}" for rows in self.means if set(range(1, rows + 1)) <= set(self.lags)}
+        return [name for name in self.names if name not in repeats]
+
     def from_history(self, earlier: Callable[[int], Value]) -> dict[str, Value]:
         """The lag and rolling features, given the value `k` rows earlier as a column, an array or a number."""
         features = {f"lag_{k}": earlier(k) for k in self.lags}

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from blotter.functions.calendar import is_weekend
 from blotter.models import per_series
 from blotter.models.learners import least_squares
-from blotter.models.mllib import fit_regressor
-from blotter.models.pooled import recursive_forecast, scaled_forecast
+from blotter.models.pooled import fit_next_day, recursive_forecast, scaled_forecast
 from blotter.operators.holidays import flag_holidays
 from blotter.operators.regression_metrics import regression_metrics
 from blotter.operators.series import DAY, HOLIDAY_FEATURES, STANDARD_FEATURES, TOTAL, extend, future_days
@@ -46,7 +45,7 @@ def forecast_ahead_together(
     An area that is too young for a model of its own still gets a forecast this way.
     """
     series = materialize(series_by(cases, area, until=last_event_day(cases)))
-    model = fit_regressor(materialize(training_frame(series, rules, [area])), HOLIDAY_FEATURES.names, TOTAL, kind)
+    model = fit_next_day(materialize(training_frame(series, rules, [area])), HOLIDAY_FEATURES, kind)
     calendar = materialize(flag_holidays(future_days(series, steps=steps), rules).select(DAY, "is_holiday"))
     return recursive_forecast(model, series, [area], HOLIDAY_FEATURES, steps, calendar)
 
@@ -54,7 +53,7 @@ def forecast_ahead_together(
 def forecast_pooled(cases: DataFrame, rules: DataFrame, area: str, out_dir: str) -> DataFrame:
     """Predict all areas' held-out days with one shared model, and write its accuracy in counts."""
     frame = training_frame(series_by(cases, area), rules, [area])
-    predicted = write_table(scaled_forecast(frame, [area], HOLIDAY_FEATURES.names), f"{out_dir}/predictions")
+    predicted = write_table(scaled_forecast(frame, [area], HOLIDAY_FEATURES), f"{out_dir}/predictions")
     write_table(regression_metrics(predicted, TOTAL), f"{out_dir}/metrics")
     return predicted
 

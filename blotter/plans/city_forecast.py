@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.models import mllib, per_series, tuning
 from blotter.models.learners import Boosting
-from blotter.models.pooled import recursive_forecast, scaled_forecast
+from blotter.models.pooled import fit_next_day, recursive_forecast, scaled_forecast
 from blotter.operators.holidays import flag_holidays
 from blotter.operators.joins import enrich
 from blotter.operators.regression_metrics import regression_metrics
@@ -38,7 +38,7 @@ def training_frame(series: DataFrame, rules: DataFrame, keys: Sequence[str] = ()
 
 def _fit_candidates(frame: DataFrame, kinds: Sequence[str]) -> dict[str, PipelineModel]:
     train = frame.where(in_split(TRAIN))
-    fits = [partial(mllib.fit_regressor, train, STANDARD_FEATURES.names, TOTAL, kind) for kind in kinds]
+    fits = [partial(fit_next_day, train, STANDARD_FEATURES, kind) for kind in kinds]
     return dict(zip(kinds, concurrently(frame.sparkSession, *fits), strict=True))
 
 
@@ -119,7 +119,7 @@ def compare_forecasters(
 
     contenders = {
         "boosted": lambda: tune_boosted(series, rules, out_dir, settings)[1],
-        "scaled": lambda: materialize(scaled_forecast(frame, [], HOLIDAY_FEATURES.names)),
+        "scaled": lambda: materialize(scaled_forecast(frame, [], HOLIDAY_FEATURES)),
         "sarima": arima,
     }
     results = zip(contenders, concurrently(cases.sparkSession, *contenders.values()), strict=True)

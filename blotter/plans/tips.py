@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from blotter.functions.calendar import calendar_parts
 from blotter.functions.numeric import is_finite, percent, ratio_label
 from blotter.models.mllib import fit_classifier, predict_probability
-from blotter.operators.class_metrics import roc_auc, share
+from blotter.operators.class_metrics import accuracy, roc_auc
 from blotter.operators.encoding import assemble, fit_vocabulary, one_hot
 from blotter.operators.joins import attach, with_row_count
 from blotter.operators.ranking import count_by, value_counts
@@ -54,8 +54,14 @@ def label_balance(trips: DataFrame, thresholds_pct: tuple[int, ...] = (20, 10))
     return with_row_count(counts, trips).withColumn("pct", percent("n", "n_rows")).drop("n_rows")
 
 
-def classify_tips(trips: DataFrame, out_dir: str, kind: str = "logistic", times_as_categories: bool = False) -> DataFrame:
-    """Fit a classifier on 70% of the labelled trips, and score them all beside its test accuracy and AUC."""
+def classify_tips(
+    trips: DataFrame, out_dir: str, kind: str = "logistic", times_as_categories: bool = False
+) -> DataFrame:
+    """Fit a classifier on 70% of the labelled trips, and score them all beside its test accuracy and AUC.
+
+    The scaling and the category levels come from the train trips alone. Writes the `scores`, the `metrics`
+    and the `trips_per_label` of each split.
+    """
     labelled = described_trips(trips).where(F.col(HIGH_TIP).isin(0, 1))
     examples = materialize(random_split(labelled, TRIP_ID))
     numeric, indicators, inputs = [*MEASURES, *TIMES], [], examples
@@ -68,10 +74,10 @@ def classify_tips(trips: DataFrame, out_dir: str, kind: str = "logistic", times_
     scores = predict_probability(model, inputs).select(TRIP_ID, SPLIT, HIGH_TIP, "probability", "prediction")
     scored = write_table(scores, f"{out_dir}/scores")
     test = scored.where(in_split(TEST))
-    accuracy = test.agg(share(F.col("prediction") == F.col(HIGH_TIP)).alias("test_accuracy"))
+    auc = roc_auc(test, HIGH_TIP, "probability").toDF("test_auc")
     reports = write_tables(
         out_dir,
         trips_per_label=count_by(scored, SPLIT, HIGH_TIP),
-        metrics=attach(accuracy, roc_auc(test, HIGH_TIP, "probability").toDF("test_auc")),
+        metrics=attach(accuracy(test, HIGH_TIP).toDF("test_accuracy"), auc),
     )
     return attach(scored, reports["metrics"])

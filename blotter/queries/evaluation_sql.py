@@ -26,7 +26,8 @@ _SCORED = f"""{_STANDING}, scored AS (
 CLASSIFIER_METRICS = f"""
 WITH {_SCORES}
 SELECT model_name, count(*) AS n, avg((predicted_class = true_class)::INT) AS accuracy,
-    avg((len([q FOR q IN probabilities IF q > own]) < 3)::INT) AS top3_accuracy, avg(-ln(greatest(own, 1e-7))) AS log_loss
+    avg((len([q FOR q IN probabilities IF q > own]) < 3)::INT) AS top3_accuracy,
+    avg(-ln(greatest(own, 1e-7))) AS log_loss
 FROM (SELECT *, probabilities[true_class + 1] AS own FROM scores) GROUP BY model_name
 """
 
@@ -71,7 +72,8 @@ WITH {_SCORES}, trials AS (
 ), ranked AS (
     SELECT *, (rank() OVER s + count(*) OVER s) / 2 AS soft_rank, (rank() OVER h + count(*) OVER h) / 2 AS hard_rank
     FROM trials
-    WINDOW s AS (PARTITION BY model_name, class_no ORDER BY soft), h AS (PARTITION BY model_name, class_no ORDER BY hard)
+    WINDOW s AS (PARTITION BY model_name, class_no ORDER BY soft),
+        h AS (PARTITION BY model_name, class_no ORDER BY hard)
 )
 SELECT model_name, class_no, count(*) FILTER (is_positive) AS n_positive, count(*) - n_positive AS n_negative,
     (avg(soft_rank) FILTER (is_positive) - (n_positive + 1) / 2) / nullif(n_negative, 0) AS auc,
@@ -102,7 +104,8 @@ WITH {_SCORED}
 SELECT model_name, colonia, count(*) AS n, avg(abs(r)) AS mae, avg(r * r) AS mse, sqrt(mse) AS rmse,
     1 - sum(r * r) / nullif(sum(d * d), 0) AS r2, 100 * avg(abs(r) / nullif(actual, 0)) AS mape,
     count(*) FILTER (actual = 0) AS n_zero_actuals
-FROM (SELECT *, actual - avg(actual) OVER (PARTITION BY model_name, colonia) AS d FROM scored) GROUP BY model_name, colonia
+FROM (SELECT *, actual - avg(actual) OVER (PARTITION BY model_name, colonia) AS d FROM scored)
+GROUP BY model_name, colonia
 """
 
 RESIDUAL_SUMMARY = f"""
@@ -114,9 +117,11 @@ FROM scored GROUP BY model_name
 
 RESIDUAL_HISTOGRAM = f"""
 WITH {_SCORED}, bins AS (
-    SELECT model_name, min(r) AS low, max(r) - low AS span, unnest(range(50))::INT AS bin_no FROM scored GROUP BY model_name
+    SELECT model_name, min(r) AS low, max(r) - low AS span, unnest(range(50))::INT AS bin_no
+    FROM scored GROUP BY model_name
 ), binned AS (SELECT *, least(floor({grid_position("r", "PARTITION BY model_name")}), 49)::INT AS bin_no FROM scored)
-SELECT model_name, bin_no, low + bin_no * span / 50 AS bin_low, low + (bin_no + 1) * span / 50 AS bin_high, count(r) AS n
+SELECT model_name, bin_no, low + bin_no * span / 50 AS bin_low, low + (bin_no + 1) * span / 50 AS bin_high,
+    count(r) AS n
 FROM bins LEFT JOIN binned USING (model_name, bin_no) GROUP BY ALL
 """
 
@@ -128,7 +133,8 @@ WITH {_SCORED}, points AS (
         FROM scored GROUP BY model_name HAVING max(r) > min(r)
     )
 )
-SELECT model_name, point_no, point_value, avg(exp(-0.5 * ((point_value - r) / h) ** 2) / (h * sqrt(2 * pi()))) AS density
+SELECT model_name, point_no, point_value,
+    avg(exp(-0.5 * ((point_value - r) / h) ** 2) / (h * sqrt(2 * pi()))) AS density
 FROM points JOIN scored USING (model_name) GROUP BY ALL
 """
 

@@ -44,14 +44,16 @@ CHALLENGER_COMPARISON = f"""
 SELECT study_id, {_change("test_mae")} AS mae_change_pct, {_change("test_rmse")} AS rmse_change_pct,
     {_change("test_r2")} AS r2_change_pct, {_change("test_mape")} AS mape_change_pct,
     {_change("num_parameters")} AS size_change_pct, c.num_epochs_trained - b.num_epochs_trained AS epochs_change,
-    ['worse', 'smaller', 'lower_error', 'better'][1 + 2 * (mae_change_pct < 0)::INT + (size_change_pct < 0)::INT] AS verdict
+    ['worse', 'smaller', 'lower_error', 'better'][1 + 2 * (mae_change_pct < 0)::INT + (size_change_pct < 0)::INT]
+        AS verdict
 FROM {_CURRENT} b JOIN {_CURRENT} c USING (study_id) WHERE b.model_name = 'lstm' AND c.model_name = 'gru'
 """
 
 TRAINING_CURVE_SUMMARY = """
 WITH epochs AS (
     SELECT run_id, model_name, n_rounds, i::INT AS i, CASE WHEN isfinite(e.val_loss) THEN e.val_loss END AS v FROM (
-        SELECT *, len(epoch_losses)::INT AS n_rounds, unnest(epoch_losses) AS e, generate_subscripts(epoch_losses, 1) AS i
+        SELECT *, len(epoch_losses)::INT AS n_rounds, unnest(epoch_losses) AS e,
+            generate_subscripts(epoch_losses, 1) AS i
         FROM (SELECT DISTINCT ON (run_id) * FROM model_runs)
     )
 ), gains AS (
@@ -61,7 +63,8 @@ WITH epochs AS (
         FROM epochs
     ) WINDOW w AS (PARTITION BY run_id ORDER BY i)
 )
-SELECT run_id, model_name, n_rounds, i AS stop_round, best_round, best_val_loss, n_rounds - i AS rounds_wasted FROM gains
+SELECT run_id, model_name, n_rounds, i AS stop_round, best_round, best_val_loss, n_rounds - i AS rounds_wasted
+FROM gains
 WHERE best_round IS NOT NULL
     AND (i = n_rounds OR i - best_round = CASE WHEN model_name IN ('lstm', 'gru') THEN 15 ELSE 10 END)
 QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY i) = 1

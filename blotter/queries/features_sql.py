@@ -17,7 +17,8 @@ SELECT carpeta_id, year(fecha_hecho)::INT AS anio, month(fecha_hecho)::INT AS me
     (isodow(fecha_hecho) - 1)::INT AS dia_semana, quarter(fecha_hecho)::INT AS trimestre,
     week(fecha_hecho)::INT AS semana_anio, sin(2 * pi() * mes / 12) AS mes_sin, cos(2 * pi() * mes / 12) AS mes_cos,
     sin(2 * pi() * dia_semana / 7) AS dia_semana_sin, cos(2 * pi() * dia_semana / 7) AS dia_semana_cos,
-    (dia_semana >= 5)::INT AS es_fin_semana, {z_score("latitud")} AS latitud_norm, {z_score("longitud")} AS longitud_norm,
+    (dia_semana >= 5)::INT AS es_fin_semana, {z_score("latitud")} AS latitud_norm,
+    {z_score("longitud")} AS longitud_norm,
     coalesce(d_norm, 0) AS densidad_alcaldia_norm, coalesce(h, 0) AS hora,
     coalesce(sin(2 * pi() * h / 24), 0) AS hora_sin, coalesce(cos(2 * pi() * h / 24), 0) AS hora_cos,
     {_code("categoria_delito")} AS categoria_delito_encoded, {_code("alcaldia_hecho")} AS alcaldia_hecho_encoded,
@@ -40,7 +41,8 @@ LABEL_VOCABULARY = "SELECT * FROM " + union_all(
 
 ONE_HOT_LABELS = f"""
 SELECT carpeta_id, true_class, [(i = true_class)::INT FOR i IN range(k)] AS indicators
-FROM (SELECT *, max(true_class) OVER () + 1 AS k FROM (SELECT carpeta_id, {_code("delito")} AS true_class FROM {USABLE}))
+FROM (SELECT *, max(true_class) OVER () + 1 AS k
+    FROM (SELECT carpeta_id, {_code("delito")} AS true_class FROM {USABLE}))
 """
 
 _SCALED_FEATURES = ", ".join(
@@ -58,8 +60,9 @@ SELECT carpeta_id, split_name, delito_encoded AS true_class, [{_SCALED_FEATURES}
 """
 
 DAILY_CATEGORY_EXPORT = f"""
-WITH kept AS (SELECT carpeta_id, fecha_hecho AS fecha, categoria_delito FROM {USABLE} WHERE categoria_delito IS NOT NULL),
-cells AS (
+WITH kept AS (
+    SELECT carpeta_id, fecha_hecho AS fecha, categoria_delito FROM {USABLE} WHERE categoria_delito IS NOT NULL
+), cells AS (
     SELECT fecha, count(*) AS day_total, unnest((SELECT list(DISTINCT categoria_delito) FROM kept)) AS categoria_delito
     FROM kept GROUP BY fecha
 )
@@ -86,7 +89,8 @@ WITH kept AS (
         [{z_score("trip_distance")}, {z_score("passenger_count")}, {z_score("trip_duration")}] AS scaled
     FROM taxi_trips
     WHERE h IS NOT NULL AND passenger_count IS NOT NULL AND trip_duration IS NOT NULL AND isfinite(trip_distance)
-), hours AS (SELECT h, (row_number() OVER (ORDER BY count(*) DESC, h::VARCHAR) - 1)::INT AS hour_index FROM kept GROUP BY h),
+), hours AS (SELECT h, (row_number() OVER (ORDER BY count(*) DESC, h::VARCHAR) - 1)::INT AS hour_index
+    FROM kept GROUP BY h),
 days AS (SELECT d, (row_number() OVER (ORDER BY count(*) DESC, d::VARCHAR) - 1)::INT AS day_index FROM kept GROUP BY d)
 SELECT trip_id, hour_index, day_index, scaled || [(i = hour_index)::DOUBLE FOR i IN range(last_hour)]
     || [(i = day_index)::DOUBLE FOR i IN range(last_day)] AS features

@@ -21,6 +21,9 @@ SELECT alcaldia_catalogo, count(*) AS total, count(DISTINCT [delito]) AS n_offen
     min(fecha_inicio) AS first_opened, max(fecha_inicio) AS last_opened,
     nullif(count(*) FILTER (is_latest), 0) AS latest_year_n,
     total / (365 * (year(last_opened) - year(first_opened) + 1)) AS mean_per_day
-FROM (SELECT *, year(fecha_inicio) = max(year(fecha_inicio)) OVER (PARTITION BY alcaldia_catalogo) AS is_latest FROM case_files)
+FROM (
+    SELECT *, year(fecha_inicio) = max(year(fecha_inicio)) OVER (PARTITION BY alcaldia_catalogo) AS is_latest
+    FROM case_files
+)
 GROUP BY alcaldia_catalogo
 """

@@ -12,7 +12,8 @@ def _read(text: str, type_name: str) -> str:
     if type_name == "string":
         return text
     is_real = f" AND {text} NOT LIKE '0000%'" if type_name == "date" else ""
-    return f"CASE WHEN regexp_full_match({text}, '{_FORMS[type_name]}'){is_real} THEN try_cast({text} AS {type_name}) END"
+    has_form = f"regexp_full_match({text}, '{_FORMS[type_name]}')"
+    return f"CASE WHEN {has_form}{is_real} THEN try_cast({text} AS {type_name}) END"
 
 
 _RECORDS = f"""(SELECT *, CASE WHEN regexp_full_match(csv_text, '{_FIELD}(,{_FIELD}){{20}}') THEN [
@@ -70,6 +71,9 @@ SELECT DISTINCT {_CASE_COLUMNS}, year(fecha_inicio)::INT, NULL FROM case_files A
 REFRESH_DAILY_COUNTS = f"""
 SELECT alcaldia_catalogo, fecha_hecho AS fecha, count(DISTINCT carpeta_id) FILTER (NOT is_after) AS n_before,
     count(*) FILTER (is_after) AS n_after
-FROM (SELECT *, false AS is_after FROM case_files UNION ALL BY NAME SELECT *, true AS is_after FROM ({MERGE_CASE_REVISIONS}))
+FROM (
+    SELECT *, false AS is_after FROM case_files
+    UNION ALL BY NAME SELECT *, true AS is_after FROM ({MERGE_CASE_REVISIONS})
+)
 WHERE alcaldia_catalogo IS NOT NULL AND fecha_hecho IS NOT NULL GROUP BY ALL
 """

@@ -4,9 +4,10 @@ from blotter.queries.shared_sql import gap_free_series
 
 _NEIGHBOURHOODS = gap_free_series("colonia_catalogo")
 
-_HOLIDAYS = """(SELECT fecha, count(*) AS n_rules FROM (
+HOLIDAYS = """(SELECT fecha, count(*) AS n_rules FROM (
     SELECT month_no, y, first_day + CASE WHEN day_no IS NOT NULL THEN day_no - 1
-        WHEN weekday_no BETWEEN 1 AND 7 THEN (weekday_no + 6 - dayofweek(first_day)) % 7 + 7 * (week_no - 1) END::INT AS fecha
+        WHEN weekday_no BETWEEN 1 AND 7 THEN (weekday_no + 6 - dayofweek(first_day)) % 7 + 7 * (week_no - 1)
+    END::INT AS fecha
     FROM (
         SELECT *, make_date(y, month_no, 1) AS first_day FROM (
             SELECT *, unnest(generate_series(first_year, coalesce(last_year, 2200), every_years)) AS y
@@ -49,15 +50,16 @@ WINDOW w AS (PARTITION BY colonia_catalogo ORDER BY fecha ROWS 29 PRECEDING)
 HOLIDAY_FLAGS = f"""
 SELECT fecha, total, coalesce(h.n_rules, 0) AS n_rules, (h.n_rules IS NOT NULL)::INT AS is_holiday
 FROM (SELECT fecha_hecho AS fecha, count(*) AS total FROM case_files WHERE fecha IS NOT NULL GROUP BY ALL)
-LEFT JOIN {_HOLIDAYS} h USING (fecha)
+LEFT JOIN {HOLIDAYS} h USING (fecha)
 """
 
 SUPERVISED_FRAME = f"""
 SELECT fecha, total, {_FEATURES}, (n_rules IS NOT NULL)::INT AS is_holiday,
     CASE WHEN year(fecha) < 2024 THEN 'train' ELSE 'test' END AS split_name
 FROM (
-    SELECT fecha_hecho AS fecha, count(*) AS total FROM case_files WHERE anio_hecho >= 2016 AND fecha IS NOT NULL GROUP BY ALL
-) LEFT JOIN {_HOLIDAYS} USING (fecha)
+    SELECT fecha_hecho AS fecha, count(*) AS total FROM case_files
+    WHERE anio_hecho >= 2016 AND fecha IS NOT NULL GROUP BY ALL
+) LEFT JOIN {HOLIDAYS} USING (fecha)
 WINDOW w AS (ORDER BY fecha) QUALIFY row_number() OVER w > 30
 """
 
@@ -72,7 +74,8 @@ WITH scaled AS (
     FROM {gap_free_series("alcaldia_catalogo")} WINDOW p AS (PARTITION BY alcaldia_catalogo)
 ), windows AS (
     SELECT alcaldia_catalogo, fecha,
-        list(x) OVER (PARTITION BY alcaldia_catalogo ORDER BY fecha ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS inputs,
+        list(x) OVER (PARTITION BY alcaldia_catalogo ORDER BY fecha ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
+            AS inputs,
         x AS target_value, row_number() OVER (PARTITION BY alcaldia_catalogo ORDER BY fecha) - 30 AS i,
         (count(*) OVER (PARTITION BY alcaldia_catalogo) - 30)::DOUBLE AS m
     FROM scaled
@@ -93,6 +96,7 @@ WITH centred AS (
     GROUP BY colonia_catalogo HAVING n > 50 AND max(total) > min(total)
 )
 SELECT colonia_catalogo, lag_no, acf, CASE WHEN lag_no = 0 THEN 0 ELSE 1.96 * sqrt((2 * sum(acf * acf) OVER (
-    PARTITION BY colonia_catalogo ORDER BY lag_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1) / n) END AS band
+    PARTITION BY colonia_catalogo ORDER BY lag_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1) / n)
+    END AS band
 FROM (SELECT *, list_dot_product(x[1 + lag_no:], x[:n - lag_no]) / list_dot_product(x, x) AS acf FROM centred)
 """

@@ -22,7 +22,8 @@ def _labelled_months(key: str) -> str:
     return f"""(SELECT *, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence,
         CASE WHEN n > upper_fence THEN 'Pico alto' WHEN n < lower_fence THEN 'Pico bajo' ELSE 'Normal' END AS anomaly
     FROM (
-        SELECT *, quantile_cont(n, 0.25) OVER (PARTITION BY area) AS q1, quantile_cont(n, 0.75) OVER (PARTITION BY area) AS q3
+        SELECT *, quantile_cont(n, 0.25) OVER (PARTITION BY area) AS q1,
+            quantile_cont(n, 0.75) OVER (PARTITION BY area) AS q3
         FROM (SELECT {key} AS area, month_start, count(*) AS n FROM {_DATED} WHERE area IS NOT NULL GROUP BY ALL)
     ))"""
 
@@ -56,7 +57,8 @@ FROM (SELECT mes, count(*) AS n FROM {_DATED} GROUP BY mes)
 """
 
 WEEKDAY_PROFILE = f"""
-SELECT weekday_no, split_part('Domingo Lunes Martes Miércoles Jueves Viernes Sábado', ' ', weekday_no) AS weekday_name, n
+SELECT weekday_no, split_part('Domingo Lunes Martes Miércoles Jueves Viernes Sábado', ' ', weekday_no)
+    AS weekday_name, n
 FROM (SELECT (dayofweek(fecha_inicio) + 1)::INT AS weekday_no, count(*) AS n FROM {_DATED} GROUP BY ALL)
 """
 
@@ -166,7 +168,8 @@ SELECT {_CORE} FROM (
 """
 
 ZONE_ENRICHMENT = """
-SELECT carpeta_id, fecha_hecho, delito, alcaldia_catalogo, zona FROM case_files JOIN boroughs ON alcaldia_catalogo = alcaldia
+SELECT carpeta_id, fecha_hecho, delito, alcaldia_catalogo, zona
+FROM case_files JOIN boroughs ON alcaldia_catalogo = alcaldia
 """
 
 TAGGED_BOROUGH_COUNTS = """
@@ -182,7 +185,8 @@ blocks AS (
     GROUP BY ALL
 )
 SELECT categoria_delito,
-    (row_number() OVER (PARTITION BY categoria_delito ORDER BY block_n DESC, cell_n DESC, lat_bin, lon_bin))::INT AS rank_no,
+    (row_number() OVER (PARTITION BY categoria_delito ORDER BY block_n DESC, cell_n DESC, lat_bin, lon_bin))::INT
+        AS rank_no,
     lat_bin, lon_bin, cell_n, block_n
 FROM blocks QUALIFY rank_no <= 10
 """

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from blotter.operators import joins
 from blotter.session import build_session
 from tests import odd_tables
 
@@ -45,6 +46,33 @@ def empty_dir(tmp_path_factory) -> str:
     return odd_tables.write_folder(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["small_dir", "odd_dir", "uniform_dir", "empty_dir"])
+def any_dir(request) -> str:
+    """Each of the ordinary, awkward, constant and empty registers in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    originals = {}
+
+    def change(key: str, value: object) -> None:
+        originals.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, str(value))
+
+    yield change
+    for key, value in originals.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def no_broadcast(monkeypatch, configure) -> None:
+    """Makes every table too large to broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """A fresh output folder."""

@@ -20,7 +20,10 @@ AWKWARD_NAMES = [
     *("Río", "Río", "río", "Río ", "～", "\U0001f600"),
     *('say "hi", twice', "two\nlines", '\n"\n', ",\n" + "," * 20 + "\n,"),
 ]
-AWKWARD_TIMES = [None, "", "NA", "12:30", "24:00:00", "9:5:3", "06:59:59", "7:00:60", " 8:00:00", "19:00:00\n", "٣:00:00"]
+AWKWARD_TIMES = [
+    *(None, "", "NA", "12:30", "24:00:00", "9:5:3", "06:59:59", "7:00:60"),
+    *(" 8:00:00", "19:00:00\n", "٣:00:00"),
+]
 
 
 def write_folder(folder: Path, tables: dict[str, list[dict]], n_files: int = 3) -> str:
@@ -28,8 +31,8 @@ def write_folder(folder: Path, tables: dict[str, list[dict]], n_files: int = 3)
     for name, schema in TABLES.items():
         (folder / f"{name}.parquet").mkdir(parents=True)
         for part in range(n_files):
-            rows = tables.get(name, [])[part::n_files]
-            pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet/{part}.parquet")
+            rows = pa.Table.from_pylist(tables.get(name, [])[part::n_files], to_arrow_schema(schema))
+            pq.write_table(rows, folder / f"{name}.parquet/{part}.parquet")
     return str(folder)
 
 
@@ -97,7 +100,8 @@ def _instant(rng: random.Random) -> dt.datetime:
 
 def _runs(rng: random.Random) -> list[dict]:
     def history() -> list[dict | None] | None:
-        losses = [rng.choice(NOT_FINITE) if rng.random() < 0.2 else rng.randrange(30) / 8 for _ in range(rng.randrange(45))]
+        length = rng.randrange(45)
+        losses = [rng.choice(NOT_FINITE) if rng.random() < 0.2 else rng.randrange(30) / 8 for _ in range(length)]
         epochs = [{"loss": 1.0, "val_loss": loss} for loss in losses]
         return rng.choice([None, [], [None] * 20 + epochs, epochs, epochs, epochs])
 
@@ -166,8 +170,12 @@ def awkward_register() -> dict[str, list[dict]]:
                 for number in range(300)
             ]
         ),
-        "boroughs": [{"alcaldia": name, "zona": rng.choice([None, "Sur"])} for name in ["unused", *AWKWARD_NAMES[1:13]]],
-        "holiday_rules": [dict(zip(TABLES["holiday_rules"].names, (n, "feast", *rule))) for n, rule in enumerate(rules)],
+        "boroughs": [
+            {"alcaldia": name, "zona": rng.choice([None, "Sur"])} for name in ["unused", *AWKWARD_NAMES[1:13]]
+        ],
+        "holiday_rules": [
+            dict(zip(TABLES["holiday_rules"].names, (number, "feast", *rule))) for number, rule in enumerate(rules)
+        ],
         "taxi_trips": [
             {
                 "trip_id": number,

@@ -1,13 +1,18 @@
 """Helpers that the tests share."""
 
+import datetime as dt
+import io
 import math
+from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from blotter.sources.schemas import TABLES
+from blotter.sources.tables import from_rows
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -59,3 +64,27 @@ def assert_matches_sql(found: DataFrame, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
     assert found.columns == expected.column_names
     assert_rows(found, rows_of(expected))
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_scalable_plan(df: DataFrame) -> None:
+    """The plan pairs no table with a whole other one and calls no Python row by row."""
+    plan = plan_of(df)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan, f"{operator} in\n{plan}"
+
+
+def daily_series(spark: SparkSession, totals: Mapping[str | None, Iterable[float]], start: dt.date) -> DataFrame:
+    """A series table with the key column `key`; every series has one total per day from `start` on."""
+    rows = [
+        (key, start + dt.timedelta(offset), float(total))
+        for key, values in totals.items()
+        for offset, total in enumerate(values)
+    ]
+    return from_rows(spark, rows[::-1], "key string, fecha date, total double")

@@ -17,11 +17,6 @@ from tests.brute_force import HOLDOUT, apply_weight_rows, frame, lag_features, r
 from tests.support import assert_rows
 
 
-@pytest.fixture(params=["small_dir", "odd_dir", "uniform_dir", "empty_dir"])
-def any_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="module")
 def city(data_dir) -> pd.DataFrame:
     return sql_frame(data_dir, series_sql.SUPERVISED_FRAME).sort_values("fecha", ignore_index=True)
@@ -101,7 +96,8 @@ def test_stored_network_scores_every_window(spark, any_dir):
 def test_selection_picks_the_best_candidate_and_forecasts_with_it(spark, data_dir, city, out):
     result = frame(forecasting.citywide_forecast_selection(spark, data_dir, out), "fecha")
     past, future = result[:-12], result[-12:]
-    assert past[["fecha", "split_name", "total"]].values.tolist() == city[["fecha", "split_name", "total"]].values.tolist()
+    columns = ["fecha", "split_name", "total"]
+    assert past[columns].values.tolist() == city[columns].values.tolist()
     test = past[past.split_name == "test"]
     errors = {kind: rmse(test.total - test[kind]) for kind in ("linear", "forest", "boosted")}
     for kind in errors:
@@ -109,7 +105,8 @@ def test_selection_picks_the_best_candidate_and_forecasts_with_it(spark, data_di
     best = min(errors, key=errors.get)
     assert set(result.best_model) == {best} and past.prediction.equals(past[best])
 
-    inputs, is_train = np.column_stack([np.ones(len(city)), city.loc[:, "lag_1":"is_weekend"]]), city.split_name == "train"
+    inputs = np.column_stack([np.ones(len(city)), city.loc[:, "lag_1":"is_weekend"]])
+    is_train = city.split_name == "train"
     least_squares = inputs @ np.linalg.lstsq(inputs[is_train], city.total[is_train])[0]
     np.testing.assert_allclose(past.linear, least_squares, atol=1e-5)
 
@@ -182,7 +179,8 @@ def test_sequence_forecaster_and_its_challenger_beat_the_baselines(spark, data_d
     np.testing.assert_allclose(both.base_prediction, days.prediction[-n_test:], rtol=1e-6)
     assert_beats_baselines(days, both.challenger_prediction)
     assert (both.challenger_parameters < both.base_parameters).all()
-    base_mae, challenger_mae = ((both.total - both[name]).abs().mean() for name in ("base_prediction", "challenger_prediction"))
+    base_mae = (both.total - both.base_prediction).abs().mean()
+    challenger_mae = (both.total - both.challenger_prediction).abs().mean()
     np.testing.assert_allclose(both.mae_change_pct, 100 * (challenger_mae - base_mae) / base_mae)
     assert read_csv(spark, f"{out}/comparison").count() == 2
 
@@ -213,7 +211,8 @@ def _with_borough_baselines(result: pd.DataFrame, data_dir: str) -> pd.DataFrame
 
 def test_pooled_model_beats_the_baselines(spark, data_dir):
     days = _with_borough_baselines(frame(forecasting.pooled_scaled_forecast(spark, data_dir)), data_dir)
-    assert rmse(days.total - days.prediction) < min(rmse(days.total - days.week_ago), rmse(days.total - days.train_mean))
+    baselines = rmse(days.total - days.week_ago), rmse(days.total - days.train_mean)
+    assert rmse(days.total - days.prediction) < min(baselines)
 
 
 def test_seasonal_arima_beats_repeating_the_last_week(spark, data_dir, out):
@@ -227,6 +226,34 @@ def test_seasonal_arima_beats_repeating_the_last_week(spark, data_dir, out):
     assert orders.equals(frame(spark.read.parquet(f"{out}/orders"), BOROUGH))
 
 
+@pytest.mark.parametrize("folder", ["uniform_dir", "empty_dir"])
+@pytest.mark.parametrize("query", [forecasting.pooled_scaled_forecast, forecasting.seasonal_arima_forecast])
+def test_boroughs_without_train_days_get_no_forecast(spark, request, query, folder):
+    assert query(spark, request.getfixturevalue(folder)).isEmpty()
+
+
+def test_pooled_forecast_is_one_least_squares_fit_applied_recursively(spark, odd_dir):
+    last_day = sql_frame(odd_dir, "SELECT max(fecha_hecho) AS day FROM case_files").day[0]
+    holidays = sql_frame(odd_dir, f"FROM {series_sql.HOLIDAYS} WHERE year(fecha) >= 2016").fecha
+
+    def features(totals: pd.Series) -> pd.DataFrame:
+        return lag_features(totals).assign(holiday=totals.index[30:].isin(holidays).astype(float))
+
+    histories = {
+        name: observed.reindex(pd.date_range(observed.index[0], last_day), fill_value=0).astype(float)
+        for name, observed in series_of(odd_dir, NEIGHBOURHOOD).items()
+    }
+    inputs = np.vstack([features(totals) for totals in histories.values()])
+    coefficients = np.linalg.lstsq(inputs, np.concatenate([totals[30:] for totals in histories.values()]))[0]
+    expected = []
+    for name, totals in histories.items():
+        for step, day in enumerate(pd.date_range(last_day, periods=13)[1:], 1):
+            totals[day] = np.nan
+            totals[day] = features(totals[-31:]).iloc[0] @ coefficients
+            expected.append((name, step, day.date(), totals[day]))
+    assert_rows(forecasting.neighbourhood_pooled_forecast(spark, odd_dir), expected, 1e-7)
+
+
 def test_boosted_borough_forecasts_stay_near_the_recent_level(spark, data_dir):
     forecast = frame(forecasting.borough_boosted_forecast(spark, data_dir)).groupby(BOROUGH)
     recent = pd.Series({name: totals[-180:].mean() for name, totals in series_of(data_dir, BOROUGH).items()})
