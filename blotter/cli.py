@@ -1,6 +1,7 @@
 """Run the register's jobs and queries from the command line."""
 
 import argparse
+import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -8,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.operators.splits import HOLDOUT_START
 from blotter.plans import city_forecast, exploration, ingest, preparation, report, study
 from blotter.plans.revisions import CaseStore
 from blotter.queries.catalogue import QUERIES, writes_output
@@ -42,12 +44,16 @@ _PATH_HELP = {
 Arguments = argparse.Namespace
 
 
+def _job_options(args: Arguments) -> dict[str, object]:
+    return {"cutoff": args.cutoff} if "cutoff" in args else {}
+
+
 def _run_csv_job(job: Callable[..., DataFrame], spark: SparkSession, args: Arguments) -> DataFrame:
     return job(spark, args.csv_dir, args.out_dir)
 
 
 def _run_case_job(job: Callable[..., DataFrame], spark: SparkSession, args: Arguments) -> DataFrame:
-    return job(read_parquet(spark, args.cases, CASE_FILES), args.out_dir)
+    return job(read_parquet(spark, args.cases, CASE_FILES), args.out_dir, **_job_options(args))
 
 
 def _run_holiday_job(job: Callable[..., DataFrame], spark: SparkSession, args: Arguments) -> DataFrame:
@@ -55,7 +61,7 @@ def _run_holiday_job(job: Callable[..., DataFrame], spark: SparkSession, args: A
         rules = read_parquet(spark, args.holidays, TABLES["holiday_rules"])
     else:
         rules = federal_holiday_rules(spark)
-    return job(read_parquet(spark, args.cases, CASE_FILES), rules, args.out_dir)
+    return job(read_parquet(spark, args.cases, CASE_FILES), rules, args.out_dir, **_job_options(args))
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -113,6 +119,9 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         for path in paths:
             added.add_argument(path, help=_PATH_HELP[path])
+        if "cutoff" in inspect.signature(described).parameters:
+            about_cutoff = "first test day, as YYYY-MM-DD; by default %(default)s"
+            added.add_argument("--cutoff", type=dt.date.fromisoformat, default=HOLDOUT_START, help=about_cutoff)
         return added
 
     commands.add_parser("list", help="Name and describe the ready-made queries.")

@@ -1,7 +1,11 @@
 """One regression with seasonal ARIMA errors, differenced once and once seasonally, fitted inside a task.
 
-The estimator is conditional least squares (Box and Jenkins, 1970). Lag polynomials act as products in the
-frequency domain, which turns the recursive filters into a few array operations.
+With B the backshift, s the period and x the regressors, the model of a series y is
+
+    ar(B) * seasonal_ar(B^s) * (1 - B) * (1 - B^s) * (y - x @ effects) = ma(B) * seasonal_ma(B^s) * shocks
+
+and the fit minimises the sum of squared shocks (conditional least squares; Box and Jenkins, 1970). After a
+z-transform each polynomial in B is a plain factor, so the recursive filters become a few array operations.
 """
 
 from typing import NamedTuple
@@ -9,8 +13,12 @@ from typing import NamedTuple
 import numpy as np
 
 _MAX_STEPS = 40
+_TOLERANCE = 1e-5
 _WARM_UP_SEASONS = 8
 
+# Daily counts are mostly noise around a slow level, which puts the first moving-average terms near -1.
+_FIRST_MA_GUESS = -0.9
+
 
 class Order(NamedTuple):
     """The ordinary and seasonal autoregressive and moving-average orders."""
@@ -28,71 +36,112 @@ class ArimaFit(NamedTuple):
     forecast: np.ndarray
 
 
-class _Spectrum:
+def fit_arima(values: np.ndarray, regressors: np.ndarray, order: Order, period: int = 7) -> ArimaFit:
+    """Fit `values` and forecast the days by which `regressors`, one row per day, reach past them."""
+    problem = _Problem(values, regressors, order, period)
+    best = _least_squares(problem)
+    variance = max(best.squared_error / len(values), 1e-12)
+    aic = len(values) * (np.log(2 * np.pi * variance) + 1) + 2 * (len(best.parameters) + 1)
+    return ArimaFit(aic, problem.forecast(best))
+
+
+class _Transform:
     """A z-transform taken inside the unit circle, where the wrap-around of a long filter has died out."""
 
     def __init__(self, length: int) -> None:
-        self.length, self.size = length, 1 << (2 * length).bit_length()
-        self.damping = 1e-8 ** (np.arange(length) / self.size)
-        self.shift = self.of(np.eye(1, length, 1)[0])
+        self._length, self._size = length, 1 << (2 * length).bit_length()
+        self._damping = 1e-8 ** (np.arange(length) / self._size)
+        self.backshift = self.of(np.array([0.0, 1.0]))
 
     def of(self, values: np.ndarray) -> np.ndarray:
-        return np.fft.rfft(values * self.damping[: values.shape[-1]], self.size)
-
-    def back(self, spectrum: np.ndarray) -> np.ndarray:
-        return np.fft.irfft(spectrum, self.size)[..., : self.length] / self.damping
+        return np.fft.rfft(values * self._damping[: values.shape[-1]], self._size)
+
+    def inverse(self, transformed: np.ndarray) -> np.ndarray:
+        return np.fft.irfft(transformed, self._size)[..., : self._length] / self._damping
+
+
+class _Candidate(NamedTuple):
+    """Parameters with the filter that they define, the shocks that it leaves, and the shocks' derivatives."""
+
+    parameters: np.ndarray
+    whitening: np.ndarray
+    shocks: np.ndarray
+    slopes: np.ndarray
+
+    @property
+    def squared_error(self) -> float:
+        return self.shocks @ self.shocks
+
+
+class _Problem:
+    """A series and an order. Parameters are the four polynomials' terms, as in `Order`, then the effects."""
+
+    def __init__(self, values: np.ndarray, regressors: np.ndarray, order: Order, period: int) -> None:
+        n_observed, n_days = len(values), len(regressors)
+        self._n_observed, self._order, self._transform = n_observed, order, _Transform(n_days)
+        # Days before the series are taken to follow its early seasonal pattern. Starting from single noisy
+        # days instead would bias the moving-average terms.
+        self._baseline = _early_pattern(values, period, n_days)
+        centred = [column - _early_pattern(column[:n_observed], period, n_days) for column in regressors.T]
+        # Seasonal differencing erases a regressor that repeats every season, such as a weekend flag.
+        varying = [column for column in centred if np.abs(column[:n_observed]).max() > 1e-9]
+
+        backshift = self._transform.backshift
+        self._series = self._transform.of(values - self._baseline[:n_observed])
+        self._regressors = self._transform.of(np.reshape(varying, (-1, n_days)))
+        self._differencing = (1 - backshift) * (1 - backshift**period)
+        self._lags = [
+            backshift ** (step * np.arange(1, count + 1))[:, None]
+            for count, step in zip(order, (1, 1, period, period), strict=True)
+        ]
+
+    def first_guess(self) -> np.ndarray:
+        parameters = np.zeros(sum(self._order) + len(self._regressors))
+        _, ma, _, seasonal_ma, _ = self._parts(parameters)
+        ma[:1] = seasonal_ma[:1] = _FIRST_MA_GUESS
+        return parameters
+
+    def is_stable(self, parameters: np.ndarray) -> bool:
+        """Whether the model is stationary and invertible."""
+        return all((np.abs(np.roots([1, *terms])) < 1).all() for terms in self._parts(parameters)[:-1])
+
+    def evaluate(self, parameters: np.ndarray) -> _Candidate:
+        *polynomials, effects = self._parts(parameters)
+        ar, ma, seasonal_ar, seasonal_ma = (
+            1 + terms @ lags for terms, lags in zip(polynomials, self._lags, strict=True)
+        )
+        whitening = self._differencing * ar * seasonal_ar / (ma * seasonal_ma)
+        shocks = whitening * (self._series - effects @ self._regressors)
+        factors = (ar, -ma, seasonal_ar, -seasonal_ma)
+        slopes = [lags * (shocks / factor) for lags, factor in zip(self._lags, factors, strict=True)]
+        rows = self._transform.inverse(np.vstack([shocks, *slopes, -whitening * self._regressors]))
+        return _Candidate(parameters, whitening, rows[0, : self._n_observed], rows[1:, : self._n_observed])
 
+    def forecast(self, fitted: _Candidate) -> np.ndarray:
+        """The days after the series, if no further shocks come."""
+        effects = self._parts(fitted.parameters)[-1]
+        path = effects @ self._regressors + self._transform.of(fitted.shocks) / fitted.whitening
+        return (self._baseline + self._transform.inverse(path))[self._n_observed :]
 
-def fit_arima(values: np.ndarray, regressors: np.ndarray, order: Order, period: int = 7) -> ArimaFit:
-    """Fit `values` and forecast the days by which `regressors`, one row per day, reach past them."""
-    n, spectrum = len(values), _Spectrum(len(regressors))
-    # Days before the series are taken to follow its early seasonal pattern. Starting from single noisy
-    # days instead would bias the moving-average terms, which lie close to -1 in count data.
-    baseline = _early_pattern(values, period, len(regressors))
-    centred = [column - _early_pattern(column[:n], period, len(column)) for column in regressors.T]
-    # Seasonal differencing erases a regressor that repeats every season, such as a weekend flag.
-    varying = np.array([column for column in centred if np.abs(column[:n]).max() > 1e-9]).reshape(-1, len(regressors))
-
-    series, inputs = spectrum.of(values - baseline[:n]), spectrum.of(varying)
-    differencing = (1 - spectrum.shift) * (1 - spectrum.shift**period)
-    lags = [step * np.arange(1, count + 1) for count, step in zip(order, (1, 1, period, period), strict=True)]
-    powers = [spectrum.shift ** lag[:, None] for lag in lags]
-
-    def evaluate(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The filter from series to innovations, the innovations, and their derivatives."""
-        *terms, effects = np.split(parameters, np.cumsum(order))
-        ar, ma, seasonal_ar, seasonal_ma = (1 + term @ power for term, power in zip(terms, powers, strict=True))
-        whitening = differencing * ar * seasonal_ar / (ma * seasonal_ma)
-        shocks = whitening * (series - effects @ inputs)
-        factors = (ar, -ma, seasonal_ar, -seasonal_ma)
-        slopes = [power * (shocks / factor) for power, factor in zip(powers, factors, strict=True)]
-        rows = spectrum.back(np.vstack([shocks, *slopes, -whitening * inputs]))[:, :n]
-        return whitening, rows[0], rows[1:]
+    def _parts(self, parameters: np.ndarray) -> list[np.ndarray]:
+        return np.split(parameters, np.cumsum(self._order))
 
-    def is_stable(parameters: np.ndarray) -> bool:
-        terms = np.split(parameters, np.cumsum(order))[:-1]
-        return all((np.abs(np.roots([1, *term])) < 1).all() for term in terms)
 
-    start = [-0.9 * np.eye(1, count)[0] * is_ma for count, is_ma in zip(order, (0, 1, 0, 1), strict=True)]
-    parameters, caution = np.concatenate([*start, np.zeros(len(varying))]), 1e-4
-    whitening, shocks, slopes = evaluate(parameters)
+def _least_squares(problem: _Problem) -> _Candidate:
+    """Levenberg-Marquardt steps, which grow more cautious whenever one is unstable or makes the fit worse."""
+    best, caution = problem.evaluate(problem.first_guess()), 1e-4
     for _ in range(_MAX_STEPS):
-        curvature = slopes @ slopes.T
+        curvature = best.slopes @ best.slopes.T
         damped = curvature + caution * np.diag(np.diag(curvature))
-        trial = parameters - np.linalg.lstsq(damped, slopes @ shocks, rcond=None)[0]
-        outcome = evaluate(trial) if is_stable(trial) else None
-        gain = shocks @ shocks - outcome[1] @ outcome[1] if outcome else -1.0
-        if gain < 0:
+        parameters = best.parameters - np.linalg.lstsq(damped, best.slopes @ best.shocks, rcond=None)[0]
+        trial = problem.evaluate(parameters) if problem.is_stable(parameters) else None
+        if trial is None or trial.squared_error > best.squared_error:
             caution *= 10
-            continue
-        parameters, (whitening, shocks, slopes), caution = trial, outcome, caution / 5
-        if gain <= 1e-5 * (shocks @ shocks):
-            break
-
-    effects = parameters[sum(order) :]
-    path = baseline + effects @ varying + spectrum.back(spectrum.of(shocks) / whitening)
-    variance = max(shocks @ shocks / n, 1e-12)
-    return ArimaFit(n * (np.log(2 * np.pi * variance) + 1) + 2 * (len(parameters) + 1), path[n:])
+        elif best.squared_error - trial.squared_error <= _TOLERANCE * trial.squared_error:
+            return trial
+        else:
+            best, caution = trial, caution / 5
+    return best
 
 
 def _early_pattern(values: np.ndarray, period: int, length: int) -> np.ndarray:

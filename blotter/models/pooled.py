@@ -44,7 +44,7 @@ def recursive_forecast(
     newest_first = F.sort_array(F.collect_list(F.struct("rank_no", TOTAL)))[TOTAL].cast("array<double>")
     state = recent.groupBy(*keys).agg(F.max(DAY).alias(DAY), newest_first.alias("history")).dropna(subset=DAY)
 
-    features = named(spec.from_history(lambda k: F.col("history")[k - 1]) | spec.from_calendar())
+    features = named(spec.from_history(lambda k: F.get("history", k - 1)) | spec.from_calendar())
     state = state.withColumn("history", F.concat("history", F.array_repeat(F.lit(0.0), spec.memory)))
     is_small = calendar is not None and fits_broadcast(calendar)
     for step in range(steps):

@@ -30,7 +30,7 @@ from blotter.sources.tables import from_rows
 log = logging.getLogger(__name__)
 
 MAX_SHARD_ROWS = 250_000
-MIN_SHARD_ROWS = 4_000
+MIN_SHARD_ROWS = 10_000
 
 # No process adds up the results of more than this many shards.
 FAN_IN = 32
@@ -41,7 +41,11 @@ _PARTIAL_SUM = "shard int, vector binary"
 
 @dataclass(frozen=True)
 class Schedule:
-    """Training ends after `patience` epochs without a lower validation loss; each of them slows learning."""
+    """How long and how fast a network learns.
+
+    Training ends after `patience` epochs in a row without a lower validation loss. The learning rate is
+    multiplied by `slowdown` after every epoch that makes the training loss worse.
+    """
 
     max_epochs: int = 100
     patience: int = 10
@@ -86,7 +90,7 @@ def train_network(
 ) -> Training:
     """Train from `start` on rows of `split_name` and the arrays `features` and `target`.
 
-    Validation rows only decide when to slow down and stop; if there are none, the training loss does.
+    Validation rows only decide when to stop; if there are none, the training loss does.
     `on_gain` is given the number and the network of each epoch that beats all before it.
     """
     rate, history = schedule.learning_rate, []
@@ -104,7 +108,7 @@ def train_network(
                     on_gain(number, network)
             elif number - best_epoch >= schedule.patience:
                 break
-            else:
+            if number > 1 and losses.loss > history[-2].loss:
                 rate *= schedule.slowdown
             network = successor
     return Training(best, best_epoch, tuple(history))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from blotter.functions.arrays import indicators
-from blotter.operators.joins import enrich, fits_broadcast
+from blotter.operators.joins import enrich, is_broadcast_size
 from blotter.operators.ordering import running_totals
 from blotter.operators.ranking import by_frequency, count_by
 from blotter.operators.scaling import fit_scaler, scale
@@ -48,25 +48,29 @@ def _entries(vocabulary: DataFrame, name: str) -> DataFrame:
     return vocabulary.where(F.col("column_name") == name).select("key_value", "code_no")
 
 
+def _large_columns(vocabulary: DataFrame) -> set[str]:
+    """The columns whose codes are too many to broadcast, all measured in one pass."""
+    is_small = is_broadcast_size(vocabulary.select("key_value", "code_no").schema)
+    return {name for name, fits in vocabulary.groupBy("column_name").agg(is_small).collect() if not fits}
+
+
 def label_encode(df: DataFrame, vocabulary: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
     """For each `{column: output}` add the column's code. A value that the vocabulary lacks gets null."""
-    is_small = fits_broadcast(vocabulary)
-    encoded = df
+    large, encoded = _large_columns(vocabulary), df
     for name, output in outputs.items():
         keyed = encoded.withColumn("_value", F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN)))
         codes = _entries(vocabulary, name).toDF("_value", output)
-        encoded = enrich(keyed, codes, ["_value"], "left", broadcast=is_small).drop("_value")
+        encoded = enrich(keyed, codes, ["_value"], "left", broadcast=name not in large).drop("_value")
     return encoded
 
 
 def label_decode(df: DataFrame, vocabulary: DataFrame, codes: Mapping[str, str]) -> DataFrame:
     """For each `{column: code column}` add `<column>_decoded`, the value that the code stands for."""
-    is_small = fits_broadcast(vocabulary)
-    decoded = df
+    large, decoded = _large_columns(vocabulary), df
     for name, code in codes.items():
         values = _entries(vocabulary, name).toDF(f"{name}_decoded", "_code")
         keyed = decoded.withColumn("_code", F.col(code))
-        decoded = enrich(keyed, values, ["_code"], "left", broadcast=is_small).drop("_code")
+        decoded = enrich(keyed, values, ["_code"], "left", broadcast=name not in large).drop("_code")
     return decoded
 
 

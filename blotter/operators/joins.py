@@ -19,9 +19,13 @@ _PIECES_PER_TASK = 4
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure `df` and tell whether it is small enough to send to every executor."""
-    cells = [_value_bytes(quoted(field.name), field.dataType) for field in df.schema]
-    (size,) = df.selectExpr(f"sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(cells)})").first()
-    return (size or 0) <= BROADCAST_BYTES
+    return df.agg(is_broadcast_size(df.schema)).first()[0]
+
+
+def is_broadcast_size(schema: StructType) -> Column:
+    """An aggregate over rows of `schema`: whether together they stay within `BROADCAST_BYTES`."""
+    cells = [_value_bytes(quoted(field.name), field.dataType) for field in schema]
+    return F.zeroifnull(F.expr(f"sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(cells)})")) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

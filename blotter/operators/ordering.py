@@ -14,27 +14,35 @@ def running_totals(
 ) -> DataFrame:
     """For each amount add `running_<name>`, its sum through the row, and `total_<name>`, over the group.
 
-    The rows are cut into sorted ranges. Each range sums its own rows, starting from the subtotals of the
-    ranges before it, so a group of any size is shared among tasks. `order` must be unique in a group.
+    The rows are cut into sorted ranges, one per task. Each range sums its own rows, starting from an opening
+    balance that stands for the ranges before it, so a group of any size is shared among tasks. `order` must
+    be unique within a group.
     """
-    ranges = df.repartitionByRange(*keys, *order)
-    # The checkpoint pins the sampled range bounds, which both readers below must agree on.
-    blocks = materialize(ranges.withColumn("_block", F.struct(F.spark_partition_id().alias("_range"), *keys)))
-
-    group = Window.partitionBy(*[F.col("_block")[key] for key in keys])
-    earlier = group.orderBy("_block._range").rowsBetween(Window.unboundedPreceding, -1)
-    subtotals = blocks.groupBy("_block").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-    carried = subtotals.select(
-        "_block",
-        *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"running_{name}") for name in amounts],
-        *[F.sum(name).over(group).alias(f"total_{name}") for name in amounts],
+    running = {f"running_{name}": amount for name, amount in amounts.items()}
+    totals = {f"total_{name}": f"running_{name}" for name in amounts}
+    ranges = df.withColumns(running).repartitionByRange(*keys, *order)
+    # The checkpoint pins the sampled range bounds, which both of its readers must agree on.
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+
+    block, group = ["_range", *keys], Window.partitionBy(*keys)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = ranges.groupBy(*block).agg(*[F.sum(name).alias(name) for name in running])
+    balances = materialize(
+        subtotals.select(
+            *block,
+            F.lit(True).alias("_is_balance"),
+            *[F.sum(name).over(earlier).alias(name) for name in running],
+            *[F.sum(source).over(group).alias(name) for name, source in totals.items()],
+        )
     )
 
-    so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"running_{name}": F.col(f"running_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()
-    }
-    return blocks.join(carried, "_block").withColumns(running).drop("_block")
+    # Ranges go to tasks by their number; by hash, some tasks would get several and others none.
+    (last_range,) = balances.agg(F.max("_range")).first()
+    rows = ranges.unionByName(balances, allowMissingColumns=True).repartitionById((last_range or 1) + 1, "_range")
+    balance_first = Window.partitionBy(*block).orderBy(F.desc_nulls_last("_is_balance"), *order)
+    so_far = balance_first.rowsBetween(Window.unboundedPreceding, 0)
+    summed = rows.withColumns({name: F.sum(name).over(so_far) for name in [*running, *totals]})
+    return summed.where("_is_balance IS NULL").drop("_range", "_is_balance")
 
 
 def exact_quantiles(

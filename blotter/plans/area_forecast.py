@@ -1,4 +1,9 @@
-"""Forecasting every borough or neighbourhood at once. `area` names the column that tells them apart."""
+"""Forecasting every borough or neighbourhood at once.
+
+`area` names the column that tells them apart. Where days are held out, they are those from `cutoff` on.
+"""
+
+import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +15,7 @@ from blotter.models.pooled import fit_next_day, recursive_forecast, scaled_forec
 from blotter.operators.holidays import flag_holidays
 from blotter.operators.regression_metrics import regression_metrics
 from blotter.operators.series import DAY, HOLIDAY_FEATURES, STANDARD_FEATURES, TOTAL, extend, future_days
-from blotter.operators.splits import FUTURE, SPLIT, TRAIN, split_at_date
+from blotter.operators.splits import FUTURE, HOLDOUT_START, SPLIT, TRAIN, split_at_date
 from blotter.plans.cases import last_event_day, series_by
 from blotter.plans.city_forecast import ARIMA_REGRESSORS, training_frame
 from blotter.sources.tables import write_table, write_tables
@@ -19,9 +24,11 @@ from blotter.workspace import materialize
 MIN_TRAIN_DAYS = 100
 
 
-def predict_holdout(cases: DataFrame, area: str, learner: per_series.Learner = least_squares) -> DataFrame:
+def predict_holdout(
+    cases: DataFrame, area: str, learner: per_series.Learner = least_squares, cutoff: dt.date = HOLDOUT_START
+) -> DataFrame:
     """Fit each area on its train days and predict each held-out day from the true days before it."""
-    series = split_at_date(series_by(cases, area))
+    series = split_at_date(series_by(cases, area), cutoff)
     fits = per_series.fit_each_series(series, [area], STANDARD_FEATURES, learner, MIN_TRAIN_DAYS)
     return per_series.predictions(fits, [area]).drop(SPLIT)
 
@@ -50,23 +57,27 @@ def forecast_ahead_together(
     return recursive_forecast(model, series, [area], HOLIDAY_FEATURES, steps, calendar)
 
 
-def forecast_pooled(cases: DataFrame, rules: DataFrame, area: str, out_dir: str) -> DataFrame:
+def forecast_pooled(
+    cases: DataFrame, rules: DataFrame, area: str, out_dir: str, cutoff: dt.date = HOLDOUT_START
+) -> DataFrame:
     """Predict all areas' held-out days with one shared model, and write its accuracy in counts."""
-    frame = training_frame(series_by(cases, area), rules, [area])
+    frame = training_frame(series_by(cases, area), rules, [area], cutoff)
     predicted = write_table(scaled_forecast(frame, [area], HOLIDAY_FEATURES), f"{out_dir}/predictions")
     write_table(regression_metrics(predicted, TOTAL), f"{out_dir}/metrics")
     return predicted
 
 
-def fit_seasonal(cases: DataFrame, rules: DataFrame, area: str) -> DataFrame:
+def fit_seasonal(cases: DataFrame, rules: DataFrame, area: str, cutoff: dt.date = HOLDOUT_START) -> DataFrame:
     """Each area's best weekly ARIMA with holiday and weekend regressors, and its held-out forecast."""
-    days = flag_holidays(split_at_date(series_by(cases, area)), rules).withColumn("is_weekend", is_weekend(DAY))
+    days = flag_holidays(split_at_date(series_by(cases, area), cutoff), rules).withColumn("is_weekend", is_weekend(DAY))
     return per_series.fit_seasonal_arima(days, [area], ARIMA_REGRESSORS, min_train=MIN_TRAIN_DAYS)
 
 
-def forecast_seasonal(cases: DataFrame, rules: DataFrame, area: str, out_dir: str) -> DataFrame:
+def forecast_seasonal(
+    cases: DataFrame, rules: DataFrame, area: str, out_dir: str, cutoff: dt.date = HOLDOUT_START
+) -> DataFrame:
     """Forecast each area's whole held-out period, and write the chosen orders and their accuracy."""
-    fits = materialize(fit_seasonal(cases, rules, area))
+    fits = materialize(fit_seasonal(cases, rules, area, cutoff))
     days = per_series.predictions(fits, [area, "is_fallback"])
     write_tables(out_dir, orders=fits.drop("predictions"), metrics=regression_metrics(days, TOTAL, by=[area]))
     return days.select(area, DAY, TOTAL, "prediction", "is_fallback")

@@ -1,9 +1,10 @@
 """Forecasting the city's daily cases: choosing a model, tuning one and comparing model families.
 
 The cases are scanned once and reduced to one count per day. Everything after that works on the calendar,
-so its cost is the same for a thousand cases as for a trillion.
+so its cost does not grow with the register. Models learn from the days before `cutoff` and are tested on the rest.
 """
 
+import datetime as dt
 import logging
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -19,7 +20,7 @@ from blotter.operators.holidays import flag_holidays
 from blotter.operators.joins import enrich
 from blotter.operators.regression_metrics import regression_metrics
 from blotter.operators.series import DAY, HOLIDAY_FEATURES, STANDARD_FEATURES, TOTAL, append_forecast, supervised_frame
-from blotter.operators.splits import FUTURE, SPLIT, TEST, TRAIN, in_split, split_at_date
+from blotter.operators.splits import FUTURE, HOLDOUT_START, SPLIT, TEST, TRAIN, in_split, split_at_date
 from blotter.plans.cases import city_series
 from blotter.sources.tables import write_table, write_tables
 from blotter.workspace import concurrently, materialize
@@ -30,10 +31,12 @@ CANDIDATES = ("linear", "forest", "boosted")
 ARIMA_REGRESSORS = ("is_holiday", "is_weekend")
 
 
-def training_frame(series: DataFrame, rules: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def training_frame(
+    series: DataFrame, rules: DataFrame, keys: Sequence[str] = (), cutoff: dt.date = HOLDOUT_START
+) -> DataFrame:
     """A series' days with their 17 lag, rolling, calendar and holiday features and their split."""
     days = flag_holidays(series, rules).drop("n_rules")
-    return split_at_date(supervised_frame(days, keys, HOLIDAY_FEATURES))
+    return split_at_date(supervised_frame(days, keys, HOLIDAY_FEATURES), cutoff)
 
 
 def _fit_candidates(frame: DataFrame, kinds: Sequence[str]) -> dict[str, PipelineModel]:
@@ -42,14 +45,14 @@ def _fit_candidates(frame: DataFrame, kinds: Sequence[str]) -> dict[str, Pipelin
     return dict(zip(kinds, concurrently(frame.sparkSession, *fits), strict=True))
 
 
-def select_and_forecast(cases: DataFrame, out_dir: str) -> DataFrame:
+def select_and_forecast(cases: DataFrame, out_dir: str, cutoff: dt.date = HOLDOUT_START) -> DataFrame:
     """Fit a linear, a forest and a boosted model, and let the one with the best test R² forecast twelve days.
 
     Writes every model's `metrics` per split and `sizes`, the winning `model`, its `forecast` and, if it is
     a tree model, its `importances`. Returns all days with each model's prediction, then the forecast.
     """
     spark, series = cases.sparkSession, materialize(city_series(cases))
-    frame = materialize(split_at_date(supervised_frame(series)))
+    frame = materialize(split_at_date(supervised_frame(series), cutoff))
     models = _fit_candidates(frame, CANDIDATES)
     for kind, model in models.items():
         frame = mllib.predict(model, frame, kind)
@@ -77,21 +80,26 @@ def select_and_forecast(cases: DataFrame, out_dir: str) -> DataFrame:
     return rows.select(*days.columns, F.lit(best).alias("best_model"), "prediction")
 
 
-def rank_tree_features(cases: DataFrame) -> DataFrame:
+def rank_tree_features(cases: DataFrame, cutoff: dt.date = HOLDOUT_START) -> DataFrame:
     """The fifteen features that matter most to the forest and to the boosted trees, by two measures."""
-    models = _fit_candidates(materialize(split_at_date(supervised_frame(city_series(cases)))), ["forest", "boosted"])
+    frame = materialize(split_at_date(supervised_frame(city_series(cases)), cutoff))
+    models = _fit_candidates(frame, ["forest", "boosted"])
     return mllib.leading_features(mllib.tree_importances(cases.sparkSession, models), ["model_name"])
 
 
 def tune_boosted(
-    series: DataFrame, rules: DataFrame, out_dir: str, settings: Sequence[Boosting] | None = None
+    series: DataFrame,
+    rules: DataFrame,
+    out_dir: str,
+    cutoff: dt.date = HOLDOUT_START,
+    settings: Sequence[Boosting] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Try the settings, by default 100 drawn ones, and refit the best. Returns the trials and its test days.
 
     The test days choose the winner, so its `best_metrics` are a little optimistic.
     """
     settings = settings or tuning.draw_settings()
-    calendar = materialize(flag_holidays(split_at_date(series), rules))
+    calendar = materialize(flag_holidays(split_at_date(series, cutoff), rules))
     trials = tuning.run_trials(calendar, [], HOLIDAY_FEATURES, settings, f"{out_dir}/trials")
     best = tuning.best_settings(trials, settings)
     log.info("The best of %d trials is %s", len(settings), best)
@@ -102,7 +110,11 @@ def tune_boosted(
 
 
 def compare_forecasters(
-    cases: DataFrame, rules: DataFrame, out_dir: str, settings: Sequence[Boosting] | None = None
+    cases: DataFrame,
+    rules: DataFrame,
+    out_dir: str,
+    cutoff: dt.date = HOLDOUT_START,
+    settings: Sequence[Boosting] | None = None,
 ) -> DataFrame:
     """Set tuned boosted trees, a scaled regressor and a seasonal ARIMA against each other on the test days.
 
@@ -110,7 +122,7 @@ def compare_forecasters(
     so its error answers a harder question. Writes the `trials`, the `seasonal_order` and the `metrics`.
     """
     series = materialize(city_series(cases))
-    frame = materialize(training_frame(series, rules))
+    frame = materialize(training_frame(series, rules, cutoff=cutoff))
 
     def arima() -> DataFrame:
         fits = materialize(per_series.fit_seasonal_arima(frame, [], ARIMA_REGRESSORS, min_train=1))
@@ -118,7 +130,7 @@ def compare_forecasters(
         return per_series.predictions(fits)
 
     contenders = {
-        "boosted": lambda: tune_boosted(series, rules, out_dir, settings)[1],
+        "boosted": lambda: tune_boosted(series, rules, out_dir, cutoff, settings)[1],
         "scaled": lambda: materialize(scaled_forecast(frame, [], HOLIDAY_FEATURES)),
         "sarima": arima,
     }

@@ -1,5 +1,6 @@
 """The operational forecast report: how the city's series behaves, how well it is predicted, and what comes next."""
 
+import datetime as dt
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from blotter.operators.holidays import flag_holidays
 from blotter.operators.ordering import take_ordered
 from blotter.operators.regression_metrics import regression_metrics, with_residual
 from blotter.operators.series import DAY, REPORT_FEATURES, TOTAL, append_forecast, future_days
-from blotter.operators.splits import FUTURE, SPLIT, in_split, split_at_date
+from blotter.operators.splits import FUTURE, HOLDOUT_START, SPLIT, in_split, split_at_date
 from blotter.plans.cases import city_series
 from blotter.sources import files
 from blotter.sources.tables import write_table, write_tables
@@ -23,15 +24,21 @@ TUNED_BOOSTING = Boosting()
 RECENT_DAYS = 100
 
 
-def write_report(cases: DataFrame, rules: DataFrame, out_dir: str, learner: Boosting = TUNED_BOOSTING) -> DataFrame:
+def write_report(
+    cases: DataFrame,
+    rules: DataFrame,
+    out_dir: str,
+    cutoff: dt.date = HOLDOUT_START,
+    learner: Boosting = TUNED_BOOSTING,
+) -> DataFrame:
     """Write `report.md` and the tables behind its charts; return the test days and the twelve days ahead.
 
-    The model learns from the days before 2024 only, so the accuracy in the report is measured on days that
-    it has never seen. Holidays are known in advance, so the forecast takes them into account.
+    The model learns from the days before the cutoff only, so the accuracy in the report is measured on days
+    that it has never seen. Holidays are known in advance, so the forecast takes them into account.
     """
     spark, series = cases.sparkSession, materialize(city_series(cases))
     ahead = future_days(series).select(DAY, F.lit(FUTURE).alias(SPLIT))
-    calendar = materialize(flag_holidays(append_forecast(split_at_date(series), ahead), rules))
+    calendar = materialize(flag_holidays(append_forecast(split_at_date(series, cutoff), ahead), rules))
     fits, _ = concurrently(
         spark,
         lambda: materialize(per_series.fit_each_series(calendar, [], REPORT_FEATURES, learner)),

@@ -61,10 +61,14 @@ def _case(rng: random.Random, case_id: int) -> dict:
     }
 
 
+def csv_field(text: str) -> str:
+    """Text as a CSV field, quoted only if it has to be."""
+    return '"' + text.replace('"', '""') + '"' if set(text) & set('",\r\n') else text
+
+
 def csv_record(case: dict) -> str:
     """A case as a sound CSV record."""
-    fields = ["" if case.get(name) is None else str(case[name]) for name in CASE_FILES.names]
-    return ",".join('"' + text.replace('"', '""') + '"' if set(text) & set('",\r\n') else text for text in fields)
+    return ",".join(csv_field("" if case.get(name) is None else str(case[name])) for name in CASE_FILES.names)
 
 
 def _exports(rng: random.Random) -> list[dict]:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import gzip
+import random
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from blotter.queries import loading, loading_sql
 from blotter.sources.csv_files import read_csv, read_records, write_csv
 from blotter.sources.schemas import CASE_FILES
 from blotter.sources.tables import from_rows, load_cases, load_table, write_partitioned
-from tests.odd_tables import AWKWARD_NAMES, csv_record
+from tests.odd_tables import AWKWARD_NAMES, csv_field, csv_record
 from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, run_sql
 
 HEADER = ",".join(CASE_FILES.names)
@@ -44,6 +45,22 @@ def test_quoted_line_breaks_survive_any_cut_into_blocks(spark, tmp_path, configu
     assert [text for (text,) in rows_of(found.orderBy("line_no").select("csv_text"))] == [HEADER, *lines]
 
 
+def test_the_end_of_one_record_never_starts_another(spark, tmp_path):
+    note = "\n" + "," * 20
+    lines = [record(number, note) for number in range(3)]
+    found = read_records(spark, export(tmp_path / "in", "one.csv", lines), len(CASE_FILES))
+    assert_rows(found.select("line_no", "csv_text"), list(zip([0, 1, 3, 5], [HEADER, *lines])))
+
+
+def test_sound_files_of_random_punctuation_are_cut_as_they_were_written(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 4_096)
+    rng = random.Random(11)
+    fields = ["".join(rng.choices('",\na', k=rng.randrange(4))) for _ in range(9_000)]
+    lines = [",".join(map(csv_field, fields[first : first + 3])) for first in range(0, len(fields), 3)]
+    found = read_records(spark, export(tmp_path / "in", "one.csv", lines), 3)
+    assert [text for (text,) in rows_of(found.orderBy("line_no").select("csv_text"))] == [HEADER, *lines]
+
+
 def test_ingest_accounts_for_every_record_and_repeats_itself(spark, tmp_path, out):
     damaged = [record(2, "cut, off")[:-8], "Page 1 of 9", record(5, "long") + ",extra"]
     lines = [record(1, "plain"), damaged[0], record(3, "after, the cut"), record(4, "two\nlines"), *damaged[1:]]
