@@ -77,7 +77,9 @@ def predict(model: PipelineModel, df: DataFrame, output: str = "prediction") ->
 
 def predict_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add a binary classifier's `probability` of label 1, and `prediction`, 1 if that exceeds one half."""
-    scored = model.transform(df).select(*df.columns, vector_to_array("probability")[1].alias("probability"))
+    # A model that never saw label 1 lists no probability for it.
+    of_label_one = F.zeroifnull(F.get(vector_to_array("probability"), 1))
+    scored = model.transform(df).select(*df.columns, of_label_one.alias("probability"))
     return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 

@@ -5,7 +5,6 @@ fits one series at a time, which is never longer than the calendar.
 """
 
 from collections.abc import Callable, Sequence
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from blotter.models.arima import ArimaFit, Order, fit_arima
+from blotter.functions.arrays import each_index
 from blotter.models.learners import Regressor
 from blotter.operators.series import DAY, TOTAL, FeatureSpec, timeline
 from blotter.operators.splits import FUTURE, SPLIT, TEST, TRAIN
-from blotter.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, schema_of
+from blotter.sources.schemas import DOUBLE, INT, LONG, TEXT, schema_of
+from blotter.workspace import shuffle_partitions
 
 Learner = Callable[[np.ndarray, np.ndarray], Regressor]
 
 WEEK = 7
-ARIMA_ORDERS = tuple(Order(*order) for order in product(range(4), range(4), range(2), [1]))
-
-# A forecast explodes if it leaves the history's range by this many times that range.
-_EXPLOSION_FACTOR = 5
 
 
 def for_each_series(
@@ -46,6 +42,24 @@ def for_each_series(
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
+def for_each_candidate(
+    rows: DataFrame, keys: Sequence[str], count: int, fit: Callable[[pa.Table, int], dict | None], results: StructType
+) -> DataFrame:
+    """Like `for_each_series`, but every series is fitted once per candidate number below `count`, side by side."""
+    # Fits are few and slow. Numbered slots give each its own task, where hashing would pile some up.
+    slots = max(count, shuffle_partitions(rows.sparkSession)) if keys else count
+    first_slot = F.hash(*keys).cast("long") if keys else F.lit(0)
+    copies = rows.withColumn("_candidate", each_index(count))
+    placed = copies.withColumn("_slot", F.pmod(first_slot + F.col("_candidate"), F.lit(slots)).cast("int"))
+    fits = for_each_series(
+        placed.repartitionById(slots, "_slot"),
+        ["_slot", "_candidate", *keys],
+        lambda days: fit(days, days["_candidate"][0].as_py()),
+        results,
+    )
+    return fits.drop("_slot", "_candidate")
+
+
 def _as_cell(value: object, data_type: pa.DataType) -> pa.Array:
     """An array of one value; a table becomes a list of structs without passing through Python objects."""
     if isinstance(value, pa.Table):
@@ -54,17 +68,20 @@ def _as_cell(value: object, data_type: pa.DataType) -> pa.Array:
     return pa.array([value], data_type)
 
 
-def _predictions_type(series: DataFrame) -> ArrayType:
+def predictions_type(series: DataFrame) -> ArrayType:
+    """The type of a result column that holds `predicted_days`."""
     day, total = (series.schema[name].dataType for name in (DAY, TOTAL))
     return ArrayType(schema_of(**{DAY: day, SPLIT: TEXT, TOTAL: total}, prediction=DOUBLE))
 
 
-def _numbers(days: pa.Table, names: Sequence[str]) -> np.ndarray:
+def as_numbers(days: pa.Table, names: Sequence[str]) -> np.ndarray:
+    """The named columns as a matrix with one row per day."""
     return np.array([days[name].to_numpy() for name in names], dtype=np.float64).reshape(len(names), len(days)).T
 
 
-def _held_out(days: pa.Table, chosen: np.ndarray, predictions: np.ndarray) -> pa.Table:
-    return days.select([DAY, SPLIT, TOTAL]).filter(chosen).append_column("prediction", pa.array(predictions))
+def predicted_days(days: pa.Table, chosen: np.ndarray, values: np.ndarray) -> pa.Table:
+    """The `chosen` days with their split, their total and, as `prediction`, one of `values` each."""
+    return days.select([DAY, SPLIT, TOTAL]).filter(chosen).append_column("prediction", pa.array(values))
 
 
 def model_rows(series: DataFrame, keys: Sequence[str], spec: FeatureSpec) -> DataFrame:
@@ -74,9 +91,9 @@ def model_rows(series: DataFrame, keys: Sequence[str], spec: FeatureSpec) -> Dat
 
 def design(days: pa.Table, spec: FeatureSpec) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features, totals and split names of the days that have a full history."""
-    totals, usable = _numbers(days, [TOTAL])[:, 0], days.slice(spec.memory)
+    totals, usable = as_numbers(days, [TOTAL])[:, 0], days.slice(spec.memory)
     history = spec.from_history(lambda k: totals[spec.memory - k :][: len(usable)])
-    inputs = np.column_stack([*history.values(), _numbers(usable, spec.day_names)])
+    inputs = np.column_stack([*history.values(), as_numbers(usable, spec.day_names)])
     return inputs, totals[spec.memory :], usable[SPLIT].to_numpy()
 
 
@@ -103,7 +120,7 @@ def fit_each_series(
             history.append(model.predict(inputs[[row]])[0])
         return {
             "n_train": int(is_train.sum()),
-            "predictions": _held_out(days.slice(spec.memory), ~is_train, model.predict(inputs[~is_train])),
+            "predictions": predicted_days(days.slice(spec.memory), ~is_train, model.predict(inputs[~is_train])),
             "importances": [
                 (measure, feature, float(value))
                 for measure, values in model.explain().items()
@@ -113,7 +130,7 @@ def fit_each_series(
 
     results = schema_of(
         n_train=LONG,
-        predictions=_predictions_type(series),
+        predictions=predictions_type(series),
         importances=ArrayType(schema_of(measure=TEXT, feature=TEXT, importance=DOUBLE)),
     )
     return for_each_series(model_rows(series, keys, spec), keys, fit, results)
@@ -136,7 +153,7 @@ def backtest_by_year(
 
     def fit(days: pa.Table) -> dict:
         inputs, totals, _ = design(days, spec)
-        year, last_week = _numbers(days.slice(spec.memory), ["year", "last_week"]).T
+        year, last_week = as_numbers(days.slice(spec.memory), ["year", "last_week"]).T
         folds = []
         for test_year in np.unique(year):
             before, during = year < test_year, year == test_year
@@ -152,53 +169,3 @@ def backtest_by_year(
         {"year": F.year(DAY), "last_week": F.lag(TOTAL, WEEK).over(timeline(keys))}
     )
     return for_each_series(rows, keys, fit, schema_of(folds=ArrayType(fold))).select(*keys, F.inline("folds"))
-
-
-def fit_seasonal_arima(
-    series: DataFrame,
-    keys: Sequence[str],
-    regressors: Sequence[str],
-    orders: Sequence[Order] = ARIMA_ORDERS,
-    min_train: int = 100,
-) -> DataFrame:
-    """Choose each series' weekly ARIMA by AIC on its train days and forecast all later days unaided.
-
-    Fits that fail or explode do not compete; if none is left, the series repeats its last train week and
-    `is_fallback` is true. The result has one row per series, with the chosen order and its `predictions`.
-    """
-
-    def fit(days: pa.Table) -> dict | None:
-        is_train = days[SPLIT].to_numpy() == TRAIN
-        if is_train.sum() < max(min_train, 2 * WEEK):
-            return None
-        history, known = _numbers(days, [TOTAL])[is_train, 0], _numbers(days, regressors)
-        fits = {order: found for order in orders if (found := _sound_fit(history, known, order))}
-        best = min(fits, key=lambda order: fits[order].aic, default=None)
-        aic, forecast = fits[best] if best else (None, np.resize(history[-WEEK:], len(days) - len(history)))
-        return (best._asdict() if best else dict.fromkeys(Order._fields)) | {
-            "aic": aic,
-            "n_train": len(history),
-            "n_candidates": len(fits),
-            "is_fallback": best is None,
-            "predictions": _held_out(days, ~is_train, forecast),
-        }
-
-    results = schema_of(
-        **dict.fromkeys(Order._fields, INT),
-        aic=DOUBLE,
-        n_train=LONG,
-        n_candidates=INT,
-        is_fallback=BOOLEAN,
-        predictions=_predictions_type(series),
-    )
-    return for_each_series(series.select(*keys, DAY, SPLIT, TOTAL, *regressors), keys, fit, results)
-
-
-def _sound_fit(history: np.ndarray, regressors: np.ndarray, order: Order) -> ArimaFit | None:
-    try:
-        found = fit_arima(history, regressors, order, WEEK)
-    except np.linalg.LinAlgError:
-        return None
-    reach = _EXPLOSION_FACTOR * max(np.ptp(history), 1.0)
-    is_tame = (found.forecast >= history.min() - reach) & (found.forecast <= history.max() + reach)
-    return found if np.isfinite(found.aic) and is_tame.all() else None

@@ -18,13 +18,13 @@ from blotter.workspace import materialize
 _STEPS_PER_CHECKPOINT = 4
 
 
-def fit_next_day(train: DataFrame, spec: FeatureSpec, kind: str, label: str = TOTAL) -> PipelineModel:
+def fit_next_day(train: DataFrame, spec: FeatureSpec, kind: str) -> PipelineModel:
     """Fit one of the MLlib regressors to the rows of a `supervised_frame`.
 
     A feature that others add up to cannot change a linear model's predictions, but would leave its equations
     without a unique solution, so that kind goes without it.
     """
-    return fit_regressor(train, spec.independent_names if kind == "linear" else spec.names, label, kind)
+    return fit_regressor(train, spec.independent_names if kind == "linear" else spec.names, TOTAL, kind)
 
 
 def recursive_forecast(
@@ -73,6 +73,6 @@ def scaled_forecast(frame: DataFrame, keys: Sequence[str], spec: FeatureSpec, ki
     held_out = scaled.where(~in_split(TRAIN))
     if held_out.isEmpty():
         return held_out.select(*keys, DAY, TOTAL, F.col("target").alias("prediction"))
-    model = fit_next_day(scaled.where(in_split(TRAIN)), spec, kind, "target")
+    model = fit_regressor(scaled.where(in_split(TRAIN)), spec.names, "target", kind)
     predicted = predict(model, held_out).select(*keys, DAY, TOTAL, "prediction")
     return unscale(predicted, scaler, "prediction", "target", keys)

@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.errors import NoTrainingDataError
-from blotter.functions.arrays import each_index
 from blotter.models.learners import Boosting
-from blotter.models.per_series import design, for_each_series, model_rows
+from blotter.models.per_series import design, for_each_candidate, model_rows
 from blotter.operators.series import FeatureSpec
 from blotter.operators.splits import SEED, TEST, TRAIN
 from blotter.sources.schemas import DOUBLE, INT, schema_of
 from blotter.sources.tables import read_parquet
-from blotter.workspace import shuffle_partitions
 
 # The searched ranges; the learning rate is drawn on a log scale.
 TREE_COUNTS = range(100, 1000, 20)
@@ -58,8 +56,7 @@ def run_trials(
     Each trial's row appears under `log_path` as soon as its task ends, so a long search can be watched.
     """
 
-    def trial(days: pa.Table) -> dict | None:
-        index = days["_trial"][0].as_py()
+    def trial(days: pa.Table, index: int) -> dict | None:
         inputs, totals, split = design(days, spec)
         is_train, is_scored = split == TRAIN, split == score_on
         if not is_train.any() or not is_scored.any():
@@ -69,13 +66,7 @@ def run_trials(
         r2 = 1 - np.mean(errors**2) / actual.var() if np.ptp(actual) else None
         return {"trial_no": index + 1, "r2": r2, **asdict(settings[index])}
 
-    # Trials are few and slow. Numbered slots give each its own task, where hashing would pile some up.
-    slots = max(len(settings), shuffle_partitions(series.sparkSession) if keys else 0)
-    slot = F.pmod(F.col("_trial") + (F.hash(*keys).cast("long") if keys else 0), F.lit(slots)).cast("int")
-    copies = model_rows(series, keys, spec).withColumn("_trial", each_index(len(settings))).withColumn("_slot", slot)
-    results = for_each_series(copies.repartitionById(slots, "_slot"), ["_slot", "_trial", *keys], trial, _TRIAL)
-
-    log = results.drop("_slot", "_trial")
+    log = for_each_candidate(model_rows(series, keys, spec), keys, len(settings), trial, _TRIAL)
     # This commit algorithm publishes a task's file when the task ends, not when the whole job does.
     log.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(log_path, mode="overwrite")
     standing = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc_nulls_last("r2"), "trial_no"))

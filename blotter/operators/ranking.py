@@ -86,9 +86,9 @@ def _top_keys(counts: DataFrame, name: str, k: int) -> DataFrame:
     return totals.orderBy(*by_frequency(name)).limit(k).select(column(name)).dropna()
 
 
-def keep_top_keys(df: DataFrame, name: str, k: int) -> DataFrame:
+def keep_top_keys(df: DataFrame, name: str, k: int, weight: str | None = None) -> DataFrame:
     """The rows whose value is among the `k` most frequent. Null can take a place but matches nothing."""
-    return enrich(df, materialize(_top_keys(count_by(df, name), name, k)), [name], "left_semi")
+    return enrich(df, materialize(_top_keys(count_by(df, name, weight=weight), name, k)), [name], "left_semi")
 
 
 def top_keys_by_year(df: DataFrame, date: str, limits: Mapping[str, int]) -> DataFrame:

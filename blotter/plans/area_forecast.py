@@ -12,6 +12,7 @@ from blotter.functions.calendar import is_weekend
 from blotter.models import per_series
 from blotter.models.learners import least_squares
 from blotter.models.pooled import fit_next_day, recursive_forecast, scaled_forecast
+from blotter.models.seasonal import fit_seasonal_arima
 from blotter.operators.holidays import flag_holidays
 from blotter.operators.regression_metrics import regression_metrics
 from blotter.operators.series import DAY, HOLIDAY_FEATURES, STANDARD_FEATURES, TOTAL, extend, future_days
@@ -70,7 +71,7 @@ def forecast_pooled(
 def fit_seasonal(cases: DataFrame, rules: DataFrame, area: str, cutoff: dt.date = HOLDOUT_START) -> DataFrame:
     """Each area's best weekly ARIMA with holiday and weekend regressors, and its held-out forecast."""
     days = flag_holidays(split_at_date(series_by(cases, area), cutoff), rules).withColumn("is_weekend", is_weekend(DAY))
-    return per_series.fit_seasonal_arima(days, [area], ARIMA_REGRESSORS, min_train=MIN_TRAIN_DAYS)
+    return fit_seasonal_arima(days, [area], ARIMA_REGRESSORS, min_train=MIN_TRAIN_DAYS)
 
 
 def forecast_seasonal(

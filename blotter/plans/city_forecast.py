@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from blotter.models import mllib, per_series, tuning
 from blotter.models.learners import Boosting
 from blotter.models.pooled import fit_next_day, recursive_forecast, scaled_forecast
+from blotter.models.seasonal import fit_seasonal_arima
 from blotter.operators.holidays import flag_holidays
 from blotter.operators.joins import enrich
 from blotter.operators.regression_metrics import regression_metrics
@@ -125,7 +126,7 @@ def compare_forecasters(
     frame = materialize(training_frame(series, rules, cutoff=cutoff))
 
     def arima() -> DataFrame:
-        fits = materialize(per_series.fit_seasonal_arima(frame, [], ARIMA_REGRESSORS, min_train=1))
+        fits = materialize(fit_seasonal_arima(frame, [], ARIMA_REGRESSORS, min_train=1))
         write_table(fits.drop("predictions"), f"{out_dir}/seasonal_order")
         return per_series.predictions(fits)
 

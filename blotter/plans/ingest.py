@@ -56,11 +56,11 @@ def validate_folder(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFram
 
 def audit_conversion(cases: DataFrame, out_dir: str) -> DataFrame:
     """Store the cases as CSV and as yearly Parquet, check that both are whole, and compare their sizes."""
-    spark, csv_path = cases.sparkSession, f"{out_dir}/csv"
+    spark, csv_path = cases.sparkSession, f"{out_dir}/csv_copy"
     exported, stored, expected = concurrently(
         spark,
         lambda: write_csv(cases, csv_path),
-        lambda: write_partitioned(cases, f"{out_dir}/cases", OPENED),
+        lambda: write_partitioned(cases, f"{out_dir}/parquet_copy", OPENED),
         with_store_year(cases, OPENED).groupBy(STORE_YEAR).count().collect,
     )
     audit = write_table(conversion_audit(exported, folder_bytes(spark, csv_path), stored), f"{out_dir}/audit")

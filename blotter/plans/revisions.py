@@ -61,11 +61,11 @@ class _Ledger:
 
 
 class CaseStore:
-    """One row per case under `<path>/cases`, in one folder per opening year."""
+    """One row per case under `<path>/current`, in one folder per opening year."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = schema_of(CASE_FILES, anio_parte=INT, revision_id=LONG)
-        self._table = PartitionedTable(spark, f"{path}/cases", schema, STORE_YEAR)
+        self._table = PartitionedTable(spark, f"{path}/current", schema, STORE_YEAR)
         self._ledger = _Ledger(spark, f"{path}/ledger")
 
     def create(self, cases: DataFrame) -> None:

@@ -1,7 +1,7 @@
 """Predicting whether a taxi trip earns a high tip. The fare and the tip themselves are never inputs."""
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import calendar_parts
@@ -9,7 +9,7 @@ from blotter.functions.numeric import is_finite, percent, ratio_label
 from blotter.models.mllib import fit_classifier, predict_probability
 from blotter.operators.class_metrics import accuracy, roc_auc
 from blotter.operators.encoding import assemble, fit_vocabulary, one_hot
-from blotter.operators.joins import attach, with_row_count
+from blotter.operators.joins import attach
 from blotter.operators.ranking import count_by, value_counts
 from blotter.operators.scaling import zscore
 from blotter.operators.selection import drop_incomplete
@@ -51,7 +51,7 @@ def label_balance(trips: DataFrame, thresholds_pct: tuple[int, ...] = (20, 10))
         for threshold in thresholds_pct
     ]
     counts = count_by(trips.select(F.inline(F.array(*labels))), "threshold_pct", "tip_label")
-    return with_row_count(counts, trips).withColumn("pct", percent("n", "n_rows")).drop("n_rows")
+    return counts.withColumn("pct", percent("n", F.sum("n").over(Window.partitionBy("threshold_pct"))))
 
 
 def classify_tips(

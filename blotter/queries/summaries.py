@@ -123,9 +123,9 @@ def top_keys_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borough_year_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases opened in the ten leading boroughs, laid out for a heat map of boroughs by years."""
-    leading = ranking.keep_top_keys(load_cases(spark, data_dir), TYPED_BOROUGH, 10)
-    years = trends.yearly_counts(drop_incomplete(leading, [OPENED]), OPENED, [TYPED_BOROUGH])
-    return trends.years_as_columns(years, [TYPED_BOROUGH], REGISTER_YEARS)
+    years = materialize(trends.yearly_counts(load_cases(spark, data_dir), OPENED, [TYPED_BOROUGH]))
+    leading = ranking.keep_top_keys(years, TYPED_BOROUGH, 10, weight="n")
+    return trends.years_as_columns(drop_incomplete(leading, ["anio"]), [TYPED_BOROUGH], REGISTER_YEARS)
 
 
 def offence_borough_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

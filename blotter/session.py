@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM compiles no method above this size, so Spark had better split such a stage than run it interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One application has one session, and looking for classes per session slows every code generation down.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,6 +13,13 @@ from blotter.functions.columns import column
 from blotter.sources.schemas import STORE_YEAR, TABLES
 from blotter.workspace import concurrently
 
+# Whatever the session's defaults are, a table is replaced as a whole and marked once it is complete.
+_WRITE_OPTIONS = {
+    "compression": "snappy",
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Scan a file or a folder, finding its partitions. A schema also fixes the column order."""
@@ -41,7 +48,7 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Snappy Parquet in place of any earlier table, and return the table as read back."""
-    df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None, compression="snappy")
+    df.write.options(**_WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return read_parquet(df.sparkSession, path, df.schema)
 
 

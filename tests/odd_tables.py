@@ -140,9 +140,9 @@ def _weights(rng: random.Random) -> list[dict]:
     ]
 
 
-def awkward_register() -> dict[str, list[dict]]:
+def awkward_register(seed: int = 7) -> dict[str, list[dict]]:
     """Nulls, ties, non-finite numbers and hostile text everywhere, and one case that is a third of all rows."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
 
     def with_copies(rows: list[dict]) -> list[dict]:
         return rng.sample(rows + rng.choices(rows, k=len(rows) // 10), len(rows) + len(rows) // 10)

@@ -63,7 +63,10 @@ def assert_matches_sql(found: DataFrame, data_dir: str, sql: str) -> None:
     """The same columns and rows as the SQL gives."""
     expected = run_sql(data_dir, sql)
     assert found.columns == expected.column_names
-    assert_rows(found, rows_of(expected))
+    try:
+        assert_rows(found, rows_of(expected))
+    except AssertionError as error:
+        raise AssertionError(f"On {data_dir}: {error}") from None
 
 
 def plan_of(df: DataFrame) -> str:
@@ -80,6 +83,14 @@ def assert_scalable_plan(df: DataFrame) -> None:
         assert operator not in plan, f"{operator} in\n{plan}"
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget every shuffle output and cached block, as Spark does when the executor that holds them is lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 def daily_series(spark: SparkSession, totals: Mapping[str | None, Iterable[float]], start: dt.date) -> DataFrame:
     """A series table with the key column `key`; every series has one total per day from `start` on."""
     rows = [

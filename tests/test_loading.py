@@ -107,6 +107,13 @@ def test_a_table_without_a_date_is_stored_in_buckets(spark, out):
     assert sorted(folder.name for folder in Path(out).glob("bucket=*")) == [f"bucket={n}" for n in range(4)]
 
 
+def test_a_new_table_replaces_all_years_of_the_old_one(spark, out, configure):
+    configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for year in (2020, 2021):
+        stored = write_partitioned(from_rows(spark, [(dt.date(year, 1, 1),)], "day date"), out, "day")
+    assert_rows(stored, [(dt.date(2021, 1, 1), 2021)])
+
+
 def test_text_survives_the_csv_round_trip(spark, out):
     rows = [(number, text) for number, text in enumerate([*AWKWARD_NAMES, "carriage\r\nreturn"]) if text != ""]
     assert_rows(write_csv(from_rows(spark, rows, "id int, text string"), out), rows)
@@ -116,9 +123,9 @@ def test_the_audit_reports_the_files_on_disk(spark, any_dir, out):
     years = loading.store_conversion_audit(spark, any_dir, out).collect()
     expected = dict(rows_of(run_sql(any_dir, "SELECT year(fecha_inicio), count(*) FROM case_files GROUP BY ALL")))
     assert {year.anio_parte: year.n_rows for year in years} == expected
-    csv_bytes = sum(file.stat().st_size for file in Path(out, "csv").glob("*.csv"))
+    csv_bytes = sum(file.stat().st_size for file in Path(out, "csv_copy").glob("*.csv"))
     for year in years:
-        files = list(Path(out, "cases").glob(f"anio_parte={year.anio_parte or '__*'}/*.parquet"))
+        files = list(Path(out, "parquet_copy").glob(f"anio_parte={year.anio_parte or '__*'}/*.parquet"))
         assert (year.n_files, year.parquet_bytes) == (len(files), sum(file.stat().st_size for file in files))
         assert (year.csv_rows, year.csv_bytes) == (sum(expected.values()), csv_bytes)
         assert year.compression_ratio == pytest.approx(csv_bytes / sum(other.parquet_bytes for other in years))

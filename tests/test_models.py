@@ -12,6 +12,7 @@ from blotter.models.arima import Order, fit_arima
 from blotter.models.learners import Boosting
 from blotter.models.network import DenseNetwork
 from blotter.models.scoring import score_batches
+from blotter.models.seasonal import fit_seasonal_arima
 from blotter.models.training import Schedule, train_network
 from blotter.operators.outliers import flag_anomalies
 from blotter.operators.series import STANDARD_FEATURES, supervised_frame
@@ -86,7 +87,7 @@ def test_arima_recovers_a_planted_holiday_dip():
 
 
 def test_a_series_without_a_stable_order_repeats_its_last_week(two_series):
-    fits = per_series.fit_seasonal_arima(split_at_date(two_series), KEYS, [], orders=[])
+    fits = fit_seasonal_arima(split_at_date(two_series), KEYS, [], orders=[])
     days = frame(per_series.predictions(fits.where("key = 'a'"), ["is_fallback"]), "fecha")
     assert days.is_fallback.all()
     np.testing.assert_allclose(days.prediction, np.resize(weekly_totals(400, 50, 1)[358:365], 35))
@@ -96,7 +97,7 @@ def test_the_seasonal_forecast_sees_no_held_out_total(two_series):
     honest = split_at_date(two_series)
     tampered = honest.withColumn("total", F.when(F.col("split_name") == "train", F.col("total")).otherwise(-1))
     first, second = (
-        per_series.predictions(per_series.fit_seasonal_arima(days, KEYS, [], [Order(0, 1)]), KEYS).drop("total")
+        per_series.predictions(fit_seasonal_arima(days, KEYS, [], [Order(0, 1)]), KEYS).drop("total")
         for days in (honest, tampered)
     )
     assert_rows(second, rows_of(first))
@@ -123,6 +124,13 @@ def test_a_reloaded_model_forecasts_its_first_step_as_it_scores_that_day(two_ser
     assert_rows(forecast.drop("step_no"), rows_of(scored.select("key", "fecha", "prediction")))
 
 
+@pytest.mark.parametrize("kind", mllib.CLASSIFIERS)
+def test_a_classifier_that_never_saw_a_positive_predicts_none(spark, kind):
+    rows = from_rows(spark, [(1.0, 0), (2.0, 0)], "x double, label int")
+    scored = mllib.predict_probability(mllib.fit_classifier(rows, ["x"], "label", kind), rows)
+    assert_rows(scored.select("probability", "prediction"), [(0.0, 0)] * 2)
+
+
 @pytest.mark.parametrize(("objective", "n_targets"), [(descent.squared_error, 3), (descent.cross_entropy, 1)])
 def test_gradients_match_finite_differences(objective, n_targets):
     random = np.random.default_rng(7)

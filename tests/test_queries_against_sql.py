@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against DuckDB, on ordinary, awkward, constant and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from blotter.queries import (
@@ -20,7 +22,8 @@ from blotter.queries import (
     summaries,
     summaries_sql,
 )
-from tests.support import assert_matches_sql, assert_scalable_plan
+from blotter.workspace import concurrently
+from tests.support import assert_matches_sql, assert_scalable_plan, lose_executor_data
 
 STATED_RESULTS = {
     loading.csv_type_inference: loading_sql.CSV_TYPE_INFERENCE,
@@ -109,12 +112,23 @@ LOOKUP_QUERIES = [
 
 
 @pytest.mark.parametrize("query", STATED_RESULTS)
-def test_query_matches_its_sql(spark, query, any_dir):
-    result = query(spark, any_dir)
-    assert_matches_sql(result, any_dir, STATED_RESULTS[query])
-    assert_scalable_plan(result)
+def test_query_matches_its_sql(spark, query, small_dir, odd_dir, uniform_dir, empty_dir):
+    def check(folder: str) -> None:
+        result = query(spark, folder)
+        assert_matches_sql(result, folder, STATED_RESULTS[query])
+        assert_scalable_plan(result)
+
+    concurrently(spark, *(partial(check, folder) for folder in (small_dir, odd_dir, uniform_dir, empty_dir)))
 
 
 @pytest.mark.parametrize("query", LOOKUP_QUERIES)
 def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, query, odd_dir, no_broadcast):
     assert_matches_sql(query(spark, odd_dir), odd_dir, STATED_RESULTS[query])
+
+
+@pytest.mark.parametrize("query", [summaries.neighbourhood_pareto, features.one_hot_labels, evaluation.one_vs_rest_auc])
+def test_result_survives_the_loss_of_all_that_executors_hold(spark, query, odd_dir):
+    result = query(spark, odd_dir)
+    result.toArrow()
+    lose_executor_data(spark)
+    assert_matches_sql(result, odd_dir, STATED_RESULTS[query])

@@ -64,12 +64,12 @@ def assert_batch_is_applied(store: CaseStore) -> None:
 
 
 def test_a_merge_leaves_other_years_untouched(store, batch, out):
-    untouched = Path(out, "cases", "anio_parte=2022")
+    untouched = Path(out, "current", "anio_parte=2022")
     before = {file: file.stat().st_mtime_ns for file in untouched.iterdir()}
     store.merge(batch)
     assert_batch_is_applied(store)
     assert {file: file.stat().st_mtime_ns for file in untouched.iterdir()} == before
-    assert not list(Path(out, "cases").glob("_staging*"))
+    assert not list(Path(out, "current").glob("_staging*"))
 
 
 @pytest.mark.parametrize(
@@ -85,7 +85,7 @@ def test_a_stopped_merge_can_be_run_again(store, batch, monkeypatch, owner, step
 
 def test_a_year_that_was_lost_in_mid_swap_is_restored(store, batch, out, monkeypatch):
     def lose_year_and_stop(table, **_pending):
-        table.read().drop("anio_parte").limit(0).write.parquet(f"{out}/cases/anio_parte=2020", mode="overwrite")
+        table.read().drop("anio_parte").limit(0).write.parquet(f"{out}/current/anio_parte=2020", mode="overwrite")
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
