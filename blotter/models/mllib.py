@@ -51,11 +51,11 @@ def _fit(train: DataFrame, numeric: Sequence[str], unscaled: Sequence[str], esti
     shared_dir(train.sparkSession)
     stages = [
         VectorAssembler(inputCols=list(numeric), outputCol=_RAW),
-        StandardScaler(inputCol=_RAW, outputCol=_SCALED, withMean=True),
-        VectorAssembler(inputCols=[_SCALED, *unscaled], outputCol=_INPUTS),
-        estimator,
+        StandardScaler(inputCol=_RAW, outputCol=_SCALED if unscaled else _INPUTS, withMean=True),
     ]
-    return Pipeline(stages=stages).fit(train)
+    if unscaled:
+        stages.append(VectorAssembler(inputCols=[_SCALED, *unscaled], outputCol=_INPUTS))
+    return Pipeline(stages=[*stages, estimator]).fit(train)
 
 
 def fit_regressor(train: DataFrame, features: Sequence[str], label: str, kind: str, **overrides) -> PipelineModel:

@@ -15,9 +15,9 @@ from blotter.models.pooled import fit_next_day, recursive_forecast, scaled_forec
 from blotter.models.seasonal import fit_seasonal_arima
 from blotter.operators.holidays import flag_holidays
 from blotter.operators.regression_metrics import regression_metrics
-from blotter.operators.series import DAY, HOLIDAY_FEATURES, STANDARD_FEATURES, TOTAL, extend, future_days
+from blotter.operators.series import DAY, HOLIDAY_FEATURES, STANDARD_FEATURES, TOTAL, extend, fill_gaps, future_days
 from blotter.operators.splits import FUTURE, HOLDOUT_START, SPLIT, TRAIN, split_at_date
-from blotter.plans.cases import last_event_day, series_by
+from blotter.plans.cases import counts_by, last_event_day, series_by
 from blotter.plans.city_forecast import ARIMA_REGRESSORS, training_frame
 from blotter.sources.tables import write_table, write_tables
 from blotter.workspace import materialize
@@ -52,9 +52,10 @@ def forecast_ahead_together(
 
     An area that is too young for a model of its own still gets a forecast this way.
     """
-    series = materialize(series_by(cases, area, until=last_event_day(cases)))
+    last_day = materialize(last_event_day(cases))
+    series = fill_gaps(materialize(counts_by(cases, area)), [area], until=last_day)
     model = fit_next_day(materialize(training_frame(series, rules, [area])), HOLIDAY_FEATURES, kind)
-    calendar = materialize(flag_holidays(future_days(series, steps=steps), rules).select(DAY, "is_holiday"))
+    calendar = materialize(flag_holidays(future_days(last_day.toDF(DAY), steps=steps), rules).select(DAY, "is_holiday"))
     return recursive_forecast(model, series, [area], HOLIDAY_FEATURES, steps, calendar)
 
 

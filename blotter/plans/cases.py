@@ -32,7 +32,11 @@ def usable_series(cases: DataFrame) -> DataFrame:
     return daily_counts(drop_incomplete(usable_cases(cases), [CATEGORY]), OCCURRED)
 
 
+def counts_by(cases: DataFrame, key: str) -> DataFrame:
+    """The cases per non-null value of `key` and event day within the register's span."""
+    return daily_counts(drop_incomplete(since_year(cases, OCCURRED, FIRST_YEAR), [key]), OCCURRED, [key])
+
+
 def series_by(cases: DataFrame, key: str, until: DataFrame | None = None) -> DataFrame:
     """A gap-free daily series for each non-null value of `key`."""
-    recent = drop_incomplete(since_year(cases, OCCURRED, FIRST_YEAR), [key])
-    return fill_gaps(daily_counts(recent, OCCURRED, [key]), [key], until)
+    return fill_gaps(counts_by(cases, key), [key], until)

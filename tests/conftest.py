@@ -6,12 +6,18 @@ import pytest
 
 from blotter.operators import joins
 from blotter.session import build_session
-from tests import odd_tables
+from tests import odd_tables, planted_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Jobs on a few rows end before the JVM's optimising compiler could pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -23,11 +29,17 @@ def small_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    """A register of about 25,000 cases, enough for models to learn from."""
+def sample_dir() -> str:
+    """A register of about 25,000 cases."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory) -> str:
+    """A register with known signals among its odd rows."""
+    return odd_tables.write_folder(tmp_path_factory.mktemp("planted"), planted_tables.planted_register())
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """A register full of awkward rows."""
@@ -52,6 +64,12 @@ def any_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["planted_dir", "sample_dir"])
+def data_dir(request) -> str:
+    """Each of the registers that models can learn something from in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""

@@ -17,7 +17,7 @@ from tests.brute_force import HOLDOUT, apply_weight_rows, frame, lag_features, r
 from tests.support import assert_rows
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def city(data_dir) -> pd.DataFrame:
     return sql_frame(data_dir, series_sql.SUPERVISED_FRAME).sort_values("fecha", ignore_index=True)
 
@@ -116,6 +116,11 @@ def test_selection_picks_the_best_candidate_and_forecasts_with_it(spark, data_di
     assert spark.read.parquet(f"{out}/metrics").count() == 6
 
 
+def test_the_trees_lean_on_the_planted_weekly_shape(spark, planted_dir):
+    leaders = forecasting.tree_feature_importance(spark, planted_dir).where("measure = 'gain' AND rank_no = 1")
+    assert set(frame(leaders).feature) <= {"day_of_week", "is_weekend", "lag_7", "lag_14"} and leaders.count() == 2
+
+
 def test_tree_features_are_ranked_by_both_measures(spark, small_dir):
     ranked = frame(forecasting.tree_feature_importance(spark, small_dir), "rank_no").groupby(["model_name", "measure"])
     assert set(ranked.groups) == {(model, measure) for model in ("forest", "boosted") for measure in ("gain", "splits")}
