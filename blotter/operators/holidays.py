@@ -24,8 +24,8 @@ def _names_day(rule: Column, day: Column) -> Column:
 def flag_holidays(df: DataFrame, rules: DataFrame, date: str = DAY) -> DataFrame:
     """Add `n_rules`, the rules that name the row's day, and `is_holiday`, 1 if there is any.
 
-    A day is tested against the rules of its month. No calendar is built, so any year works, and a rule
-    for a day that a year lacks simply never matches.
+    A day is tested against the handful of rules of its month. No calendar is built, so any year works, and a
+    rule for a day that a year lacks simply never matches.
     """
     by_month = rules.groupBy(F.col("month_no").alias("_month")).agg(
         F.collect_list(F.struct(*_RULE_FIELDS)).alias("_rules")

@@ -22,6 +22,11 @@ def is_record() -> Column:
     return F.col("line_no") > 0
 
 
+def is_foreign_header(names: Sequence[str]) -> Column:
+    """True for a header that does not list exactly these columns, in this order."""
+    return ~is_record() & ~split_fields("csv_text", len(names)).eqNullSafe(F.lit(list(names)))
+
+
 def _computed_once(value: Column) -> Column:
     """Spark copies an expression into every filter that it pushes down, but pushes none through a generator."""
     return F.explode(F.array(value))

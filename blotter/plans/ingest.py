@@ -21,14 +21,19 @@ def ingest_exports(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame
     """Load a folder of case exports into `<out_dir>/cases`, one folder per year, and return it as read back.
 
     Malformed records go to `<out_dir>/rejected`. The job fails unless every record ends in one of the two.
+    A file with other columns, or without a header, stops it before the earlier table is replaced.
     """
     width = len(CASE_FILES)
     found = read_records(spark, csv_dir, width)
-    stored, rejected, n_records = concurrently(
+    foreign_file = F.min(F.when(records.is_foreign_header(CASE_FILES.names), F.col("file_name")))
+    n_records, foreign = found.agg(F.count_if(records.is_record()), foreign_file).first()
+    if foreign:
+        raise ValueError(f"The first line of {foreign} is not the header of a case export")
+
+    stored, rejected = concurrently(
         spark,
         lambda: write_partitioned(records.accepted_rows(found, CASE_FILES), f"{out_dir}/cases", OPENED),
         lambda: write_table(records.rejected_records(found, width), f"{out_dir}/rejected"),
-        found.where(records.is_record()).count,
     )
     n_stored, n_rejected = concurrently(spark, stored.count, rejected.count)
     reconcile("Stored plus rejected records", n_stored + n_rejected, n_records)

@@ -13,7 +13,7 @@ from blotter.operators import diagnostics, distributions
 from blotter.operators.holidays import flag_holidays
 from blotter.operators.ordering import take_ordered
 from blotter.operators.regression_metrics import regression_metrics, with_residual
-from blotter.operators.series import DAY, REPORT_FEATURES, TOTAL, append_forecast, future_days
+from blotter.operators.series import DAY, REPORT_FEATURES, TOTAL, append_forecast, future_days, moving_average
 from blotter.operators.splits import FUTURE, HOLDOUT_START, SPLIT, in_split, split_at_date
 from blotter.plans.cases import city_series
 from blotter.sources import files
@@ -72,6 +72,8 @@ def write_report(
 def _write_diagnostics(series: DataFrame, out_dir: str) -> None:
     write_tables(
         out_dir,
+        series=moving_average(series),
+        weekly_decomposition=diagnostics.decompose(series, period=7),
         decomposition=diagnostics.decompose(series, period=365),
         autocorrelation=diagnostics.acf(series),
         partial_autocorrelation=diagnostics.pacf(series),

@@ -177,4 +177,5 @@ class DashboardTotals:
             F.max_by("n", "anio").alias("latest_year_n"),
             (total / (365 * span)).alias("mean_per_day"),
         )
-        write_table(figures, self._path)
+        # Computing the new figures first keeps the old ones readable until the last moment.
+        write_table(materialize(figures), self._path)

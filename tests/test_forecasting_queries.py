@@ -142,7 +142,7 @@ def test_report_predicts_the_test_days_and_twelve_more(spark, data_dir, city, ou
     report = Path(out, "report.md").read_text()
     assert f"{rmse(test.residual):.4f}" in report and f"{future.prediction.iloc[-1]:.4f}" in report
     sizes = {"autocorrelation": 51, "partial_autocorrelation": 51, "residual_histogram": 50, "importances": 30}
-    sizes["decomposition"] = len(city) + 30
+    sizes |= dict.fromkeys(["series", "weekly_decomposition", "decomposition"], len(city) + 30)
     assert {name: spark.read.parquet(f"{out}/{name}").count() for name in sizes} == sizes
 
 

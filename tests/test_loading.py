@@ -89,6 +89,16 @@ def test_ingest_fails_if_a_record_goes_missing(spark, tmp_path, out, monkeypatch
         ingest.ingest_exports(spark, export(tmp_path / "in", "a.csv", [record(1, "plain"), "Page 1 of 9"]), out)
 
 
+@pytest.mark.parametrize("first_line", [",".join(reversed(CASE_FILES.names)), record(2, "no header")])
+def test_a_file_with_a_wrong_header_leaves_the_stored_table_alone(spark, tmp_path, out, first_line):
+    folder = export(tmp_path / "in", "a.csv", [record(1, "plain")])
+    ingest.ingest_exports(spark, folder, out)
+    Path(folder, "b.csv").write_text(f"{first_line}\n{record(3, 'plain')}\n")
+    with pytest.raises(ValueError, match="b.csv"):
+        ingest.ingest_exports(spark, folder, out)
+    assert_rows(spark.read.parquet(f"{out}/cases").select("carpeta_id"), [(1,)])
+
+
 def test_a_csv_of_unknown_layout_is_stored_by_its_first_date(spark, tmp_path, out):
     (tmp_path / "calls.csv").write_text('id,nota,fecha,peso\n1,"a,\n""b""",2023-05-01,1.5\n2,,,2\n')
     stored = ingest.convert_csv(spark, str(tmp_path / "calls.csv"), out)
