@@ -44,7 +44,9 @@ class Schedule:
     """How long and how fast a network learns.
 
     Training ends after `patience` epochs in a row without a lower validation loss. The learning rate is
-    multiplied by `slowdown` after every epoch that makes the training loss worse.
+    multiplied by `slowdown` after every epoch that makes the training loss worse. Averaging many shards moves
+    the weights no further than one shard would, so each epoch repeats up to `momentum` of the previous one's
+    move (Chen and Huo, 2016).
     """
 
     max_epochs: int = 100
@@ -52,6 +54,7 @@ class Schedule:
     learning_rate: float = 1e-3
     batch_size: int = 128
     slowdown: float = 0.8
+    momentum: float = 0.7
     seed: int = SEED
 
 
@@ -96,6 +99,7 @@ def train_network(
     rate, history = schedule.learning_rate, []
     best, best_epoch = start, 0
     with _dealt(examples) as shards:
+        momentum, move = schedule.momentum * (1 - 1 / shards.count), 0.0
         _, network = _run_epoch(shards, start, objective, schedule, 0, rate)
         for number in range(1, schedule.max_epochs + 1):
             # One job measures this epoch's network and already trains the next one.
@@ -110,7 +114,8 @@ def train_network(
                 break
             if number > 1 and losses.loss > history[-2].loss:
                 rate *= schedule.slowdown
-            network = successor
+            move = momentum * move + successor.parameters() - network.parameters()
+            network = successor.with_parameters(successor.parameters() + momentum * move)
     return Training(best, best_epoch, tuple(history))
 
 
