@@ -1,7 +1,8 @@
 """Language identification by character language models, with a calibrated rule for rejecting a text.
 
-A text gets the language whose Kneser-Ney model needs the fewest bits per character for it. It is rejected if that is
-still far more than held-out texts of the language need, as happens with gibberish and with unknown languages.
+A text gets the language whose Kneser-Ney model needs the fewest bits per character for it. It is rejected if it needs
+far more than held-out texts of that language do, as gibberish and unknown languages will. For this test each stretch
+of the text may use its own best model, so a text is not rejected for quoting another known language.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 from blotter.functions.columns import column, struct_of
 from blotter.llm.batches import SLICE_BYTES, map_batches, map_column, text_slices, whole_text
 from blotter.llm.kneser_ney import CharacterModel, character_ngrams
-from blotter.llm.ragged import item_sums
+from blotter.llm.ragged import item_sums, offsets_of, spans
 from blotter.operators.joins import enrich
 from blotter.workspace import materialize
 
 UNDETERMINED = "und"
 _PREDICTION = "lang_pred string, score double, cross_entropy double, n_symbols long, rejected boolean"
+_STRETCH = 64
 _CALIBRATION_FOLDS = 5
 _MIN_CALIBRATION_TEXTS = 10
 
@@ -48,12 +50,16 @@ class LanguageIdentifier:
         coded = pa.array(grams).dictionary_encode()
         distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
         costs = (-np.log2(model.probabilities(distinct)).take(places) for model in self.models.values())
-        entropies = np.array([item_sums(bits, offsets) for bits in costs]) / lengths
+        n_stretches = -(-sizes // _STRETCH)
+        stretch_starts = offsets[:-1].repeat(n_stretches) + _STRETCH * spans(0, n_stretches)
+        stretch_bits = np.array([item_sums(bits, np.append(stretch_starts, len(grams))) for bits in costs])
+        entropies = np.array([item_sums(bits, offsets_of(n_stretches)) for bits in stretch_bits]) / lengths
         best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
         posterior = 1 / np.exp2((lowest - entropies) * lengths).sum(axis=0)
 
         mean, variance = np.array([self.calibration.get(name, (np.inf, 0.0)) for name in self.models])[best].T
-        too_costly = lowest > mean + self.margin * np.sqrt(variance + _CHARACTER_VARIANCE / lengths)
+        best_fit = item_sums(stretch_bits.min(axis=0), offsets_of(n_stretches)) / lengths
+        too_costly = best_fit > mean + self.margin * np.sqrt(variance + _CHARACTER_VARIANCE / lengths)
         names = pa.array([*self.models, UNDETERMINED]).take(np.where(no_letter, len(self.models), best))
         return [names, posterior * ~no_letter, pa.array(lowest, mask=no_letter), sizes, too_costly | no_letter]
 
@@ -62,7 +68,7 @@ def fit_identifier(
     labelled: DataFrame,
     text: str = "text",
     language: str = "lang",
-    false_rejections: float = 0.01,
+    false_rejections: float = 0.005,
     max_ngrams: int = 4_000_000,
 ) -> LanguageIdentifier:
     """Learn the languages from all rows that have a language and a text with a letter; repeated rows count again.

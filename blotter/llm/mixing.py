@@ -83,14 +83,15 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, settings: MixSettings = MixSe
     quotients go to the first source. The plan depends on the seed alone, not on the order or partitioning of rows.
     """
     targets = materialize(source_targets(sizes, weights, settings))
-    total, smallest = targets.where("target > 0").agg(F.sum(F.col("target").cast("decimal(38,6)")), F.min("target")).first()
+    # Decimals add up to the same in any order.
+    total, smallest = targets.where("target > 0").selectExpr("sum(target::decimal(38, 6))", "min(target)").first()
     block_words = min(settings.block_words, max(int((smallest or 0) / _BLOCKS_IN_SMALLEST_TARGET), 1))
     n_blocks, shard_blocks = round((total or 0) / block_words), settings.shard_words // block_words
     quotas = materialize(apportion(targets, n_blocks, shard_blocks).withColumn("block_words", F.lit(block_words)))
 
     ring_order = [F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id", "size"]
     laid_out = running_totals(sizes, ring_order, {"words": F.col("size") * F.col("n_rows")}, ["source"])
-    # Documents meet their shards in cells of the ring, each as long as what an average shard takes of the source.
+    # Documents meet their shards in cells of the ring, no longer than what an average shard takes of the source.
     cell_words = F.greatest(F.ceil(F.col("target") * shard_blocks / max(n_blocks, shard_blocks)), F.lit(block_words))
     sources = targets.withColumn("cell_words", F.least(cell_words, F.lit(16 * settings.block_words)))
     rings = materialize(attach(laid_out.drop("total_words"), sources, ["source"]))
@@ -164,12 +165,8 @@ def _select_blocks(rings: DataFrame, quotas: DataFrame, block_words: int, settin
     laps = _each_row(rings.where("size > 0")).withColumn("lap", F.explode(F.lit(list(range(settings.max_epochs + 1)))))
     on_ring = F.col("running_words") - F.col("row_no") * F.col("size")
     unrolled = laps.withColumn("start", on_ring + F.col("lap") * ring_size - first_block * block_words)
-    stretches = quotas.withColumns(
-        {
-            "low": F.col("blocks_before") * block_words,
-            "high": F.least((F.col("blocks_before") + F.col("n_blocks")) * block_words, ring_size * settings.max_epochs),
-        }
-    )
+    stretch_end = F.least(F.col("low") + F.col("n_blocks") * block_words, ring_size * settings.max_epochs)
+    stretches = quotas.withColumn("low", F.col("blocks_before") * block_words).withColumn("high", stretch_end)
 
     def in_cells(df: DataFrame, low: str, high: str) -> DataFrame:
         cells = F.expr(f"explode(sequence(greatest({low}, 0) div cell_words, ({high} - 1) div cell_words))")
@@ -178,7 +175,8 @@ def _select_blocks(rings: DataFrame, quotas: DataFrame, block_words: int, settin
 
     shards = in_cells(stretches, "low", "high").select("cell", "shard", "low", "high")
     met = in_cells(unrolled, "start", "start + size").join(shards.hint("merge"), "cell")
-    return met.selectExpr(
+    where_overlap_begins = met.where("cell.cell = greatest(low, start) div cell_words")
+    return where_overlap_begins.selectExpr(
         *("shard", "source", "doc_id", "size", "row_no", "lap"),
         "greatest(low, start) - start AS first_word",
         "least(high, start + size) - greatest(low, start) AS n_words",
@@ -206,5 +204,5 @@ def mixed_documents(
     """
     uses = mix.documents.where("size > 0").groupBy(F.struct("doc_id", "source", "size").alias("identity"))
     copies = uses.agg(F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("copies")).where("copies > 0")
-    rows = docs.select(F.struct(*_identity(doc_id, source, text)).alias("identity"), struct_of(docs.columns).alias("row"))
+    rows = docs.select(F.struct(*_identity(doc_id, source, text)), struct_of(docs.columns)).toDF("identity", "row")
     return enrich(rows, materialize(copies), ["identity"]).select(F.inline(F.array_repeat("row", "copies")))

@@ -23,7 +23,7 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
 
-def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def spans(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """The indexes `start, ..., start + size - 1` of every span, in order."""
     shifts = (starts + sizes - sizes.cumsum()).repeat(sizes)
     return shifts + np.arange(len(shifts))
