@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import bpe, language, mixing
+from blotter.llm import bpe, embedding_dedup, fingerprints, jaccard, language, mixing, substring_dedup
 from blotter.llm.ragged import binary_array, list_items
 from blotter.sources.tables import read_parquet
 
@@ -47,6 +47,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_mix(load(spark, data_dir)).documents
 
 
+def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links to those of its label with a cosine of 0.98 or more, and its class."""
+    return embedding_dedup.embedding_duplicates(on_all_cores(load(spark, data_dir, "embeddings")), label="label")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier string of 100 bytes, with a checksum of what is left."""
+    return substring_dedup.remove_repeats(on_all_cores(load(spark, data_dir))).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with checksums of its ids and of the text that they decode to."""
     tokenizer = default_tokenizer()
@@ -65,6 +81,16 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's links to those that share 80% or more of its five-word shingles, and its class."""
+    return jaccard.jaccard_join(on_all_cores(load(spark, data_dir)))
+
+
+def edit_distance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's links to those within 2% of edits that share a band of its fingerprint, and its class."""
+    return fingerprints.edit_duplicates(on_all_cores(load(spark, data_dir)))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by models that a held-out quarter of the documents had no part in."""
     docs = on_all_cores(load(spark, data_dir)).withColumn("held_out", in_fold(2, 4))

@@ -76,9 +76,9 @@ def list_items(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
-def matrix_rows(matrix: np.ndarray) -> pa.Array:
-    """The list array that has a list for each row of a matrix."""
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+def item_at(offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The item that holds each position of the flat array."""
+    return np.searchsorted(offsets, positions, "right") - 1
 
 
 def code_points(texts: pa.Array, before: str = "", after: str = "") -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +88,7 @@ def code_points(texts: pa.Array, before: str = "", after: str = "") -> tuple[np.
     return points, offsets_of(np.fromiter(map(len, framed), np.int64, len(framed)))
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
     """A 64-bit hash of each `data[start:end]`, from one polynomial prefix sum over the bytes."""
     powers = np.full(len(data) + 1, MULTIPLIER, np.uint64)
     np.multiply.accumulate(powers, out=powers)
@@ -96,5 +96,5 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     np.add(data, 1, out=prefix[1:], dtype=np.uint64)
     prefix *= powers
     np.cumsum(prefix, out=prefix)
-    aligned = (prefix[ends] - prefix[starts]) * powers[len(data) - starts]
+    aligned = (prefix[ends] - prefix[starts]) * powers[::-1][starts]
     return mix(aligned * pow(MULTIPLIER, -len(data), 2**64))
