@@ -7,12 +7,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import bpe, embedding_dedup, fingerprints, jaccard, language, mixing, substring_dedup
+from blotter.llm import (
+    bpe,
+    embedding_dedup,
+    fingerprints,
+    jaccard,
+    language,
+    lm_scoring,
+    mixing,
+    secret_scan,
+    substring_dedup,
+    toxicity,
+)
 from blotter.llm.ragged import binary_array, list_items
+from blotter.llm.secret_examples import starter_findings
 from blotter.sources.tables import read_parquet
 
 SOURCE_WEIGHTS = (3, 1, 2)
 VOCABULARY_FILE = "byte_bpe_50k.json"
+TOXIC_FROM = 0.7
 
 
 def load(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -42,6 +55,12 @@ def default_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS))
 
 
+def default_secret_filter(docs: DataFrame) -> secret_scan.SecretFilter:
+    """A filter trained on the starter findings, with the dictionary of this corpus."""
+    dictionary = secret_scan.corpus_dictionary(docs)
+    return secret_scan.fit_filter(starter_findings(docs.sparkSession, dictionary), dictionary)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the weighted mix of the sources takes of each document."""
     return default_mix(load(spark, data_dir)).documents
@@ -96,3 +115,27 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = on_all_cores(load(spark, data_dir)).withColumn("held_out", in_fold(2, 4))
     identifier = language.fit_identifier(docs.where("NOT held_out"))
     return language.identify(docs, identifier, keep=["doc_id", "held_out"])
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a recurrent and a unigram model, which a fifth is held out from."""
+    docs = on_all_cores(load(spark, data_dir)).withColumn("held_out", in_fold(1, 5))
+    model = lm_scoring.fit_language_model(docs.where("NOT held_out"))
+    return lm_scoring.score_documents(docs, model, keep=["doc_id", "held_out"])
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's possible credentials with the forest's verdicts, and its text with the secrets masked."""
+    docs = on_all_cores(load(spark, data_dir))
+    scanned = secret_scan.scan(docs, default_secret_filter(docs), path="source", keep=["doc_id"])
+    n_secrets = F.size(F.filter("findings", lambda finding: finding["is_secret"])).cast("long")
+    return scanned.select("doc_id", n_secrets.alias("n_secrets"), "findings", "redacted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a network that has not seen the labels of a held-out third."""
+    docs, held_out = on_all_cores(load(spark, data_dir)), in_fold(1, 3)
+    network = toxicity.fit_toxicity(docs, load(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, network, keep=["doc_id"])
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "worst_word", "n_windows")

@@ -38,3 +38,10 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
     counts = map_batches(docs.select(whole_text(text).alias("text")), count, "word string, count long")
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def commonest_words(counts: DataFrame, n: int) -> tuple[pa.Array, np.ndarray]:
+    """The `n` commonest words of up to 64 bytes in a table from `count_words`, and their counts. Ties go by word."""
+    top = counts.where(F.octet_length("word") <= 64).orderBy(F.desc("count"), "word").limit(n).toArrow()
+    top = top.sort_by([("count", "descending"), ("word", "ascending")])
+    return top["word"].combine_chunks(), top["count"].to_numpy()
