@@ -26,6 +26,11 @@ def is_well_formed(record: ColumnLike, width: int) -> Column:
     return column(record).rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
 
 
+def is_numbered_record(line: ColumnLike, width: int) -> Column:
+    """True for a line that is a well-formed record by itself and has an integer in its first field."""
+    return column(line).rlike(rf'\A(?:-?[0-9]++|"-?[0-9]++")(?:,{_FIELD}){{{width - 1}}}\r?\z')
+
+
 def opens_quote(line: ColumnLike) -> Column:
     """True if the text reads as the start of a record and ends inside a quoted field."""
     return column(line).rlike(rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z')

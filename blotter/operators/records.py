@@ -1,6 +1,6 @@
 """Parsing, validating and profiling CSV records: rows of `file_name`, `line_no` and `csv_text`.
 
-Rows whose `line_no` is not above 0 are headers. Every record is judged on its own, so no record's text is
+Rows whose `line_no` is 0 or less are headers. Every record is judged on its own, so no record's text is
 ever shuffled and it does not matter how the records are spread over files.
 """
 
@@ -19,7 +19,7 @@ MALFORMED, BAD_VALUES = "malformed", "bad_values"
 
 def is_record() -> Column:
     """False for headers."""
-    return F.col("line_no") > 0
+    return F.isnull("line_no") | (F.col("line_no") > 0)
 
 
 def is_foreign_header(names: Sequence[str]) -> Column:

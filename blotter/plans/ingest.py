@@ -9,10 +9,11 @@ from blotter.errors import reconcile
 from blotter.operators import records
 from blotter.operators.joins import attach
 from blotter.operators.selection import role_of
-from blotter.sources.csv_files import read_csv, read_records, write_csv
+from blotter.sources.csv_files import read_large_csv, write_csv
+from blotter.sources.csv_records import read_records, scan_lines
 from blotter.sources.schemas import CASE_FILES, OPENED, STORE_YEAR
 from blotter.sources.tables import folder_bytes, partition_sizes, with_store_year, write_partitioned, write_table
-from blotter.workspace import concurrently
+from blotter.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -24,16 +25,25 @@ def ingest_exports(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame
     A file with other columns, or without a header, stops it before the earlier table is replaced.
     """
     width = len(CASE_FILES)
-    found = read_records(spark, csv_dir, width)
-    foreign_file = F.min(F.when(records.is_foreign_header(CASE_FILES.names), F.col("file_name")))
-    n_records, foreign = found.agg(F.count_if(records.is_record()), foreign_file).first()
+    found, lines = concurrently(
+        spark,
+        lambda: read_records(spark, csv_dir, width, numbered=False),
+        lambda: materialize(scan_lines(spark, csv_dir).groupBy("file_name").count()),
+    )
+    # Apart from the reader, the files' lines are counted: each is a header, starts a record or continues one.
+    is_header = ~records.is_record() & ~records.is_foreign_header(CASE_FILES.names)
+    special = found.rest.groupBy("file_name").agg(
+        F.bool_or(is_header).alias("has_header"), F.sum(F.regexp_count("csv_text", F.lit("\n"))).alias("continued")
+    )
+    totals = ("zeroifnull(sum(count - 1 - continued))", "min(if(has_header, NULL, file_name))")
+    n_records, foreign = lines.join(special, "file_name", "left").selectExpr(*totals).first()
     if foreign:
         raise ValueError(f"The first line of {foreign} is not the header of a case export")
 
     stored, rejected = concurrently(
         spark,
-        lambda: write_partitioned(records.accepted_rows(found, CASE_FILES), f"{out_dir}/cases", OPENED),
-        lambda: write_table(records.rejected_records(found, width), f"{out_dir}/rejected"),
+        lambda: write_partitioned(records.accepted_rows(found.all(), CASE_FILES), f"{out_dir}/cases", OPENED),
+        lambda: write_table(records.rejected_records(found.rest, width), f"{out_dir}/rejected"),
     )
     n_stored, n_rejected = concurrently(spark, stored.count, rejected.count)
     reconcile("Stored plus rejected records", n_stored + n_rejected, n_records)
@@ -43,7 +53,7 @@ def ingest_exports(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame
 
 def convert_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
     """Store a sound CSV table of any layout as Parquet, with inferred types, by its first date column."""
-    table = read_csv(spark, csv_path)
+    table = read_large_csv(spark, csv_path)
     dates = [name for name, type_name in table.dtypes if role_of(name) == "date" and type_name in ("date", "timestamp")]
     return write_partitioned(table, f"{out_dir}/table", dates[0] if dates else None)
 
@@ -56,7 +66,8 @@ def validate_exports(exports: DataFrame, out_dir: str) -> DataFrame:
 
 def validate_folder(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
     """Check a folder of case exports without loading it; writes the `report` per file and the `faults`."""
-    return write_table(validate_exports(read_records(spark, csv_dir, len(CASE_FILES)), out_dir), f"{out_dir}/report")
+    exports = read_records(spark, csv_dir, len(CASE_FILES)).all()
+    return write_table(validate_exports(exports, out_dir), f"{out_dir}/report")
 
 
 def audit_conversion(cases: DataFrame, out_dir: str) -> DataFrame:
