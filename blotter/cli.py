@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.splits import HOLDOUT_START
-from blotter.plans import city_forecast, exploration, ingest, preparation, report, study
+from blotter.plans import city_forecast, exploration, hotspots, ingest, preparation, report, study
 from blotter.plans.revisions import CaseStore
 from blotter.queries.catalogue import QUERIES, writes_output
 from blotter.session import build_session
@@ -19,6 +19,7 @@ from blotter.sources.schemas import CASE_FILES, TABLES
 from blotter.sources.tables import read_parquet, write_table
 from blotter.streaming.arrivals import stream_cases
 from blotter.streaming.jobs import AnomalyAlerts, CaseIngest, DailyCounts, DashboardTotals
+from blotter.streaming.suggestions import OffenceSuggestions
 
 # Jobs by what they take before the output folder: a CSV folder, the cases, or the cases and holiday rules.
 _CSV_JOBS = {"validate": ingest.validate_folder, "ingest": ingest.ingest_exports, "convert": ingest.convert_csv}
@@ -26,15 +27,23 @@ _CASE_JOBS = {
     "explore": exploration.explore,
     "prepare": preparation.prepare_all,
     "select-forecaster": city_forecast.select_and_forecast,
+    "hotspots": hotspots.forecast_hotspots,
     "study": study.run_study,
 }
 _HOLIDAY_JOBS = {"report": report.write_report, "compare-forecasters": city_forecast.compare_forecasters}
-_LIVE_JOBS = {"ingest": CaseIngest, "counts": DailyCounts, "alerts": AnomalyAlerts, "dashboard": DashboardTotals}
+_LIVE_JOBS = {
+    "ingest": CaseIngest,
+    "counts": DailyCounts,
+    "alerts": AnomalyAlerts,
+    "dashboard": DashboardTotals,
+    "suggestions": OffenceSuggestions,
+}
 
 _PATH_HELP = {
     "cases": "Parquet file or folder of cases",
     "csv_dir": "folder of CSV files with headers",
     "data_dir": "folder that holds the tables as <name>.parquet",
+    "model_dir": "output folder of select-forecaster",
     "out_dir": "folder for the results",
     "revisions": "Parquet file or folder of case revisions",
     "store_dir": "folder of the yearly case store",
@@ -45,7 +54,7 @@ Arguments = argparse.Namespace
 
 
 def _job_options(args: Arguments) -> dict[str, object]:
-    return {"cutoff": args.cutoff} if "cutoff" in args else {}
+    return {name: getattr(args, name) for name in ("cutoff", "trees") if name in args}
 
 
 def _run_csv_job(job: Callable[..., DataFrame], spark: SparkSession, args: Arguments) -> DataFrame:
@@ -85,6 +94,18 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     return store.read()
 
 
+def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fold the merged batches into the store, so that reading it is a plain scan again."""
+    store = CaseStore(spark, args.store_dir)
+    store.compact()
+    return store.read()
+
+
+def _outlook(spark: SparkSession, args: Arguments) -> DataFrame:
+    outlooks = city_forecast.issue_outlooks(read_parquet(spark, args.cases, CASE_FILES), args.model_dir, args.cutoff)
+    return write_table(outlooks, f"{args.out_dir}/outlooks")
+
+
 def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Give new cases their likeliest offence and an anomaly flag with the models of a finished study."""
     scores = study.score_new_cases(read_parquet(spark, args.cases, CASE_FILES), args.study_dir)
@@ -94,8 +115,8 @@ def _score(spark: SparkSession, args: Arguments) -> DataFrame:
 def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a streaming job on the case files that arrive in a folder. It resumes where it last stopped."""
     job = _LIVE_JOBS[args.job](spark, args.out_dir)
-    if isinstance(job, AnomalyAlerts):
-        job.learn_fences(read_parquet(spark, args.history or args.cases, CASE_FILES))
+    if isinstance(job, (AnomalyAlerts, OffenceSuggestions)):
+        job.learn(read_parquet(spark, args.history or args.cases, CASE_FILES))
     job.start(stream_cases(spark, args.cases), args.every).awaitTermination()
     return job.read()
 
@@ -119,7 +140,10 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         for path in paths:
             added.add_argument(path, help=_PATH_HELP[path])
-        if "cutoff" in inspect.signature(described).parameters:
+        options = inspect.signature(described).parameters
+        if "trees" in options:
+            added.add_argument("--trees", type=int, default=options["trees"].default, help="by default %(default)s")
+        if "cutoff" in options:
             about_cutoff = "first test day, as YYYY-MM-DD; by default %(default)s"
             added.add_argument("--cutoff", type=dt.date.fromisoformat, default=HOLDOUT_START, help=about_cutoff)
         return added
@@ -134,17 +158,19 @@ def build_parser() -> argparse.ArgumentParser:
         command(name, partial(_run_csv_job, job), "csv_dir", "out_dir", about=job)
     command("create-store", _create_store, "cases", "store_dir")
     command("merge", _merge, "revisions", "store_dir")
+    command("compact", _compact, "store_dir")
     for name, job in _CASE_JOBS.items():
         command(name, partial(_run_case_job, job), "cases", "out_dir", about=job)
     for name, job in _HOLIDAY_JOBS.items():
         forecast = command(name, partial(_run_holiday_job, job), "cases", "out_dir", about=job)
         forecast.add_argument("--holidays", help="Parquet table of holiday rules; by default Mexico's federal ones")
+    command("outlook", _outlook, "cases", "model_dir", "out_dir", about=city_forecast.issue_outlooks)
     command("score", _score, "cases", "study_dir", "out_dir")
 
     watch = command("watch", _watch, "cases", "out_dir")
     watch.add_argument("--job", choices=_LIVE_JOBS, required=True, help="what to keep current")
     watch.add_argument("--every", help="keep running at this interval, such as '5 minutes'; by default catch up once")
-    watch.add_argument("--history", help="cases that set the alert limits; by default those in the watched folder")
+    watch.add_argument("--history", help="cases that alerts and suggestions learn from; by default the watched ones")
     return parser
 
 

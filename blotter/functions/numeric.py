@@ -70,9 +70,5 @@ def bin_edge(index: ColumnLike, low: ColumnLike, high: ColumnLike, bins: int) ->
 
 
 def unit_hash(identity: ColumnLike, seed: int) -> Column:
-    """A uniform draw from [0, 1) that depends on the identity and the seed alone.
-
-    It uses MD5, which every SQL engine has, so the same draw can be repeated outside Spark.
-    """
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), column(identity).cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / float(2**32)
+    """A uniform draw from [0, 1) that depends on the identity and the seed alone."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), column(identity)), 32) / float(2**32)

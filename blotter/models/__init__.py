@@ -1,5 +1,5 @@
 """Fitting and applying models.
 
-Models over events train across the cluster, with MLlib or by averaging networks over shards. Models of one
-daily series see one row per calendar day, so Spark runs many of them side by side, one per task.
+Trees, networks and pooled regressions train across the cluster with MLlib. Least squares and ARIMA for one daily
+series see one row per calendar day, so Spark runs many of them side by side, one per task.
 """

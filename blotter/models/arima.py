@@ -12,8 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-_MAX_STEPS = 40
+MAX_STEPS = 5_000
+
+# A fit has converged once no free parameter's slope has a larger cosine than this with the shocks.
 _TOLERANCE = 1e-5
+_LARGEST_REFLECTION = 0.999
 _WARM_UP_SEASONS = 8
 
 # Daily counts are mostly noise around a slow level, which puts the first moving-average terms near -1.
@@ -30,19 +33,20 @@ class Order(NamedTuple):
 
 
 class ArimaFit(NamedTuple):
-    """The information criterion of a fit and its forecast."""
+    """The information criterion of a fit, its forecast, and whether it reached a minimum within `MAX_STEPS`."""
 
     aic: float
     forecast: np.ndarray
+    converged: bool
 
 
 def fit_arima(values: np.ndarray, regressors: np.ndarray, order: Order, period: int = 7) -> ArimaFit:
     """Fit `values` and forecast the days by which `regressors`, one row per day, reach past them."""
     problem = _Problem(values, regressors, order, period)
-    best = _least_squares(problem)
+    best, converged = _least_squares(problem)
     variance = max(best.squared_error / len(values), 1e-12)
     aic = len(values) * (np.log(2 * np.pi * variance) + 1) + 2 * (len(best.parameters) + 1)
-    return ArimaFit(aic, problem.forecast(best))
+    return ArimaFit(aic, problem.forecast(best), converged)
 
 
 class _Transform:
@@ -74,7 +78,7 @@ class _Candidate(NamedTuple):
 
 
 class _Problem:
-    """A series and an order. Parameters are the four polynomials' terms, as in `Order`, then the effects."""
+    """A series and an order. Parameters are the four polynomials' reflection coefficients, then the effects."""
 
     def __init__(self, values: np.ndarray, regressors: np.ndarray, order: Order, period: int) -> None:
         n_observed, n_days = len(values), len(regressors)
@@ -89,6 +93,7 @@ class _Problem:
         backshift = self._transform.backshift
         self._series = self._transform.of(values - self._baseline[:n_observed])
         self._regressors = self._transform.of(np.reshape(varying, (-1, n_days)))
+        self.bounds = np.repeat([_LARGEST_REFLECTION, np.inf], [sum(order), len(varying)])
         self._differencing = (1 - backshift) * (1 - backshift**period)
         self._lags = [
             backshift ** (step * np.arange(1, count + 1))[:, None]
@@ -101,19 +106,14 @@ class _Problem:
         ma[:1] = seasonal_ma[:1] = _FIRST_MA_GUESS
         return parameters
 
-    def is_stable(self, parameters: np.ndarray) -> bool:
-        """Whether the model is stationary and invertible."""
-        return all((np.abs(np.roots([1, *terms])) < 1).all() for terms in self._parts(parameters)[:-1])
-
     def evaluate(self, parameters: np.ndarray) -> _Candidate:
-        *polynomials, effects = self._parts(parameters)
-        ar, ma, seasonal_ar, seasonal_ma = (
-            1 + terms @ lags for terms, lags in zip(polynomials, self._lags, strict=True)
-        )
+        *reflections, effects = self._parts(parameters)
+        polynomials = [_terms(part) @ lags for part, lags in zip(reflections, self._lags, strict=True)]
+        ar, ma, seasonal_ar, seasonal_ma = (1 + polynomial[0] for polynomial in polynomials)
         whitening = self._differencing * ar * seasonal_ar / (ma * seasonal_ma)
         shocks = whitening * (self._series - effects @ self._regressors)
         factors = (ar, -ma, seasonal_ar, -seasonal_ma)
-        slopes = [lags * (shocks / factor) for lags, factor in zip(self._lags, factors, strict=True)]
+        slopes = [terms[1:] * (shocks / factor) for terms, factor in zip(polynomials, factors, strict=True)]
         rows = self._transform.inverse(np.vstack([shocks, *slopes, -whitening * self._regressors]))
         return _Candidate(parameters, whitening, rows[0, : self._n_observed], rows[1:, : self._n_observed])
 
@@ -127,21 +127,31 @@ class _Problem:
         return np.split(parameters, np.cumsum(self._order))
 
 
-def _least_squares(problem: _Problem) -> _Candidate:
-    """Levenberg-Marquardt steps, which grow more cautious whenever one is unstable or makes the fit worse."""
+def _terms(reflections: np.ndarray) -> np.ndarray:
+    """A polynomial's terms, then their slope in each reflection coefficient. It is stable if all lie within ±1."""
+    terms = np.zeros((len(reflections) + 1, len(reflections)))
+    for k, reflection in enumerate(reflections):
+        mirrored = terms[:, :k][:, ::-1].copy()
+        terms[:, :k] += reflection * mirrored
+        terms[0, k], terms[k + 1, :k], terms[k + 1, k] = reflection, mirrored[0], 1
+    return terms
+
+
+def _least_squares(problem: _Problem) -> tuple[_Candidate, bool]:
+    """Levenberg-Marquardt steps within the bounds, more cautious after each that gains less than it promised."""
     best, caution = problem.evaluate(problem.first_guess()), 1e-4
-    for _ in range(_MAX_STEPS):
-        curvature = best.slopes @ best.slopes.T
-        damped = curvature + caution * np.diag(np.diag(curvature))
-        parameters = best.parameters - np.linalg.lstsq(damped, best.slopes @ best.shocks, rcond=None)[0]
-        trial = problem.evaluate(parameters) if problem.is_stable(parameters) else None
-        if trial is None or trial.squared_error > best.squared_error:
-            caution *= 10
-        elif best.squared_error - trial.squared_error <= _TOLERANCE * trial.squared_error:
-            return trial
-        else:
-            best, caution = trial, caution / 5
-    return best
+    for _ in range(MAX_STEPS):
+        is_held = (np.abs(best.parameters) >= problem.bounds) & (best.slopes @ best.shocks * best.parameters < 0)
+        slopes = best.slopes * ~is_held[:, None]
+        gradient, curvature = slopes @ best.shocks, slopes @ slopes.T
+        if (gradient**2 <= _TOLERANCE**2 * np.diag(curvature) * max(best.squared_error, 1e-6)).all():
+            return best, True
+        step = np.linalg.lstsq(curvature + caution * np.diag(np.diag(curvature)), gradient, rcond=None)[0]
+        trial = problem.evaluate(np.clip(best.parameters - step * ~is_held, -problem.bounds, problem.bounds))
+        gain, promised = best.squared_error - trial.squared_error, step @ (2 * gradient - curvature @ step)
+        caution = np.clip(caution * (0.3 if gain > 0.75 * promised else 1 if gain > 0.25 * promised else 4), 1e-12, 1e12)
+        best = trial if gain > 0 else best
+    return best, False
 
 
 def _early_pattern(values: np.ndarray, period: int, length: int) -> np.ndarray:

@@ -1,27 +1,9 @@
-"""Regressors for the few thousand days of one series, fitted inside a task.
-
-MLlib starts a Spark job for every level of every tree. That suits a table of events, but eight hundred
-trees on a daily series would spend minutes on scheduling alone, for each series and each tuning trial.
-"""
+"""Least squares for the few thousand days of one series, fitted inside a task."""
 
 from dataclasses import dataclass
-from typing import Protocol
 
 import numpy as np
 
-_BINS = 32
-_LEAF_PENALTY = 1.0
-
-
-class Regressor(Protocol):
-    """A fitted model."""
-
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
-        """One prediction per row."""
-
-    def explain(self) -> dict[str, np.ndarray]:
-        """Named measures with one value per feature."""
-
 
 @dataclass(frozen=True)
 class LinearFit:
@@ -30,109 +12,11 @@ class LinearFit:
     coefficients: np.ndarray
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
+        """One prediction per row."""
         return self.coefficients[0] + inputs @ self.coefficients[1:]
 
-    def explain(self) -> dict[str, np.ndarray]:
-        return {"coefficient": self.coefficients[1:]}
-
 
 def least_squares(inputs: np.ndarray, target: np.ndarray) -> LinearFit:
     """The least-squares fit of smallest norm, which is unique although a rolling mean repeats the lags."""
     design = np.column_stack([np.ones(len(inputs)), inputs])
     return LinearFit(np.linalg.lstsq(design, target, rcond=None)[0])
-
-
-@dataclass(frozen=True)
-class BoostedTrees:
-    """Complete binary trees, one per row of each array. Node 1 is the root; node i has children 2i, 2i + 1."""
-
-    base: float
-    features: np.ndarray
-    thresholds: np.ndarray
-    gains: np.ndarray
-    leaves: np.ndarray
-    n_features: int
-
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
-        n_trees, n_leaves = self.leaves.shape
-        tree, row = np.arange(n_trees), np.arange(len(inputs))[:, None]
-        node = np.ones((len(inputs), n_trees), dtype=np.intp)
-        for _ in range(n_leaves.bit_length() - 1):
-            node = 2 * node + (inputs[row, self.features[tree, node]] > self.thresholds[tree, node])
-        return self.base + self.leaves[tree, node - n_leaves].sum(axis=1)
-
-    def explain(self) -> dict[str, np.ndarray]:
-        is_split = self.gains > 0
-        gain = np.bincount(self.features[is_split], self.gains[is_split], self.n_features)
-        splits = np.bincount(self.features[is_split], minlength=self.n_features)
-        return {"gain": gain / (gain.sum() or 1.0), "splits": splits}
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """Stochastic gradient boosting under squared error (Friedman, 2002), on binned features."""
-
-    n_rounds: int = 800
-    max_depth: int = 6
-    learning_rate: float = 0.02
-    row_sample: float = 0.6
-    column_sample: float = 0.9
-    seed: int = 42
-
-    def __call__(self, inputs: np.ndarray, target: np.ndarray) -> BoostedTrees:
-        n_rows, n_features = inputs.shape
-        edges = np.quantile(inputs, np.arange(1, _BINS + 1) / _BINS, axis=0).T
-        edges[:, -1] = np.inf
-        binned = np.array([np.searchsorted(edge, values) for edge, values in zip(edges, inputs.T, strict=True)])
-
-        random = np.random.default_rng(self.seed)
-        residuals, trees = target - target.mean(), []
-        for _ in range(self.n_rounds):
-            rows = random.permutation(n_rows)[: max(1, round(self.row_sample * n_rows))]
-            columns = random.permutation(n_features)[: max(1, round(self.column_sample * n_features))]
-            features, cuts, gains, leaf = _grow_tree(binned[columns], residuals, rows, self.max_depth)
-            sums, sizes = (np.bincount(leaf[rows], weights, len(cuts)) for weights in (residuals[rows], None))
-            leaves = self.learning_rate * sums / (sizes + _LEAF_PENALTY)
-            residuals -= leaves[leaf]
-            trees.append((columns[features], edges[columns[features], cuts], gains, leaves))
-        return BoostedTrees(target.mean(), *map(np.array, zip(*trees, strict=True)), n_features)
-
-
-def _grow_tree(binned: np.ndarray, residuals: np.ndarray, rows: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-    """Grow level by level on the sampled `rows`. Returns each node's feature, cut and gain, and each row's leaf.
-
-    A node without a useful split keeps the last bin as its cut, and so sends all its rows left.
-    """
-    n_features, n_rows = binned.shape
-    width, n_nodes = n_features * _BINS, 2**depth
-    features, cuts, gains = np.zeros(n_nodes, np.intp), np.full(n_nodes, _BINS - 1), np.zeros(n_nodes)
-    cells = binned.take(rows, axis=1) + np.arange(0, width, _BINS)[:, None]
-    # A complex number carries a residual and a row count, so that one pass builds both histograms.
-    tallies = np.tile((residuals[rows] + 1j).astype(np.complex64), n_features)
-    node, every_row = np.ones(n_rows, np.intp), np.arange(n_rows)
-    for _ in range(depth):
-        sampled = node[rows]
-        can_split = np.bincount(sampled) > 1
-        candidates = np.flatnonzero(can_split)
-        # Histogram 0 takes the rows that are alone in their node, and is never read.
-        histograms = np.zeros((len(candidates) + 1, n_features, _BINS), np.complex64)
-        np.add.at(histograms.ravel(), (cells + (can_split.cumsum() * can_split * width)[sampled]).ravel(), tallies)
-        best, gain = _best_splits(histograms[1:])
-        helps = gain > 0
-        split = candidates[helps]
-        features[split], cuts[split] = np.divmod(best[helps], _BINS)
-        gains[split] = gain[helps]
-        node = 2 * node + (binned.take(features[node] * n_rows + every_row) > cuts[node])
-    return features, cuts, gains, node - n_nodes
-
-
-def _best_splits(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each node, the flat (feature, bin) position to cut after and the squared error that this saves."""
-    n_nodes, n_features, _ = histograms.shape
-    left = histograms.cumsum(axis=2)
-    right = left[..., -1:] - left
-    score = left.real * left.real / (left.imag + _LEAF_PENALTY) + right.real * right.real / (right.imag + _LEAF_PENALTY)
-    score = score.reshape(n_nodes, n_features * _BINS)
-    best, unsplit = score.argmax(axis=1), score[:, -1]
-    gain = score[np.arange(n_nodes), best] - unsplit
-    return best, np.where(gain > 1e-5 * unsplit, gain, 0.0)

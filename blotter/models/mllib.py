@@ -3,11 +3,13 @@
 import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -17,21 +19,12 @@ from blotter.errors import NoTrainingDataError
 from blotter.operators.ordering import first_rows
 from blotter.operators.splits import SEED
 from blotter.sources.tables import from_rows
-from blotter.workspace import shared_dir
+from blotter.workspace import concurrently, shared_dir
 
 REGRESSORS = {
     "linear": partial(LinearRegression, solver="normal"),
     "forest": partial(RandomForestRegressor, numTrees=50, maxDepth=5, minInstancesPerNode=5, seed=SEED),
     "boosted": partial(GBTRegressor, maxIter=30, maxDepth=3, subsamplingRate=0.8, seed=SEED),
-    "boosted_tuned": partial(
-        GBTRegressor,
-        maxIter=800,
-        maxDepth=6,
-        stepSize=0.02,
-        subsamplingRate=0.6,
-        featureSubsetStrategy="0.9",
-        seed=SEED,
-    ),
 }
 
 CLASSIFIERS = {
@@ -44,30 +37,65 @@ CLASSIFIERS = {
 _RAW, _SCALED, _INPUTS = "_raw_inputs", "_scaled_inputs", "_inputs"
 
 
-def _fit(train: DataFrame, numeric: Sequence[str], unscaled: Sequence[str], estimator: Estimator) -> PipelineModel:
+@dataclass(frozen=True)
+class Boosting:
+    """The settings of squared-error boosted trees, by default those tuned for a city's daily cases."""
+
+    n_rounds: int = 800
+    max_depth: int = 6
+    learning_rate: float = 0.02
+    row_sample: float = 0.6
+    column_sample: float = 0.9
+
+    def fit(self, train: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
+        """Fit the trees. MLlib runs a job for every level of every tree, so time follows rounds times depth."""
+        # MLlib reads "1" as one feature and "1.0" as all of them.
+        sampling = {"subsamplingRate": self.row_sample, "featureSubsetStrategy": str(float(self.column_sample))}
+        sizes = {"maxIter": self.n_rounds, "maxDepth": self.max_depth, "stepSize": self.learning_rate}
+        return fit_regressor(train, features, label, "boosted", **sizes, **sampling)
+
+
+def _fit_scaling(train: DataFrame, numeric: Sequence[str]) -> list[Transformer]:
     if train.isEmpty():
         raise NoTrainingDataError("There are no train rows to learn from")
     # Boosting cuts its lineage with reliable checkpoints, provided that the session has a folder for them.
     shared_dir(train.sparkSession)
-    stages = [
-        VectorAssembler(inputCols=list(numeric), outputCol=_RAW),
-        StandardScaler(inputCol=_RAW, outputCol=_SCALED if unscaled else _INPUTS, withMean=True),
-    ]
-    if unscaled:
-        stages.append(VectorAssembler(inputCols=[_SCALED, *unscaled], outputCol=_INPUTS))
-    return Pipeline(stages=[*stages, estimator]).fit(train)
+    assembler = VectorAssembler(inputCols=list(numeric), outputCol=_RAW)
+    return [assembler, StandardScaler(inputCol=_RAW, outputCol=_SCALED, withMean=True).fit(assembler.transform(train))]
 
 
 def fit_regressor(train: DataFrame, features: Sequence[str], label: str, kind: str, **overrides) -> PipelineModel:
     """Fit one of `REGRESSORS` to features that are centred and scaled with the train statistics."""
-    return _fit(train, features, (), REGRESSORS[kind](featuresCol=_INPUTS, labelCol=label, **overrides))
+    return fit_regressors(train, {kind: features}, label, **overrides)[kind]
+
+
+def fit_regressors(
+    train: DataFrame, features: Mapping[str, Sequence[str]], label: str, **overrides
+) -> dict[str, PipelineModel]:
+    """Fit several `REGRESSORS` side by side, each to the features listed for it, behind one shared scaler."""
+    names = list(dict.fromkeys(chain(*sorted(features.values(), key=len, reverse=True))))
+    scaling = _fit_scaling(train, names)
+
+    def fit(kind: str) -> PipelineModel:
+        stages = list(scaling)
+        if list(features[kind]) != names:
+            positions = [names.index(name) for name in features[kind]]
+            stages.append(VectorSlicer(inputCol=_SCALED, outputCol=_INPUTS, indices=positions))
+        estimator = REGRESSORS[kind](featuresCol=stages[-1].getOutputCol(), labelCol=label, **overrides)
+        return Pipeline(stages=[*stages, estimator]).fit(train)
+
+    return dict(zip(features, concurrently(train.sparkSession, *(partial(fit, kind) for kind in features)), strict=True))
 
 
 def fit_classifier(
     train: DataFrame, numeric: Sequence[str], label: str, kind: str, indicators: Sequence[str] = (), **overrides
 ) -> PipelineModel:
     """Fit one of `CLASSIFIERS` to scaled `numeric` columns and to `indicators`, vectors that stay unscaled."""
-    return _fit(train, numeric, indicators, CLASSIFIERS[kind](featuresCol=_INPUTS, labelCol=label, **overrides))
+    stages = _fit_scaling(train, numeric)
+    if indicators:
+        stages.append(VectorAssembler(inputCols=[_SCALED, *indicators], outputCol=_INPUTS))
+    estimator = CLASSIFIERS[kind](featuresCol=stages[-1].getOutputCol(), labelCol=label, **overrides)
+    return Pipeline(stages=[*stages, estimator]).fit(train)
 
 
 def predict(model: PipelineModel, df: DataFrame, output: str = "prediction") -> DataFrame:
@@ -93,17 +121,25 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def model_sizes(spark: SparkSession, models: Mapping[str, PipelineModel]) -> DataFrame:
-    """Each model's parameters: the nodes of its trees, or its coefficients and intercept."""
+def parameter_count(fitted: Model) -> int:
+    """The nodes of a model's trees, or its coefficients and intercept."""
+    if hasattr(fitted, "coefficients"):
+        return len(fitted.coefficients) + 1
+    return fitted.totalNumNodes if hasattr(fitted, "totalNumNodes") else fitted.numNodes
 
-    def size(model: PipelineModel) -> int:
-        fitted = model.stages[-1]
-        return fitted.totalNumNodes if is_tree_model(model) else len(fitted.coefficients) + 1
 
-    rows = [(name, size(model)) for name, model in models.items()]
+def model_sizes(spark: SparkSession, models: Mapping[str, PipelineModel]) -> DataFrame:
+    """Each model's `parameter_count`."""
+    rows = [(name, parameter_count(model.stages[-1])) for name, model in models.items()]
     return from_rows(spark, rows, "model_name string, num_parameters long")
 
 
+def errors_by_round(boosted: PipelineModel, examples: DataFrame) -> list[float]:
+    """The mean squared error that boosted trees would have made had they stopped after each of their rounds."""
+    *preparation, trees = boosted.stages
+    return trees.evaluateEachIteration(PipelineModel(preparation).transform(examples), "squared")
+
+
 def is_tree_model(model: PipelineModel) -> bool:
     """Whether the model is a forest or boosted trees."""
     return hasattr(model.stages[-1], "featureImportances")

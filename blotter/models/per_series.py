@@ -14,13 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from blotter.functions.arrays import each_index
-from blotter.models.learners import Regressor
+from blotter.models.learners import LinearFit
 from blotter.operators.series import DAY, TOTAL, FeatureSpec, timeline
 from blotter.operators.splits import FUTURE, SPLIT, TEST, TRAIN
 from blotter.sources.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from blotter.workspace import shuffle_partitions
 
-Learner = Callable[[np.ndarray, np.ndarray], Regressor]
+Learner = Callable[[np.ndarray, np.ndarray], LinearFit]
 
 WEEK = 7
 
@@ -104,7 +104,7 @@ def fit_each_series(
 
     Test days are predicted from the true totals before them. Future days, which end the series, are
     predicted one by one, each unrounded prediction becoming history for the next. The result has one row
-    per series with at least `min_train` train days; unpack it with `predictions` and `importances`.
+    per series with at least `min_train` train days; unpack it with `predictions`.
     """
 
     def fit(days: pa.Table) -> dict | None:
@@ -121,18 +121,9 @@ def fit_each_series(
         return {
             "n_train": int(is_train.sum()),
             "predictions": predicted_days(days.slice(spec.memory), ~is_train, model.predict(inputs[~is_train])),
-            "importances": [
-                (measure, feature, float(value))
-                for measure, values in model.explain().items()
-                for feature, value in zip(spec.names, values, strict=True)
-            ],
         }
 
-    results = schema_of(
-        n_train=LONG,
-        predictions=predictions_type(series),
-        importances=ArrayType(schema_of(measure=TEXT, feature=TEXT, importance=DOUBLE)),
-    )
+    results = schema_of(n_train=LONG, predictions=predictions_type(series))
     return for_each_series(model_rows(series, keys, spec), keys, fit, results)
 
 
@@ -141,11 +132,6 @@ def predictions(fits: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return fits.select(*keep, F.inline("predictions"))
 
 
-def importances(fits: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per measure and feature of each fitted model, after the `keep` columns of its series."""
-    return fits.select(*keep, F.inline("importances"))
-
-
 def backtest_by_year(
     series: DataFrame, keys: Sequence[str], spec: FeatureSpec, learner: Learner, min_train: int = 365
 ) -> DataFrame:

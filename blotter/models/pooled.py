@@ -1,5 +1,6 @@
 """Forecasting with one MLlib model for all series."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -7,24 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import named
-from blotter.models.mllib import fit_regressor, predict
+from blotter.models.mllib import fit_regressor, fit_regressors, predict
 from blotter.operators.joins import enrich, fits_broadcast
 from blotter.operators.ordering import first_rows
 from blotter.operators.scaling import fit_scaler, scale, unscale
-from blotter.operators.series import DAY, TOTAL, FeatureSpec
+from blotter.operators.series import DAY, TOTAL, FeatureSpec, timeline
 from blotter.operators.splits import TRAIN, in_split
 from blotter.workspace import materialize
 
 _STEPS_PER_CHECKPOINT = 4
 
 
-def fit_next_day(train: DataFrame, spec: FeatureSpec, kind: str) -> PipelineModel:
-    """Fit one of the MLlib regressors to the rows of a `supervised_frame`.
+def fit_next_day(train: DataFrame, spec: FeatureSpec, *kinds: str) -> dict[str, PipelineModel]:
+    """Fit the named MLlib regressors to the rows of a `supervised_frame`.
 
     A feature that others add up to cannot change a linear model's predictions, but would leave its equations
     without a unique solution, so that kind goes without it.
     """
-    return fit_regressor(train, spec.independent_names if kind == "linear" else spec.names, TOTAL, kind)
+    features = {kind: spec.independent_names if kind == "linear" else spec.names for kind in kinds}
+    return fit_regressors(train, features, TOTAL)
 
 
 def recursive_forecast(
@@ -43,7 +45,22 @@ def recursive_forecast(
     recent = first_rows(series, [F.desc(DAY)], spec.memory, keys)
     newest_first = F.sort_array(F.collect_list(F.struct("rank_no", TOTAL)))[TOTAL].cast("array<double>")
     state = recent.groupBy(*keys).agg(F.max(DAY).alias(DAY), newest_first.alias("history")).dropna(subset=DAY)
+    return _advance(model, state, keys, spec, steps, calendar)
 
+
+def forecast_from_each_day(
+    model: PipelineModel, series: DataFrame, keys: Sequence[str], spec: FeatureSpec, first: dt.date, steps: int = 12
+) -> DataFrame:
+    """A `recursive_forecast` from every `origin` day of each series from `first` on, using no total after the origin."""
+    recent = F.collect_list(TOTAL).over(timeline(keys).rowsBetween(1 - spec.memory, 0))
+    state = series.select(*keys, F.col(DAY).alias("origin"), DAY, F.reverse(recent).cast("array<double>").alias("history"))
+    return _advance(model, state.where(F.col(DAY) >= first), [*keys, "origin"], spec, steps, None)
+
+
+def _advance(
+    model: PipelineModel, state: DataFrame, keys: Sequence[str], spec: FeatureSpec, steps: int, calendar: DataFrame | None
+) -> DataFrame:
+    """Step rows of keys, last day and `history`, newest total first, through the following days."""
     features = named(spec.from_history(lambda k: F.get("history", k - 1)) | spec.from_calendar())
     state = state.withColumn("history", F.concat("history", F.array_repeat(F.lit(0.0), spec.memory)))
     is_small = calendar is not None and fits_broadcast(calendar)

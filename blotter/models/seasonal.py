@@ -29,8 +29,9 @@ def fit_seasonal_arima(
 ) -> DataFrame:
     """Choose each series' weekly ARIMA by AIC on its train days and forecast all later days unaided.
 
-    Fits that fail or explode do not compete; if none is left, the series repeats its last train week and
-    `is_fallback` is true. The result has one row per series, with the chosen order and its `predictions`.
+    Fits that fail or explode do not compete, nor do the `n_unconverged` of the `n_candidates` others. If none is left,
+    the series repeats its last train week and `is_fallback` is true. The result has one row per series, with the chosen
+    order and its `predictions`.
     """
 
     def fit(days: pa.Table, number: int) -> dict | None:
@@ -38,15 +39,14 @@ def fit_seasonal_arima(
         history = days[TOTAL].to_numpy()[is_train].astype(np.float64)
         if len(history) < max(min_train, 2 * WEEK):
             return None
-        is_fallback = number == len(orders)
-        if is_fallback:
-            order, aic, forecast = dict.fromkeys(Order._fields), None, np.resize(history[-WEEK:], (~is_train).sum())
-        elif found := _sound_fit(history, as_numbers(days, regressors), orders[number]):
-            order, aic, forecast = orders[number]._asdict(), found.aic, found.forecast
-        else:
+        if number == len(orders):
+            repeated = predicted_days(days, ~is_train, np.resize(history[-WEEK:], (~is_train).sum()))
+            unfitted = dict.fromkeys([*Order._fields, "aic"]) | {"converged": True, "is_fallback": True}
+            return unfitted | {"n_train": len(history), "predictions": repeated}
+        if not (found := _sound_fit(history, as_numbers(days, regressors), orders[number])):
             return None
-        predictions = predicted_days(days, ~is_train, forecast)
-        return {**order, "aic": aic, "n_train": len(history), "is_fallback": is_fallback, "predictions": predictions}
+        fitted = orders[number]._asdict() | {"aic": found.aic, "converged": found.converged, "is_fallback": False}
+        return fitted | {"n_train": len(history), "predictions": predicted_days(days, ~is_train, found.forecast)}
 
     results = schema_of(
         **dict.fromkeys(Order._fields, INT),
@@ -56,10 +56,14 @@ def fit_seasonal_arima(
         predictions=predictions_type(series),
     )
     rows = series.select(*keys, DAY, SPLIT, TOTAL, *regressors)
-    fits = for_each_candidate(rows, keys, len(orders) + 1, fit, results)
-    best = F.min_by(F.struct(*results.names), F.struct("is_fallback", "aic", *Order._fields))
-    chosen = fits.groupBy(*keys).agg(best.alias("best"), F.count("aic").alias("n_candidates"))
-    return chosen.where("best IS NOT NULL").select(*keys, "best.*", "n_candidates")
+    fits = for_each_candidate(rows, keys, len(orders) + 1, fit, schema_of(results, converged=BOOLEAN))
+    standing = F.struct(~F.col("converged"), "is_fallback", "aic", *Order._fields)
+    chosen = fits.groupBy(*keys).agg(
+        F.min_by(F.struct(*results.names), standing).alias("best"),
+        F.count("aic").alias("n_candidates"),
+        F.count_if(~F.col("converged")).alias("n_unconverged"),
+    )
+    return chosen.where("best IS NOT NULL").select(*keys, "best.*", "n_candidates", "n_unconverged")
 
 
 def _sound_fit(history: np.ndarray, regressors: np.ndarray, order: Order) -> ArimaFit | None:

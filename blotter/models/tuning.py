@@ -1,20 +1,20 @@
-"""Random search (Bergstra and Bengio, 2012) over the boosted forecaster's settings, one trial per task."""
+"""Random search (Bergstra and Bengio, 2012) over the settings of MLlib's boosted trees, with fits side by side."""
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import astuple, replace
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.errors import NoTrainingDataError
-from blotter.models.learners import Boosting
-from blotter.models.per_series import design, for_each_candidate, model_rows
-from blotter.operators.series import FeatureSpec
-from blotter.operators.splits import SEED, TEST, TRAIN
+from blotter.models.mllib import Boosting, errors_by_round
+from blotter.operators.splits import SEED, TEST, TRAIN, in_split
 from blotter.sources.schemas import DOUBLE, INT, schema_of
-from blotter.sources.tables import read_parquet
+from blotter.sources.tables import from_rows, write_table
+from blotter.workspace import concurrently
 
 # The searched ranges; the learning rate is drawn on a log scale.
 TREE_COUNTS = range(100, 1000, 20)
@@ -27,56 +27,48 @@ _TRIAL = schema_of(
 )
 
 
-def draw_settings(n_trials: int = 100, seed: int = SEED) -> list[Boosting]:
-    """The settings of trials 1 to `n_trials`; the same seed draws the same ones."""
-    random = np.random.default_rng(seed)
-    return [
-        Boosting(
-            n_rounds=int(random.choice(TREE_COUNTS)),
+def draw_settings(n_fits: int = 20, lengths_per_fit: int = 5, seed: int = SEED) -> list[Boosting]:
+    """Settings in `n_fits` families that differ only in their number of trees; the same seed draws the same ones."""
+    random, settings = np.random.default_rng(seed), []
+    for _ in range(n_fits):
+        family = Boosting(
             max_depth=int(random.choice(DEPTHS)),
             learning_rate=float(np.exp(random.uniform(*np.log(LEARNING_RATES)))),
             row_sample=random.uniform(*SAMPLE_SHARES),
             column_sample=random.uniform(*SAMPLE_SHARES),
-            seed=seed,
         )
-        for _ in range(n_trials)
-    ]
+        settings += [replace(family, n_rounds=int(n)) for n in random.choice(TREE_COUNTS, lengths_per_fit, False)]
+    return settings
 
 
 def run_trials(
-    series: DataFrame,
-    keys: Sequence[str],
-    spec: FeatureSpec,
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
     settings: Sequence[Boosting],
     log_path: str,
     score_on: str = TEST,
-) -> DataFrame:
-    """Fit every setting to each series' train days, score it by R² on the `score_on` days, and mark the best.
+) -> tuple[DataFrame, Boosting]:
+    """Fit every setting to the train rows and score it by R² on the `score_on` rows. Also returns the best setting.
 
-    Each trial's row appears under `log_path` as soon as its task ends, so a long search can be watched.
+    Trials that differ only in their number of trees share the longest one's fit. They appear under `log_path` as soon
+    as it ends, so a long search can be watched.
     """
+    spark, scored = examples.sparkSession, examples.where(in_split(score_on))
+    (variance,) = scored.agg(F.var_pop(label)).first()
+    if not variance:
+        raise NoTrainingDataError(f"The {score_on} rows do not vary, so they cannot tell trials apart")
+    families = defaultdict(dict)
+    for number, setting in enumerate(settings, 1):
+        families[replace(setting, n_rounds=0)][number] = setting
 
-    def trial(days: pa.Table, index: int) -> dict | None:
-        inputs, totals, split = design(days, spec)
-        is_train, is_scored = split == TRAIN, split == score_on
-        if not is_train.any() or not is_scored.any():
-            return None
-        actual = totals[is_scored]
-        errors = actual - settings[index](inputs[is_train], totals[is_train]).predict(inputs[is_scored])
-        r2 = 1 - np.mean(errors**2) / actual.var() if np.ptp(actual) else None
-        return {"trial_no": index + 1, "r2": r2, **asdict(settings[index])}
+    def run(trials: dict[int, Boosting]) -> None:
+        longest = max(trials.values(), key=lambda setting: setting.n_rounds)
+        errors = errors_by_round(longest.fit(examples.where(in_split(TRAIN)), features, label), scored)
+        rows = [(n, *astuple(setting), 1 - errors[setting.n_rounds - 1] / variance) for n, setting in trials.items()]
+        write_table(from_rows(spark, rows, _TRIAL).coalesce(1), f"{log_path}/first_trial={min(trials)}")
 
-    log = for_each_candidate(model_rows(series, keys, spec), keys, len(settings), trial, _TRIAL)
-    # This commit algorithm publishes a task's file when the task ends, not when the whole job does.
-    log.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(log_path, mode="overwrite")
-    standing = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc_nulls_last("r2"), "trial_no"))
-    return read_parquet(series.sparkSession, log_path, log.schema).withColumn("is_best", standing == 1)
-
-
-def best_settings(trials: DataFrame, settings: Sequence[Boosting]) -> Boosting:
-    """The settings with the highest R², averaged over the series if `run_trials` had several."""
-    scores = trials.groupBy("trial_no").agg(F.avg("r2").alias("r2"))
-    leader = scores.orderBy(F.desc_nulls_last("r2"), "trial_no").first()
-    if leader is None:
-        raise NoTrainingDataError("No series has both train days and days to score")
-    return settings[leader.trial_no - 1]
+    concurrently(spark, *(partial(run, trials) for trials in families.values()))
+    logged = spark.read.schema(_TRIAL).parquet(*(f"{log_path}/first_trial={min(trials)}" for trials in families.values()))
+    best = logged.orderBy(F.desc("r2"), "trial_no").first().trial_no
+    return logged.withColumn("is_best", F.col("trial_no") == best), settings[best - 1]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import ColumnLike, column, named, quoted, struct_of
+from blotter.operators.joins import enrich, fits_broadcast
 from blotter.workspace import materialize
 
 
@@ -86,8 +87,15 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
 
 
 def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row of each group, for tables in which rows with equal `keys` are copies of each other."""
-    return _one_per_group(df, keys, F.first)
+    """One row of each group, for tables in which rows with equal `keys` are copies of each other.
+
+    The repeated keys are found from the keys alone. While they are few, only their rows are shuffled.
+    """
+    keyed = df.withColumn("_keys", struct_of(keys))
+    repeated = materialize(df.groupBy(*keys).count().where("count > 1").select(struct_of(keys).alias("_keys")))
+    is_small = fits_broadcast(repeated)
+    single, copies = (enrich(keyed, repeated, ["_keys"], how, is_small).drop("_keys") for how in ("left_anti", "left_semi"))
+    return single.unionByName(_one_per_group(copies, keys, F.first))
 
 
 def _one_per_group(df: DataFrame, keys: Sequence[str], choose: Callable[[Column], Column]) -> DataFrame:

@@ -1,7 +1,8 @@
 """Standard and min-max scaling, globally or per group.
 
 A fitted scaler is a small table with one `struct<offset, spread>` per column, so it is stored and loaded
-like any other. A column that is constant where the scaler was fitted gets spread 1, and so scales to 0.
+like any other. A column that is constant where the scaler was fitted is only centred by the deviations, whose spread is
+then 1. Its range is 0, which scales every value to 0 and maps every value back to the constant.
 """
 
 from collections.abc import Sequence
@@ -33,7 +34,7 @@ def fit_scaler(df: DataFrame, names: Sequence[str], method: Method, keys: Sequen
         varies = f"max({value}) > min({value}) AND {spread} > 0"
         return F.struct(
             F.expr(f"if({varies}, {offset}, coalesce(min({value}), 0))").alias("offset"),
-            F.expr(f"if({varies}, {spread}, 1)").alias("spread"),
+            F.expr(f"if({varies}, {spread}, {int(method != 'range')})").alias("spread"),
         ).alias(name)
 
     return df.groupBy(*keys).agg(*map(fitted, names))
@@ -49,11 +50,17 @@ def _with_statistics(df: DataFrame, scaler: DataFrame, keys: Sequence[str]) -> t
     return joined, {name: (F.col(f"{path}.offset"), F.col(f"{path}.spread")) for name, path in paths.items()}
 
 
+def scaled(value: Column, offset: Column | float, spread: Column | float) -> Column:
+    """One value under a fitted offset and spread."""
+    if isinstance(spread, Column):
+        return F.when(spread == 0, value * 0.0).otherwise((value - offset) / spread)
+    return (value - offset) / spread if spread else value * 0.0
+
+
 def scale(df: DataFrame, scaler: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Scale the scaler's columns in place, without clipping. A group that it has not seen gets nulls."""
     rows, statistics = _with_statistics(df, scaler, keys)
-    scaled = {name: (column(name) - offset) / spread for name, (offset, spread) in statistics.items()}
-    return rows.withColumns(scaled).drop("_scaler")
+    return rows.withColumns({name: scaled(column(name), *fit) for name, fit in statistics.items()}).drop("_scaler")
 
 
 def unscale(df: DataFrame, scaler: DataFrame, name: str, like: str, keys: Sequence[str] = ()) -> DataFrame:

@@ -54,7 +54,7 @@ def forecast_ahead_together(
     """
     last_day = materialize(last_event_day(cases))
     series = fill_gaps(materialize(counts_by(cases, area)), [area], until=last_day)
-    model = fit_next_day(materialize(training_frame(series, rules, [area])), HOLIDAY_FEATURES, kind)
+    model = fit_next_day(materialize(training_frame(series, rules, [area])), HOLIDAY_FEATURES, kind)[kind]
     calendar = materialize(flag_holidays(future_days(last_day.toDF(DAY), steps=steps), rules).select(DAY, "is_holiday"))
     return recursive_forecast(model, series, [area], HOLIDAY_FEATURES, steps, calendar)
 

@@ -1,6 +1,6 @@
 """The selections and series of the case table that several jobs share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.numeric import is_finite
@@ -12,9 +12,14 @@ from blotter.sources.schemas import CATEGORY, LATITUDE, LONGITUDE, OCCURRED
 FIRST_YEAR = 2016
 
 
+def is_usable() -> Column:
+    """True for a case with a day and a place on the map."""
+    return F.isnotnull(OCCURRED) & is_finite(LATITUDE) & is_finite(LONGITUDE)
+
+
 def usable_cases(cases: DataFrame) -> DataFrame:
-    """The cases that models can use: those with a day and a place on the map."""
-    return cases.where(F.isnotnull(OCCURRED) & is_finite(LATITUDE) & is_finite(LONGITUDE))
+    """The cases that models can use."""
+    return cases.where(is_usable())
 
 
 def last_event_day(cases: DataFrame) -> DataFrame:

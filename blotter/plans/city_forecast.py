@@ -7,15 +7,14 @@ so its cost does not grow with the register. Models learn from the days before `
 import datetime as dt
 import logging
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.models import mllib, per_series, tuning
-from blotter.models.learners import Boosting
-from blotter.models.pooled import fit_next_day, recursive_forecast, scaled_forecast
+from blotter.models.mllib import Boosting
+from blotter.models.pooled import fit_next_day, forecast_from_each_day, recursive_forecast, scaled_forecast
 from blotter.models.seasonal import fit_seasonal_arima
 from blotter.operators.holidays import flag_holidays
 from blotter.operators.joins import enrich
@@ -23,6 +22,7 @@ from blotter.operators.regression_metrics import regression_metrics
 from blotter.operators.series import DAY, HOLIDAY_FEATURES, STANDARD_FEATURES, TOTAL, append_forecast, supervised_frame
 from blotter.operators.splits import FUTURE, HOLDOUT_START, SPLIT, TEST, TRAIN, in_split, split_at_date
 from blotter.plans.cases import city_series
+from blotter.sources import files
 from blotter.sources.tables import write_table, write_tables
 from blotter.workspace import concurrently, materialize
 
@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 
 CANDIDATES = ("linear", "forest", "boosted")
 ARIMA_REGRESSORS = ("is_holiday", "is_weekend")
+_MODEL_NAME = "model_name.txt"
 
 
 def training_frame(
@@ -40,12 +41,6 @@ def training_frame(
     return split_at_date(supervised_frame(days, keys, HOLIDAY_FEATURES), cutoff)
 
 
-def _fit_candidates(frame: DataFrame, kinds: Sequence[str]) -> dict[str, PipelineModel]:
-    train = frame.where(in_split(TRAIN))
-    fits = [partial(fit_next_day, train, STANDARD_FEATURES, kind) for kind in kinds]
-    return dict(zip(kinds, concurrently(frame.sparkSession, *fits), strict=True))
-
-
 def select_and_forecast(cases: DataFrame, out_dir: str, cutoff: dt.date = HOLDOUT_START) -> DataFrame:
     """Fit a linear, a forest and a boosted model, and let the one with the best test R² forecast twelve days.
 
@@ -54,7 +49,7 @@ def select_and_forecast(cases: DataFrame, out_dir: str, cutoff: dt.date = HOLDOU
     """
     spark, series = cases.sparkSession, materialize(city_series(cases))
     frame = materialize(split_at_date(supervised_frame(series), cutoff))
-    models = _fit_candidates(frame, CANDIDATES)
+    models = fit_next_day(frame.where(in_split(TRAIN)), STANDARD_FEATURES, *CANDIDATES)
     for kind, model in models.items():
         frame = mllib.predict(model, frame, kind)
     days = materialize(frame.select(DAY, SPLIT, TOTAL, *CANDIDATES))
@@ -72,19 +67,30 @@ def select_and_forecast(cases: DataFrame, out_dir: str, cutoff: dt.date = HOLDOU
         importances = mllib.tree_importances(spark, {best: models[best]})
         write_table(mllib.leading_features(importances, ["model_name"]), f"{out_dir}/importances")
 
-    forecast, _ = concurrently(
-        spark,
-        lambda: write_table(recursive_forecast(models[best], series, [], STANDARD_FEATURES), f"{out_dir}/forecast"),
-        lambda: mllib.save_model(models[best], f"{out_dir}/model"),
-    )
+    # The forecast comes from the reloaded model, so it is what any later user of the saved one gets.
+    mllib.save_model(models[best], f"{out_dir}/model")
+    files.write_text(spark, f"{out_dir}/{_MODEL_NAME}", best)
+    ahead = recursive_forecast(mllib.load_model(f"{out_dir}/model"), series, [], STANDARD_FEATURES)
+    forecast = write_table(ahead, f"{out_dir}/forecast")
     rows = append_forecast(days.withColumn("prediction", F.col(best)), forecast.withColumn(SPLIT, F.lit(FUTURE)))
     return rows.select(*days.columns, F.lit(best).alias("best_model"), "prediction")
 
 
+def issue_outlooks(cases: DataFrame, model_dir: str, cutoff: dt.date = HOLDOUT_START) -> DataFrame:
+    """Forecast twelve days from every day since the cutoff with the saved city forecaster, fitting nothing.
+
+    `model_dir` is the output folder of `select_and_forecast`. Each predicted day has its `total`, where there is one.
+    """
+    series, name = materialize(city_series(cases)), files.read_text(cases.sparkSession, f"{model_dir}/{_MODEL_NAME}")
+    outlooks = forecast_from_each_day(mllib.load_model(f"{model_dir}/model"), series, [], STANDARD_FEATURES, cutoff)
+    days = outlooks.join(series, DAY, "left")
+    return days.select("origin", "step_no", DAY, F.lit(name).alias("model_name"), TOTAL, "prediction")
+
+
 def rank_tree_features(cases: DataFrame, cutoff: dt.date = HOLDOUT_START) -> DataFrame:
     """The fifteen features that matter most to the forest and to the boosted trees, by two measures."""
     frame = materialize(split_at_date(supervised_frame(city_series(cases)), cutoff))
-    models = _fit_candidates(frame, ["forest", "boosted"])
+    models = fit_next_day(frame.where(in_split(TRAIN)), STANDARD_FEATURES, "forest", "boosted")
     return mllib.leading_features(mllib.tree_importances(cases.sparkSession, models), ["model_name"])
 
 
@@ -97,15 +103,15 @@ def tune_boosted(
 ) -> tuple[DataFrame, DataFrame]:
     """Try the settings, by default 100 drawn ones, and refit the best. Returns the trials and its test days.
 
-    The test days choose the winner, so its `best_metrics` are a little optimistic.
+    The test days choose the winner, so its `best_metrics` are a little optimistic. The default search grows some
+    17,000 trees, each a handful of Spark jobs, so expect it to run for an hour or more.
     """
     settings = settings or tuning.draw_settings()
-    calendar = materialize(flag_holidays(split_at_date(series, cutoff), rules))
-    trials = tuning.run_trials(calendar, [], HOLIDAY_FEATURES, settings, f"{out_dir}/trials")
-    best = tuning.best_settings(trials, settings)
+    frame, features = materialize(training_frame(series, rules, cutoff=cutoff)), HOLIDAY_FEATURES.names
+    trials, best = tuning.run_trials(frame, features, TOTAL, settings, f"{out_dir}/trials")
     log.info("The best of %d trials is %s", len(settings), best)
-    refit = per_series.fit_each_series(calendar, [], HOLIDAY_FEATURES, best)
-    days = write_table(per_series.predictions(refit), f"{out_dir}/best_predictions")
+    refit = mllib.predict(best.fit(frame.where(in_split(TRAIN)), features, TOTAL), frame.where(in_split(TEST)))
+    days = write_table(refit.select(DAY, TOTAL, "prediction"), f"{out_dir}/best_predictions")
     write_table(regression_metrics(days, TOTAL), f"{out_dir}/best_metrics")
     return trials, days
 

@@ -6,21 +6,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.models import per_series
-from blotter.models.learners import Boosting
-from blotter.models.mllib import leading_features
+from blotter.models.mllib import Boosting, leading_features, predict, tree_importances
+from blotter.models.pooled import recursive_forecast
 from blotter.operators import diagnostics, distributions
 from blotter.operators.holidays import flag_holidays
 from blotter.operators.ordering import take_ordered
 from blotter.operators.regression_metrics import regression_metrics, with_residual
 from blotter.operators.series import DAY, REPORT_FEATURES, TOTAL, append_forecast, future_days, moving_average
-from blotter.operators.splits import FUTURE, HOLDOUT_START, SPLIT, in_split, split_at_date
+from blotter.operators.splits import FUTURE, HOLDOUT_START, SPLIT, TEST, TRAIN, in_split, split_at_date
 from blotter.plans.cases import city_series
 from blotter.sources import files
 from blotter.sources.tables import write_table, write_tables
 from blotter.workspace import concurrently, materialize
 
-TUNED_BOOSTING = Boosting()
 RECENT_DAYS = 100
 
 
@@ -29,23 +27,26 @@ def write_report(
     rules: DataFrame,
     out_dir: str,
     cutoff: dt.date = HOLDOUT_START,
-    learner: Boosting = TUNED_BOOSTING,
+    trees: int = Boosting.n_rounds,
 ) -> DataFrame:
     """Write `report.md` and the tables behind its charts; return the test days and the twelve days ahead.
 
     The model learns from the days before the cutoff only, so the accuracy in the report is measured on days
-    that it has never seen. Holidays are known in advance, so the forecast takes them into account.
+    that it has never seen. Holidays are known in advance, so the forecast takes them into account. The tuned
+    number of `trees` takes minutes whatever the size of the register; fewer give a quick draft.
     """
     spark, series = cases.sparkSession, materialize(city_series(cases))
-    ahead = future_days(series).select(DAY, F.lit(FUTURE).alias(SPLIT))
-    calendar = materialize(flag_holidays(append_forecast(split_at_date(series, cutoff), ahead), rules))
-    fits, _ = concurrently(
+    history = flag_holidays(series, rules).drop("n_rules")
+    frame = materialize(split_at_date(supervised_frame(history, [], REPORT_FEATURES), cutoff))
+    model, _ = concurrently(
         spark,
-        lambda: materialize(per_series.fit_each_series(calendar, [], REPORT_FEATURES, learner)),
+        lambda: Boosting(n_rounds=trees).fit(frame.where(in_split(TRAIN)), REPORT_FEATURES.names, TOTAL),
         lambda: _write_diagnostics(series, out_dir),
     )
 
-    predicted = per_series.predictions(fits).join(calendar.select(DAY, "is_holiday"), DAY)
+    calendar = materialize(flag_holidays(future_days(series), rules).select(DAY, "is_holiday"))
+    ahead = recursive_forecast(model, series, [], REPORT_FEATURES, calendar=calendar).join(calendar, DAY)
+    predicted = append_forecast(predict(model, frame.where(in_split(TEST))), ahead.withColumn(SPLIT, F.lit(FUTURE)))
     days = with_residual(predicted.select(DAY, SPLIT, "is_holiday", TOTAL, "prediction"), TOTAL)
     days = write_table(days, f"{out_dir}/predictions")
     forecast = days.where(in_split(FUTURE)).select(DAY, "is_holiday", "prediction")
@@ -54,7 +55,7 @@ def write_report(
         metrics=regression_metrics(days, TOTAL),
         residual_histogram=distributions.histogram(days, "residual"),
         residual_density=distributions.density_curve(days, "residual"),
-        importances=leading_features(per_series.importances(fits)),
+        importances=leading_features(tree_importances(spark, {"boosted": model})),
         outlook=append_forecast(take_ordered(series, [DAY], RECENT_DAYS, last=True), forecast.drop("is_holiday")),
     )
 

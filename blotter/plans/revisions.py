@@ -1,18 +1,19 @@
 """Keeping stored cases and counts up to date as cases are added, corrected and withdrawn.
 
-A case's deciding revision is its latest by time, then by number. Both stores keep a ledger of what they
-have applied, so batches may overlap, repeat or arrive out of order.
+A case's deciding revision is its latest by time, then by number. Both stores remember it, for withdrawn cases too, so
+batches may overlap, repeat or arrive out of order. What a batch writes is in proportion to the batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import broadcast_if_small, enrich
+from blotter.operators.lookup import laid_out_by, rows_with_ids
 from blotter.operators.ordering import drop_copies, latest
 from blotter.operators.selection import drop_incomplete
 from blotter.operators.series import DAY, TOTAL, daily_counts
-from blotter.sources.partitioned import PartitionedTable
+from blotter.sources.batched import BATCH, BatchedTable
 from blotter.sources.schemas import (
+    BOOLEAN,
     BOROUGH,
     CASE_FILES,
     CASE_ID,
@@ -22,14 +23,15 @@ from blotter.sources.schemas import (
     OCCURRED,
     OPENED,
     STORE_YEAR,
-    TABLES,
     TEXT,
+    TIMESTAMP,
     schema_of,
 )
-from blotter.sources.tables import from_rows, read_parquet, with_store_year, write_table
-from blotter.workspace import concurrently, materialize
+from blotter.sources.tables import with_store_year
+from blotter.workspace import materialize
 
 REVISION_ORDER = ("revised_at", "revision_id")
+_REVISION = schema_of(revision_id=LONG, revised_at=TIMESTAMP, withdrawn=BOOLEAN)
 
 
 def deciding_revisions(revisions: DataFrame) -> DataFrame:
@@ -37,106 +39,92 @@ def deciding_revisions(revisions: DataFrame) -> DataFrame:
     return latest(revisions, [CASE_ID], REVISION_ORDER)
 
 
-class _Ledger:
-    """An append-only table of some columns of the applied revisions. Repeated entries do no harm."""
-
-    def __init__(self, spark: SparkSession, path: str, *columns: str) -> None:
-        self._empty = from_rows(spark, [], TABLES["case_revisions"]).select(CASE_ID, *REVISION_ORDER, *columns)
-        self._path = path
-
-    def reset(self) -> None:
-        write_table(self._empty, self._path)
-
-    def entries(self) -> DataFrame:
-        return read_parquet(self._empty.sparkSession, self._path, self._empty.schema)
-
-    def record(self, revisions: DataFrame) -> None:
-        revisions.select(*self._empty.columns).write.parquet(self._path, mode="append")
-
-    def unapplied(self, revisions: DataFrame) -> DataFrame:
-        """The batch's deciding revisions that are newer than anything applied to their case."""
-        applied = self.entries().select(F.col(CASE_ID).alias("_case"), F.struct(*REVISION_ORDER).alias("_applied"))
-        is_stale = (F.col(CASE_ID) == F.col("_case")) & (F.struct(*REVISION_ORDER) <= F.col("_applied"))
-        return deciding_revisions(revisions).join(applied, is_stale, "left_anti")
+def _unrevised(cases: DataFrame) -> DataFrame:
+    """Cases in their first state, which any revision outranks."""
+    blank = {field.name: F.lit(None).cast(field.dataType) for field in _REVISION}
+    return cases.withColumns(blank | {"withdrawn": F.lit(False)})
 
 
 class CaseStore:
-    """One row per case under `<path>/current`, in one folder per opening year."""
+    """One row per case, stored as a snapshot and batches of revisions, each with one folder per opening year."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = schema_of(CASE_FILES, anio_parte=INT, revision_id=LONG)
-        self._table = PartitionedTable(spark, f"{path}/current", schema, STORE_YEAR)
-        self._ledger = _Ledger(spark, f"{path}/ledger")
+        schema = schema_of(CASE_FILES, schema_of(anio_parte=INT), _REVISION)
+        self._table = BatchedTable(spark, path, schema, [CASE_ID], REVISION_ORDER, [STORE_YEAR])
 
     def create(self, cases: DataFrame) -> None:
         """Start the store from a case table; copies of a case collapse."""
-        unique = drop_copies(with_store_year(cases, OPENED), [STORE_YEAR, CASE_ID])
-        rows = unique.withColumn("revision_id", F.lit(None).cast(LONG))
-        concurrently(cases.sparkSession, lambda: self._table.overwrite(rows), self._ledger.reset)
+        self._table.overwrite(_unrevised(with_store_year(drop_copies(cases, [CASE_ID]), OPENED)))
 
     def merge(self, revisions: DataFrame) -> None:
-        """Insert, replace and delete cases. Only the years that a revised case leaves or enters are rewritten.
-
-        The ledger is written last: a batch that was stopped half-way counts as not applied, and applying it
-        again gives the same store.
-        """
-        self._table.recover()
-        winners = materialize(with_store_year(self._ledger.unapplied(revisions), OPENED))
-        # Each case is stored once, so even the shuffle join of a large batch has no hot key.
-        revised = broadcast_if_small(winners.select(CASE_ID))
-        incoming = winners.where("NOT withdrawn").select(*self._table.schema.names)
-        outgoing = self._table.read().join(revised, CASE_ID, "left_semi")
-        years = self._table.folders_of(outgoing.unionByName(incoming))
-        self._table.rewrite(years, lambda stored: stored.join(revised, CASE_ID, "left_anti").unionByName(incoming))
-        self._ledger.record(winners)
+        """Insert, replace and withdraw cases, by writing the batch's deciding revisions to their present years."""
+        self._table.append(with_store_year(deciding_revisions(revisions), OPENED))
+
+    def compact(self) -> None:
+        """Rewrite the store without the rows that revisions have replaced, which makes reading it a plain scan."""
+        self._table.compact()
 
     def read(self) -> DataFrame:
         """The present cases, each with the revision that last changed it."""
-        return self._table.read()
+        return self._table.read().where("NOT withdrawn").drop("revised_at", "withdrawn")
 
 
 class DailyCountStore:
-    """Cases per borough and day under `<path>/counts`: `n_before` as first counted, `n_after` as revised."""
+    """Cases per borough and day under `<path>/counts`: `n_before` as first counted, `n_after` as revised.
+
+    `<path>/placements` holds each case's borough and day, laid out by case number, and for a revised case the place that
+    it left. Each count names the last batch of placements that it includes, so none is counted twice or skipped.
+    """
 
     _CELL = (BOROUGH, DAY)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = schema_of(alcaldia_catalogo=TEXT, fecha=DATE, n_before=LONG, n_after=LONG, anio=INT)
-        self._table = PartitionedTable(spark, f"{path}/counts", schema, "anio")
-        self._ledger = _Ledger(spark, f"{path}/ledger", "withdrawn", BOROUGH, OCCURRED)
+        cell = schema_of(alcaldia_catalogo=TEXT, fecha=DATE)
+        counts = schema_of(cell, n_before=LONG, n_after=LONG, counted_through=LONG)
+        placements = schema_of(_REVISION, carpeta_id=LONG, place=cell, place_left=cell)
+        self._counts = BatchedTable(spark, f"{path}/counts", counts, self._CELL)
+        self._placements = BatchedTable(spark, f"{path}/placements", placements, [CASE_ID], REVISION_ORDER)
 
     def create(self, cases: DataFrame) -> None:
         """Count each case once."""
-        counts = daily_counts(_placements(cases).distinct(), OCCURRED, [BOROUGH])
-        rows = counts.withColumns({"n_before": F.col(TOTAL), "n_after": F.col(TOTAL), "anio": F.year(DAY)})
-        by_year = rows.hint("rebalance", "anio")
-        concurrently(cases.sparkSession, lambda: self._table.overwrite(by_year), self._ledger.reset)
-
-    def refresh(self, cases: DataFrame, revisions: DataFrame) -> None:
-        """Upsert the counts that a batch changes. `cases` is the table that the store was created from.
-
-        A new count is the first count plus the net effect of the whole ledger, never an increment on the
-        stored one, so no batch can be counted twice.
-        """
-        self._table.recover()
-        self._ledger.record(self._ledger.unapplied(revisions.select(*self._ledger.entries().columns)))
-        revised = materialize(deciding_revisions(self._ledger.entries()))
-        left = enrich(_placements(cases), revised.select(CASE_ID), [CASE_ID], "left_semi").distinct()
-        entered = _placements(revised.where("NOT withdrawn"))
-        moves = left.withColumn("change", F.lit(-1)).unionByName(entered.withColumn("change", F.lit(1)))
-
-        amounts = self.read().unionByName(moves.withColumnRenamed(OCCURRED, DAY), allowMissingColumns=True)
-        before, stored, change = (F.zeroifnull(F.sum(name)) for name in ("n_before", "n_after", "change"))
-        cells = amounts.groupBy(*self._CELL).agg(
-            before.alias("n_before"), (before + change).alias("n_after"), stored.alias("stored")
-        )
-        changed = cells.where("n_after != stored").drop("stored").withColumn("anio", F.year(DAY))
-        self._table.upsert(materialize(changed), self._CELL)
+        placed = self._placed(_unrevised(cases.select(CASE_ID, BOROUGH, OCCURRED).distinct()))
+        nowhere = F.lit(None).cast(placed.schema["place"].dataType)
+        self._placements.overwrite(laid_out_by(placed, CASE_ID).withColumn("place_left", nowhere))
+        stored = drop_incomplete(self._placements.versions().select("place.*", BATCH))
+        first = {"n_before": F.col(TOTAL), "n_after": F.col(TOTAL), "counted_through": F.col(BATCH)}
+        self._counts.overwrite(daily_counts(stored, DAY, [BOROUGH, BATCH]).withColumns(first))
+
+    def refresh(self, revisions: DataFrame) -> None:
+        """Look up where the batch's cases stood, record where they stand now, and upsert the counts that change."""
+        revised = materialize(deciding_revisions(self._placed(revisions)))
+        known = self._placements.resolve(rows_with_ids(self._placements.versions(), revised, CASE_ID))
+        earlier = known.select(CASE_ID, F.col("place").alias("place_left"), F.struct(*REVISION_ORDER).alias("applied"))
+        is_new = F.isnull("applied") | (F.struct(*REVISION_ORDER) > F.col("applied"))
+        self._placements.append(revised.join(earlier, CASE_ID, "left").where(is_new).sortWithinPartitions(CASE_ID))
+        self._count_new_moves()
+
+    def compact(self) -> None:
+        """Fold the batches of both tables into snapshots."""
+        self._count_new_moves()
+        self._counts.compact()
+        self._placements.overwrite(laid_out_by(self._placements.read(), CASE_ID).withColumn("place_left", F.col("place")))
 
     def read(self) -> DataFrame:
         """The days of each borough that had a case before the revisions or have one now."""
-        return self._table.read().where("n_before > 0 OR n_after > 0").drop("anio")
-
-
-def _placements(cases: DataFrame) -> DataFrame:
-    return drop_incomplete(cases.select(CASE_ID, BOROUGH, OCCURRED))
+        return self._counts.read().where("n_before > 0 OR n_after > 0").drop("counted_through")
+
+    @staticmethod
+    def _placed(revisions: DataFrame) -> DataFrame:
+        place = F.when(~F.col("withdrawn"), F.struct(BOROUGH, F.col(OCCURRED).alias(DAY)))
+        return revisions.select(CASE_ID, *_REVISION.names, place.alias("place"))
+
+    def _count_new_moves(self) -> None:
+        (counted,) = self._counts.versions().agg(F.zeroifnull(F.max("counted_through"))).first()
+        moves = self._placements.changes().where(F.col(BATCH) > counted)
+        steps = moves.selectExpr(BATCH, "stack(2, place, 1L, place_left, -1L) AS (cell, step)")
+        amounts = drop_incomplete(steps.select("cell.*", BATCH, "step")).unionByName(self.read(), True)
+        before, stored, change = (F.zeroifnull(F.sum(name)) for name in ("n_before", "n_after", "step"))
+        cells = amounts.groupBy(*self._CELL).agg(
+            before.alias("n_before"), (stored + change).alias("n_after"), F.max(BATCH).alias("counted_through")
+        )
+        self._counts.append(cells.where("counted_through IS NOT NULL"))

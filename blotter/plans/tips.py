@@ -1,11 +1,14 @@
 """Predicting whether a taxi trip earns a high tip. The fare and the tip themselves are never inputs."""
 
+from functools import partial, reduce
+from itertools import product
+
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import calendar_parts
-from blotter.functions.numeric import is_finite, percent, ratio_label
+from blotter.functions.numeric import is_finite, percent, ratio_label, unit_hash
 from blotter.models.mllib import fit_classifier, predict_probability
 from blotter.operators.class_metrics import accuracy, roc_auc
 from blotter.operators.encoding import assemble, fit_vocabulary, one_hot
@@ -13,14 +16,17 @@ from blotter.operators.joins import attach
 from blotter.operators.ranking import count_by, value_counts
 from blotter.operators.scaling import zscore
 from blotter.operators.selection import drop_incomplete
-from blotter.operators.splits import SPLIT, TEST, TRAIN, in_split, random_split
+from blotter.operators.splits import SEED, SPLIT, TEST, TRAIN, in_split, random_split
 from blotter.sources.tables import write_table, write_tables
-from blotter.workspace import materialize
+from blotter.workspace import concurrently, materialize
 
 TRIP_ID, PICKUP, HIGH_TIP = "trip_id", "tpep_pickup_datetime", "high_tip"
 MEASURES = ("trip_distance", "passenger_count", "trip_duration")
 TIMES = ("hour", "day")
 
+# The tip classifiers and their MLlib presets. `one_hot` takes the times as categories, the others as numbers.
+CANDIDATES = {"logistic": "logistic", "one_hot": "logistic", "forest": "forest"}
+
 
 def described_trips(trips: DataFrame) -> DataFrame:
     """The trips that have all model inputs, with the pickup's `hour` and `day` of the week (Sunday 1)."""
@@ -54,30 +60,60 @@ def label_balance(trips: DataFrame, thresholds_pct: tuple[int, ...] = (20, 10))
     return counts.withColumn("pct", percent("n", F.sum("n").over(Window.partitionBy("threshold_pct"))))
 
 
-def classify_tips(
-    trips: DataFrame, out_dir: str, kind: str = "logistic", times_as_categories: bool = False
-) -> DataFrame:
-    """Fit a classifier on 70% of the labelled trips, and score them all beside its test accuracy and AUC.
+def _labelled_examples(trips: DataFrame) -> DataFrame:
+    return materialize(random_split(described_trips(trips).where(F.col(HIGH_TIP).isin(0, 1)), TRIP_ID))
 
-    The scaling and the category levels come from the train trips alone. Writes the `scores`, the `metrics`
-    and the `trips_per_label` of each split.
-    """
-    labelled = described_trips(trips).where(F.col(HIGH_TIP).isin(0, 1))
-    examples = materialize(random_split(labelled, TRIP_ID))
+
+def _fit_and_score(candidate: str, examples: DataFrame, is_train: Column) -> DataFrame:
+    """Score all examples with one of the `CANDIDATES`, whose scaling and category levels come from the train rows."""
     numeric, indicators, inputs = [*MEASURES, *TIMES], [], examples
-    if times_as_categories:
+    if candidate == "one_hot":
         numeric, indicators = list(MEASURES), ["time_indicators"]
-        inputs = _with_time_indicators(examples, examples.where(in_split(TRAIN)))
+        inputs = _with_time_indicators(examples, examples.where(is_train))
         inputs = inputs.withColumn("time_indicators", array_to_vector("time_indicators"))
+    model = fit_classifier(inputs.where(is_train), numeric, HIGH_TIP, CANDIDATES[candidate], indicators)
+    return predict_probability(model, inputs)
 
-    model = fit_classifier(inputs.where(in_split(TRAIN)), numeric, HIGH_TIP, kind, indicators)
-    scores = predict_probability(model, inputs).select(TRIP_ID, SPLIT, HIGH_TIP, "probability", "prediction")
-    scored = write_table(scores, f"{out_dir}/scores")
+
+def _test_metrics(scored: DataFrame) -> DataFrame:
     test = scored.where(in_split(TEST))
     auc = roc_auc(test, HIGH_TIP, "probability").toDF("test_auc")
-    reports = write_tables(
-        out_dir,
-        trips_per_label=count_by(scored, SPLIT, HIGH_TIP),
-        metrics=attach(accuracy(test, HIGH_TIP).toDF("test_accuracy"), auc),
-    )
+    return attach(accuracy(test, HIGH_TIP).toDF("test_accuracy"), auc)
+
+
+def classify_tips(trips: DataFrame, out_dir: str, candidate: str = "logistic") -> DataFrame:
+    """Fit one of the `CANDIDATES` on 70% of the labelled trips, and score them all beside its test accuracy and AUC.
+
+    Writes the `scores`, the `metrics` and the `trips_per_label` of each split.
+    """
+    scores = _fit_and_score(candidate, _labelled_examples(trips), in_split(TRAIN))
+    scored = write_table(scores.select(TRIP_ID, SPLIT, HIGH_TIP, "probability", "prediction"), f"{out_dir}/scores")
+    reports = write_tables(out_dir, trips_per_label=count_by(scored, SPLIT, HIGH_TIP), metrics=_test_metrics(scored))
     return attach(scored, reports["metrics"])
+
+
+def select_by_cross_validation(trips: DataFrame, out_dir: str, n_folds: int = 3) -> DataFrame:
+    """Choose the candidate with the best mean AUC over folds of the train trips, refit it, and score the test trips.
+
+    Writes each candidate's `fold_auc` and the winner's test `metrics`.
+    """
+    # Another seed than the split's, under which all train trips have low draws.
+    fold = F.when(in_split(TRAIN), F.floor(unit_hash(TRIP_ID, SEED + 1) * n_folds).cast("int"))
+    examples, trip = _labelled_examples(trips).withColumn("fold_no", fold), [TRIP_ID, HIGH_TIP, SPLIT, "fold_no"]
+
+    def held_out_scores(candidate: str, number: int) -> DataFrame:
+        scored = _fit_and_score(candidate, examples, F.col("fold_no") != number).where(F.col("fold_no") == number)
+        return materialize(scored.select(*trip, F.lit(candidate).alias("candidate"), "probability"))
+
+    fits = [partial(held_out_scores, *case) for case in product(CANDIDATES, range(n_folds))]
+    scores = reduce(DataFrame.union, concurrently(trips.sparkSession, *fits))
+    fold_auc = write_table(roc_auc(scores, HIGH_TIP, "probability", ["candidate", "fold_no"]), f"{out_dir}/fold_auc")
+    means = fold_auc.groupBy("candidate").agg(F.avg("auc").alias("auc"))
+    best, cv_auc = means.orderBy(F.desc_nulls_last("auc"), "candidate").first()
+
+    tested = materialize(_fit_and_score(best, examples, in_split(TRAIN)).where(in_split(TEST)))
+    write_table(_test_metrics(tested), f"{out_dir}/metrics")
+    folded = scores.groupBy(*trip).pivot("candidate", list(CANDIDATES)).max("probability")
+    rows = folded.unionByName(tested.select(*trip, F.col("probability").alias("test_probability")), True)
+    choice = [F.lit(best).alias("best_model"), F.lit(cv_auc).cast("double").alias("cv_auc")]
+    return rows.select(*folded.columns, *choice, "test_probability")

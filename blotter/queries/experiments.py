@@ -31,6 +31,14 @@ def model_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_csv(board, f"{out_dir or scratch_path(spark, 'leaderboard')}/leaderboard")
 
 
+def task_comparison_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study's classifiers side by side, and likewise its forecasters, with their task's metrics and sizes.
+
+    A failed run keeps its row with null metrics; an earlier run never stands in for it.
+    """
+    return runs.task_tables(load_table(spark, data_dir, "model_runs"))
+
+
 def best_model_per_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's recommended model for classification, for forecasting and for anomalies.
 

@@ -31,6 +31,20 @@ FROM {_CURRENT} JOIN (VALUES
 ) AS known(model_name, task, main_metric, factor) USING (model_name)
 """
 
+_FORECAST_METRICS = ", ".join(
+    f"CASE WHEN task = 'forecasting' AND isfinite(test_{name}) THEN test_{name} END AS {name}"
+    for name in ("mae", "rmse", "r2", "mape")
+)
+
+TASK_COMPARISON_TABLES = f"""
+SELECT study_id, if(model_name IN ('mlp', 'cnn'), 'classification', 'forecasting') AS task, model_name,
+    CASE WHEN task = 'classification' AND isfinite(test_accuracy) THEN 100 * test_accuracy END AS accuracy_pct,
+    CASE WHEN model_name <> 'mlp' THEN NULL WHEN test_top3_accuracy IS NULL THEN 0
+        WHEN isfinite(test_top3_accuracy) THEN 100 * test_top3_accuracy END AS top3_accuracy_pct,
+    {_FORECAST_METRICS}, num_parameters, num_epochs_trained
+FROM {_CURRENT} WHERE model_name IN ('mlp', 'cnn', 'lstm', 'gru')
+"""
+
 BEST_MODEL_PER_TASK = f"""
 SELECT study_id, CASE WHEN model_name IN ('mlp', 'cnn') THEN 'classification'
         WHEN model_name = 'autoencoder' THEN 'anomalies' ELSE 'forecasting' END AS task,

@@ -1,5 +1,7 @@
 """DuckDB SQL for the results of `features`."""
 
+import re
+
 from blotter.plans.features import FEATURES
 from blotter.queries.shared_sql import HOUR, LOCATED, USABLE, grid_position, union_all, z_score
 
@@ -51,10 +53,40 @@ _SCALED_FEATURES = ", ".join(
     for name in FEATURES
 )
 
+# The five primes of the XXH64 hash function.
+_P1, _P2, _P3, _P4, _P5 = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
+
+
+def _xxhash64(value: str, seed: str) -> str:
+    """XXH64 of one 64-bit integer, step by step in wider integers that are cut back to 64 bits."""
+    steps = (
+        f"h * {_P2}",
+        "(h << 31) | (h >> 33)",
+        f"xor(h * {_P1}, {seed} + {_P5 + 8})",
+        "(h << 27) | (h >> 37)",
+        f"h * {_P1} + {_P4}",
+        f"xor(h, h >> 33) * {_P2}",
+        f"xor(h, h >> 29) * {_P3}",
+        "xor(h, h >> 32)",
+    )
+    hashed = f"[({value}::HUGEINT & ((1::HUGEINT << 64) - 1))::UHUGEINT]"
+    for step in steps:
+        hashed = f"[({step}) & {2**64 - 1} FOR h IN {hashed}]"
+    return f"{hashed}[1]"
+
+
+_DRAW = re.sub(r"\d{19,}", r"\g<0>::UHUGEINT", _xxhash64("carpeta_id", _xxhash64("42", "42::UHUGEINT")))
+
 PREPARE_MODEL_DATASET = f"""
 WITH examples AS MATERIALIZED (
     SELECT *, CASE WHEN draw < 0.6 THEN 'train' WHEN draw < 0.8 THEN 'validation' ELSE 'test' END AS split_name
-    FROM (SELECT *, ('0x' || md5('42:' || carpeta_id)[:8])::BIGINT / 2 ** 32 AS draw FROM ({EVENT_FEATURES}))
+    FROM (SELECT *, ({_DRAW} >> 32)::BIGINT / 2 ** 32 AS draw FROM ({EVENT_FEATURES}))
 ), train AS (SELECT * FROM examples WHERE split_name = 'train')
 SELECT carpeta_id, split_name, delito_encoded AS true_class, [{_SCALED_FEATURES}] AS features FROM examples
 """

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.models.learners import Boosting, least_squares
+from blotter.models.learners import least_squares
 from blotter.models.network import stored_network
 from blotter.models.per_series import backtest_by_year
 from blotter.models.scoring import score_windows
 from blotter.operators.series import STANDARD_FEATURES
-from blotter.plans import area_forecast, city_forecast, report, sequences
+from blotter.plans import area_forecast, city_forecast, hotspots, report, sequences
 from blotter.plans.cases import city_series, series_by, usable_series
 from blotter.sources.schemas import BOROUGH, NEIGHBOURHOOD
 from blotter.sources.tables import load_cases, load_table
@@ -28,6 +28,16 @@ def citywide_forecast_selection(spark: SparkSession, data_dir: str, out_dir: str
     return city_forecast.select_and_forecast(cases, out_dir or scratch_path(spark, "selection"))
 
 
+def saved_forecaster_outlook(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A 12-day outlook from every held-out day, by the city's best forecaster after it has been saved and loaded.
+
+    Grouped by `step_no`, the rows show how fast the error grows with the distance from the origin.
+    """
+    cases, model_dir = load_cases(spark, data_dir), out_dir or scratch_path(spark, "selection")
+    city_forecast.select_and_forecast(cases, model_dir)
+    return city_forecast.issue_outlooks(cases, model_dir)
+
+
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 leading features of the city's forest and boosted trees, by error reduction and by splits.
 
@@ -66,7 +76,7 @@ def forecaster_comparison(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def sequence_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The city's usable, categorised cases per day, each day predicted by a network from the 30 before it.
+    """The city's usable, categorised cases per day, each day predicted from the 30 before it.
 
     Days are split 70/15/15 in time order: the first part trains, the second decides when to stop, and the third
     gives an honest error.
@@ -85,9 +95,9 @@ def sequence_forecast_challenger(spark: SparkSession, data_dir: str, out_dir: st
 
 
 def early_stopped_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The learning curve of one sequence forecaster for all boroughs, in squared counts per epoch.
+    """The learning curve of one sequence forecaster for all boroughs, in squared counts per round.
 
-    It ends after 100 epochs, or after 15 in a row without a lower validation error. `is_best` marks the epoch
+    It ends after 100 rounds, or after 15 in a row without a lower validation error. `is_best` marks the round
     whose model is kept.
     """
     series = series_by(load_cases(spark, data_dir), BOROUGH)
@@ -131,8 +141,16 @@ def neighbourhood_pooled_forecast(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def borough_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every borough's next 12 days by its own boosted trees, with the settings tuned for the city."""
-    return area_forecast.forecast_ahead(load_cases(spark, data_dir), BOROUGH, Boosting())
+    """Every borough's next 12 days by one holiday-aware model of boosted trees that learns from all of them."""
+    return area_forecast.forecast_ahead_together(*_cases_and_rules(spark, data_dir), BOROUGH, "boosted")
+
+
+def hotspot_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every map cell's predicted cases and rank in each held-out month and in the month to come.
+
+    A prediction rests on the earlier months of the cell and of the eight around it.
+    """
+    return hotspots.forecast_hotspots(load_cases(spark, data_dir), out_dir or scratch_path(spark, "hotspots"))
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

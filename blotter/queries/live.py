@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.sources.tables import load_cases
 from blotter.streaming.arrivals import stream_cases
 from blotter.streaming.jobs import AnomalyAlerts, CaseIngest, DailyCounts, DashboardTotals
+from blotter.streaming.suggestions import OffenceSuggestions
 from blotter.workspace import scratch_path
 
 
@@ -34,10 +35,21 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str, out_dir: str | Non
     An alert is written in the batch that passes the fence, and its count is kept current afterwards.
     """
     job = AnomalyAlerts(spark, out_dir or scratch_path(spark, "live-alerts"))
-    job.learn_fences(load_cases(spark, data_dir))
+    job.learn(load_cases(spark, data_dir))
     return _catch_up(job, spark, data_dir).drop("raised_in_batch")
 
 
 def stream_dashboard_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each borough's cases, offence types, span and daily mean, as last published to the dashboard."""
     return _catch_up(DashboardTotals(spark, out_dir or scratch_path(spark, "live-dashboard")), spark, data_dir)
+
+
+def stream_offence_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The likeliest offence type of each case in `case_intake`, by a forest that was fitted on the register and stored.
+
+    A case is scored once, however often it comes. One without a day or a place has a row but no score.
+    """
+    job = OffenceSuggestions(spark, out_dir or scratch_path(spark, "live-suggestions"))
+    job.learn(load_cases(spark, data_dir))
+    job.start(stream_cases(spark, f"{data_dir}/case_intake.parquet")).awaitTermination()
+    return job.read()

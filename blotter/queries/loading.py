@@ -54,8 +54,7 @@ def refresh_daily_counts(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Only the counts that change are written again, so forecasters get current numbers without a full recount.
     """
-    cases = load_cases(spark, data_dir)
     store = DailyCountStore(spark, out_dir or scratch_path(spark, "count-store"))
-    store.create(cases)
-    store.refresh(cases, load_table(spark, data_dir, "case_revisions"))
+    store.create(load_cases(spark, data_dir))
+    store.refresh(load_table(spark, data_dir, "case_revisions"))
     return store.read()

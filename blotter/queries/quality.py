@@ -1,6 +1,7 @@
 """What is in the case table, and what is missing from it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators import profiling, ranking
 from blotter.operators.selection import ROLE_KEYWORDS, drop_incomplete, select_by_keyword, select_by_type
@@ -71,10 +72,10 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row with the number of cases and of different non-null values in each place and offence column."""
-    texts = select_by_type(load_cases(spark, data_dir), "categorical")
-    chosen = select_by_keyword(texts, ROLE_KEYWORDS["place"] + ROLE_KEYWORDS["offence"])
-    return profiling.totals(chosen, chosen.columns)
+    """One row with the number of cases, of opening years, and of non-null values in each place and offence column."""
+    cases = load_cases(spark, data_dir)
+    chosen = select_by_keyword(select_by_type(cases, "categorical"), ROLE_KEYWORDS["place"] + ROLE_KEYWORDS["offence"])
+    return profiling.totals(cases.withColumn("anio", F.year(OPENED)), ["anio", *chosen.columns])
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ FROM {ranked_values(*TEXT_COLUMNS)} WHERE rank_no <= 5
 """
 
 CASE_TOTALS = """
-SELECT count(*) AS total,
+SELECT count(*) AS total, count(DISTINCT year(fecha_inicio)) AS distinct_anio,
     count(DISTINCT delito) AS distinct_delito, count(DISTINCT categoria_delito) AS distinct_categoria_delito,
     count(DISTINCT alcaldia_hecho) AS distinct_alcaldia_hecho,
     count(DISTINCT alcaldia_catalogo) AS distinct_alcaldia_catalogo,

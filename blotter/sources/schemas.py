@@ -90,6 +90,7 @@ MODEL_DATASET = schema_of(
 
 TABLES = {
     "case_files": CASE_FILES,
+    "case_intake": CASE_FILES,
     "case_csv": schema_of(record_id=LONG, file_name=TEXT, line_no=INT, csv_text=TEXT),
     "case_revisions": schema_of(schema_of(revision_id=LONG, revised_at=TIMESTAMP, withdrawn=BOOLEAN), CASE_FILES),
     "boroughs": schema_of(alcaldia=TEXT, zona=TEXT),

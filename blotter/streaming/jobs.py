@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.operators.joins import broadcast_if_small, enrich
-from blotter.operators.ordering import drop_copies
+from blotter.operators.lookup import laid_out_by, without_stored
 from blotter.operators.outliers import iqr_fences
 from blotter.operators.selection import drop_incomplete, since_year
 from blotter.operators.series import DAY, TOTAL, daily_counts
 from blotter.operators.splits import HOLDOUT_START
 from blotter.plans.cases import FIRST_YEAR
 from blotter.sources import files
-from blotter.sources.partitioned import PartitionedTable
+from blotter.sources.batched import BatchedTable
 from blotter.sources.schemas import (
     BOROUGH,
     CASE_FILES,
@@ -31,22 +30,25 @@ from blotter.sources.schemas import (
     TEXT,
     schema_of,
 )
-from blotter.sources.tables import from_rows, read_parquet, with_store_year, write_table
+from blotter.sources.tables import read_parquet, with_store_year, write_table
 from blotter.streaming.arrivals import start_job
 from blotter.workspace import materialize
 
+# A table of counts is folded into one snapshot after this many batches.
+BATCHES_PER_SNAPSHOT = 20
+
 
 class CaseIngest:
     """Appends arriving cases to a yearly store, each exactly once.
 
     The store itself is the memory of which cases were seen. Copies are therefore dropped however late they
     come, with no streaming state that would grow with every case, and a batch that is replayed after a stop
-    adds only what its first attempt did not.
+    adds nothing twice. Files are sorted by case number, so a batch reads only those near its own numbers.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
-        self._out_dir = out_dir
-        self._table = PartitionedTable(spark, f"{out_dir}/cases", schema_of(CASE_FILES, anio_parte=INT), STORE_YEAR)
+        self._out_dir, schema = out_dir, schema_of(CASE_FILES, anio_parte=INT)
+        self._table = BatchedTable(spark, f"{out_dir}/cases", schema, partition_by=[STORE_YEAR])
 
     def start(self, cases: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run on a stream of cases."""
@@ -56,62 +58,59 @@ class CaseIngest:
         """The stored cases."""
         return self._table.read()
 
-    def _append_unseen(self, batch: DataFrame, _batch_id: int) -> None:
-        if self._table.exists():
-            batch = enrich(batch, self._already_stored(batch), [CASE_ID], "left_anti")
-        self._table.append(drop_copies(batch, [STORE_YEAR, CASE_ID]))
+    def compact(self) -> None:
+        """While the job is stopped, fold the batches into one snapshot, which is quicker to list and to search."""
+        self._table.overwrite(laid_out_by(self.read(), CASE_ID, [STORE_YEAR]))
 
-    def _already_stored(self, batch: DataFrame) -> DataFrame:
-        """A copy has its original's year, so only the case numbers in the batch's years are searched."""
-        arrived = materialize(batch.select(STORE_YEAR, CASE_ID).distinct())
-        stored = self._table.read(self._table.folders_of(arrived)).select(CASE_ID)
-        return materialize(stored.join(broadcast_if_small(arrived), CASE_ID, "left_semi"))
+    def _append_unseen(self, batch: DataFrame, _batch_id: int) -> None:
+        self._table.append(laid_out_by(without_stored(batch, self.read(), CASE_ID), CASE_ID, [STORE_YEAR]))
 
 
 class DailyCounts:
     """Keeps the cases per day and offence category current. A late report corrects its day."""
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
-        schema = schema_of(fecha=DATE, categoria_delito=TEXT, total=LONG, anio=INT)
-        self._out_dir, self._table = out_dir, PartitionedTable(spark, f"{out_dir}/counts", schema, "anio")
+        schema = schema_of(fecha=DATE, categoria_delito=TEXT, total=LONG)
+        self._out_dir, self._table = out_dir, BatchedTable(spark, f"{out_dir}/counts", schema, [DAY, CATEGORY])
 
     def start(self, cases: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run on a stream of cases."""
         counts = daily_counts(since_year(cases, "anio_hecho", FIRST_YEAR), OCCURRED, [CATEGORY])
-        return start_job(counts.withColumn("anio", F.year(DAY)), "update", self._upsert, self._out_dir, every)
+        return start_job(counts, "update", self._upsert, self._out_dir, every)
 
     def read(self) -> DataFrame:
         """The counts so far."""
-        return self._table.read().drop("anio")
+        return self._table.read()
 
     def _upsert(self, changed: DataFrame, _batch_id: int) -> None:
-        self._table.upsert(materialize(changed), [DAY, CATEGORY])
+        self._table.append(changed.hint("rebalance"))
+        self._table.compact(BATCHES_PER_SNAPSHOT)
 
 
 class AnomalyAlerts:
     """Raises one alert per borough and day as soon as its opened cases pass the borough's usual upper limit."""
 
-    _SCHEMA = schema_of(alcaldia_catalogo=TEXT, fecha=DATE, n=LONG, upper_fence=DOUBLE, raised_in_batch=LONG, anio=INT)
+    _SCHEMA = schema_of(alcaldia_catalogo=TEXT, fecha=DATE, n=LONG, upper_fence=DOUBLE, raised_in_batch=LONG)
 
     def __init__(self, spark: SparkSession, out_dir: str, live_from: dt.date = HOLDOUT_START) -> None:
         self._spark, self._out_dir, self._live_from = spark, out_dir, live_from
         self._fences_path = f"{out_dir}/fences"
-        self._table = PartitionedTable(spark, f"{out_dir}/alerts", self._SCHEMA, "anio")
+        self._table = BatchedTable(spark, f"{out_dir}/alerts", self._SCHEMA, [BOROUGH, DAY])
 
-    def learn_fences(self, cases: DataFrame) -> None:
+    def learn(self, cases: DataFrame) -> None:
         """Store each borough's limit from its days before `live_from`. Limits that are already stored stay."""
         if not files.is_complete(self._spark, self._fences_path):
             history = self._daily(cases.where(F.col(OPENED) < self._live_from))
             write_table(iqr_fences(history, TOTAL, [BOROUGH]).drop("lower_fence"), self._fences_path)
 
     def start(self, cases: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run on a stream of cases, after `learn_fences`."""
+        """Run on a stream of cases, after `learn`."""
         live = self._daily(cases.where(F.col(OPENED) >= self._live_from)).withColumnRenamed(TOTAL, "n")
         return start_job(live, "update", self._raise_alerts, self._out_dir, every)
 
     def read(self) -> DataFrame:
         """The alerts, each with the day's latest count and the batch that raised it."""
-        return self._table.read().drop("anio")
+        return self._table.read()
 
     @staticmethod
     def _daily(cases: DataFrame) -> DataFrame:
@@ -119,13 +118,9 @@ class AnomalyAlerts:
 
     def _raise_alerts(self, changed: DataFrame, batch_id: int) -> None:
         passed = changed.join(read_parquet(self._spark, self._fences_path), BOROUGH).where("n > upper_fence")
-        alerts = materialize(passed.withColumns({"raised_in_batch": F.lit(batch_id).cast(LONG), "anio": F.year(DAY)}))
-
-        def merge(stored: DataFrame) -> DataFrame:
-            days = stored.unionByName(alerts).groupBy(BOROUGH, DAY, "upper_fence", "anio")
-            return days.agg(F.max("n").alias("n"), F.min("raised_in_batch").alias("raised_in_batch"))
-
-        self._table.rewrite(self._table.folders_of(alerts), merge)
+        raised = materialize(passed).join(self.read().select(BOROUGH, DAY, "raised_in_batch"), [BOROUGH, DAY], "left")
+        self._table.append(raised.fillna({"raised_in_batch": batch_id}))
+        self._table.compact(BATCHES_PER_SNAPSHOT)
 
 
 class DashboardTotals:
@@ -146,7 +141,7 @@ class DashboardTotals:
     )
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
-        self._spark, self._out_dir, self._path = spark, out_dir, f"{out_dir}/figures"
+        self._out_dir, self._table = out_dir, BatchedTable(spark, f"{out_dir}/figures", self._SCHEMA)
 
     def start(self, cases: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run on a stream of cases."""
@@ -156,10 +151,8 @@ class DashboardTotals:
         return start_job(cells, "complete", self._publish, self._out_dir, every)
 
     def read(self) -> DataFrame:
-        """The latest published figures."""
-        if not files.is_complete(self._spark, self._path):
-            return from_rows(self._spark, [], self._SCHEMA)
-        return read_parquet(self._spark, self._path, self._SCHEMA)
+        """The latest figures that were published in full."""
+        return self._table.read()
 
     def _publish(self, cells: DataFrame, _batch_id: int) -> None:
         margins = cells.groupingSets([[BOROUGH, "anio"], [BOROUGH, OFFENCE]], BOROUGH, "anio", OFFENCE).agg(
@@ -177,5 +170,4 @@ class DashboardTotals:
             F.max_by("n", "anio").alias("latest_year_n"),
             (total / (365 * span)).alias("mean_per_day"),
         )
-        # Computing the new figures first keeps the old ones readable until the last moment.
-        write_table(materialize(figures), self._path)
+        self._table.overwrite(figures)

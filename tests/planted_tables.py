@@ -77,6 +77,13 @@ def _trip(rng: random.Random, trip_id: int) -> dict:
     return {"trip_id": trip_id} | trip | missing
 
 
+def _intake(rng: random.Random, first_id: int) -> list[dict]:
+    """Later cases, some of them twice, of which every tenth comes from a new office."""
+    cases = [_case(rng, first_id + number, LAST_DAY + dt.timedelta(1 + number // 20)) for number in range(500)]
+    cases[::10] = [case | {"fiscalia": "a new office"} for case in cases[::10]]
+    return cases + cases[:50]
+
+
 def planted_register() -> dict[str, list[dict]]:
     """About 11,000 cases with a weekly shape, a slow swell and holiday dips, some of them twice, and 3,000 trips."""
     rng = random.Random(13)
@@ -88,4 +95,5 @@ def planted_register() -> dict[str, list[dict]]:
         "case_files": cases + rng.sample(cases, 200),
         "holiday_rules": [rule | {"rule_id": month, "month_no": month} for month in range(2, 13, 2)],
         "taxi_trips": [_trip(rng, number) for number in range(3_000)],
+        "case_intake": _intake(rng, first_id=len(cases)),
     }

@@ -53,11 +53,12 @@ def test_explore_writes_its_tables(spark, odd_dir, cases, out):
 def test_revisions_are_merged_into_a_created_store(spark, odd_dir, cases, out):
     cli.main(["create-store", cases, out])
     cli.main(["merge", f"{odd_dir}/case_revisions.parquet", out])
+    cli.main(["compact", out])
     assert_matches_sql(CaseStore(spark, out).read(), odd_dir, loading_sql.MERGE_CASE_REVISIONS)
 
 
 def test_report_tests_from_the_cutoff_and_falls_back_on_the_federal_holidays(spark, cases, out):
-    cli.main(["report", cases, out, "--cutoff", "2023-12-01"])
+    cli.main(["report", cases, out, "--cutoff", "2023-12-01", "--trees", "3"])
     holidays = spark.read.parquet(f"{out}/predictions").where("is_holiday = 1").collect()
     assert sorted(str(day.fecha) for day in holidays) == ["2023-12-25", "2024-01-01", "2024-02-05"]
     assert Path(out, "report.md").read_text().startswith("# Daily case forecast")

@@ -4,15 +4,19 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from blotter.models import mllib, sequence
+from blotter.models.mllib import Boosting
+from blotter.operators.series import STANDARD_FEATURES
 from blotter.operators.splits import VALIDATION, in_split
-from blotter.plans import sequences
+from blotter.plans import city_forecast, report, sequences
 from blotter.plans.cases import series_by
 from blotter.queries import forecasting, series, series_sql
 from blotter.sources.csv_files import read_csv
 from blotter.sources.schemas import BOROUGH, NEIGHBOURHOOD
-from blotter.sources.tables import load_cases
+from blotter.sources.tables import load_cases, load_table
 from tests.brute_force import HOLDOUT, apply_weight_rows, frame, lag_features, rmse, series_of, smallest_fit, sql_frame
 from tests.support import assert_rows
 
@@ -112,8 +116,40 @@ def test_selection_picks_the_best_candidate_and_forecasts_with_it(spark, data_di
 
     assert list(future.fecha) == list(pd.date_range(city.fecha.max(), periods=13)[1:])
     assert set(future.split_name) == {"future"} and future.loc[:, "total":"boosted"].isna().all(axis=None)
-    assert np.isfinite(future.prediction).all()
     assert spark.read.parquet(f"{out}/metrics").count() == 6
+    sizes = dict(spark.read.parquet(f"{out}/sizes").collect())
+    assert sizes["linear"] == 16 and 50 * 15 < sizes["forest"] <= 50 * 63 and 30 * 7 < sizes["boosted"] <= 30 * 15
+
+    # The saved model, fed with its own predictions one day at a time, gives the same twelve days.
+    saved, totals = mllib.load_model(f"{out}/model"), city.set_index("fecha").total.astype(float)
+    for day in future.fecha:
+        totals[day] = np.nan
+        features = lag_features(totals[-31:]).iloc[:, 1:].set_axis(STANDARD_FEATURES.names, axis=1)
+        totals[day] = saved.transform(spark.createDataFrame(pa.table(features))).first().prediction
+    np.testing.assert_allclose(future.prediction, totals[-12:], atol=1e-7)
+
+    outlooks = frame(city_forecast.issue_outlooks(load_cases(spark, data_dir), out), "origin", "step_no")
+    assert list(outlooks.origin) == list(test.fecha.repeat(12)) and set(outlooks.model_name) == {best}
+    next_days = outlooks[outlooks.step_no == 1].merge(past, on=["fecha", "total"])
+    assert len(next_days) > 0.9 * len(test)
+    np.testing.assert_allclose(next_days.prediction_x, next_days.prediction_y, atol=1e-6)
+    np.testing.assert_allclose(outlooks.prediction[-12:], future.prediction, atol=1e-6)
+    known = outlooks.dropna()
+    assert rmse(known.total - known.prediction) < rmse(known.total - totals[known.origin].to_numpy())
+
+
+def test_the_heat_map_of_each_month_beats_that_of_the_month_before(spark, data_dir, out):
+    cells = frame(forecasting.hotspot_forecast(spark, data_dir, out), "month_start", "lat_bin", "lon_bin")
+    months = pd.date_range("2024-01-01", "2025-02-01", freq="MS")
+    assert list(cells.month_start) == list(months.repeat(2_500)) and (cells.prediction >= 0).all()
+    sql = f"SELECT datediff('month', DATE '2023-12-01', fecha_hecho) AS k, lat_bin, lon_bin FROM {LOCATED} WHERE k >= 0"
+    counts = np.zeros((len(months), 50, 50))
+    np.add.at(counts, tuple(sql_frame(data_dir, sql).to_numpy().T), 1)
+    past, coming = cells[:-2_500], cells[-2_500:]
+    assert list(past.total) == list(counts[1:].ravel()) and coming.total.isna().all()
+    assert rmse(past.total - past.prediction) < min(rmse(np.diff(counts, axis=0)), past.total.std(ddof=0))
+    assert list(coming.sort_values("prediction", ascending=False, kind="stable").rank_no) == list(range(1, 2_501))
+    assert spark.read.parquet(f"{out}/next_month").where("lat_low < lat_high").count() == 2_500
 
 
 def test_the_trees_lean_on_the_planted_weekly_shape(spark, planted_dir):
@@ -130,8 +166,11 @@ def test_tree_features_are_ranked_by_both_measures(spark, small_dir):
         assert 0.9 < rows.importance.sum() <= 1 + 1e-9 if measure == "gain" else rows.importance.sum() > 100
 
 
-def test_report_predicts_the_test_days_and_twelve_more(spark, data_dir, city, out):
-    result = frame(forecasting.forecast_report(spark, data_dir, out), "fecha")
+def test_report_predicts_the_test_days_and_twelve_more(spark, data_dir, sample_dir, city, out):
+    cases, rules = load_cases(spark, data_dir), load_table(spark, data_dir, "holiday_rules")
+    # The tuned 800 trees take minutes on any register, so only one of the two gets them all.
+    options = {} if data_dir == sample_dir else {"trees": 20}
+    result = frame(report.write_report(cases, rules, out, **options), "fecha")
     test, future, columns = result[:-12], result[-12:], ["fecha", "split_name", "is_holiday", "total"]
     assert test[columns].values.tolist() == city[city.split_name == "test"][columns].values.tolist()
     assert_beats_baselines(city, test.prediction)
@@ -139,26 +178,22 @@ def test_report_predicts_the_test_days_and_twelve_more(spark, data_dir, city, ou
     assert set(future.split_name) == {"future"} and future[["total", "residual"]].isna().all(axis=None)
     assert list(future.fecha[future.is_holiday == 1]) == [pd.Timestamp("2025-02-10")]
 
-    report = Path(out, "report.md").read_text()
-    assert f"{rmse(test.residual):.4f}" in report and f"{future.prediction.iloc[-1]:.4f}" in report
+    written = Path(out, "report.md").read_text()
+    assert f"{rmse(test.residual):.4f}" in written and f"{future.prediction.iloc[-1]:.4f}" in written
     sizes = {"autocorrelation": 51, "partial_autocorrelation": 51, "residual_histogram": 50, "importances": 30}
     sizes |= dict.fromkeys(["series", "weekly_decomposition", "decomposition"], len(city) + 30)
     assert {name: spark.read.parquet(f"{out}/{name}").count() for name in sizes} == sizes
 
 
-def test_tuning_tries_a_hundred_settings_and_refits_the_best(spark, data_dir, city, out):
-    trials = frame(forecasting.boosted_tuning_trials(spark, data_dir, out), "trial_no")
-    assert list(trials.trial_no) == list(range(1, 101)) and trials.learning_rate.is_unique
-    assert trials.n_rounds.isin(range(100, 981, 20)).all() and trials.max_depth.between(3, 9).all()
-    assert trials.learning_rate.between(0.005, 0.3).all()
-    assert trials.row_sample.between(0.6, 1).all() and trials.column_sample.between(0.6, 1).all()
-    assert list(trials.index[trials.is_best]) == [trials.r2.idxmax()] and 0 < trials.r2.max() < 1
+def test_three_forecasters_are_compared_on_the_same_days(spark, data_dir, city, out):
+    cases, rules = load_cases(spark, data_dir), load_table(spark, data_dir, "holiday_rules")
+    settings = [Boosting(4, 3, 0.2), Boosting(12, 3, 0.2), Boosting(8, 4, 0.05)]
+    compared = city_forecast.compare_forecasters(cases, rules, out, settings=settings)
+    trials = frame(spark.read.parquet(f"{out}/trials"), "trial_no")
+    assert list(trials.n_rounds) == [4, 12, 8] and 0 < trials.r2.max() < 1
     assert spark.read.parquet(f"{out}/best_metrics").first().r2 == pytest.approx(trials.r2.max())
-    assert_beats_baselines(city, frame(spark.read.parquet(f"{out}/best_predictions"), "fecha").prediction)
-
 
-def test_three_forecasters_are_compared_on_the_same_days(spark, data_dir, city, out):
-    models = dict(iter(frame(forecasting.forecaster_comparison(spark, data_dir, out), "fecha").groupby("model_name")))
+    models = dict(iter(frame(compared, "fecha").groupby("model_name")))
     train, test = city[city.split_name == "train"], city[city.split_name == "test"]
     assert set(models) == {"boosted", "scaled", "sarima"}
     for days in models.values():
@@ -190,7 +225,7 @@ def test_sequence_forecaster_and_its_challenger_beat_the_baselines(spark, data_d
     assert read_csv(spark, f"{out}/comparison").count() == 2
 
 
-def test_early_stopping_keeps_the_best_epoch(spark, data_dir, out):
+def test_early_stopping_keeps_the_best_round(spark, data_dir, out):
     curve = frame(forecasting.early_stopped_training(spark, data_dir, out), "round_no")
     best = curve.val_mse.idxmin()
     assert list(curve.round_no) == list(range(1, min(100, best + 16) + 1))
@@ -202,6 +237,22 @@ def test_early_stopping_keeps_the_best_epoch(spark, data_dir, out):
     assert curve.val_mse[best] < rmse(saved.total - saved.inputs.str[-7]) ** 2
 
 
+def test_a_stopped_training_leaves_its_best_model_behind(spark, planted_dir, out, monkeypatch):
+    measured, measure = [], sequence.mean_losses
+
+    def stop_in_the_fourth_round(*arguments):
+        if len(measured) == 3:
+            raise KeyboardInterrupt
+        measured.append(measure(*arguments))
+        return measured[-1]
+
+    monkeypatch.setattr(sequence, "mean_losses", stop_in_the_fourth_round)
+    with pytest.raises(KeyboardInterrupt):
+        forecasting.early_stopped_training(spark, planted_dir, out)
+    best_round = 1 + np.argmin([losses.val_loss for losses in measured])
+    assert len(sequence.SequenceForecaster.load(spark, f"{out}/model").parts) == 1 + best_round
+
+
 def _with_borough_baselines(result: pd.DataFrame, data_dir: str) -> pd.DataFrame:
     parts = []
     for name, totals in series_of(data_dir, BOROUGH).items():
@@ -214,8 +265,12 @@ def _with_borough_baselines(result: pd.DataFrame, data_dir: str) -> pd.DataFrame
     return joined
 
 
-def test_pooled_model_beats_the_baselines(spark, data_dir):
-    days = _with_borough_baselines(frame(forecasting.pooled_scaled_forecast(spark, data_dir)), data_dir)
+def test_pooled_model_beats_the_baselines(spark, data_dir, out):
+    days = _with_borough_baselines(frame(forecasting.pooled_scaled_forecast(spark, data_dir, out)), data_dir)
+    metrics, errors = spark.read.parquet(f"{out}/metrics").first(), days.total - days.prediction
+    r2, mape = 1 - rmse(errors) ** 2 / days.total.var(ddof=0), 100 * (errors / days.total)[days.total > 0].abs().mean()
+    assert (metrics.mae, metrics.rmse) == pytest.approx((errors.abs().mean(), rmse(errors)))
+    assert (metrics.r2, metrics.mape) == pytest.approx((r2, mape))
     baselines = rmse(days.total - days.week_ago), rmse(days.total - days.train_mean)
     assert rmse(days.total - days.prediction) < min(baselines)
 
@@ -228,6 +283,7 @@ def test_seasonal_arima_beats_repeating_the_last_week(spark, data_dir, out):
     orders = frame(forecasting.seasonal_order_search(spark, data_dir), BOROUGH)
     assert list(orders[BOROUGH]) == sorted(set(days[BOROUGH]))
     assert orders.p.between(0, 3).all() and orders.q.between(0, 3).all() and np.isfinite(orders.aic).all()
+    assert (orders.n_unconverged == 0).all()
     assert orders.equals(frame(spark.read.parquet(f"{out}/orders"), BOROUGH))
 
 

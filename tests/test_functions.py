@@ -64,7 +64,7 @@ def test_a_cycle_ends_where_it_starts(evaluate):
 
 
 def test_the_hash_draw_is_fixed_by_seed_and_identity(evaluate):
-    assert evaluate(numeric.unit_hash("x", 42), "long", [7]) == [1409445407 / 2**32]
+    assert evaluate(numeric.unit_hash("x", 42), "long", [7]) == [1282935412 / 2**32]
 
 
 def test_argmax_takes_the_first_maximum(evaluate):

@@ -6,12 +6,15 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.errors import ReconciliationError
 from blotter.operators import records
 from blotter.plans import ingest, preparation
 from blotter.queries import loading, loading_sql
-from blotter.sources.csv_files import read_csv, read_records, write_csv
+from blotter.sources import csv_records
+from blotter.sources.csv_files import read_csv, read_large_csv, write_csv
+from blotter.sources.csv_records import read_records
 from blotter.sources.schemas import CASE_FILES
 from blotter.sources.tables import from_rows, load_cases, load_table, write_partitioned
 from tests.odd_tables import AWKWARD_NAMES, csv_field, csv_record
@@ -41,14 +44,14 @@ def test_quoted_line_breaks_survive_any_cut_into_blocks(spark, tmp_path, configu
     configure("spark.sql.files.maxPartitionBytes", block_bytes)
     notes = [*AWKWARD_NAMES, "a long\n" * 60, "carriage\r\nreturn"]
     lines = [record(number, note) for number, note in enumerate(notes)]
-    found = read_records(spark, export(tmp_path / "in", "one.csv", lines), len(CASE_FILES))
+    found = read_records(spark, export(tmp_path / "in", "one.csv", lines), len(CASE_FILES)).all()
     assert [text for (text,) in rows_of(found.orderBy("line_no").select("csv_text"))] == [HEADER, *lines]
 
 
 def test_the_end_of_one_record_never_starts_another(spark, tmp_path):
     note = "\n" + "," * 20
     lines = [record(number, note) for number in range(3)]
-    found = read_records(spark, export(tmp_path / "in", "one.csv", lines), len(CASE_FILES))
+    found = read_records(spark, export(tmp_path / "in", "one.csv", lines), len(CASE_FILES)).all()
     assert_rows(found.select("line_no", "csv_text"), list(zip([0, 1, 3, 5], [HEADER, *lines])))
 
 
@@ -57,7 +60,7 @@ def test_sound_files_of_random_punctuation_are_cut_as_they_were_written(spark, t
     rng = random.Random(11)
     fields = ["".join(rng.choices('",\na', k=rng.randrange(4))) for _ in range(9_000)]
     lines = [",".join(map(csv_field, fields[first : first + 3])) for first in range(0, len(fields), 3)]
-    found = read_records(spark, export(tmp_path / "in", "one.csv", lines), 3)
+    found = read_records(spark, export(tmp_path / "in", "one.csv", lines), 3).all()
     assert [text for (text,) in rows_of(found.orderBy("line_no").select("csv_text"))] == [HEADER, *lines]
 
 
@@ -83,6 +86,32 @@ def test_ingest_accounts_for_every_record_and_repeats_itself(spark, tmp_path, ou
     assert_rows(reasons, [("malformed", None), ("bad_values", "fecha_inicio")])
 
 
+def test_a_cut_off_quote_and_a_later_stray_one_swallow_no_sound_record(spark, tmp_path, out):
+    cut_off = record(1, "cut, off").partition(" off")[0]
+    stray_quote = record(4, "tubo de 5").replace("tubo de 5", 'tubo de 5"')
+    lines = [cut_off, record(2, "sound"), record(3, "sound"), stray_quote, record(5, "sound")]
+    stored = ingest.ingest_exports(spark, export(tmp_path / "in", "a.csv", lines), out)
+    assert_rows(stored.select("carpeta_id", "colonia_hecho"), [(2, "sound"), (3, "sound"), (5, "sound")])
+    assert_rows(spark.read.parquet(f"{out}/rejected").select("line_no", "csv_text"), [(1, cut_off), (4, stray_quote)])
+
+
+def test_lines_that_would_make_an_oversized_record_are_rejected_one_by_one(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 200)
+    folder = export(tmp_path / "in", "a.csv", [record(1, "two\nlines"), record(2, "a long\n" * 60)])
+    assert_rows(ingest.ingest_exports(spark, folder, out).select("carpeta_id"), [(1,)])
+    assert spark.read.parquet(f"{out}/rejected").count() == 61
+
+
+@pytest.mark.parametrize("note", ["plain, quoted", "two\r\n7,looks whole\nlines"])
+def test_one_large_file_is_converted_by_many_tasks(spark, tmp_path, configure, note):
+    configure("spark.sql.files.maxPartitionBytes", 2_048)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    (tmp_path / "one.csv").write_text("id,nota\n" + "".join(f"{number},{csv_field(note)}\n" for number in range(500)))
+    table = read_large_csv(spark, str(tmp_path / "one.csv"))
+    assert_rows(table, [(number, note) for number in range(500)])
+    assert table.select(F.spark_partition_id()).distinct().count() >= 4
+
+
 def test_ingest_fails_if_a_record_goes_missing(spark, tmp_path, out, monkeypatch):
     monkeypatch.setattr(records, "rejected_records", lambda found, width: found.limit(0))
     with pytest.raises(ReconciliationError):
@@ -149,4 +178,4 @@ def test_a_stored_data_set_describes_itself_and_encodes_new_cases_alike(spark, o
     assert manifest["rows", "read"] == cases.count() > manifest["rows", "kept"] == dataset.examples().count()
     assert manifest["split", "test"] == dataset.examples("test").count()
     assert "PartitionFilters: [isnotnull(split_name" in plan_of(dataset.examples("test"))
-    assert_rows(dataset.encode(cases), rows_of(dataset.examples().drop("split_name")))
+    assert_rows(dataset.encode(cases).where("NOT has_unseen").drop("has_unseen"), rows_of(dataset.examples().drop("split_name")))

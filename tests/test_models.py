@@ -4,19 +4,21 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from blotter.errors import NoTrainingDataError
-from blotter.models import descent, latent, mllib, per_series, pooled, training, tuning
+from blotter.models import arima, latent, mllib, per_series, perceptron, pooled, tuning
 from blotter.models.arima import Order, fit_arima
-from blotter.models.learners import Boosting
+from blotter.models.early_stopping import Losses, Schedule, train_in_rounds
+from blotter.models.mllib import Boosting
 from blotter.models.network import DenseNetwork
 from blotter.models.scoring import score_batches
-from blotter.models.seasonal import fit_seasonal_arima
-from blotter.models.training import Schedule, train_network
+from blotter.models.seasonal import ORDERS, fit_seasonal_arima
 from blotter.operators.outliers import flag_anomalies
 from blotter.operators.series import STANDARD_FEATURES, supervised_frame
 from blotter.operators.splits import VALIDATION, ordered_split, split_at_date
+from blotter.sources.schemas import NETWORK_WEIGHTS
 from blotter.sources.tables import from_rows
 from blotter.workspace import materialize
 from tests.brute_force import frame, rmse
@@ -42,32 +44,10 @@ def rings(spark):
     """Two classes that no straight line separates."""
     points = np.random.default_rng(3).normal(size=(3_000, 2))
     rows = [
-        ("validation" if number % 5 == 0 else "train", list(point), [float(point @ point > 1.4)])
+        ("validation" if number % 5 == 0 else "train", list(point), int(point @ point > 1.4))
         for number, point in enumerate(points)
     ]
-    return from_rows(spark, rows, "split_name string, features array<double>, target array<double>")
-
-
-def test_a_single_stump_makes_the_best_split():
-    inputs = np.column_stack([np.arange(64) % 2, np.arange(64)]).astype(float)
-    target = np.where(inputs[:, 1] < 16, 10.0, 2.0)
-    model = Boosting(n_rounds=1, max_depth=1, learning_rate=1, row_sample=1, column_sample=1)(inputs, target)
-    np.testing.assert_allclose(model.predict(inputs[[15, 16]]), [4 + 6 * 16 / 17, 4 - 2 * 48 / 49])
-    assert list(model.explain()["gain"]) == list(model.explain()["splits"]) == [0, 1]
-
-
-def test_boosting_learns_an_interaction_and_repeats_itself():
-    inputs = np.random.default_rng(4).uniform(-1, 1, (1_500, 3))
-    target = 5 * inputs[:, 0] * inputs[:, 1]
-    first, second = (Boosting(200, 4, 0.1)(inputs[:1_000], target[:1_000]) for _ in range(2))
-    assert rmse(first.predict(inputs[1_000:]) - target[1_000:]) < 0.25 * target.std()
-    assert first.explain()["gain"][2] < 0.1
-    assert (first.predict(inputs) == second.predict(inputs)).all()
-
-
-def test_boosting_predicts_a_constant_target_exactly():
-    model = Boosting(n_rounds=5)(np.zeros((3, 2)), np.full(3, 7.0))
-    assert list(model.predict(np.ones((2, 2)))) == [7, 7]
+    return from_rows(spark, rows, "split_name string, features array<double>, true_class int")
 
 
 def test_arima_without_terms_continues_the_differences():
@@ -103,19 +83,54 @@ def test_the_seasonal_forecast_sees_no_held_out_total(two_series):
     assert_rows(second, rows_of(first))
 
 
-def test_every_series_gets_every_trial_and_one_winner(two_series, out):
-    settings = [Boosting(n_rounds=1), Boosting(n_rounds=60, learning_rate=0.1), Boosting(n_rounds=3)]
-    days = ordered_split(two_series, KEYS)
-    trials = tuning.run_trials(days, KEYS, STANDARD_FEATURES, settings, out, score_on=VALIDATION)
-    expected = [(key, number, number == 2) for key in ("a", None) for number in (1, 2, 3)]
-    assert_rows(trials.select("key", "trial_no", "is_best"), expected)
-    assert tuning.best_settings(trials, settings) == settings[1]
-    assert tuning.draw_settings() == tuning.draw_settings() != tuning.draw_settings(seed=1)
+def test_the_order_search_picks_the_lowest_aic_of_converged_fits(two_series, monkeypatch):
+    chosen = fit_seasonal_arima(split_at_date(two_series.where("key = 'a'")), KEYS, []).first()
+    assert chosen.n_unconverged == 0 and chosen.n_candidates > 20
+
+    monkeypatch.setattr(arima, "MAX_STEPS", 10 * arima.MAX_STEPS)
+    monkeypatch.setattr(arima, "_TOLERANCE", arima._TOLERANCE / 10)
+    aics = {order: fit_arima(weekly_totals(400, 50, 1)[:365], np.empty((400, 0)), order).aic for order in ORDERS}
+    assert Order(*(chosen[name] for name in Order._fields)) == min(aics, key=aics.get)
+    assert chosen.aic == pytest.approx(min(aics.values()), abs=1e-3)
+
+
+def test_a_fit_that_runs_out_of_steps_does_not_compete(two_series, monkeypatch):
+    monkeypatch.setattr(arima, "MAX_STEPS", 1)
+    chosen = fit_seasonal_arima(split_at_date(two_series), KEYS, [], [Order(2, 2)]).first()
+    assert chosen.is_fallback and chosen.n_unconverged == 1
+
+
+def test_trials_that_share_a_fit_score_as_they_would_alone(two_series, out):
+    settings = [Boosting(1, 2, 0.3), Boosting(6, 2, 0.3), Boosting(2, 1), Boosting(4, 2, 0.3)]
+    days, features = materialize(ordered_split(supervised_frame(two_series, KEYS), KEYS)), STANDARD_FEATURES.names
+    trials, best = tuning.run_trials(days, features, "total", settings, out, score_on=VALIDATION)
+    assert_rows(trials.select("trial_no", "is_best"), [(number, number == 2) for number in (1, 2, 3, 4)])
+    assert best == settings[1]
+
+    alone = settings[3].fit(days.where("split_name = 'train'"), features, "total")
+    scored = frame(mllib.predict(alone, days.where("split_name = 'validation'")))
+    r2 = 1 - rmse(scored.total - scored.prediction) ** 2 / scored.total.var(ddof=0)
+    assert trials.where("trial_no = 4").first().r2 == pytest.approx(r2)
+
+
+def test_the_search_draws_a_hundred_different_settings_within_the_ranges():
+    settings = tuning.draw_settings()
+    assert len(set(settings)) == 100 and settings == tuning.draw_settings() != tuning.draw_settings(seed=1)
+    for setting in settings:
+        assert setting.n_rounds in range(100, 981, 20) and 3 <= setting.max_depth <= 9
+        assert 0.005 <= setting.learning_rate <= 0.3 and 0.6 <= min(setting.row_sample, setting.column_sample)
+
+
+def test_a_series_that_was_constant_in_training_is_forecast_as_that_constant(spark):
+    totals = {"busy": weekly_totals(400, 50, 1), "flat": [3] * 365 + [53] * 35}
+    days = split_at_date(supervised_frame(daily_series(spark, totals, START), KEYS))
+    predicted = pooled.scaled_forecast(days, KEYS, STANDARD_FEATURES)
+    assert_rows(predicted.where("key = 'flat'").select("prediction"), [(3.0,)] * 35)
 
 
 def test_a_reloaded_model_forecasts_its_first_step_as_it_scores_that_day(two_series, out):
     days = materialize(supervised_frame(two_series, KEYS))
-    fitted = mllib.fit_regressor(days, STANDARD_FEATURES.names, "total", "boosted_tuned", maxIter=3)
+    fitted = Boosting(n_rounds=3).fit(days, STANDARD_FEATURES.names, "total")
     mllib.save_model(fitted, out)
     last_day = START + dt.timedelta(399)
     history = two_series.where(F.col("fecha") < last_day)
@@ -131,50 +146,46 @@ def test_a_classifier_that_never_saw_a_positive_predicts_none(spark, kind):
     assert_rows(scored.select("probability", "prediction"), [(0.0, 0)] * 2)
 
 
-@pytest.mark.parametrize(("objective", "n_targets"), [(descent.squared_error, 3), (descent.cross_entropy, 1)])
-def test_gradients_match_finite_differences(objective, n_targets):
-    random = np.random.default_rng(7)
-    rows = np.hstack([random.normal(size=(9, 4)), random.integers(3, size=(9, n_targets))])
-    shape = DenseNetwork.random([4, 5, 4, 3], seed=1)
-    parameters = random.normal(size=shape.n_parameters) / 2
-
-    def loss(shift: np.ndarray) -> float:
-        return descent.total_loss(shape.with_parameters(parameters + shift), rows, objective)
-
-    expected = [(loss(shift) - loss(-shift)) / 2e-6 for shift in 1e-6 * np.eye(len(parameters))]
-    found = descent.gradient(shape.with_parameters(parameters), rows, objective)
-    np.testing.assert_allclose(found, expected, atol=1e-6)
+@pytest.mark.parametrize(("min_gain", "n_rounds", "bests"), [(0.0, 7, [0, 1, 3, 4]), (0.1, 4, [0, 1, 3])])
+def test_training_stops_after_its_patience_and_keeps_the_best_round(min_gain, n_rounds, bests):
+    rounds = [(number, Losses(0.0, loss)) for number, loss in enumerate([9, 5, 5, 4.9, 4.8, 6, 4.8, 1])]
+    saved = []
+    training = train_in_rounds(rounds, Schedule(patience=2, min_gain=min_gain), saved.append)
+    assert (len(training.history), saved, training.model) == (n_rounds, bests, bests[-1])
 
 
-def test_shards_learn_together_and_survive_the_loss_of_their_cache(spark, rings, monkeypatch):
-    monkeypatch.setattr(training, "MAX_SHARD_ROWS", 600)
-    start, schedule = DenseNetwork.random([2, 16, 2], seed=1), Schedule(6, learning_rate=0.03, batch_size=16)
-    undisturbed = train_network(rings, start, descent.cross_entropy, schedule)
-    rows = frame(rings.where("split_name = 'validation'"))
-    assert (undisturbed.network(np.stack(rows.features)).argmax(axis=1) == np.concatenate(rows.target)).mean() > 0.9
+def test_the_perceptron_learns_alike_on_any_partitioning_and_scores_as_mllib_does(rings, configure):
+    trainings = []
+    for partitions in (1, 4):
+        configure("spark.sql.shuffle.partitions", partitions)
+        trainings.append(perceptron.train_perceptron(rings, [2, 16, 2], Schedule(max_rounds=6)))
+    one, four = (training.history[-1].val_loss for training in trainings)
+    assert one < 0.3 and four == pytest.approx(one, abs=0.05)
 
-    monkeypatch.setattr(training, "FAN_IN", 2)
-    disturbed = train_network(rings, start, descent.cross_entropy, schedule, lambda *_: spark.catalog.clearCache())
-    np.testing.assert_allclose(disturbed.history, undisturbed.history, rtol=1e-4)
+    model = trainings[0].model
+    rows = rings.withColumn("batched", perceptron.class_probabilities(model, "features"))
+    scored = model.transform(rows.withColumn("features", array_to_vector("features")))
+    both = frame(scored.select("batched", vector_to_array("probability").alias("single"), "true_class"))
+    np.testing.assert_allclose(np.stack(both.batched), np.stack(both.single), atol=1e-9)
+    assert (np.stack(both.batched).argmax(axis=1) == both.true_class).mean() > 0.9
 
 
 def test_learning_from_nothing_is_an_error(rings):
-    held_out = rings.where("split_name = 'validation'")
     with pytest.raises(NoTrainingDataError):
-        train_network(held_out, DenseNetwork.random([2, 2], seed=1), descent.cross_entropy, Schedule())
+        perceptron.train_perceptron(rings.where("split_name = 'validation'"), [2, 2], Schedule())
     with pytest.raises(NoTrainingDataError):
         latent.fit_principal_components(rings.limit(0), 1)
 
 
 def test_a_stored_network_comes_back_unchanged(spark, out):
-    network = DenseNetwork.random([3, 4, 2], seed=2)
+    network = DenseNetwork(tuple(np.random.default_rng(2).normal(size=shape) for shape in [(4, 4), (5, 2)]))
     assert network.save(spark, out, "tiny").count() == network.n_parameters == 26
     assert (DenseNetwork.load(spark, out).parameters() == network.parameters()).all()
 
 
-def test_a_network_too_large_for_every_task_is_refused():
+def test_a_network_too_large_for_every_task_is_refused(spark):
     with pytest.raises(ValueError, match="too large"):
-        DenseNetwork.random([3_000, 3_000], seed=1)
+        DenseNetwork.from_table(from_rows(spark, [(1, "wide", 1, 2_999, 2_999, 0.5)], NETWORK_WEIGHTS))
 
 
 def test_an_outside_model_gets_tensors_of_its_own_shape(spark):

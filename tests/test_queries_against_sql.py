@@ -90,6 +90,7 @@ STATED_RESULTS = {
     evaluation.ensemble_forecast_errors: evaluation_sql.ENSEMBLE_FORECAST_ERRORS,
     experiments.run_store_upsert: experiments_sql.RUN_STORE_UPSERT,
     experiments.model_leaderboard: experiments_sql.MODEL_LEADERBOARD,
+    experiments.task_comparison_tables: experiments_sql.TASK_COMPARISON_TABLES,
     experiments.best_model_per_task: experiments_sql.BEST_MODEL_PER_TASK,
     experiments.challenger_comparison: experiments_sql.CHALLENGER_COMPARISON,
     experiments.training_curve_summary: experiments_sql.TRAINING_CURVE_SUMMARY,

@@ -1,22 +1,23 @@
 """Stores that are changed in place: batches in any order, repeated batches, and stops at the worst moments."""
 
 import datetime as dt
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators import lookup
 from blotter.operators.runs import run_overview
 from blotter.operators.splits import in_time_slices
-from blotter.plans import revisions
 from blotter.plans.revisions import CaseStore, DailyCountStore
 from blotter.queries import experiments_sql, loading_sql
-from blotter.sources import files
-from blotter.sources.partitioned import PartitionedTable
+from blotter.sources import batched
 from blotter.sources.run_store import RunStore, load_runs, log_run
 from blotter.sources.schemas import CASE_FILES, TABLES
-from blotter.sources.tables import from_rows, load_cases, load_table
-from tests.support import assert_matches_sql, assert_rows
+from blotter.sources.tables import from_rows, load_cases, load_table, write_table
+from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of
 
 
 class Stop(Exception):
@@ -63,37 +64,71 @@ def assert_batch_is_applied(store: CaseStore) -> None:
     assert_rows(store.read().select("carpeta_id", "anio_parte"), expected)
 
 
-def test_a_merge_leaves_other_years_untouched(store, batch, out):
-    untouched = Path(out, "current", "anio_parte=2022")
-    before = {file: file.stat().st_mtime_ns for file in untouched.iterdir()}
-    store.merge(batch)
-    assert_batch_is_applied(store)
-    assert {file: file.stat().st_mtime_ns for file in untouched.iterdir()} == before
-    assert not list(Path(out, "current").glob("_staging*"))
+def data_files(folder: str) -> dict[Path, tuple[int, int]]:
+    """The rows and the time of last change of every data file."""
+    return {file: (pq.read_metadata(file).num_rows, file.stat().st_mtime_ns) for file in Path(folder).rglob("*.parquet")}
 
 
-@pytest.mark.parametrize(
-    ("owner", "step"), [(files, "write_text"), (PartitionedTable, "_publish"), (revisions._Ledger, "record")]
-)
-def test_a_stopped_merge_can_be_run_again(store, batch, monkeypatch, owner, step):
+def stop_before_marking(df, path, partition_by):
+    """Leaves what a job does that is killed after its files are in place and before they are marked complete."""
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
+    raise Stop
+
+
+def test_a_batch_that_touches_every_year_writes_only_its_own_rows(spark, store, out):
+    before = data_files(out)
+    store.merge(changes(spark, (1, 2023, False), (3, 2021, False), (4, 2022, True), (5, None, False)))
+    after = data_files(out)
+    assert before.items() <= after.items() and sum(after[file][0] for file in after.keys() - before.keys()) == 4
+    assert any(file.parent.name == "anio_parte=2023" for file in after)
+    assert_rows(store.read().select("carpeta_id", "anio_parte"), [(1, 2023), (2, 2020), (3, 2021), (5, None)])
+
+
+@pytest.mark.parametrize("failure", [stop, stop_before_marking])
+def test_a_stopped_merge_or_compaction_is_invisible_and_can_be_run_again(store, batch, monkeypatch, failure):
+    for change in (partial(store.merge, batch), store.compact):
+        before = rows_of(store.read())
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(batched, "write_table", failure)
+            change()
+        assert_rows(store.read(), before)
+        change()
+        assert_batch_is_applied(store)
+    assert "Join" not in plan_of(store.read())
+
+
+def test_counts_catch_up_with_placements_that_were_recorded_before_a_stop(spark, odd_dir, out, monkeypatch):
+    count_store, revisions = DailyCountStore(spark, out), load_table(spark, odd_dir, "case_revisions")
+    count_store.create(load_cases(spark, odd_dir))
+    before = data_files(out)
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(owner, step, stop)
-        store.merge(batch)
-    store.merge(batch)
-    assert_batch_is_applied(store)
+        patch.setattr(DailyCountStore, "_count_new_moves", stop)
+        count_store.refresh(revisions)
+    assert count_store.read().where("n_before != n_after").isEmpty()
+    count_store.refresh(revisions)
+    assert_matches_sql(count_store.read(), odd_dir, loading_sql.REFRESH_DAILY_COUNTS)
+    assert before.items() <= data_files(out).items()
 
 
-def test_a_year_that_was_lost_in_mid_swap_is_restored(store, batch, out, monkeypatch):
-    def lose_year_and_stop(table, **_pending):
-        table.read().drop("anio_parte").limit(0).write.parquet(f"{out}/current/anio_parte=2020", mode="overwrite")
-        raise Stop
+def test_a_reader_keeps_its_table_while_a_new_one_is_published(spark, out):
+    earlier_run, table = (batched.BatchedTable(spark, out, spark.range(0).schema) for _ in range(2))
+    earlier_run.overwrite(spark.range(1))
+    for size in (2, 3, 4):
+        reader = table.read()
+        table.overwrite(spark.range(size))
+        assert (reader.count(), table.read().count()) == (size - 1, size)
+    assert sorted(folder.name for folder in Path(out, "snapshots").iterdir()) == ["batch=1", "batch=3", "batch=4"]
 
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(PartitionedTable, "_publish", lose_year_and_stop)
-        store.merge(batch)
-    assert store.read().where("carpeta_id = 2").isEmpty()
-    store.merge(batch)
-    assert_batch_is_applied(store)
+
+def test_a_lookup_pushes_a_few_ranges_that_cover_its_ids_into_the_scan(spark, out):
+    stored = write_table(lookup.laid_out_by(spark.range(-50_000, 50_000), "id"), out)
+    wanted = [-(2**63), -49_000, *range(100, 200), *range(20_000, 24_000, 100), 2**63 - 1]
+    for ids in (wanted, wanted[1:-1], []):
+        found = lookup.rows_with_ids(stored, from_rows(spark, [(value,) for value in ids], "id long"), "id")
+        assert_rows(found, [(value,) for value in ids if abs(value) < 50_000])
+    nearby = stored.where(lookup.covering_ranges(stored.where(F.col("id").isin(wanted)), "id"))
+    assert nearby.count() < 4_200 and "GreaterThanOrEqual(id,100)" in plan_of(nearby)
 
 
 def test_late_and_repeated_revisions_change_nothing(spark, odd_dir, out):
@@ -104,7 +139,10 @@ def test_late_and_repeated_revisions_change_nothing(spark, odd_dir, out):
     count_store.create(cases)
     for part in (newer, older, newer):
         case_store.merge(part)
-        count_store.refresh(cases, part)
+        count_store.refresh(part)
+        if part is newer:
+            case_store.compact()
+            count_store.compact()
     assert_matches_sql(case_store.read(), odd_dir, loading_sql.MERGE_CASE_REVISIONS)
     assert_matches_sql(count_store.read(), odd_dir, loading_sql.REFRESH_DAILY_COUNTS)
 
@@ -112,10 +150,12 @@ def test_late_and_repeated_revisions_change_nothing(spark, odd_dir, out):
 def test_runs_may_be_logged_in_any_order_and_again(spark, odd_dir, out):
     runs = load_table(spark, odd_dir, "model_runs")
     older, newer = in_time_slices(runs, "finished_at")
-    run_store = RunStore(spark, out, buckets=3)
+    run_store = RunStore(spark, out)
     assert run_store.load().isEmpty()
     for part in (newer, older, runs.where(F.col("study_id") == 7), runs.limit(0)):
         run_store.log(part)
+        if part is newer:
+            run_store.compact()
     assert_matches_sql(run_overview(run_store.load()), odd_dir, experiments_sql.RUN_STORE_UPSERT)
     assert_rows(run_store.load(["gru", "absent"]).select("model_name").distinct(), [("gru",)])
 

@@ -3,20 +3,32 @@
 import datetime as dt
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from blotter.queries import live_sql
+from blotter.queries import live, live_sql
+from blotter.queries.shared_sql import USABLE
 from blotter.sources.schemas import CASE_FILES
 from blotter.sources.tables import load_cases, read_parquet
-from blotter.streaming import jobs
+from blotter.streaming import jobs, suggestions
 from blotter.streaming.arrivals import start_job, stream_cases
+from tests.brute_force import frame, sql_frame
 from tests.support import assert_matches_sql, assert_rows
 
 
+def start_and_stop_after_second_write(stream, mode, sink, *rest):
+    def write_then_stop(batch, batch_id):
+        sink(batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped before the batch was committed")
+
+    return start_job(stream, mode, write_then_stop, *rest)
+
+
 @pytest.mark.parametrize(
     ("job_type", "sql"),
     [
@@ -31,24 +43,38 @@ def test_a_batch_that_is_replayed_after_a_stop_counts_once(spark, odd_dir, out,
     def run():
         job = job_type(spark, out)
         if job_type is jobs.AnomalyAlerts:
-            job.learn_fences(load_cases(spark, odd_dir))
+            job.learn(load_cases(spark, odd_dir))
         job.start(stream_cases(spark, f"{odd_dir}/case_files.parquet", files_per_batch=1)).awaitTermination()
         return job.read()
 
-    def start_and_stop_after_second_write(stream, mode, sink, *rest):
-        def write_then_stop(batch, batch_id):
-            sink(batch, batch_id)
-            if batch_id == 1:
-                raise RuntimeError("stopped before the batch was committed")
-
-        return start_job(stream, mode, write_then_stop, *rest)
-
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
         patch.setattr(jobs, "start_job", start_and_stop_after_second_write)
         run()
     assert_matches_sql(run().drop("raised_in_batch"), odd_dir, sql)
 
 
+def test_each_arriving_case_gets_one_suggestion_across_a_stop(spark, planted_dir, out, monkeypatch):
+    job = suggestions.OffenceSuggestions(spark, out)
+    job.learn(load_cases(spark, planted_dir))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
+        patch.setattr(suggestions, "start_job", start_and_stop_after_second_write)
+        job.start(stream_cases(spark, f"{planted_dir}/case_intake.parquet", files_per_batch=1)).awaitTermination()
+    monkeypatch.delattr(suggestions, "prepare_dataset")
+    result = frame(live.stream_offence_scoring(spark, planted_dir, out), "carpeta_id")
+
+    is_usable = "coalesce(fecha_hecho IS NOT NULL AND isfinite(latitud + longitud), false) AS is_usable"
+    cases = sql_frame(planted_dir, f"SELECT DISTINCT *, {is_usable} FROM case_intake ORDER BY carpeta_id")
+    assert result.carpeta_id.equals(cases.carpeta_id) and result.is_scored.equals(cases.is_usable)
+    assert result[~result.is_scored].loc[:, "has_unseen":].isna().all(axis=None)
+    scored, usable = result[result.is_scored], cases[cases.is_usable]
+    assert list(scored.has_unseen) == list(usable.fiscalia == "a new office")
+    probabilities = np.stack(scored.probabilities)
+    names = sql_frame(planted_dir, f"SELECT DISTINCT coalesce(delito, 'UNKNOWN') AS name FROM {USABLE} ORDER BY 1").name
+    np.testing.assert_allclose(probabilities @ np.ones(len(names)), 1)
+    assert list(scored.predicted_offence) == list(names[probabilities.argmax(axis=1)])
+    assert (scored.predicted_offence == usable.delito).mean() > 1.5 * usable.delito.value_counts(normalize=True).max()
+
+
 def deliver(folder: Path, days: list[dt.date]) -> None:
     """Add a file with one case of the same borough per entry of `days`."""
     cases = [{"carpeta_id": 1, "alcaldia_catalogo": "north", "fecha_inicio": day} for day in days]
@@ -61,7 +87,7 @@ def test_an_alert_is_raised_once_and_then_kept_current(spark, tmp_path, out):
     arrivals.mkdir()
     deliver(arrivals, [dt.date(2023, 1, day) for day in range(1, 9)] * 2)
     job = jobs.AnomalyAlerts(spark, out)
-    job.learn_fences(read_parquet(spark, str(arrivals), CASE_FILES))
+    job.learn(read_parquet(spark, str(arrivals), CASE_FILES))
 
     for new_cases, expected in [(2, []), (1, [("north", today, 3, 2.0, 1)]), (4, [("north", today, 7, 2.0, 1)])]:
         deliver(arrivals, [today] * new_cases)

@@ -138,9 +138,10 @@ def test_a_scaler_applies_its_own_statistics_unclipped_and_can_be_undone(spark,
 
 def test_groups_are_scaled_apart_and_constant_ones_become_zero(spark):
     train = from_rows(spark, [(None, 2), (None, 6), ("flat", 0.1), ("flat", 0.1)], "key string, x double")
-    rows = from_rows(spark, [(None, 3), ("flat", 0.1), ("unseen", 1)], train.schema)
-    scaled = scaling.scale(rows, scaling.fit_scaler(train, ["x"], "range", ["key"]), ["key"])
-    assert_rows(scaled, [(None, 0.25), ("flat", 0), ("unseen", None)])
+    rows = from_rows(spark, [(None, 3), ("flat", 0.1), ("flat", 53), ("unseen", 1)], train.schema)
+    scaler = scaling.fit_scaler(train, ["x"], "range", ["key"])
+    assert_rows(scaling.scale(rows, scaler, ["key"]), [(None, 0.25), ("flat", 0), ("flat", 0), ("unseen", None)])
+    assert_rows(scaling.unscale(rows.where("key = 'flat'"), scaler, "x", "x", ["key"]), [("flat", 0.1)] * 2)
 
 
 def test_labels_are_coded_in_sort_order_and_decoded_again(spark):
