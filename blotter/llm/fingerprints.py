@@ -49,7 +49,8 @@ def embed(texts: pa.Array, seed: int) -> tuple[np.ndarray, np.ndarray]:
     while len(rows):
         finest = int(levels[rows].min())
         stop = ((step >> finest) + 1) << finest
-        walker.advance(positions.reshape(-1), step, stop)
+        # What a walk writes in a step is the character under it before that step's move.
+        walker.advance(positions.reshape(-1), max(step - 1, 0), stop - 1)
         step = stop
         due = (step % (1 << levels[rows]) == 0) & (step <= n_steps[rows])
         samples[rows[due], :, (step >> levels[rows[due]]) - 1] = symbols[positions[due]]
