@@ -59,7 +59,8 @@ class Reading:
             hashes = hashes * MULTIPLIER + np.roll(points, -place)
         n_grams = np.maximum(np.diff(edges) - _GRAM + 1, 0)
         grams = pa.array(hashes[spans(edges[:-1], n_grams)])
-        return cls(np.append(coded.indices.to_numpy(), np.int32(len(words) - 1)), offsets, words, grams, offsets_of(n_grams))
+        tokens = np.append(coded.indices.to_numpy(), np.int32(len(words) - 1))
+        return cls(tokens, offsets, words, grams, offsets_of(n_grams))
 
     def n_windows(self) -> np.ndarray:
         """How many windows cover each text; an empty text has one."""

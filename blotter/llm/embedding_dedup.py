@@ -54,7 +54,7 @@ def _unit_vectors(contents: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
 class CosineMatcher(Matcher):
     """The settings of the search: `tables` of `hashes` each, and the `probes` buckets per table that a vector visits.
 
-    At the defaults a table has 2**28 buckets or more per label, and over 99.9% of the pairs right at the threshold meet.
+    At the defaults a table has 2**28 buckets or more per label, and over 99.9% of the pairs at the threshold meet.
     """
 
     threshold: float = 0.98

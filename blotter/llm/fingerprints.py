@@ -30,7 +30,7 @@ _SYMBOLS = 256
 _WIDTH = 1 + WALKS * SAMPLES
 
 # The digits of a fingerprint. The first stands for a sample past the end of the text.
-_DIGITS = np.frombuffer(("." + string.digits + string.ascii_uppercase + "_" + string.ascii_lowercase).encode(), np.uint8)
+_DIGITS = np.frombuffer(f".{string.digits}{string.ascii_uppercase}_{string.ascii_lowercase}".encode(), np.uint8)
 
 # Below this many texts, the overhead of NumPy calls costs more than taking the same steps in plain Python.
 _FEWEST_VECTORISED = 8
@@ -185,7 +185,7 @@ class EditMatcher(Matcher):
 
     def __post_init__(self) -> None:
         if not (0 < self.max_edit_share <= 0.2 and self.bands > 0 and 0 < self.band_samples <= SAMPLES):
-            raise ValueError(f"The share of edits must be above 0 and at most 0.2, and a band has 1 to {SAMPLES} samples.")
+            raise ValueError(f"The share of edits must be above 0 and up to 0.2; a band has 1 to {SAMPLES} samples.")
 
     def buckets(self, contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lengths, growth = pc.utf8_length(contents).to_numpy(), 1 / (1 - self.max_edit_share)

@@ -15,7 +15,7 @@ def random_weights(rng: np.random.Generator, scale: float, *shape: int) -> np.nd
 
 
 def new_layer(rng: np.random.Generator, name: str, n_inputs: int, width: int, memory: float) -> Weights:
-    """The weights of the update gate, reset gate and candidate. Update biases from 0 to `memory` vary the units' pace."""
+    """The weights of the update gate, reset gate and candidate. Update biases up to `memory` vary the units' pace."""
     bias = np.zeros((3, 1, width), np.float32)
     bias[0] = np.linspace(0, memory, width)
     return {
@@ -33,7 +33,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 class GruPass:
     """One run of a layer over `inputs`, by step, sequence and feature, which leaves the `states` after each step.
 
-    The run starts from `state`, by default zeros. Where `continues` is 0, a sequence forgets its state before that step.
+    The run starts from `state`, by default zeros. Where `continues` is 0, a sequence first forgets its state.
     """
 
     def __init__(

@@ -57,7 +57,8 @@ class JaccardMatcher(Matcher):
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and self.shingle_words > 0 and 0 < self.band_values < 8 and 0 < self.bands < 256):
+        fits_keys = 0 < self.band_values < 8 and 0 < self.bands < 256
+        if not (0 < self.threshold < 1 and self.shingle_words > 0 and fits_keys):
             raise ValueError("The join needs a threshold between 0 and 1, and up to 255 bands of up to 7 values.")
 
     def buckets(self, contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -148,7 +148,8 @@ def _candidates(matcher: Matcher, rows: pa.RecordBatch, tiles: np.ndarray) -> It
     n_partners = np.select([side == 0, side < 0], [tile_end - numbers - 1, across])
     for some in portions(n_partners, _PAIRS_AT_ONCE):
         counts = n_partners[some]
-        left, right = _first_meetings(tables, bucket, numbers[some].repeat(counts), spans(tile_end[some] - counts, counts))
+        pairs = numbers[some].repeat(counts), spans(tile_end[some] - counts, counts)
+        left, right = _first_meetings(tables, bucket, *pairs)
         passed = passes(left, right)
         yield left[passed], right[passed]
 

@@ -87,7 +87,8 @@ def fit_language_model(docs: DataFrame, text: str = "text", training: Training =
         return [binary_array(*_close_documents(_look_up(words, own_words)[1], offsets))]
 
     encoded = map_column(docs, whole_text(text), encode, "slots binary", [])
-    weights = _train_network(encoded, initial_weights(masses, training.embedding_size, training.width, training.seed), training)
+    untrained = initial_weights(masses, training.embedding_size, training.width, training.seed)
+    weights = _train_network(encoded, untrained, training)
     sizes = n_documents, int(totals.sum()), int(n_words.sum())
     return LanguageModel(counts, frequent, frequent_counts, *sizes, masses, weights)
 
@@ -145,7 +146,8 @@ def score_documents(
     rows stay repeated.
     """
     frequent, weights, n_documents = model.frequent, model.weights, model.n_documents
-    log_counts, log_masses = np.append(np.log10(model.frequent_counts + SMOOTHING), 0), np.log10(model.slot_masses + 1e-300)
+    log_counts = np.append(np.log10(model.frequent_counts + SMOOTHING), 0)
+    log_masses = np.log10(np.maximum(model.slot_masses, SMOOTHING))
 
     def read(texts: pa.Array) -> list:
         words, offsets = split_words(pc.ascii_lower(texts))

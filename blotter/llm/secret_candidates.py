@@ -12,14 +12,14 @@ import ahocorasick
 
 # The shapes of candidates, the most specific first; the group is the candidate. They are valid for both re and RE2.
 RULES = {
-    "private_key": r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\\ \t\r\n]+-----END [A-Z ]{0,20}PRIVATE KEY-----)",
+    "private_key": r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w\s+/=\\]+-----END [A-Z ]{0,20}PRIVATE KEY-----)",
     "url_password": r"://[^\s:/@]{1,64}:([^\s/@]{4,256})@",
     "assignment": r"""[A-Za-z_]["']? {0,3}(?:=>|:=|=|:) {0,3}["']?([^\s"'`,;=/][^\s"'`,;]{5,})""",
     "token": r"([A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9_-]{10,})*={0,2})",
 }
 
 # How the credentials of well-known services begin.
-ISSUER_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk-", "sk_live_", "eyJ")
+ISSUER_PREFIXES = tuple("AKIA ASIA AIza ghp_ gho_ github_pat_ glpat- xoxb- xoxp- sk- sk_live_ eyJ".split())
 
 # Words that introduce a credential, words that introduce a harmless random string, and folders of sample code.
 SECRET_WORDS = ("password", "passwd", "pwd", "secret", "token", "key", "apikey", "auth", "bearer", "credential")

@@ -44,7 +44,8 @@ class _Lines:
     def secret(self) -> str:
         choice = self.rng.choice
         prefix, pem = choice(ISSUER_PREFIXES), choice(("", "RSA ", "EC ", "OPENSSH ")) + "PRIVATE KEY-----"
-        issued = self._random(string.ascii_uppercase + "234567", 16, 16) if prefix.isupper() else self._random(_ALPHANUMERIC, 24, 80)
+        shape = (string.ascii_uppercase + "234567", 16, 16) if prefix.isupper() else (_ALPHANUMERIC, 24, 80)
+        issued = self._random(*shape)
         alphabet = choice((_HEX, _HEX, _ALPHANUMERIC, _ALPHANUMERIC + "+_-", _ALPHANUMERIC + "!#$%&*"))
         lines = {
             self._assigned(SECRET_WORDS, self._random(alphabet, 8, 24)): 4,
@@ -60,12 +61,14 @@ class _Lines:
     def false_alarm(self) -> str:
         choice, name = self.rng.choice, "_".join([*self.words(1, 2), self.rng.choice(SECRET_WORDS)])
         masked = choice("x*0") * self.rng.randint(6, 40)
-        placeholder = choice((name, f"<{name}>", "${" + name.upper() + "}", f"settings.{name}", masked, "".join(self.words(1, 2))))
+        references = (name, f"<{name}>", "${" + name.upper() + "}", f"settings.{name}")
+        placeholder = choice((*references, masked, "".join(self.words(1, 2))))
+        setting = choice(("_".join(self.words(1, 3)), self._random(string.digits + ".", 6, 14)))
         identifier = choice((self._random(_HEX, 12, 64), str(uuid.UUID(int=self.rng.getrandbits(128)))))
         lines = {
             self._assigned(SECRET_WORDS, placeholder): 4,
             self._assigned(HARMLESS_WORDS, identifier): 3,
-            self._assigned(COMMON_WORDS, choice(("_".join(self.words(1, 3)), self._random(string.digits + ".", 6, 14)))): 2,
+            self._assigned(COMMON_WORDS, setting): 2,
             f"{choice((*HARMLESS_WORDS, *self.words(4, 4)))} {identifier}": 2,
             choice(("", "", "", "_", "-", "/")).join(self.words(3, 6)): 5,
             "".join(self.words(3, 4)).capitalize(): 1,
@@ -89,4 +92,5 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str], n_lines: in
         found = candidates_in(text.upper() if lines.rng.random() < 0.15 else text)
         if len(found) == 1:
             rows.append((found[0].rule, found[0].value, path, found[0].before, found[0].after, is_secret))
-    return from_rows(spark, rows, "rule string, value string, path string, before string, after string, is_secret boolean")
+    schema = "rule string, value string, path string, before string, after string, is_secret boolean"
+    return from_rows(spark, rows, schema)

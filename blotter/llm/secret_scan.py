@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.errors import NoTrainingDataError
-from blotter.functions.columns import column, struct_of
+from blotter.functions.columns import struct_of
 from blotter.llm.batches import carried_columns, map_batches, text_slices, whole_text
 from blotter.llm.linking import digest_of
 from blotter.llm.secret_candidates import RULES, Featuriser, candidates_in
@@ -35,7 +35,8 @@ class SecretFilter:
 
     def judge(self, candidates: DataFrame) -> DataFrame:
         """Add `score` and `is_secret` to a table with the columns of `DESCRIPTION`."""
-        voted = self.forest.transform(candidates.select(struct_of(candidates.columns).alias("row"), _features(self.featuriser)))
+        described = candidates.select(struct_of(candidates.columns).alias("row"), _features(self.featuriser))
+        voted = self.forest.transform(described)
         scored = voted.select("row", vector_to_array("probability")[1].alias("score"))
         kept = [F.col("row")[name].alias(name) for name in carried_columns(candidates, None, ["score", "is_secret"])]
         return scored.select(*kept, "score", (F.col("score") >= self.threshold).alias("is_secret"))
@@ -43,7 +44,8 @@ class SecretFilter:
 
 def corpus_dictionary(docs: DataFrame, text: str = "text", size: int = 50_000) -> list[str]:
     """The `size` commonest words of four or more letters a to z that occur repeatedly, counted over all documents."""
-    return commonest_words(count_words(docs, text).where("count > 2 AND word RLIKE '^[a-z]{4,16}$'"), size)[0].to_pylist()
+    words, _ = commonest_words(count_words(docs, text).where("count > 2 AND word RLIKE '^[a-z]{4,16}$'"), size)
+    return words.to_pylist()
 
 
 def fit_filter(
@@ -68,7 +70,8 @@ def _features(featuriser: Featuriser) -> Column:
         rows = [list(map(float, featuriser(**candidate))) for candidate in candidates.to_pylist()]
         return pa.array(rows, pa.list_(pa.float64()))
 
-    return array_to_vector(describe(F.struct(*[whole_text(name).alias(name) for name in DESCRIPTION]))).alias("features")
+    description = F.struct(*[whole_text(name).alias(name) for name in DESCRIPTION])
+    return array_to_vector(describe(description)).alias("features")
 
 
 def _find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -76,7 +79,8 @@ def _find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     any_rule = "|".join(RULES.values())
     for batch in batches:
         for part in text_slices(batch.filter(pc.match_substring_regex(batch["text"], any_rule))):
-            found = [(row, *match) for row, text in enumerate(part["text"].to_pylist()) for match in candidates_in(text)]
+            texts = enumerate(part["text"].to_pylist())
+            found = [(row, *candidate) for row, text in texts for candidate in candidates_in(text)]
             if found:
                 rows, *columns = map(list, zip(*found))
                 yield [part["origin"].take(rows), *columns]

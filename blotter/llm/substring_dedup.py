@@ -94,7 +94,8 @@ def _first_windows(texts: DataFrame, candidates: DataFrame, length: int) -> Data
     pieces = map_batches(sources, partial(_read_segments, length=length), piece_columns)
     # Buckets of like size are sorted side by side, since the longest sets the number of steps.
     bucket, run_columns = ["count", "anchor", "part"], _with_doc(texts, "start int, n_windows int, contested binary")
-    runs = settle(map_groups(pieces, bucket, ["doc", "start"], partial(_sort_buckets, length), run_columns, SLICE_BYTES))
+    sort = partial(_sort_buckets, length)
+    runs = settle(map_groups(pieces, bucket, ["doc", "start"], sort, run_columns, SLICE_BYTES))
 
     contested = runs.where("contested IS NOT NULL").selectExpr("*", "explode(sequence(0, n_windows - 1)) AS shift")
     window = F.substring("contested", F.col("shift") + 1, F.lit(length)).alias("window")
@@ -169,7 +170,8 @@ def _sort_buckets(length: int, pieces: pa.RecordBatch, buckets: np.ndarray) -> l
     has_other_parts = pieces["count"].to_numpy()[rows] > BUCKET_SEGMENTS
     sizes = (ends - starts + length - 1) * has_other_parts
     contested = pc.if_else(has_other_parts, binary_array(data[spans(starts, sizes)], offsets_of(sizes)), None)
-    return [pieces["doc"].take(rows), pieces["start"].to_numpy()[rows] + starts - offsets[rows], ends - starts, contested]
+    starts_in_text = pieces["start"].to_numpy()[rows] + starts - offsets[rows]
+    return [pieces["doc"].take(rows), starts_in_text, ends - starts, contested]
 
 
 def _cut_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[list]:
