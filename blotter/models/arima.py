@@ -149,7 +149,8 @@ def _least_squares(problem: _Problem) -> tuple[_Candidate, bool]:
         step = np.linalg.lstsq(curvature + caution * np.diag(np.diag(curvature)), gradient, rcond=None)[0]
         trial = problem.evaluate(np.clip(best.parameters - step * ~is_held, -problem.bounds, problem.bounds))
         gain, promised = best.squared_error - trial.squared_error, step @ (2 * gradient - curvature @ step)
-        caution = np.clip(caution * (0.3 if gain > 0.75 * promised else 1 if gain > 0.25 * promised else 4), 1e-12, 1e12)
+        factor = 0.3 if gain > 0.75 * promised else 1 if gain > 0.25 * promised else 4
+        caution = np.clip(caution * factor, 1e-12, 1e12)
         best = trial if gain > 0 else best
     return best, False
 

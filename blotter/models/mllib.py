@@ -84,7 +84,8 @@ def fit_regressors(
         estimator = REGRESSORS[kind](featuresCol=stages[-1].getOutputCol(), labelCol=label, **overrides)
         return Pipeline(stages=[*stages, estimator]).fit(train)
 
-    return dict(zip(features, concurrently(train.sparkSession, *(partial(fit, kind) for kind in features)), strict=True))
+    fitted = concurrently(train.sparkSession, *(partial(fit, kind) for kind in features))
+    return dict(zip(features, fitted, strict=True))
 
 
 def fit_classifier(

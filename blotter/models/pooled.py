@@ -51,14 +51,20 @@ def recursive_forecast(
 def forecast_from_each_day(
     model: PipelineModel, series: DataFrame, keys: Sequence[str], spec: FeatureSpec, first: dt.date, steps: int = 12
 ) -> DataFrame:
-    """A `recursive_forecast` from every `origin` day of each series from `first` on, using no total after the origin."""
+    """A `recursive_forecast` from every `origin` day of each series from `first` on, which uses no later total."""
     recent = F.collect_list(TOTAL).over(timeline(keys).rowsBetween(1 - spec.memory, 0))
-    state = series.select(*keys, F.col(DAY).alias("origin"), DAY, F.reverse(recent).cast("array<double>").alias("history"))
+    history = F.reverse(recent).cast("array<double>").alias("history")
+    state = series.select(*keys, F.col(DAY).alias("origin"), DAY, history)
     return _advance(model, state.where(F.col(DAY) >= first), [*keys, "origin"], spec, steps, None)
 
 
 def _advance(
-    model: PipelineModel, state: DataFrame, keys: Sequence[str], spec: FeatureSpec, steps: int, calendar: DataFrame | None
+    model: PipelineModel,
+    state: DataFrame,
+    keys: Sequence[str],
+    spec: FeatureSpec,
+    steps: int,
+    calendar: DataFrame | None,
 ) -> DataFrame:
     """Step rows of keys, last day and `history`, newest total first, through the following days."""
     features = named(spec.from_history(lambda k: F.get("history", k - 1)) | spec.from_calendar())

@@ -69,6 +69,7 @@ def run_trials(
         write_table(from_rows(spark, rows, _TRIAL).coalesce(1), f"{log_path}/first_trial={min(trials)}")
 
     concurrently(spark, *(partial(run, trials) for trials in families.values()))
-    logged = spark.read.schema(_TRIAL).parquet(*(f"{log_path}/first_trial={min(trials)}" for trials in families.values()))
+    folders = [f"{log_path}/first_trial={min(trials)}" for trials in families.values()]
+    logged = spark.read.schema(_TRIAL).parquet(*folders)
     best = logged.orderBy(F.desc("r2"), "trial_no").first().trial_no
     return logged.withColumn("is_best", F.col("trial_no") == best), settings[best - 1]

@@ -94,7 +94,8 @@ def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     keyed = df.withColumn("_keys", struct_of(keys))
     repeated = materialize(df.groupBy(*keys).count().where("count > 1").select(struct_of(keys).alias("_keys")))
     is_small = fits_broadcast(repeated)
-    single, copies = (enrich(keyed, repeated, ["_keys"], how, is_small).drop("_keys") for how in ("left_anti", "left_semi"))
+    single = enrich(keyed, repeated, ["_keys"], "left_anti", is_small).drop("_keys")
+    copies = enrich(keyed, repeated, ["_keys"], "left_semi", is_small).drop("_keys")
     return single.unionByName(_one_per_group(copies, keys, F.first))
 
 

@@ -12,7 +12,15 @@ from blotter.operators import diagnostics, distributions
 from blotter.operators.holidays import flag_holidays
 from blotter.operators.ordering import take_ordered
 from blotter.operators.regression_metrics import regression_metrics, with_residual
-from blotter.operators.series import DAY, REPORT_FEATURES, TOTAL, append_forecast, future_days, moving_average
+from blotter.operators.series import (
+    DAY,
+    REPORT_FEATURES,
+    TOTAL,
+    append_forecast,
+    future_days,
+    moving_average,
+    supervised_frame,
+)
 from blotter.operators.splits import FUTURE, HOLDOUT_START, SPLIT, TEST, TRAIN, in_split, split_at_date
 from blotter.plans.cases import city_series
 from blotter.sources import files

@@ -72,7 +72,7 @@ class CaseStore:
 class DailyCountStore:
     """Cases per borough and day under `<path>/counts`: `n_before` as first counted, `n_after` as revised.
 
-    `<path>/placements` holds each case's borough and day, laid out by case number, and for a revised case the place that
+    `<path>/placements` holds each case's borough and day, laid out by case number, and for a revised case the place
     it left. Each count names the last batch of placements that it includes, so none is counted twice or skipped.
     """
 
@@ -107,7 +107,7 @@ class DailyCountStore:
         """Fold the batches of both tables into snapshots."""
         self._count_new_moves()
         self._counts.compact()
-        self._placements.overwrite(laid_out_by(self._placements.read(), CASE_ID).withColumn("place_left", F.col("place")))
+        self._placements.overwrite(laid_out_by(self._placements.read(), CASE_ID))
 
     def read(self) -> DataFrame:
         """The days of each borough that had a case before the revisions or have one now."""

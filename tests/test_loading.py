@@ -178,4 +178,5 @@ def test_a_stored_data_set_describes_itself_and_encodes_new_cases_alike(spark, o
     assert manifest["rows", "read"] == cases.count() > manifest["rows", "kept"] == dataset.examples().count()
     assert manifest["split", "test"] == dataset.examples("test").count()
     assert "PartitionFilters: [isnotnull(split_name" in plan_of(dataset.examples("test"))
-    assert_rows(dataset.encode(cases).where("NOT has_unseen").drop("has_unseen"), rows_of(dataset.examples().drop("split_name")))
+    encoded = dataset.encode(cases).where("NOT has_unseen").drop("has_unseen")
+    assert_rows(encoded, rows_of(dataset.examples().drop("split_name")))

@@ -66,7 +66,8 @@ def assert_batch_is_applied(store: CaseStore) -> None:
 
 def data_files(folder: str) -> dict[Path, tuple[int, int]]:
     """The rows and the time of last change of every data file."""
-    return {file: (pq.read_metadata(file).num_rows, file.stat().st_mtime_ns) for file in Path(folder).rglob("*.parquet")}
+    files = Path(folder).rglob("*.parquet")
+    return {file: (pq.read_metadata(file).num_rows, file.stat().st_mtime_ns) for file in files}
 
 
 def stop_before_marking(df, path, partition_by):

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from blotter.queries import evaluation, experiments, summaries
@@ -18,7 +19,7 @@ PLACES = {(0, 0): 1, (50, 50): 1, (10.5, 10.5): 3, (11.5, 11.5): 2, (30.5, 30.5)
 @pytest.fixture(scope="module")
 def example_dir(tmp_path_factory) -> str:
     scores = [
-        {"score_id": number, "model_name": "mlp", "true_class": true, "probabilities": [float(k == guess) for k in range(3)]}
+        {"score_id": number, "model_name": "mlp", "true_class": true, "probabilities": list(np.eye(3)[guess])}
         for number, (true, guess) in enumerate(OUTCOMES)
     ]
     places = [place for place, n in PLACES.items() for _ in range(n)]
