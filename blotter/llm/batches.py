@@ -58,7 +58,7 @@ def map_column(
 ) -> DataFrame:
     """The `keep` columns, then the columns of `schema` that `compute` derives from a text or binary `source`."""
     added = StructType.fromDDL(schema)
-    rows = df.select(*map(column, carried_columns(df, keep, added.names)), source.alias(added.names[0]))
+    rows = df.select(*map(column, carried_columns(df, keep, added.names)), source)
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
@@ -66,7 +66,9 @@ def map_column(
                 *carried, values = part.columns
                 yield [*carried, *compute(values)]
 
-    return map_batches(rows, derive, StructType([*rows.schema.fields[:-1], *added.fields]))
+    # mapInArrow cannot take a column whose name has a dot.
+    renamed = rows.toDF(*(f"_{position}" for position in range(len(rows.columns))))
+    return map_batches(renamed, derive, StructType([*rows.schema.fields[:-1], *added.fields]))
 
 
 def map_groups(
