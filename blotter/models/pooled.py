@@ -19,6 +19,15 @@ from blotter.workspace import materialize
 _STEPS_PER_CHECKPOINT = 4
 
 
+def without_rounding_noise(days: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Round the rolling features to about nine decimals.
+
+    Over a window and over a list of totals they differ in the last bit, and a tree may split right between the two.
+    """
+    names = [f"rolling_{statistic}_{rows}" for statistic, rows in spec.rolling]
+    return days.withColumns({name: F.rint(F.col(name) * 2**30) / 2**30 for name in names})
+
+
 def fit_next_day(train: DataFrame, spec: FeatureSpec, *kinds: str) -> dict[str, PipelineModel]:
     """Fit the named MLlib regressors to the rows of a `supervised_frame`.
 
@@ -73,7 +82,7 @@ def _advance(
     for step in range(steps):
         if step % _STEPS_PER_CHECKPOINT == 0:
             state = materialize(state)
-        next_day = state.withColumn(DAY, F.date_add(DAY, 1)).select("*", *features)
+        next_day = without_rounding_noise(state.withColumn(DAY, F.date_add(DAY, 1)).select("*", *features), spec)
         if calendar is not None:
             next_day = enrich(next_day, calendar, [DAY], "left", broadcast=is_small)
         scored = predict(model, next_day)

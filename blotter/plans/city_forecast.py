@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from blotter.models import mllib, per_series, tuning
 from blotter.models.mllib import Boosting
-from blotter.models.pooled import fit_next_day, forecast_from_each_day, recursive_forecast, scaled_forecast
+from blotter.models.pooled import (
+    fit_next_day,
+    forecast_from_each_day,
+    recursive_forecast,
+    scaled_forecast,
+    without_rounding_noise,
+)
 from blotter.models.seasonal import fit_seasonal_arima
 from blotter.operators.holidays import flag_holidays
 from blotter.operators.joins import enrich
@@ -48,7 +54,7 @@ def select_and_forecast(cases: DataFrame, out_dir: str, cutoff: dt.date = HOLDOU
     a tree model, its `importances`. Returns all days with each model's prediction, then the forecast.
     """
     spark, series = cases.sparkSession, materialize(city_series(cases))
-    frame = materialize(split_at_date(supervised_frame(series), cutoff))
+    frame = materialize(split_at_date(without_rounding_noise(supervised_frame(series), STANDARD_FEATURES), cutoff))
     models = fit_next_day(frame.where(in_split(TRAIN)), STANDARD_FEATURES, *CANDIDATES)
     for kind, model in models.items():
         frame = mllib.predict(model, frame, kind)

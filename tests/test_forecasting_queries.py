@@ -167,11 +167,22 @@ def test_tree_features_are_ranked_by_both_measures(spark, small_dir):
         assert 0.9 < rows.importance.sum() <= 1 + 1e-9 if measure == "gain" else rows.importance.sum() > 100
 
 
-def test_report_predicts_the_test_days_and_twelve_more(spark, data_dir, sample_dir, city, out):
+def test_the_report_asks_mllib_for_the_tuned_trees(spark, small_dir, monkeypatch):
+    def stop_with_settings(trees, _train):
+        names = ("lossType", "maxIter", "maxDepth", "stepSize", "subsamplingRate", "featureSubsetStrategy", "seed")
+        raise InterruptedError([trees.getOrDefault(name) for name in names])
+
+    monkeypatch.setattr(mllib.GBTRegressor, "_fit", stop_with_settings)
+    monkeypatch.setattr(report, "_write_diagnostics", lambda *_: None)
+    with pytest.raises(InterruptedError) as stopped:
+        forecasting.forecast_report(spark, small_dir)
+    assert stopped.value.args[0] == ["squared", 800, 6, 0.02, 0.6, "0.9", 42]
+
+
+@pytest.mark.parametrize("trees", [20, pytest.param(800, marks=pytest.mark.slow)])
+def test_report_predicts_the_test_days_and_twelve_more(spark, data_dir, city, out, trees):
     cases, rules = load_cases(spark, data_dir), load_table(spark, data_dir, "holiday_rules")
-    # The tuned 800 trees take minutes on any register, so only one of the two gets them all.
-    options = {} if data_dir == sample_dir else {"trees": 20}
-    result = frame(report.write_report(cases, rules, out, **options), "fecha")
+    result = frame(report.write_report(cases, rules, out, trees=trees), "fecha")
     test, future, columns = result[:-12], result[-12:], ["fecha", "split_name", "is_holiday", "total"]
     assert test[columns].values.tolist() == city[city.split_name == "test"][columns].values.tolist()
     assert_beats_baselines(city, test.prediction)
