@@ -20,12 +20,10 @@ from blotter.functions.columns import struct_of
 from blotter.llm.batches import SLICE_BYTES, carried_columns, map_column, map_groups, whole_text
 from blotter.llm.gru import Weights
 from blotter.llm.ragged import binary_array, hash_spans, item_sums, offsets_of, string_bytes
-from blotter.llm.recurrent_lm import END, SLOTS, initial_weights, log_likelihoods, train
+from blotter.llm.recurrent_lm import END, initial_weights, log_likelihoods, train
 from blotter.llm.shuffles import join_counted, settle
 from blotter.llm.words import commonest_words, count_words, split_words
 
-SHARED_SLOTS = 1024
-OWN_SLOTS = SLOTS - SHARED_SLOTS
 SMOOTHING = 0.5
 SCORE_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 _SHARING_BYTES = 4
@@ -34,17 +32,18 @@ _STRETCH_TOKENS = 4096
 
 @dataclass(frozen=True)
 class Training:
-    """The network's size, and how it is trained.
+    """The network's size, with `classes` squared slots, and how it is trained. The defaults suit cheap filtering.
 
     The training tokens are dealt by hash into `rounds`, and each round into shards of about `shard_tokens`. Every
     shard is read once, starting from the average of the weights that the round before produced. Tasks look up the
     `frequent_words` commonest words themselves and leave the rest to a join, which changes no count.
     """
 
-    embedding_size: int = 16
-    width: int = 32
+    embedding_size: int = 8
+    width: int = 16
+    classes: int = 32
     rounds: int = 4
-    shard_tokens: int = 1_000_000
+    shard_tokens: int = 500_000
     learning_rate: float = 0.02
     frequent_words: int = 200_000
     seed: int = 42
@@ -69,22 +68,27 @@ def fit_language_model(docs: DataFrame, text: str = "text", training: Training =
 
     The model depends on the texts and the settings, not on the cluster. Without rows it is the untrained network.
     """
-    counts = settle(count_words(docs, text))
-    frequent, frequent_counts = commonest_words(counts, max(training.frequent_words, OWN_SLOTS))
-    own_words, n_documents = frequent[: OWN_SLOTS - 1], docs.count()
+    if not 2 <= training.classes <= 256:
+        raise ValueError("Slots are stored in 16 bits, so there can be 2 to 256 classes.")
+    counts, n_slots = settle(count_words(docs, text)), training.classes**2
+    frequent, frequent_counts = commonest_words(counts, max(training.frequent_words, n_slots))
+    own_words, n_documents = frequent.take(np.arange(len(frequent))[:n_slots]), docs.count()
 
-    slotted = map_column(counts, F.col("word"), lambda words: [_look_up(words, own_words)[1]], "slot int", ["count"])
-    totals, n_words = np.zeros((2, SLOTS), np.int64)
+    def slots_of(words: pa.Array) -> np.ndarray:
+        return _look_up(words, own_words, n_slots)[1]
+
+    slotted = map_column(counts, F.col("word"), lambda words: [slots_of(words)], "slot int", ["count"])
+    totals, n_words = np.zeros((2, n_slots), np.int64)
     totals[END], n_words[END] = n_documents, n_documents > 0
     for slot, total, n in slotted.groupBy("slot").agg(F.sum("count"), F.count("*")).collect():
         totals[slot], n_words[slot] = total, n
     # Each shared slot also holds the share of one word that was never seen.
-    masses = totals + SMOOTHING * (n_words + (np.arange(SLOTS) >= OWN_SLOTS))
+    masses = totals + SMOOTHING * (n_words + (np.arange(n_slots) >= _first_shared(n_slots)))
     masses[END] = n_documents + SMOOTHING
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         words, offsets = split_words(pc.ascii_lower(texts))
-        return [binary_array(*_close_documents(_look_up(words, own_words)[1], offsets))]
+        return [binary_array(*_close_documents(slots_of(words), offsets))]
 
     encoded = map_column(docs, whole_text(text), encode, "slots binary", [])
     untrained = initial_weights(masses, training.embedding_size, training.width, training.seed)
@@ -93,12 +97,16 @@ def fit_language_model(docs: DataFrame, text: str = "text", training: Training =
     return LanguageModel(counts, frequent, frequent_counts, *sizes, masses, weights)
 
 
-def _look_up(words: pa.Array, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _first_shared(n_slots: int) -> int:
+    return n_slots * 3 // 4
+
+
+def _look_up(words: pa.Array, frequent: pa.Array, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
     """Each word's rank among the `frequent` ones or -1, and its slot."""
-    ranks = pc.index_in(words, frequent).fill_null(-1).to_numpy()
-    slots, shares = (ranks + 1).astype(np.uint16), (ranks < 0) | (ranks + 1 >= OWN_SLOTS)
+    ranks, first_shared = pc.index_in(words, frequent).fill_null(-1).to_numpy(), _first_shared(n_slots)
+    slots, shares = (ranks + 1).astype(np.uint16), (ranks < 0) | (ranks + 1 >= first_shared)
     data, edges = string_bytes(pc.binary_slice(words.filter(shares).cast(pa.binary()), 0, _SHARING_BYTES))
-    slots[shares] = OWN_SLOTS + hash_spans(data, edges[:-1], edges[1:]) % SHARED_SLOTS
+    slots[shares] = first_shared + hash_spans(data, edges[:-1], edges[1:]) % (n_slots - first_shared)
     return ranks, slots
 
 
@@ -146,12 +154,13 @@ def score_documents(
     rows stay repeated.
     """
     frequent, weights, n_documents = model.frequent, model.weights, model.n_documents
-    log_counts = np.append(np.log10(model.frequent_counts + SMOOTHING), 0)
+    # A rare word counts as unseen until the join has found its count.
+    log_counts = np.log10(np.append(model.frequent_counts, 0) + SMOOTHING)
     log_masses = np.log10(np.maximum(model.slot_masses, SMOOTHING))
 
     def read(texts: pa.Array) -> list:
         words, offsets = split_words(pc.ascii_lower(texts))
-        ranks, slots = _look_up(words, frequent)
+        ranks, slots = _look_up(words, frequent, len(log_masses))
         n_rare = item_sums(ranks < 0, offsets, np.int64)
         tokens, token_offsets = _close_documents(slots, offsets)
         of_slots = log_likelihoods(weights, tokens, token_offsets) / math.log(10)
@@ -183,14 +192,9 @@ def score_documents(
 
 
 def _rare_word_counts(rows: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per row, how many of its rare words were seen in training, and the sum of their smoothed log counts."""
+    """Per row, how many of its rare words were seen in training, and what their counts add to its log counts."""
     uses = rows.select("row", F.explode("rare").alias("word"))
-    needed = uses.groupBy("word").agg(F.count("*").alias("n_uses")).join(counts, "word", "left").fillna({"count": 0})
-    return (
-        join_counted(uses, settle(needed), "word", "n_uses")
-        .groupBy("row")
-        .agg(
-            F.count_if(F.col("count") > 0).alias("rare_known"),
-            F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_log_counts"),
-        )
-    )
+    # A word that is frequent only here is not known to be hot, so its task is left to Spark's skew join to split.
+    known = join_counted(uses, counts, "word", "count")
+    gain = F.sum(F.log10(F.col("count") / SMOOTHING + 1))
+    return known.groupBy("row").agg(F.count("*").alias("rare_known"), gain.alias("rare_log_counts"))

@@ -4,6 +4,7 @@ The next slot is predicted as its class and then its place in the class, so a to
 Documents are sequences of slots that close with `END`, which also stands before the first token and clears the state.
 """
 
+import math
 from itertools import pairwise
 
 import numpy as np
@@ -11,8 +12,6 @@ import numpy as np
 from blotter.llm.gru import Adam, GruPass, Weights, new_layer, random_weights, row_gradients
 from blotter.llm.ragged import run_offsets
 
-CLASSES = 64
-SLOTS = CLASSES * CLASSES
 END = 0
 
 _TRAINING_WINDOW = 16
@@ -23,16 +22,16 @@ _SCORED_AT_ONCE = 4096
 
 
 def initial_weights(masses: np.ndarray, n_inputs: int, width: int, seed: int) -> Weights:
-    """Weights whose output biases make the model start as the unigram model of the slots' `masses`."""
-    rng = np.random.default_rng(seed)
-    by_class = np.maximum(masses, 1e-6).reshape(CLASSES, CLASSES)
-    classes, members = random_weights(rng, 0.05, CLASSES, width + 1), random_weights(rng, 0.05, SLOTS, width + 1)
+    """Weights that start as the unigram model of the slots' `masses`. There are as many classes as slots in each."""
+    rng, n_slots, n_classes = np.random.default_rng(seed), len(masses), math.isqrt(len(masses))
+    by_class = np.maximum(masses, 1e-6).reshape(n_classes, n_classes)
+    classes, members = random_weights(rng, 0.05, n_classes, width + 1), random_weights(rng, 0.05, n_slots, width + 1)
     classes[:, -1], members[:, -1] = np.log(by_class.sum(axis=1)), np.log(by_class.ravel())
     return {
-        "embeddings": random_weights(rng, 0.3, SLOTS, n_inputs),
+        "embeddings": random_weights(rng, 0.3, n_slots, n_inputs),
         **new_layer(rng, "gru", n_inputs, width, memory=3.0),
         "classes": classes,
-        "members": members.reshape(CLASSES, CLASSES, -1),
+        "members": members.reshape(n_classes, n_classes, -1),
     }
 
 
@@ -43,26 +42,26 @@ class FactoredSoftmax:
         self._weights, self._order = weights, targets.argsort(kind="stable")
         self._features = np.ones((len(states), states.shape[1] + 1), states.dtype)
         self._features[:, :-1] = states.take(self._order, axis=0)
-        classes, places = np.divmod(targets[self._order], CLASSES)
+        n_classes = len(weights["classes"])
+        classes, places = np.divmod(targets[self._order], n_classes)
         self._runs = [(classes[start], slice(start, stop)) for start, stop in pairwise(run_offsets(classes).tolist())]
 
-        logits = np.empty((2, CLASSES, len(states)), states.dtype)
+        logits = np.empty((2, n_classes, len(states)), states.dtype)
         np.matmul(weights["classes"], self._features.T, out=logits[0])
         for number, run in self._runs:
             np.matmul(weights["members"][number], self._features[run].T, out=logits[1, :, run])
         logits -= logits.max(axis=1, keepdims=True)
-        self._chosen = np.arange(2)[:, None], np.stack((classes, places)), np.arange(len(states))
-        chosen_logits = logits[self._chosen]
+        self._chosen = np.stack((classes, n_classes + places)).astype(np.intp) * len(states) + np.arange(len(states))
+        chosen_logits = logits.take(self._chosen)
         self._odds = np.exp(logits, out=logits)
         self._totals = self._odds.sum(axis=1)
         self.log_probabilities = np.empty(len(states))
         self.log_probabilities[self._order] = (chosen_logits - np.log(self._totals)).sum(axis=0)
 
     def backward(self) -> tuple[np.ndarray, Weights]:
-        """The gradients of the mean negative log-probability, for the states and the weights."""
-        d_logits = self._odds / self._totals[:, None]
-        d_logits[self._chosen] -= 1
-        d_logits /= len(self._order)
+        """The gradients of the mean negative log-probability, for the states and the weights. Call it only once."""
+        d_logits = np.multiply(self._odds, 1 / (len(self._order) * self._totals[:, None]), out=self._odds)
+        d_logits.ravel()[self._chosen] -= 1 / len(self._order)
         d_features, d_members = d_logits[0].T @ self._weights["classes"], np.zeros_like(self._weights["members"])
         for number, run in self._runs:
             d_members[number] = d_logits[1, :, run] @ self._features[run]

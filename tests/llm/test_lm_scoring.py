@@ -12,13 +12,14 @@ import pytest
 from blotter.llm import lm_scoring, recurrent_lm
 from blotter.llm.gru import GruPass
 from blotter.llm.ragged import offsets_of
-from blotter.llm.recurrent_lm import END, SLOTS, FactoredSoftmax
+from blotter.llm.recurrent_lm import END, FactoredSoftmax
 from blotter.llm.words import WORD
 from tests.brute_force import frame
 from tests.llm.corpora import SYLLABLES, odd_texts, prose, table
 from tests.llm.gradients import assert_gradient
 from tests.support import assert_rows
 
+SLOTS = 400
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
