@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.errors import reconcile
 from blotter.functions.csv_text import closes_quote, has_odd_quotes, is_numbered_record, is_well_formed, opens_quote
 from blotter.operators.joins import attach, broadcast_if_small
 from blotter.operators.ordering import running_totals
@@ -46,39 +47,60 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, path: str, width: int, numbered: bool = True, sound: bool = False) -> CsvRecords:
+def read_records(spark: SparkSession, path: str, width: int, numbered: bool = True) -> CsvRecords:
     """Join lines only where together they form a well-formed record of `width` fields; any other line stands alone.
 
     A record that was cut off inside quotes and a later stray quote can pass for one long record. So a line that is
-    itself a well-formed record with an integer in its first field is never part of another, unless the files are
-    known to be `sound`. Without `numbered`, such lines get no `line_no`, which spares storing a copy of all text.
+    itself a well-formed record with an integer in its first field is never part of another. Without `numbered`, such
+    lines get no `line_no`, which spares storing a copy of all text.
     """
-    lines = scan_lines(spark, path).withColumn("is_whole", F.lit(False) if sound else is_numbered_record("line", width))
+    lines = scan_lines(spark, path).withColumn("is_whole", is_numbered_record("line", width))
     if numbered:
-        # The checkpoint pins the blocks, which Spark may cut differently once the cluster changes size.
         lines = materialize(lines)
-    # One pass keeps every piece and only counts the whole lines of each block.
-    piece = [F.when(~F.col("is_whole"), F.col(name)).alias(f"piece_{name}") for name in ("serial", "line")]
-    census = lines.groupBy(*_BLOCK, *piece).agg(F.count("*").alias("n"), F.min("serial").alias("serial"))
-    census = census.withColumnRenamed("piece_line", "line").withColumn("is_edge", has_odd_quotes("line"))
-    census = materialize(_with_line_numbers(materialize(census)))
-
+    census = _census(lines, ~F.col("is_whole"))
     pieces = census.where("line IS NOT NULL")
     joined = _multiline_records(pieces, width)
     used = joined.select("file_name", F.explode(F.sequence("line_no", "last_line")).alias("line_no"))
     rest = pieces.join(used, _LINE, "left_anti").select(*_LINE, _record_text(F.col("line")))
 
-    whole = lines.where("is_whole").withColumn("line_no", F.lit(None).cast("long"))
-    if numbered:
-        shifts = census.where("line IS NULL").select(*_BLOCK, F.expr("line_no - serial AS shift"))
-        whole = whole.join(broadcast_if_small(shifts), _BLOCK).withColumn("line_no", F.expr("serial + shift"))
+    whole = lines.where("is_whole")
+    whole = _numbered(whole, census) if numbered else whole.withColumn("line_no", F.lit(None).cast("long"))
     return CsvRecords(
         whole.select(*_LINE, _record_text(F.col("line"))), materialize(rest.union(joined.select(*rest.columns)))
     )
 
 
-def _with_line_numbers(census: DataFrame) -> DataFrame:
-    """Add `line_no`, and `n_edges`, the lines up to this one in its file that have an odd number of quotes."""
+def read_sound_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of undamaged files of any layout, in which lines with an odd number of quotes come in pairs."""
+    lines = materialize(scan_lines(spark, path))
+    census = _census(lines, has_odd_quotes("line"))
+    fits_its_role = F.when(F.col("n_edges") % 2 == 1, opens_quote("line")).otherwise(closes_quote("line"))
+    spans = materialize(
+        census.where("is_edge")
+        .groupBy("file_name", F.expr("(n_edges + 1) div 2"))
+        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"), F.count_if(fits_its_role).alias("ends"))
+    )
+    reconcile("Stray or unclosed quotes", spans.where("ends < 2").count(), 0)
+    members = spans.select("file_name", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
+    placed = _numbered(lines, census).join(broadcast_if_small(members), _LINE, "left")
+    joined = placed.where("first IS NOT NULL").groupBy("file_name", "first").agg(_joined_text())
+    return placed.where("first IS NULL").select(*_LINE, _record_text(F.col("line"))).union(joined)
+
+
+def _numbered(lines: DataFrame, census: DataFrame) -> DataFrame:
+    """Add `line_no`. The lines must be materialized, since Spark may cut blocks differently in a second scan."""
+    shifts = census.select(*_BLOCK, F.expr("line_no - serial AS shift")).distinct()
+    return lines.join(broadcast_if_small(shifts), _BLOCK).withColumn("line_no", F.expr("serial + shift"))
+
+
+def _census(lines: DataFrame, is_piece: Column) -> DataFrame:
+    """In one pass, a row for every piece, and one without a `line` that stands for all other lines of a block.
+
+    An edge is a piece with an odd number of quotes. Each row has its `line_no` and the `n_edges` of its file so far.
+    """
+    piece = [F.when(is_piece, F.col(name)).alias(f"piece_{name}") for name in ("serial", "line")]
+    counted = lines.groupBy(*_BLOCK, *piece).agg(F.count("*").alias("n"), F.min("serial").alias("serial"))
+    census = materialize(counted.withColumnRenamed("piece_line", "line").withColumn("is_edge", has_odd_quotes("line")))
     blocks = census.groupBy(*_BLOCK).agg(
         F.sum("n").alias("n"), F.min("serial").alias("first_serial"), F.count_if("is_edge").alias("edges")
     )
@@ -87,7 +109,8 @@ def _with_line_numbers(census: DataFrame) -> DataFrame:
     shifts = blocks.select(*_BLOCK, (lines_before - F.col("first_serial")).alias("shift"), edges_before.alias("edges"))
     edges_in_block = F.count_if("is_edge").over(Window.partitionBy(*_BLOCK).orderBy("serial"))
     numbers = {"line_no": F.expr("serial + shift"), "n_edges": F.col("edges") + edges_in_block}
-    return census.join(shifts, _BLOCK).withColumns(numbers).select(*_BLOCK, "serial", "line", "is_edge", *numbers)
+    placed = census.join(shifts, _BLOCK).withColumns(numbers)
+    return materialize(placed.select(*_BLOCK, "serial", "line", "is_edge", *numbers))
 
 
 def _multiline_records(pieces: DataFrame, width: int) -> DataFrame:
@@ -105,11 +128,10 @@ def _multiline_records(pieces: DataFrame, width: int) -> DataFrame:
         & (F.sum(F.octet_length("line") + 1) <= MAX_RECORD_BYTES)
     )
     spans = members.groupBy(*_SPAN).agg(is_record.alias("is_record")).where("is_record")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
     records = (
         members.join(spans, _SPAN, "left_semi")
         .groupBy(*_SPAN)
-        .agg(F.min("line_no").alias("line_no"), F.max("line_no").alias("last_line"), _record_text(text))
+        .agg(F.min("line_no").alias("line_no"), F.max("line_no").alias("last_line"), _joined_text())
     )
     return _without_overlaps(materialize(records.where(is_well_formed("csv_text", width))))
 
@@ -124,6 +146,11 @@ def _without_overlaps(records: DataFrame) -> DataFrame:
     return attach(chained, starts, chain).where("(span_no - first_span) % 2 = 0").select(*records.columns)
 
 
+def _joined_text() -> Column:
+    """An aggregate: the record that a group's lines make."""
+    return _record_text(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n"))
+
+
 def _record_text(text: Column) -> Column:
     """Drop the carriage return that a Windows line ending leaves behind."""
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("csv_text")

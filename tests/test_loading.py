@@ -111,6 +111,10 @@ def test_one_large_file_is_converted_by_many_tasks(spark, tmp_path, configure, n
     assert_rows(table, [(number, note) for number in range(500)])
     assert table.select(F.spark_partition_id()).distinct().count() >= 4
 
+    (tmp_path / "damaged.csv").write_text('id,nota\n1,tubo de 5"\n2,"sound"\n')
+    with pytest.raises(ReconciliationError, match="Stray"):
+        read_large_csv(spark, str(tmp_path / "damaged.csv"))
+
 
 def test_ingest_fails_if_a_record_goes_missing(spark, tmp_path, out, monkeypatch):
     monkeypatch.setattr(records, "rejected_records", lambda found, width: found.limit(0))
