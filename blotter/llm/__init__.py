@@ -1,5 +1,5 @@
 """Operators that prepare a text corpus for training language models.
 
 Nothing else in Blotter imports this package. Its operators take DataFrames and column names, read every text
-whole, and hold in a task no more than a batch of rows, a bounded model and a few times the longest document.
+whole, and hold in a task no more than a batch of rows, a bounded model and some arrays as long as one document.
 """

@@ -5,7 +5,8 @@ the mix go to the sources with the highest quotients `target / (2 * blocks won +
 so every shard has whole-number quotas close to the target shares. A source then fills its quotas from a seeded block
 of its ring onwards, and repeats no word before it has given them all.
 
-Only ids and sizes are shuffled, and a source of any size is spread over many tasks.
+Only ids and sizes are shuffled, and a source of any size is spread over many tasks. Quotas are worked out for every
+shard and source, so with very many sources choose larger shards.
 """
 
 from collections.abc import Sequence
