@@ -1,6 +1,6 @@
 """NumPy helpers for many strings or lists that lie end to end in one flat array."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -88,13 +88,18 @@ def code_points(texts: pa.Array, before: str = "", after: str = "") -> tuple[np.
     return points, offsets_of(np.fromiter(map(len, framed), np.int64, len(framed)))
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
-    """A 64-bit hash of each `data[start:end]`, from one polynomial prefix sum over the bytes."""
+def span_hasher(data: np.ndarray) -> Callable[[np.ndarray | slice, np.ndarray | slice], np.ndarray]:
+    """A function from starts and ends to a 64-bit hash of each `data[start:end]`, by one polynomial prefix sum."""
     powers = np.full(len(data) + 1, MULTIPLIER, np.uint64)
     np.multiply.accumulate(powers, out=powers)
     prefix = np.zeros(len(data) + 1, np.uint64)
     np.add(data, 1, out=prefix[1:], dtype=np.uint64)
     prefix *= powers
     np.cumsum(prefix, out=prefix)
-    aligned = (prefix[ends] - prefix[starts]) * powers[::-1][starts]
-    return mix(aligned * pow(MULTIPLIER, -len(data), 2**64))
+    inverse_powers = powers[::-1] * pow(MULTIPLIER, -len(data), 2**64)
+    return lambda starts, ends: (prefix[ends] - prefix[starts]) * inverse_powers[starts]
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hashes of `span_hasher`, scrambled so that their low bits are as good as their high ones."""
+    return mix(span_hasher(data)(starts, ends))

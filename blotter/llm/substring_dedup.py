@@ -8,7 +8,8 @@ windows have equal anchors, so a corpus falls apart into buckets, one per anchor
 3. A bucket's suffix array brings equal windows together, and the earliest of them is kept.
 4. All other windows of those segments repeat an earlier one, and the bytes that they cover go.
 
-A bucket with many distinct segments is sorted in parts, and the windows that its parts keep are then compared.
+A bucket with a single distinct segment has nothing to sort. One with many is sorted in parts, and the windows that its
+parts keep are then compared.
 """
 
 from collections.abc import Iterator
@@ -25,12 +26,12 @@ from blotter.functions.columns import column
 from blotter.llm.batches import SLICE_BYTES, map_batches, map_groups, text_slices
 from blotter.llm.ragged import (
     binary_array,
-    hash_spans,
     item_at,
     item_sums,
     list_items,
     offsets_of,
     run_offsets,
+    span_hasher,
     spans,
     string_bytes,
     true_runs,
@@ -53,8 +54,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     `spans` as half-open byte ranges, and the `kept` bytes, which need not be valid UTF-8.
 
     A null text is empty, and a null id comes first. Rows with the same id and text are one document and get one
-    result; different texts under one id are ordered by their hash. Other columns are ignored. Segments are taken to be
-    equal if two 64-bit hashes agree; all else is compared by bytes.
+    result; different texts under one id are ordered by their hash. Other columns are ignored. A suffix array compares
+    bytes; segments, and windows from different parts of a bucket, are taken to be equal if two 64-bit hashes agree.
     """
     if length < 2:
         raise ValueError("length must be at least 2")
@@ -65,11 +66,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     segment_columns = "start int, n_windows int, anchor long, digest long, n_anchors int"
     segments = map_batches(texts, partial(_find_segments, length=length), _with_doc(texts, segment_columns))
     shared = settle(segments.groupBy("anchor").agg(F.sum("n_anchors").alias("n")).where("n > 1"))
-    candidates = settle(join_counted(segments.drop("n_anchors"), shared, "anchor", "n").drop("n"))
-    firsts = _first_windows(texts, candidates, length)
+    candidates = settle(join_counted(segments, shared, "anchor", "n").drop("n"))
+    firsts = settle(_first_windows(texts, candidates, length))
 
     marks = candidates.select("doc", "start", "n_windows", F.lit(False).alias("is_first")).unionByName(firsts)
-    by_doc = marks.groupBy("doc").agg(F.collect_list(F.struct("start", "n_windows", "is_first")).alias("marks"))
+    # A document's marks lie in all tasks, so gathering them before the shuffle would only add a sort.
+    mark = F.struct("start", "n_windows", "is_first")
+    by_doc = marks.repartition("doc").groupBy("doc.id", "doc").agg(F.collect_list(mark).alias("marks"))
     marked = texts.join(by_doc, "doc", "left").select("doc", "marks", "bytes")
     result = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
     cleaned = map_batches(marked, partial(_cut_repeats, length=length), _with_doc(texts, result))
@@ -83,13 +86,16 @@ def _with_doc(texts: DataFrame, columns: str) -> StructType:
 def _first_windows(texts: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
     """The runs of windows among the candidates that do not occur any earlier."""
     earliest = F.min(F.struct("doc", "start", "n_windows")).alias("place")
-    distinct = settle(candidates.groupBy("anchor", "digest").agg(earliest).select("anchor", "digest", "place.*"))
-    sized = join_counted(distinct, settle(distinct.groupBy("anchor").count()), "anchor", "count")
+    # A segment in which its anchor recurs may repeat itself, so it counts as two.
+    weight = F.least(F.max("n_anchors"), F.lit(2)).alias("weight")
+    distinct = settle(candidates.groupBy("anchor", "digest").agg(weight, earliest).select("*", "place.*").drop("place"))
+    buckets = settle(distinct.groupBy("anchor").agg(F.sum("weight").alias("count"), earliest))
+    sized = join_counted(distinct, buckets.where("count > 1").drop("place"), "anchor", "count")
     part = F.pmod("digest", F.ceil(F.col("count") / BUCKET_SEGMENTS)).alias("part")
     request = F.struct("start", "n_windows", "count", "anchor", part)
-    wanted = settle(sized.groupBy("doc").agg(F.collect_list(request).alias("segments")))
+    wanted = sized.repartition("doc").groupBy("doc.id", "doc").agg(F.collect_list(request).alias("segments"))
 
-    sources = texts.dropDuplicates(["doc"]).join(wanted, "doc").select("doc", "segments", "bytes")
+    sources = texts.dropDuplicates(["doc"]).join(settle(wanted), "doc").select("doc", "segments", "bytes")
     piece_columns = _with_doc(texts, "start int, count long, anchor long, part long, bytes binary")
     pieces = map_batches(sources, partial(_read_segments, length=length), piece_columns)
     # Buckets of like size are sorted side by side, since the longest sets the number of steps.
@@ -98,10 +104,12 @@ def _first_windows(texts: DataFrame, candidates: DataFrame, length: int) -> Data
     runs = settle(map_groups(pieces, bucket, ["doc", "start"], sort, run_columns, SLICE_BYTES))
 
     contested = runs.where("contested IS NOT NULL").selectExpr("*", "explode(sequence(0, n_windows - 1)) AS shift")
-    window = F.substring("contested", F.col("shift") + 1, F.lit(length)).alias("window")
-    windows = contested.select(window, "doc", F.expr("start + shift AS start"), F.expr("1 AS n_windows"))
-    winners = windows.groupBy("window").agg(earliest).select("place.*")
-    return runs.where("contested IS NULL").drop("contested").unionByName(winners).withColumn("is_first", F.lit(True))
+    window = F.substring("contested", F.col("shift") + 1, F.lit(length))
+    windows = contested.withColumns({"start": F.col("start") + F.col("shift"), "n_windows": F.lit(1)})
+    winners = windows.groupBy(F.xxhash64(window), F.xxhash64(F.lit(1), window)).agg(earliest).select("place.*")
+    unrivalled = buckets.where("count = 1").select("place.*")
+    firsts = runs.where("contested IS NULL").drop("contested").unionByName(winners).unionByName(unrivalled)
+    return firsts.withColumn("is_first", F.lit(True))
 
 
 def _find_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[list]:
@@ -111,10 +119,12 @@ def _find_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[l
             data, offsets = string_bytes(part["bytes"])
             if len(data) < length:
                 continue
-            hashes = hash_spans(data, slice(None, -anchor_bytes), slice(anchor_bytes, None))
+            hash_of = span_hasher(data)
+            hashes = hash_of(slice(None, -anchor_bytes), slice(anchor_bytes, None))
             anchor_at = _sliding_argmin(hashes, length - anchor_bytes + 1)
-            text_edges = np.concatenate((offsets, offsets - length + 1)).clip(0, len(anchor_at))
-            edges = np.union1d(run_offsets(anchor_at), text_edges)
+            is_edge = np.concatenate(([True], anchor_at[1:] != anchor_at[:-1], [True]))
+            is_edge[np.concatenate((offsets, offsets - length + 1)).clip(0, len(anchor_at))] = True
+            edges = np.flatnonzero(is_edge)
             rows = item_at(offsets, edges[:-1])
             inside = edges[:-1] + length <= offsets[rows + 1]
             rows, starts, ends = rows[inside], edges[:-1][inside], edges[1:][inside]
@@ -123,7 +133,7 @@ def _find_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[l
             merged = run_offsets(rows, anchors, (starts - offsets[rows]) // _SEGMENT_WINDOWS)
             heads = merged[:-1]
             rows, starts, ends = rows[heads], starts[heads], ends[merged[1:] - 1]
-            digests = hash_spans(data, starts, ends + length - 1).view(np.int64)
+            digests = hash_of(starts, ends + length - 1).view(np.int64)
             places = [part["doc"].take(rows), starts - offsets[rows], ends - starts]
             yield [*places, anchors[heads], digests, np.diff(merged)]
 
