@@ -36,6 +36,9 @@ CLASSIFIERS = {
 
 _RAW, _SCALED, _INPUTS = "_raw_inputs", "_scaled_inputs", "_inputs"
 
+# MLlib does not shrink the value of a small leaf, so hundreds of deep trees would learn single days by heart.
+_LEAF_ROWS = 50
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -52,7 +55,7 @@ class Boosting:
         # MLlib reads "1" as one feature and "1.0" as all of them.
         sampling = {"subsamplingRate": self.row_sample, "featureSubsetStrategy": str(float(self.column_sample))}
         sizes = {"maxIter": self.n_rounds, "maxDepth": self.max_depth, "stepSize": self.learning_rate}
-        return fit_regressor(train, features, label, "boosted", **sizes, **sampling)
+        return fit_regressor(train, features, label, "boosted", minInstancesPerNode=_LEAF_ROWS, **sizes, **sampling)
 
 
 def _fit_scaling(train: DataFrame, numeric: Sequence[str]) -> list[Transformer]:
