@@ -206,4 +206,5 @@ def mixed_documents(
     uses = mix.documents.where("size > 0").groupBy(F.struct("doc_id", "source", "size").alias("identity"))
     copies = uses.agg(F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("copies")).where("copies > 0")
     rows = docs.select(F.struct(*_identity(doc_id, source, text)), struct_of(docs.columns)).toDF("identity", "row")
-    return enrich(rows, materialize(copies), ["identity"]).select(F.inline(F.array_repeat("row", "copies")))
+    # The plan has a row per document, so it is joined by shuffle at every size.
+    return enrich(rows, copies, ["identity"], broadcast=False).select(F.inline(F.array_repeat("row", "copies")))
