@@ -18,7 +18,6 @@ from tests.support import assert_rows, rows_of
 
 FRAGMENTS = (" ", "  ", "\n", "\r", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "'s", "'ll", "'", "<|endoftext|>", "<|")
 FRAGMENTS += ("a", "the", "ing", "É", "ß", "中", "😀", "1", "²", "000", "!", "-", "=", ".")
-ASSIGNED_CHARACTERS = st.characters(exclude_categories=["Cn", "Cs"])
 
 
 @pytest.fixture(scope="module")
@@ -37,12 +36,21 @@ def encoder(tokenizer) -> bpe.Encoder:
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text(ASSIGNED_CHARACTERS) | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
+@given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_ids_are_those_of_the_library(encoder, library, texts):
     expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_character_splits_a_text_as_in_the_library(library, plane):
+    characters = [chr(point) for point in range(plane << 16, plane + 1 << 16) if not 0xD800 <= point < 0xE000]
+    for first in range(0, len(characters), 256):
+        text = "".join(f"a{character}1" for character in characters[first : first + 256])
+        expected = [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert [piece.span() for piece in bpe.PIECE.finditer(text)] == expected
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_random_merges_with_ties_and_unreachable_tokens_encode_alike(library, tmp_path, seed):
     rng, spec = random.Random(seed), json.loads(library.to_str())
