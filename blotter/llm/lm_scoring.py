@@ -32,18 +32,18 @@ _STRETCH_TOKENS = 4096
 
 @dataclass(frozen=True)
 class Training:
-    """The network's size, with `classes` squared slots, and how it is trained. The defaults suit cheap filtering.
+    """The network's size, with `classes` squared slots, and how it is trained.
 
     The training tokens are dealt by hash into `rounds`, and each round into shards of about `shard_tokens`. Every
     shard is read once, starting from the average of the weights that the round before produced. Tasks look up the
     `frequent_words` commonest words themselves and leave the rest to a join, which changes no count.
     """
 
-    embedding_size: int = 8
-    width: int = 16
-    classes: int = 32
+    embedding_size: int = 16
+    width: int = 32
+    classes: int = 64
     rounds: int = 4
-    shard_tokens: int = 500_000
+    shard_tokens: int = 1_000_000
     learning_rate: float = 0.02
     frequent_words: int = 200_000
     seed: int = 42
@@ -194,7 +194,8 @@ def score_documents(
 def _rare_word_counts(rows: DataFrame, counts: DataFrame) -> DataFrame:
     """Per row, how many of its rare words were seen in training, and what their counts add to its log counts."""
     uses = rows.select("row", F.explode("rare").alias("word"))
-    # A word that is frequent only here is not known to be hot, so its task is left to Spark's skew join to split.
-    known = join_counted(uses, counts, "word", "count")
+    # A word that was rare in training may fill the scored texts, so their own counts say which words are hot.
+    needed = settle(uses.groupBy("word").agg(F.count("*").alias("n_uses")).join(counts, "word", "left"))
+    known = join_counted(uses, needed, "word", "n_uses").where("count IS NOT NULL")
     gain = F.sum(F.log10(F.col("count") / SMOOTHING + 1))
     return known.groupBy("row").agg(F.count("*").alias("rare_known"), gain.alias("rare_log_counts"))

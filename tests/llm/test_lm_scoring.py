@@ -98,3 +98,14 @@ def test_a_model_of_nothing_still_scores(spark):
     (scored,) = lm_scoring.score_documents(table(spark, [(1, "two words")]), model).collect()
     assert scored[:4] == (1, 3, 0, 0) and scored.base_score == pytest.approx(0) and -12 < scored.score < 0
     assert lm_scoring.score_documents(table(spark, []), model).isEmpty()
+
+
+def test_a_word_that_is_hot_only_in_the_scored_texts_is_counted_in_full(spark, no_broadcast):
+    train = " ".join([*(f"w{number}" for number in range(40))] * 2 + ["seldom"])
+    training = lm_scoring.Training(classes=4, frequent_words=0)
+    model = lm_scoring.fit_language_model(table(spark, [(0, train)]), training=training)
+    assert "seldom" not in model.frequent.to_pylist()
+
+    scored = lm_scoring.score_documents(table(spark, [(n, "seldom never " * n) for n in range(60)]), model)
+    pair, end = math.log10(1.5 * 0.5 / 103.5**2), math.log10(1.5 / 103.5)
+    assert_rows(scored.drop("score"), [(n, 2 * n + 1, n + 1, 82, n * pair + end) for n in range(60)], 1e-6)
