@@ -7,9 +7,10 @@ token of the prefix before it. Following these tokens back from the end gives th
 """
 
 import json
+import weakref
 from array import array
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import ahocorasick
@@ -48,6 +49,7 @@ _VISIBLE_BYTES = (*range(33, 127), *range(161, 173), *range(174, 256))
 # The bytes with which a white-space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _CACHE_ENTRIES = 1 << 18
 _CACHED_BYTES = 48
 
@@ -139,25 +141,31 @@ class Encoder:
         self._suffix_matches = tokenizer.automaton.iter
         self._sizes = [len(spelling) for spelling in tokenizer.spellings]
         self._compatible = lru_cache(_CACHE_ENTRIES)(tokenizer.compatible)
-        self._pieces = _ShortKeyCache(self._encode_piece)
-        self._chunks = _ShortKeyCache(self._encode_chunk)
+        # Bound methods would make a cycle, which keeps the caches of finished tasks alive in a reused worker.
+        self._pieces = _ShortKeyCache(partial(Encoder._encode_piece, weakref.proxy(self)))
+        self._chunks = _ShortKeyCache(partial(Encoder._encode_chunk, weakref.proxy(self)))
         self._added = {content: array("i", [token]).tobytes() for content, token in tokenizer.added.items()}
+        self._added_is_word = any(regex.fullmatch(" ?[A-Za-z]*", content) for content in self._added)
         longest_first = map(regex.escape, sorted(self._added, key=len, reverse=True))
         self._split_at_added = regex.compile(f"({'|'.join(longest_first) or '(?!)'})").split
         added_leads = [word[0] for content in self._added for word in content.encode().split()]
         self._opens_chunk = ~np.isin(np.arange(256), [*_WHITE_SPACE_LEADS, *added_leads])
         if any(content.endswith(" ") for content in self._added):
             self._opens_chunk[:] = False
+        self._closes_word = (np.arange(256) < 128) & ~_IS_ASCII_LETTER
+        self._closes_word[list("".join(self._added).encode())] = False
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text.
 
-        A space before a visible character always opens a piece, unless an added token is in play. The texts are cut
-        there into chunks, of which only the distinct ones are encoded.
+        Unless an added token is in play, a piece always opens at a space before a visible character, and closes where
+        an ASCII letter meets an ASCII character of another kind. The texts are cut there into chunks, of which only
+        the distinct ones are encoded.
         """
         data, offsets = string_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = (data[:-1] == ord(" ")) & self._opens_chunk[data[1:]]
+        is_cut[1:-1] |= _IS_ASCII_LETTER[data[:-1]] & self._closes_word[data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_array(data, cuts).dictionary_encode()
@@ -166,6 +174,8 @@ class Encoder:
         return pa.ListArray.from_arrays(ends[np.searchsorted(cuts, offsets)] // 4, packed.view(np.int32))
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
+        if not self._added_is_word and chunk.removeprefix(b" ").isalpha():
+            return self._encode_piece(chunk)
         encoded = []
         for part in self._split_at_added(chunk.decode()):
             if part in self._added:

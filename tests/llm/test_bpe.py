@@ -42,6 +42,16 @@ def test_ids_are_those_of_the_library(encoder, library, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+@pytest.mark.parametrize("added", ["the", "a.b", "<x>", "g "])
+def test_an_added_token_is_found_within_and_across_words(library, tmp_path, added):
+    extended = tokenizers.Tokenizer.from_str(library.to_str())
+    extended.add_tokens([added])
+    extended.save(path := str(tmp_path / "extended.json"))
+    texts = ["other things, the a.b sofa.bed", "x<x>x going on.", "the"]
+    expected = [encoding.ids for encoding in extended.encode_batch(texts, add_special_tokens=False)]
+    assert bpe.Encoder(bpe.Tokenizer(path)).encode(pa.array(texts)).to_pylist() == expected
+
+
 @pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
 def test_every_character_splits_a_text_as_in_the_library(library, plane):
     characters = [chr(point) for point in range(plane << 16, plane + 1 << 16) if not 0xD800 <= point < 0xE000]
