@@ -6,11 +6,15 @@ that are few edits apart are written down almost alike.
 
 A fingerprint samples six bits of what each of eight walks writes at evenly spaced steps through the whole text. The
 spacing is a power of two, the fingerprint's level, so the samples of a longer text are also samples of a shorter one.
+
+Many edits put whole-text walks out of step for good. To find near copies of any length, texts are therefore also
+sampled at anchors: short stretches chosen by their content, which an edit elsewhere in the text does not disturb.
 """
 
 import string
+import sys
 from dataclasses import dataclass
-from itertools import cycle, islice
+from itertools import cycle, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +25,23 @@ from pyspark.sql import functions as F
 from blotter.functions.columns import ColumnLike, column
 from blotter.llm.batches import SLICE_BYTES, whole_text
 from blotter.llm.linking import Matcher, PairTest, link_items, text_items
-from blotter.llm.ragged import MULTIPLIER, binary_array, code_points, mix, offsets_of, portions, string_bytes
+from blotter.llm.ragged import (
+    MULTIPLIER,
+    binary_array,
+    code_points,
+    mix,
+    offsets_of,
+    portions,
+    run_offsets,
+    spans,
+    string_bytes,
+)
 
 WALKS = 8
 SAMPLES = 32
 _PERIOD = 2048
 _SYMBOLS = 256
+_POINT_BITS = 21
 _WIDTH = 1 + WALKS * SAMPLES
 
 # The digits of a fingerprint. The first stands for a sample past the end of the text.
@@ -35,6 +50,17 @@ _DIGITS = np.frombuffer(f".{string.digits}{string.ascii_uppercase}_{string.ascii
 # Below this many texts, the overhead of NumPy calls costs more than taking the same steps in plain Python.
 _FEWEST_VECTORISED = 8
 
+# Stretches are so short that the allowed edits touch at most a fifth of them. Two linked texts then agree in an anchor
+# with a probability of at least (1 - 1/5) / (1 + 1/5) = 2/3, whatever their length and wherever the edits lie.
+_TOUCHED_SHARE = 0.2
+_WIDEST_STRETCH = 32
+_ANCHORS = 144
+_BAND_ANCHORS = 3
+_BAND_CLASSES = 8
+
+# More than five standard deviations below the 96 anchors in which the furthest linked texts agree on average.
+_FEWEST_AGREEING = 64
+
 
 def embed(texts: pa.Array, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The level of each text, and its samples by text, walk and place: 1 to 63, or 0 once a walk has left the text."""
@@ -102,6 +128,38 @@ class _Walker:
             positions[lane] = position
 
 
+def _anchors(texts: pa.Array, width: int, seed: int) -> np.ndarray:
+    """For each text, the lowest hash of its stretches in each of `_ANCHORS` bins.
+
+    A text's stretches are dealt anew until no bin is empty (Dahlgaard, Knudsen and Thorup, 2017).
+    """
+    hashes, rows = _stretches(texts, width, seed)
+    empty = np.iinfo(np.uint64).max
+    anchors = np.full((len(texts), _ANCHORS), empty, np.uint64)
+    while len(rows):
+        hashes, lowest = mix(hashes + MULTIPLIER), np.full_like(anchors, empty)
+        np.minimum.at(lowest.reshape(-1), rows * _ANCHORS + (hashes % _ANCHORS).view(np.int64), hashes)
+        anchors = np.where(anchors == empty, lowest, anchors)
+        unfilled = (anchors == empty).any(axis=1)[rows]
+        hashes, rows = hashes[unfilled], rows[unfilled]
+    return anchors
+
+
+def _stretches(texts: pa.Array, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the `width` characters from each place of the texts on, and the number of its text.
+
+    The repeats of a stretch get different hashes, or a few edits would outweigh all the rest of a repetitive text.
+    """
+    points, offsets = code_points(texts, after=" " * width)
+    hashes = np.full(len(points) - width + 1, seed, np.uint64)
+    for place in range(width):
+        hashes += points[place : place + len(hashes)]
+        hashes *= MULTIPLIER
+    hashes = np.concatenate([np.sort(hashes[start : end - width + 1]) for start, end in pairwise(offsets.tolist())])
+    rows = np.arange(len(texts)).repeat(np.diff(offsets) - width + 1)
+    return hashes + spans(0, np.diff(run_offsets(hashes, rows))).view(np.uint64), rows
+
+
 def fingerprint(text: ColumnLike, seed: int = 42) -> Column:
     """The fingerprint of a whole text: 257 digits that depend only on the text and the seed. Null counts as empty."""
 
@@ -147,18 +205,33 @@ def _samples_at(samples: np.ndarray, levels_up: np.ndarray, places: np.ndarray)
 
 def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most `limit`, by the furthest reach on each diagonal (Ukkonen, 1985)."""
-    goal, reach, nowhere = len(second) - len(first), {0: -1}, -limit - 2
+    goal, centre = len(second) - len(first), limit + 1
+    if abs(goal) > limit:
+        return False
+    left, right = _triples(first, sys.maxunicode + 1), _triples(second, sys.maxunicode + 2)
+    diagonals = np.arange(-centre, centre + 1)
+    reach, ends = np.where(diagonals == 0, -1, -limit - 2), np.minimum(len(first), len(second) - diagonals)
     for edits in range(limit + 1):
-        spare, before, reach = limit - edits, reach, {}
-        for diagonal in range(max(-edits, goal - spare, -len(first)), min(edits, goal + spare, len(second)) + 1):
-            replaced, deleted = before.get(diagonal, nowhere) + 1, before.get(diagonal + 1, nowhere) + 1
-            start = min(max(replaced, deleted, before.get(diagonal - 1, nowhere)), len(first), len(second) - diagonal)
-            reach[diagonal] = _end_of_match(first, second, start, diagonal)
-        if reach.get(goal) == len(first):
+        low = centre + max(-edits, goal - limit + edits, -len(first))
+        high = centre + min(edits, goal + limit - edits, len(second)) + 1
+        replaced_or_deleted = np.maximum(reach[low:high], reach[low + 1 : high + 1]) + 1
+        starts = np.minimum(np.maximum(replaced_or_deleted, reach[low - 1 : high - 1]), ends[low:high])
+        # Most matches end within three characters, which are compared on all diagonals at once.
+        differing = left[starts] ^ right[starts + diagonals[low:high]]
+        reach[low:high] = starts + (differing < 1 << 2 * _POINT_BITS) + (differing < 1 << _POINT_BITS)
+        for place in (differing == 0).nonzero()[0].tolist():
+            reach[low + place] = _end_of_match(first, second, int(starts[place]) + 3, low + place - centre)
+        if reach[centre + goal] == len(first):
             return True
     return False
 
 
+def _triples(text: str, beyond: int) -> np.ndarray:
+    """The three code points from each place of the text on, the first highest, with `beyond` past its end."""
+    points = np.append(np.frombuffer(text.encode("utf-32-le"), np.uint32), np.full(3, beyond, np.int64))
+    return points[:-2] << 2 * _POINT_BITS | points[1:-1] << _POINT_BITS | points[2:]
+
+
 def _end_of_match(first: str, second: str, position: int, shift: int) -> int:
     end, stride = min(len(first), len(second) - shift), 1
     while stride := min(stride, end - position):
@@ -175,6 +248,9 @@ class EditMatcher(Matcher):
 
     Every walk gives `bands` buckets, each from `band_samples` random samples of its fingerprint. Lengths fall into
     classes that are one allowed distance wide, and a text enters the buckets of its class and of the next.
+
+    Every three anchors give one more bucket. By these alone, two texts at the greatest allowed distance are missed
+    less than about once in a million times, at any length.
     """
 
     max_edit_share: float = 0.02
@@ -182,6 +258,7 @@ class EditMatcher(Matcher):
     band_samples: int = 8
     seed: int = 42
     slice_bytes = 16 * SLICE_BYTES
+    screened_keys = _ANCHORS // 16
 
     def __post_init__(self) -> None:
         if not (0 < self.max_edit_share <= 0.2 and self.bands > 0 and 0 < self.band_samples <= SAMPLES):
@@ -204,8 +281,30 @@ class EditMatcher(Matcher):
                 for sample in _samples_at(samples, grid - levels, places).transpose(2, 0, 1):
                     key = mix(key * MULTIPLIER + sample)
                 keys.append(key)
+        parts = portions(lengths + _ANCHORS, SLICE_BYTES // 4)
+        keys.append(np.vstack([self._anchor_keys(contents[rows], own_class[rows]) for rows in parts]))
         return lengths > 0, np.hstack(keys)[lengths > 0]
 
+    def _anchor_keys(self, texts: pa.Array, own_class: np.ndarray) -> np.ndarray:
+        """A key for each band of anchors, then keys that hold four bits of every anchor for the screen."""
+        anchors = _anchors(texts, min(int(_TOUCHED_SHARE / self.max_edit_share), _WIDEST_STRETCH), self.seed)
+        # A band spans several classes. Its borders are staggered, so only one band in that many parts two neighbours.
+        bands = np.arange(_ANCHORS // _BAND_ANCHORS)
+        keys = ((own_class[:, None] + bands) // _BAND_CLASSES << 20 | bands).astype(np.uint64)
+        for anchor in np.hsplit(anchors, _BAND_ANCHORS):
+            keys = mix(keys * MULTIPLIER + anchor)
+        bits = (mix(anchors) & 15).astype(np.uint8)
+        return np.hstack((keys, (bits[:, ::2] << 4 | bits[:, 1::2]).view(np.uint64)))
+
+    def screen(self, keys: np.ndarray) -> PairTest:
+        bits = np.ascontiguousarray(keys[:, -self.screened_keys :]).view(np.uint8)
+
+        def enough_agree(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            differing = bits[left] ^ bits[right]
+            return (differing < 16).sum(axis=1) + (differing & 15 == 0).sum(axis=1) >= _FEWEST_AGREEING
+
+        return enough_agree
+
     def verifier(self, contents: pa.Array, tiles: np.ndarray) -> PairTest:
         texts = contents.to_pylist()
 
@@ -220,8 +319,8 @@ def edit_duplicates(
 ) -> DataFrame:
     """Each row's id, its `n_links` to texts few edits away, its class as `component_id`, and whether it is `kept`.
 
-    Candidates share a band of their fingerprints, and each is verified by its exact edit distance. The more edits lie
-    between two texts, the likelier they share no band. A null or empty text is linked to nothing. Other columns are
-    ignored; for null and repeated ids see `linking.link_items`.
+    Candidates share a band of their fingerprints or of their anchors, and each is verified by its exact edit distance.
+    A null or empty text is linked to nothing. Other columns are ignored; for null and repeated ids see
+    `linking.link_items`.
     """
     return link_items(text_items(docs, doc_id, text), matcher).withColumnRenamed("id", doc_id)

@@ -41,6 +41,9 @@ class Matcher(ABC):
     probes: int = 1
     slice_bytes: int = SLICE_BYTES // 2
 
+    # How many keys at the end of a row the screen reads, if not all.
+    screened_keys: int | None = None
+
     @abstractmethod
     def buckets(self, contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Which items can be linked at all, and for each of those a row of distinct 64-bit bucket keys.
@@ -84,7 +87,7 @@ def link_items(items: DataFrame, matcher: Matcher) -> DataFrame:
     alike = [F.first(name).alias(name) for name in ("n_bytes", "buckets")]
     distinct = settle(members.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"), *alike))
 
-    tiles = _deal_into_tiles(distinct)
+    tiles = _deal_into_tiles(distinct, matcher)
     paired = settle(map_groups(tiles, ["bucket", "tile"], ["side"], partial(_keep_paired, matcher), tiles.schema))
     wanted = settle(distinct.join(paired, "id", "left_semi").select("id", "digest"))
     contents = items.join(broadcast_if_small(wanted), ["id", "digest"], "left_semi").dropDuplicates(["id"])
@@ -103,21 +106,38 @@ def link_items(items: DataFrame, matcher: Matcher) -> DataFrame:
     )
 
 
-def _deal_into_tiles(distinct: DataFrame) -> DataFrame:
+def _deal_into_tiles(distinct: DataFrame, matcher: Matcher) -> DataFrame:
     """Each item once per tile that it is in. Its `side` is 0 in the tile of its own block, else -1 or 1."""
     entries = distinct.select("id", "n_bytes", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("n_bytes").alias("n_bytes")).where("n > 1")
     n_blocks = F.least("n", F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("n_bytes") / BLOCK_BYTES)))
     shared = settle(sizes.select("bucket", "n", n_blocks.alias("n_blocks")))
     return (
-        join_counted(entries.drop("n_bytes"), shared, "bucket", "n")
-        .join(distinct, "id")
+        _with_keys(join_counted(entries.drop("n_bytes"), shared, "bucket", "n"), distinct, matcher)
         .selectExpr("*", "pmod(xxhash64(id), n_blocks) AS own", "explode(sequence(0L, n_blocks - 1)) AS other")
         .withColumn("tile", F.expr("least(own, other) * n_blocks + greatest(own, other)"))
         .selectExpr("bucket", "tile", "int(sign(own - other)) AS side", "id", "copies", "buckets")
     )
 
 
+def _with_keys(entries: DataFrame, distinct: DataFrame, matcher: Matcher) -> DataFrame:
+    """Each entry of a shared bucket with its item's row of keys.
+
+    A key that no other item has and that the screen does not read gives way to the item's id, which matches nothing
+    either and compresses well.
+    """
+    if matcher.screened_keys is None:
+        return entries.join(distinct, "id")
+
+    def needed(key: Column, place: Column) -> Column:
+        is_screened = place >= F.size("buckets") - matcher.screened_keys
+        return F.when(is_screened | F.array_contains("shared", key), key).otherwise(F.col("id"))
+
+    lists = F.collect_list("bucket").alias("shared"), F.collect_list(F.struct("bucket", "n_blocks")).alias("entries")
+    items = entries.groupBy("id").agg(*lists).join(distinct, "id").withColumn("buckets", F.transform("buckets", needed))
+    return items.select("id", "copies", "buckets", F.inline("entries"))
+
+
 def _classes(distinct: DataFrame, tallies: DataFrame) -> DataFrame:
     """For each content that has a copy or a link, the links of any one of its copies and its component."""
     links = tallies.groupBy("id").agg(F.sum("n_links").alias("n_links"))

@@ -106,7 +106,7 @@ def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_distance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's links to those within 2% of edits that share a band of its fingerprint, and its class."""
+    """Each document's links to those within 2% of edits, and its class."""
     return fingerprints.edit_duplicates(on_all_cores(load(spark, data_dir)))
 
 
