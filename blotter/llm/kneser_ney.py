@@ -1,4 +1,4 @@
-"""Interpolated Kneser-Ney models of character 4-grams, each held in one sorted array of hashes.
+"""Interpolated Kneser-Ney models of character 4-grams, each held in one sorted array of hashes or in Spark tables.
 
 An n-gram is an integer of 16 bits per character with the predicted character lowest, so a shift gives its context
 and a mask its shorter form.
@@ -9,8 +9,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from blotter.llm.ragged import code_points, item_sums, mix, offsets_of
+from blotter.llm.shuffles import settle
 
 ORDER = 4
 _BITS = 16
@@ -97,3 +100,86 @@ class CharacterModel:
     def _look_up(self, hashes: np.ndarray, missing: float) -> np.ndarray:
         places = np.searchsorted(self.hashes[:-1], hashes)
         return np.where(self.hashes[places] == hashes, self.values[places], missing)
+
+
+class ModelExcerpt(CharacterModel):
+    """Under sorted `hashes`, the probabilities that a larger model gives to some 4-grams."""
+
+    @classmethod
+    def from_probabilities(cls, grams: np.ndarray, probabilities: np.ndarray) -> "ModelExcerpt":
+        """Hold the probabilities of these distinct 4-grams."""
+        order = np.argsort(hashes := _gram_hash(grams, ORDER))
+        return cls(hashes[order], probabilities[order])
+
+    def probabilities(self, grams: np.ndarray) -> np.ndarray:
+        """The probability of each 4-gram that the excerpt holds, and NaN for the others."""
+        return self._look_up(_gram_hash(grams, ORDER), missing=np.nan)
+
+
+@dataclass(frozen=True)
+class ModelTables:
+    """The models of the languages in `names`, of any size, with the same estimates as `CharacterModel`.
+
+    For each length, one table has the discounted shares of every n-gram by language, and one the back-off weights of
+    every context. An n-gram has at most one extension per character, so no key of their joins is hot.
+    """
+
+    names: list[str]
+    shares: dict[int, DataFrame]
+    back_offs: dict[int, DataFrame]
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> "ModelTables":
+        """Estimate the models from one row per `lang` and 4-`gram`, which occurs `n` times."""
+        shares, back_offs, n = {}, {}, F.col("n")
+        once, twice = F.count_if(n == 1), F.count_if(n == 2)
+        discount = F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(_USUAL_DISCOUNT)
+        for length in range(ORDER, 0, -1):
+            discounts = settle(counts.groupBy("lang").agg(discount.alias("discount")))
+            grams = counts.join(F.broadcast(discounts), "lang").withColumn("context", _context())
+            back_off = (F.first("discount") * F.count("*") / F.sum(n)).alias("back_off")
+            contexts = grams.groupBy("lang", "context").agg(F.sum(n).alias("total"), back_off)
+            totalled = grams.join(contexts.hint("merge"), ["lang", "context"])
+            shares[length] = _by_language(totalled, "gram", (n - F.col("discount")) / F.col("total"), "shares")
+            back_offs[length] = _by_language(contexts, "context", F.col("back_off"), "back_offs")
+            if length > 1:
+                counts = settle(counts.groupBy("lang", _ending(length - 1).alias("gram")).agg(F.count("*").alias("n")))
+        return cls(sorted(row.lang for row in discounts.collect()), shares, back_offs)
+
+    def probabilities(self, grams: DataFrame, length: int = ORDER) -> DataFrame:
+        """Each distinct `gram` with its `probabilities`, in the order of `names`."""
+        distinct = grams.select("gram").distinct()
+        rows = distinct.withColumns({"context": _context(), "shorter": _ending(length - 1)})
+        if length == 1:
+            rows = rows.withColumn("lower", F.array_repeat(F.lit(0.5**_BITS), len(self.names)))
+        else:
+            rows = settle(rows)
+            lower = self.probabilities(rows.select(F.col("shorter").alias("gram")), length - 1)
+            rows = rows.join(lower.toDF("shorter", "lower").hint("merge"), "shorter")
+        rows = rows.join(self.back_offs[length].hint("merge"), "context", "left")
+        rows = rows.join(self.shares[length].hint("merge"), "gram", "left")
+
+        def interpolated(name: Column, lower: Column) -> Column:
+            back_off = F.coalesce(F.try_element_at("back_offs", name), F.lit(1.0))
+            return F.coalesce(F.try_element_at("shares", name), F.lit(0.0)) + back_off * lower
+
+        return rows.select("gram", F.zip_with(F.lit(self.names), "lower", interpolated).alias("probabilities"))
+
+    def excerpts(self, grams: DataFrame) -> dict[str, ModelExcerpt]:
+        """Collect each language's probabilities of these 4-grams, whose number the caller bounds."""
+        found = self.probabilities(grams).toArrow()
+        held = found["gram"].to_numpy().view(np.uint64)
+        values = found["probabilities"].combine_chunks().flatten().to_numpy().reshape(-1, len(self.names))
+        return {name: ModelExcerpt.from_probabilities(held, own) for name, own in zip(self.names, values.T)}
+
+
+def _context() -> Column:
+    return F.shiftrightunsigned("gram", _BITS)
+
+
+def _ending(length: int) -> Column:
+    return F.col("gram").bitwiseAND((1 << _BITS * length) - 1)
+
+
+def _by_language(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
+    return settle(rows.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("lang", value))).alias(name)))

@@ -6,18 +6,21 @@ of the text may use its own best model, so a text is not rejected for quoting an
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.functions.columns import column, struct_of
-from blotter.llm.batches import SLICE_BYTES, map_batches, map_column, text_slices, whole_text
-from blotter.llm.kneser_ney import CharacterModel, character_ngrams
+from blotter.llm.batches import SLICE_BYTES, carried_columns, map_batches, map_column, text_slices, whole_text
+from blotter.llm.kneser_ney import CharacterModel, ModelTables, character_ngrams
+from blotter.llm.linking import digest_of
 from blotter.llm.ragged import item_sums, offsets_of, spans
+from blotter.llm.shuffles import settle
 from blotter.operators.joins import enrich
 from blotter.workspace import materialize
 
@@ -33,23 +36,45 @@ _CHARACTER_VARIANCE = 9.0
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model per language, the mean and variance of its held-out cross-entropy, and the margin in deviations."""
+    """A model per language, the mean and variance of its held-out cross-entropy, and the margin in deviations.
+
+    Models that are too large to send to the tasks stay in `tables`, and `models` then has excerpts of them.
+    """
 
     models: dict[str, CharacterModel]
     calibration: dict[str, tuple[float, float]]
     margin: float
+    tables: ModelTables | None = None
 
-    def predict(self, texts: pa.Array) -> list:
-        """The columns that `identify` adds, for a batch of texts."""
+    def rare_ngrams(self, texts: pa.Array) -> list:
+        """One column, which lists the 4-grams of each text that the excerpts lack."""
+        grams, offsets = character_ngrams(texts)
+        distinct, places = _encode(grams)
+        is_rare = np.isnan(next(iter(self.models.values())).probabilities(distinct)).take(places)
+        return [pa.ListArray.from_arrays(offsets_of(is_rare)[offsets], grams[is_rare].view(np.int64))]
+
+    def _probabilities(self, grams: np.ndarray, rare: pa.Array | None) -> Iterator[np.ndarray]:
+        """Each model's probabilities of distinct 4-grams, completed by those that `rare` lists."""
+        if rare is not None:
+            listed, values = rare.flatten().flatten()
+            places = pc.index_in(listed, pa.array(grams.view(np.int64))).to_numpy()
+            values = values.flatten().to_numpy().reshape(-1, len(self.models))
+        for number, model in enumerate(self.models.values()):
+            probabilities = model.probabilities(grams)
+            if rare is not None:
+                probabilities[places] = values[:, number]
+            yield probabilities
+
+    def predict(self, texts: pa.Array, rare: pa.Array | None = None) -> list:
+        """The columns that `identify` adds, for a batch of texts and the probabilities of their `rare` 4-grams."""
         grams, offsets = character_ngrams(texts)
         sizes = np.diff(offsets)
         no_letter, lengths = sizes == 0, np.maximum(sizes, 1)
         if not self.models:
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), pa.nulls(len(texts)), sizes, no_letter]
 
-        coded = pa.array(grams).dictionary_encode()
-        distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        costs = (-np.log2(model.probabilities(distinct)).take(places) for model in self.models.values())
+        distinct, places = _encode(grams)
+        costs = (-np.log2(probabilities).take(places) for probabilities in self._probabilities(distinct, rare))
         n_stretches = -(-sizes // _STRETCH)
         stretch_starts = offsets[:-1].repeat(n_stretches) + _STRETCH * spans(0, n_stretches)
         stretch_bits = np.array([item_sums(bits, np.append(stretch_starts, len(grams))) for bits in costs])
@@ -64,6 +89,12 @@ class LanguageIdentifier:
         return [names, posterior * ~no_letter, pa.array(lowest, mask=no_letter), sizes, too_costly | no_letter]
 
 
+def _encode(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, and the place of each n-gram among them."""
+    coded = pa.array(grams).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+
+
 def fit_identifier(
     labelled: DataFrame,
     text: str = "text",
@@ -73,8 +104,8 @@ def fit_identifier(
 ) -> LanguageIdentifier:
     """Learn the languages from all rows that have a language and a text with a letter; repeated rows count again.
 
-    N-grams are counted over all those rows. The languages share `max_ngrams` equally: with room for k, a language
-    keeps the n-grams that make up at least 1/k of its text, which bounds what is collected and sent to the tasks.
+    Every n-gram of those rows enters the models. `max_ngrams` only bounds what is collected and sent to the tasks, and
+    does not change the results: larger models are estimated in Spark, and their rarer n-grams are reached by a join.
 
     To calibrate, a fifth of the texts is scored by models of the other four fifths. By Cantelli's inequality, at most
     `false_rejections` of such texts lie beyond the margin, whatever their distribution. A language with under ten
@@ -87,17 +118,17 @@ def fit_identifier(
     rows = labelled.where(column(language).isNotNull()).select(
         column(language).cast("string").alias("lang"), calibrates.alias("calibrates"), whole_text(text).alias("text")
     )
-    counts = _frequent_ngrams(rows, max_ngrams).toArrow()
+    counts = _ngram_counts(rows)
     margin = (1 / false_rejections - 1) ** 0.5
 
-    trial = LanguageIdentifier(_estimate(counts, "trial_count"), {}, margin)
+    trial = _estimate(counts, "trial_count", max_ngrams, margin)
     recognised = identify(rows.where("calibrates"), trial, keep=["lang"]).where("lang = lang_pred")
     moments = recognised.groupBy("lang").agg(
         F.count("cross_entropy").alias("n"), F.avg("cross_entropy"), F.var_samp("cross_entropy")
     )
     reliable = moments.where(F.col("n") >= _MIN_CALIBRATION_TEXTS).collect()
     calibration = {name: (mean, variance) for name, _, mean, variance in reliable}
-    return LanguageIdentifier(_estimate(counts, "count"), calibration, margin)
+    return replace(_estimate(counts, "count", max_ngrams, margin), calibration=calibration)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -109,39 +140,72 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
                 yield [pa.repeat(group["lang"], len(grams)), pa.repeat(group["calibrates"], len(grams)), grams, counts]
 
 
-def _frequent_ngrams(rows: DataFrame, max_ngrams: int) -> DataFrame:
-    """At most `max_ngrams` rows of a language, an n-gram and its counts with and without the calibration texts."""
+def _ngram_counts(rows: DataFrame) -> DataFrame:
+    """A row for each language and n-gram, with its counts with and without the calibration texts."""
     partial = map_batches(rows, _count_ngrams, "lang string, calibrates boolean, gram long, n long")
-    counts = materialize(
+    return materialize(
         partial.groupBy("lang", "gram").agg(
             F.sum("n").alias("count"), F.sum(F.when(F.col("calibrates"), 0).otherwise(F.col("n"))).alias("trial_count")
         )
     )
-    totals = materialize(counts.groupBy("lang").agg(F.sum("count").alias("total")))
-    room = max_ngrams / max(totals.count(), 1)
-    return enrich(counts, totals, ["lang"]).where(F.col("count") * room >= F.col("total")).drop("total")
 
 
-def _estimate(counts: pa.Table, count: str) -> dict[str, CharacterModel]:
-    seen = counts.filter(pc.field(count) > 0)
-    models = {}
-    for name in sorted(seen["lang"].unique().to_pylist()):
-        own = seen.filter(pc.field("lang") == name)
-        models[name] = CharacterModel.from_counts(own["gram"].to_numpy().view(np.uint64), own[count].to_numpy())
-    return models
+def _estimate(counts: DataFrame, count: str, max_ngrams: int, margin: float) -> LanguageIdentifier:
+    """An identifier, not yet calibrated, from all the n-grams that have a `count`."""
+    seen = counts.select("lang", "gram", F.col(count).alias("n")).where("n > 0")
+    if seen.count() > max_ngrams:
+        tables = ModelTables.from_counts(seen)
+        commonest = _commonest(seen, max(max_ngrams // len(tables.names), 1))
+        return LanguageIdentifier(tables.excerpts(commonest), {}, margin, tables)
+
+    collected, models = seen.toArrow(), {}
+    for name in sorted(collected["lang"].unique().to_pylist()):
+        own = collected.filter(pc.field("lang") == name)
+        models[name] = CharacterModel.from_counts(own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy())
+    return LanguageIdentifier(models, {}, margin)
+
+
+def _commonest(seen: DataFrame, n_grams: int) -> DataFrame:
+    ranked = seen.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram")
+    return ranked.limit(n_grams).repartition("gram")
 
 
 def identify(
     docs: DataFrame, identifier: LanguageIdentifier, text: str = "text", keep: Sequence[str] | None = None
 ) -> DataFrame:
-    """The `keep` columns, by default all, and the language of each whole text, without a shuffle.
+    """The `keep` columns, by default all, and the language of each whole text. Only models in tables need a shuffle.
 
     `lang_pred` has the lowest `cross_entropy`, in bits for each of `n_symbols` characters; a tie goes to the first
     name. `score` is its posterior probability among the known languages, and `rejected` tells whether the text fits
     even that one too badly. These replace columns of the same names. A text that is null or has no letter is `und`,
     scores 0 and is rejected. An identifier that learnt from nothing calls all other texts `und` too, but keeps them.
     """
-    return map_column(docs, whole_text(text), identifier.predict, _PREDICTION, keep, 2 * SLICE_BYTES)
+    if identifier.tables is None:
+        return map_column(docs, whole_text(text), identifier.predict, _PREDICTION, keep, 2 * SLICE_BYTES)
+
+    added, portable = StructType.fromDDL(_PREDICTION), replace(identifier, tables=None)
+    rows = docs.select(*map(column, carried_columns(docs, keep, added.names)), whole_text(text))
+    carried = [f"_{position}" for position in range(len(rows.columns) - 1)]
+    # The rows are read more than once, and must be the same each time.
+    texts = settle(rows.toDF(*carried, "text").withColumn("digest", digest_of(F.col("text"))))
+    joined = enrich(texts, _rare_probabilities(texts, portable, identifier.tables), ["digest"], "left", broadcast=False)
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            for part in text_slices(batch, 2 * SLICE_BYTES):
+                yield [*part.columns[:-2], *portable.predict(part["text"], part["rare"])]
+
+    schema = StructType([*rows.schema.fields[:-1], *added.fields])
+    return map_batches(joined.select(*carried, "rare", "text"), predict, schema)
+
+
+def _rare_probabilities(texts: DataFrame, excerpts: LanguageIdentifier, tables: ModelTables) -> DataFrame:
+    """For each text's `digest`, the `rare` 4-grams that the excerpts lack, with their probabilities."""
+    listed = map_column(texts, F.col("text"), excerpts.rare_ngrams, "grams array<long>", ["digest"])
+    lacking = listed.select("digest", F.array_distinct("grams").alias("grams")).where("size(grams) > 0")
+    wanted = settle(lacking.dropDuplicates(["digest"])).select("digest", F.explode("grams").alias("gram"))
+    found = enrich(wanted, settle(tables.probabilities(wanted)), ["gram"], broadcast=False)
+    return found.groupBy("digest").agg(F.collect_list(F.struct("gram", "probabilities")).alias("rare"))
 
 
 def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier, text: str = "text") -> DataFrame:

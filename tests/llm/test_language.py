@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -78,6 +79,28 @@ def test_a_model_cut_to_few_ngrams_still_tells_the_languages_apart(labelled):
     assert language.identify(labelled, small).where("lang = lang_pred").count() == 240
 
 
+def test_rare_ngrams_of_a_large_language_are_learnt(spark):
+    rng = random.Random(16)
+    texts = ["ab " * 5_000, prose(rng, 20, "east")]
+    fitted = language.fit_identifier(table(spark, [(0, text, "north") for text in texts]), max_ngrams=1_000)
+    grams, counts = np.unique(character_ngrams(pa.array(texts))[0], return_counts=True)
+    expected = CharacterModel.from_counts(grams, counts).probabilities(grams)
+    np.testing.assert_allclose(fitted.models["north"].probabilities(grams), expected)
+
+
+def test_models_too_large_to_send_give_the_same_results(spark, labelled, identifier):
+    rng, joined = random.Random(17), language.fit_identifier(labelled, max_ngrams=100)
+    rows = [(n, prose(rng, 40, name)) for n, name in enumerate(["north", "south", "east"] * 5)]
+    docs = table(spark, [*rows, *odd_texts(100)])
+    found, expected = (
+        language.identify(docs, fitted).toPandas().sort_values(["doc_id", "text"], ignore_index=True)
+        for fitted in (joined, identifier)
+    )
+    pd.testing.assert_frame_equal(found, expected, rtol=1e-12, atol=0)
+    assert joined.calibration == {name: pytest.approx(moments) for name, moments in identifier.calibration.items()}
+    assert sum(len(model.hashes) for model in joined.models.values()) == 100
+
+
 def test_without_labels_only_texts_without_a_letter_are_rejected(spark):
     docs, untaught = table(spark, [(1, "a word"), (2, "1")]), language.fit_identifier(table(spark, []))
     assert_rows(language.identify(docs, untaught).select("lang_pred", "rejected"), [("und", False), ("und", True)])
