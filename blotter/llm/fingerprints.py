@@ -19,6 +19,7 @@ from itertools import cycle, islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +62,11 @@ _BAND_CLASSES = 8
 # More than five standard deviations below the 96 anchors in which the furthest linked texts agree on average.
 _FEWEST_AGREEING = 64
 
+# Pairs are verified together in arrays that stay within the processor's cache.
+_DIAGONALS_AT_ONCE = 1 << 16
+_CHARACTERS_AT_ONCE = 1 << 19
+_SHORTEST_WINDOW, _LONGEST_WINDOW = 128, 4096
+
 
 def embed(texts: pa.Array, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The level of each text, and its samples by text, walk and place: 1 to 63, or 0 once a walk has left the text."""
@@ -242,6 +248,77 @@ def _end_of_match(first: str, second: str, position: int, shift: int) -> int:
     return position
 
 
+class _EditVerifier:
+    """`within_edits` for many pairs of the same texts, taking each step for all pairs of like size at once."""
+
+    def __init__(self, texts: pa.Array, max_edit_share: float) -> None:
+        self.texts, self.max_edit_share = texts, max_edit_share
+        points, offsets = code_points(texts, after=" ")
+        self.starts, self.lengths = offsets[:-1], np.diff(offsets) - 1
+        # A text ends in a mark that is no character and differs between the two sides, so no match runs past it.
+        mark = int(points.max(initial=0)) + 1
+        self.sides = np.zeros((2, len(points) + _LONGEST_WINDOW), np.min_scalar_type(mark + 1))
+        self.sides[:, : len(points)] = points
+        self.sides[:, offsets[1:] - 1] = [[mark], [mark + 1]]
+        self.windows = sliding_window_view(self.sides, _LONGEST_WINDOW, axis=1)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        shorter, longer = np.where(self.lengths[left] <= self.lengths[right], (left, right), (right, left))
+        goals = self.lengths[longer] - self.lengths[shorter]
+        limits = (self.max_edit_share * self.lengths[longer]).astype(np.int64)
+        size_classes = (2 * np.log2(limits + 1)).astype(np.int64)
+        order = np.lexsort((goals, size_classes))
+        order, is_close = order[(goals <= limits)[order]], np.zeros(len(left), bool)
+        for alike in np.split(order, run_offsets(size_classes[order])[1:-1]):
+            for some in portions(limits[alike] + 1, _DIAGONALS_AT_ONCE):
+                pairs = alike[some]
+                judge = self._together if len(pairs) >= _FEWEST_VECTORISED else self._one_by_one
+                is_close[pairs] = judge(shorter[pairs], longer[pairs], limits[pairs])
+        return is_close
+
+    def _one_by_one(self, shorter: np.ndarray, longer: np.ndarray, limits: np.ndarray) -> list[bool]:
+        first, second = (self.texts.take(rows).to_pylist() for rows in (shorter, longer))
+        return list(map(within_edits, first, second, limits.tolist()))
+
+    def _together(self, shorter: np.ndarray, longer: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """`reach` holds, by diagonal and pair, the furthest place in the shorter text that the edits so far allow."""
+        goals, centre = self.lengths[longer] - self.lengths[shorter], int(limits.max()) + 1
+        starts, ends = self.starts[shorter], self.starts[shorter] + self.lengths[shorter]
+        diagonals = np.arange(-centre, centre + 1)[:, None]
+        shifts, furthest = self.starts[longer] - starts + diagonals, ends + np.minimum(goals - diagonals, 0)
+        reach = starts + np.where(diagonals == 0, -1, -centre - 1)
+        lowest, highest = int((goals - limits).min()), int((goals + limits).max())
+        at_goal, is_close = (centre + goals, np.arange(len(goals))), np.zeros(len(goals), bool)
+        for edits in range(centre):
+            low, high = centre + max(-edits, lowest + edits), centre + min(edits, highest - edits) + 1
+            places = np.maximum(reach[low:high], reach[low + 1 : high + 1])
+            places += 1
+            np.maximum(places, reach[low - 1 : high - 1], out=places)
+            np.minimum(places, furthest[low:high], out=reach[low:high])
+            self._follow_matches(reach[low:high].reshape(-1), shifts[low:high].reshape(-1))
+            is_close |= (reach[at_goal] == ends) & (edits <= limits)
+            if is_close.all():
+                break
+        return is_close
+
+    def _follow_matches(self, places: np.ndarray, shifts: np.ndarray) -> None:
+        """Move each place on, in place, for as long as its character equals the one `shift` further."""
+        first, second = self.sides
+        going = (first.take(places) == second.take(places + shifts)).nonzero()[0]
+        # Most matches end within three characters. The others are followed in ever longer windows.
+        for _ in range(3):
+            places[going] = here = places[going] + 1
+            going = going[first.take(here) == second.take(here + shifts[going])]
+        width = _SHORTEST_WINDOW
+        while len(going):
+            here, width = places[going], min(width, _LONGEST_WINDOW, _CHARACTERS_AT_ONCE // len(going) + 2)
+            differs = self.windows[0][here, :width] != self.windows[1][here + shifts[going], :width]
+            differs[:, -1] = True
+            matched = differs.argmax(axis=1)
+            places[going] = here + matched
+            going, width = going[matched == width - 1], 4 * width
+
+
 @dataclass(frozen=True)
 class EditMatcher(Matcher):
     """Links texts whose edit distance is at most `max_edit_share` of the longer one's length.
@@ -306,12 +383,7 @@ class EditMatcher(Matcher):
         return enough_agree
 
     def verifier(self, contents: pa.Array, tiles: np.ndarray) -> PairTest:
-        texts = contents.to_pylist()
-
-        def is_close(first: str, second: str) -> bool:
-            return within_edits(first, second, int(self.max_edit_share * max(len(first), len(second))))
-
-        return lambda left, right: np.fromiter((is_close(texts[a], texts[b]) for a, b in zip(left, right)), bool)
+        return _EditVerifier(contents, self.max_edit_share)
 
 
 def edit_duplicates(

@@ -31,6 +31,8 @@ from blotter.operators.ordering import first_rows
 BLOCK_ROWS = 512
 BLOCK_BYTES = 4 << 20
 _PAIRS_AT_ONCE = 1 << 18
+_PAIRS_IN_CACHE = 1 << 11
+_KEYS_AT_ONCE = 16
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -159,19 +161,45 @@ def _sketch(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[lis
 def _candidates(matcher: Matcher, rows: pa.RecordBatch, tiles: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of rows that first meet in their tile and pass the screen, a bounded number at a time."""
     keys = rows["buckets"].flatten().to_numpy().reshape(rows.num_rows, -1)
-    tables = np.ascontiguousarray(keys.T).reshape(-1, matcher.probes, rows.num_rows)
+    if matcher.probes == 1:
+        strips = [keys[:, start : start + _KEYS_AT_ONCE].copy() for start in range(0, keys.shape[1], _KEYS_AT_ONCE)]
+        first_meetings = partial(_first_equal_keys, strips)
+    else:
+        first_meetings = partial(_first_meetings, np.ascontiguousarray(keys.T).reshape(-1, matcher.probes, len(keys)))
     passes, bucket, side = matcher.screen(keys), rows["bucket"].to_numpy(), rows["side"].to_numpy()
 
     sizes, numbers = np.diff(tiles), np.arange(rows.num_rows)
     tile_end = tiles[1:].repeat(sizes)
     across = item_sums(side > 0, tiles, np.int64).repeat(sizes)
     n_partners = np.select([side == 0, side < 0], [tile_end - numbers - 1, across])
+    waiting = np.empty((2, 0), np.int64)
     for some in portions(n_partners, _PAIRS_AT_ONCE):
         counts = n_partners[some]
         pairs = numbers[some].repeat(counts), spans(tile_end[some] - counts, counts)
-        left, right = _first_meetings(tables, bucket, *pairs)
-        passed = passes(left, right)
-        yield left[passed], right[passed]
+        met = first_meetings(bucket, *pairs)
+        waiting = np.hstack((waiting, met[:, passes(*met)]))
+        # Few pairs of a crowded tile meet there first, and pairs are cheaper to verify in numbers.
+        if waiting.shape[1] >= _PAIRS_AT_ONCE // 8 or some.stop == rows.num_rows:
+            yield waiting[0], waiting[1]
+            waiting = waiting[:, :0]
+
+
+def _first_equal_keys(strips: list[np.ndarray], bucket: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`_first_meetings` for items that look only into their own buckets, by comparing a strip of keys at a time."""
+    here = [np.empty((2, 0), np.int64)]
+    for start in range(0, len(left), _PAIRS_IN_CACHE):
+        a, b = left[start : start + _PAIRS_IN_CACHE], right[start : start + _PAIRS_IN_CACHE]
+        for strip in strips:
+            own = strip.take(a, axis=0)
+            equal = own == strip.take(b, axis=0)
+            first = equal.argmax(axis=1) + np.arange(0, equal.size, strip.shape[1])
+            met = equal.take(first)
+            met_here = met & (own.take(first) == bucket[a])
+            here.append((a[met_here], b[met_here]))
+            a, b = a[~met], b[~met]
+            if not len(a):
+                break
+    return np.concatenate(here, axis=1)
 
 
 def _first_meetings(tables: np.ndarray, bucket: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

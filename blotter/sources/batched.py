@@ -8,11 +8,9 @@ table is its latest snapshot and the changes after it, and has one writer at a t
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.functions.columns import struct_of
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.joins import split_by_keys
 from blotter.operators.ordering import latest
 from blotter.sources import files
 from blotter.sources.schemas import LONG, schema_of
@@ -71,15 +69,14 @@ class BatchedTable:
         return self._scan([], self._current()[1])
 
     def read(self) -> DataFrame:
-        """The present rows. Of the snapshot, only those with a changed key are shuffled while the changes are few."""
+        """The present rows. Of the snapshot, hardly any are shuffled but those with a changed key."""
         snapshots, changes = self._current()
         if not (self._keys and changes):
             return self._scan(snapshots, changes).drop(BATCH)
         base, newer = self._scan(snapshots, []), self._scan([], changes)
         if not snapshots:
             return self.resolve(newer)
-        changed = broadcast_if_small(newer.select(struct_of(self._keys).alias("_changed")))
-        kept, rivals = (base.join(changed, struct_of(self._keys) == F.col("_changed"), how) for how in ("anti", "semi"))
+        kept, rivals = split_by_keys(base, newer, self._keys)
         return kept.drop(BATCH).unionByName(self.resolve(rivals.unionByName(newer)))
 
     def resolve(self, versions: DataFrame) -> DataFrame:

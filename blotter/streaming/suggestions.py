@@ -19,7 +19,10 @@ from blotter.sources import files
 from blotter.sources.batched import BatchedTable
 from blotter.sources.schemas import BOOLEAN, CASE_ID, DOUBLE, LONG, TEXT, schema_of
 from blotter.streaming.arrivals import start_job
-from blotter.workspace import materialize
+from blotter.workspace import in_bounded_tasks, materialize
+
+# MLlib's forest caches over 200 bytes for each train row, many times what the row takes in the files that size a task.
+TRAIN_ROWS_PER_TASK = 1_000_000
 
 
 class OffenceSuggestions:
@@ -47,6 +50,7 @@ class OffenceSuggestions:
             raise NoTrainingDataError("There are no train rows to learn from")
         # Declaring the classes gives a probability also to those that no train row has.
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(self._dataset.n_classes(), 2)}}
+        train = in_bounded_tasks(train, CASE_ID, TRAIN_ROWS_PER_TASK)
         rows = train.select(array_to_vector("features").alias("vector"), F.col(TRUE).alias("label", metadata=classes))
         CLASSIFIERS["forest"](featuresCol="vector").fit(rows).write().overwrite().save(self._model_path)
         files.write_text(cases.sparkSession, f"{self._model_path}/_SUCCESS", "")

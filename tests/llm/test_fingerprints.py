@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -44,6 +45,31 @@ def test_samples_are_those_of_plain_walks_whatever_else_is_in_the_batch():
             assert list(samples[walk]) == written[(1 << level) - 1 :: 1 << level] and position == len(text)
 
 
+@pytest.mark.parametrize("alphabet", ["aaaaab", "abcdefgh \0\xfe", "aé語😀"])
+@pytest.mark.parametrize("share", [0.02, 0.2])
+def test_many_pairs_are_verified_together_and_exactly(monkeypatch, alphabet, share):
+    rng, texts = random.Random(3), []
+    # Made-up texts, each with copies that are corrupted on purpose by about as many edits as are allowed.
+    for length in (1, 5, 11, 50, 64):
+        original = rng.choices(alphabet, k=length)
+        for _ in range(9):
+            copy = list(original)
+            for _ in range(rng.randint(0, int(share * length) + 1)):
+                place = rng.randint(0, len(copy))
+                copy[place : place + rng.randint(0, 1)] = rng.choices(alphabet, k=rng.randint(0, 1))
+            texts.append("".join(copy))
+    rng.shuffle(texts)
+    left, right = np.triu_indices(len(texts), 1)
+    pairs = [(texts[a], texts[b]) for a, b in zip(left, right)]
+    expected = [levenshtein(a, b) <= int(share * max(len(a), len(b))) for a, b in pairs]
+    verify = fingerprints.EditMatcher(share).verifier(pa.array(texts), np.array([0, len(texts)]))
+    assert verify(left, right).tolist() == expected and not len(verify(left[:0], right[:0]))
+
+    monkeypatch.setattr(fingerprints, "_FEWEST_VECTORISED", 1)
+    monkeypatch.delattr(fingerprints, "within_edits")
+    assert verify(left, right).tolist() == expected
+
+
 def test_likeness_falls_with_the_edit_distance(spark):
     rng, pairs = random.Random(12), []
     for _ in range(60):

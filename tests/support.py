@@ -76,6 +76,18 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(df: DataFrame, name: str) -> int:
+    """Run `df` and count the rows that cross a shuffle with the column `name`. Adaptive execution must be off."""
+    df.collect()
+    nodes, total = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+        if node.metrics().contains("shuffleRecordsWritten") and name in list(node.schema().fieldNames()):
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
 def assert_scalable_plan(df: DataFrame) -> None:
     """The plan pairs no table with a whole other one and calls no Python row by row."""
     plan = plan_of(df)

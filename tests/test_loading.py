@@ -116,6 +116,16 @@ def test_one_large_file_is_converted_by_many_tasks(spark, tmp_path, configure, n
         read_large_csv(spark, str(tmp_path / "damaged.csv"))
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_records_with_line_breaks_are_parsed_without_a_second_set_of_files(spark, tmp_path, ending):
+    notes = [*filter(None, AWKWARD_NAMES), "two\r\nlines", "empty\n\nline\n", "lone\rreturn", "#hash"]
+    lines = ["nota", *map(csv_field, notes), "", "  ", "\t"]
+    (tmp_path / "notes.csv").write_bytes("".join(line + ending for line in lines).encode())
+    table = read_large_csv(spark, str(tmp_path / "notes.csv"))
+    assert_rows(table, [(note,) for note in [*notes, "  ", "\t"]])
+    assert all(file.endswith("notes.csv") for file in table.inputFiles())
+
+
 def test_ingest_fails_if_a_record_goes_missing(spark, tmp_path, out, monkeypatch):
     monkeypatch.setattr(records, "rejected_records", lambda found, width: found.limit(0))
     with pytest.raises(ReconciliationError):
@@ -162,6 +172,13 @@ def test_text_survives_the_csv_round_trip(spark, out):
     assert_rows(write_csv(from_rows(spark, rows, "id int, text string"), out), rows)
 
 
+def test_what_one_task_exports_is_read_back_by_many(spark, out, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    exported = write_csv(spark.range(250_000, numPartitions=1).withColumn("note", F.lit("two\nlines")), out)
+    per_task = exported.groupBy(F.spark_partition_id(), "note").agg(F.count_distinct("id").alias("n"))
+    assert_rows(per_task.select("note", "n"), [("two\nlines", n) for n in (100_000, 100_000, 50_000)])
+
+
 def test_the_audit_reports_the_files_on_disk(spark, any_dir, out):
     years = loading.store_conversion_audit(spark, any_dir, out).collect()
     expected = dict(rows_of(run_sql(any_dir, "SELECT year(fecha_inicio), count(*) FROM case_files GROUP BY ALL")))

@@ -194,6 +194,24 @@ def test_an_outside_model_gets_tensors_of_its_own_shape(spark):
     assert_rows(rows.select(channel_sums), [([9, 12],), ([0, 3],)])
 
 
+def test_principal_components_take_one_pass_and_keep_their_precision_far_from_zero(spark):
+    points = 1e7 + np.random.default_rng(5).normal(size=(4_000, 3)) @ [[3, 1, 0], [0, 1, 1], [0, 0, 0.1]]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    rows = from_rows(spark, [(point,) for point in points.tolist()], "features array<double>").repartition(8)
+    model = latent.fit_principal_components(rows.mapInArrow(counted, rows.schema), 2)
+    assert len(points) <= n_read.value < 1.5 * len(points)
+    mean, *axes = model.decoder.layers[0]
+    np.testing.assert_allclose(mean, points.mean(axis=0), rtol=1e-13)
+    expected = np.linalg.svd(points - points.mean(axis=0), full_matrices=False).Vh[:2]
+    np.testing.assert_allclose(np.abs(axes @ expected.T), np.eye(2), atol=1e-9)
+
+
 def test_rows_off_the_learned_subspace_are_the_anomalies(spark):
     random = np.random.default_rng(8)
     points = 5 + random.normal(size=(500, 3)) @ random.normal(size=(3, 10))

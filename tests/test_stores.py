@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators import lookup
+from blotter.operators import joins, lookup
+from blotter.operators.ordering import drop_copies
 from blotter.operators.runs import run_overview
 from blotter.operators.splits import in_time_slices
 from blotter.plans.revisions import CaseStore, DailyCountStore
@@ -17,7 +18,7 @@ from blotter.sources import batched
 from blotter.sources.run_store import RunStore, load_runs, log_run
 from blotter.sources.schemas import CASE_FILES, TABLES
 from blotter.sources.tables import from_rows, load_cases, load_table, write_table
-from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of
+from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, shuffled_rows
 
 
 class Stop(Exception):
@@ -122,6 +123,31 @@ def test_a_reader_keeps_its_table_while_a_new_one_is_published(spark, out):
     assert sorted(folder.name for folder in Path(out, "snapshots").iterdir()) == ["batch=1", "batch=3", "batch=4"]
 
 
+def test_untouched_rows_are_not_shuffled_when_the_keys_are_too_many_to_broadcast(spark, out, no_broadcast, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    old, new = (spark.range(0, 5_000, step).withColumn("note", F.lit(step)) for step in (1, 50))
+    table = batched.BatchedTable(spark, out, old.schema, ["id"])
+    table.overwrite(old)
+    table.append(new)
+    assert_rows(table.read(), [(key, 1 if key % 50 else 50) for key in range(5_000)])
+    assert 100 <= shuffled_rows(table.read(), "note") < 500
+
+    distinct = drop_copies(write_table(old.union(old.where("id % 50 = 0")), f"{out}/copies"), ["id"])
+    assert_rows(distinct, rows_of(old))
+    assert 200 <= shuffled_rows(distinct.select("*"), "note") < 700
+
+
+@pytest.mark.parametrize("filter_words", [1, 1_000])
+def test_a_split_by_keys_is_exact_however_full_its_filter_is(spark, no_broadcast, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", filter_words)
+    rows = [(number, name) for number in [None, *range(300)] for name in (None, "a")]
+    wanted = [*rows[::3], rows[0], (-1, "absent")]
+    tables = (from_rows(spark, part, "number long, name string") for part in (rows * 2, wanted))
+    others, matches = joins.split_by_keys(*tables, ["number", "name"])
+    assert_rows(others, [row for row in rows * 2 if row not in wanted])
+    assert_rows(matches, rows[::3] * 2)
+
+
 def test_a_lookup_pushes_a_few_ranges_that_cover_its_ids_into_the_scan(spark, out):
     stored = write_table(lookup.laid_out_by(spark.range(-50_000, 50_000), "id"), out)
     wanted = [-(2**63), -49_000, *range(100, 200), *range(20_000, 24_000, 100), 2**63 - 1]

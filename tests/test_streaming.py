@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from blotter.queries import live, live_sql
@@ -75,6 +76,21 @@ def test_each_arriving_case_gets_one_suggestion_across_a_stop(spark, planted_dir
     assert (scored.predicted_offence == usable.delito).mean() > 1.5 * usable.delito.value_counts(normalize=True).max()
 
 
+def test_the_forest_learns_from_all_train_rows_in_tasks_of_bounded_size(spark, planted_dir, out, monkeypatch):
+    sizes = []
+
+    def measure(_forest, rows):
+        sizes.extend(frame(rows.groupBy(F.spark_partition_id()).count())["count"])
+        raise InterruptedError
+
+    monkeypatch.setattr(suggestions, "TRAIN_ROWS_PER_TASK", 50)
+    monkeypatch.setattr("pyspark.ml.classification.RandomForestClassifier.fit", measure)
+    with pytest.raises(InterruptedError):
+        suggestions.OffenceSuggestions(spark, out).learn(load_cases(spark, planted_dir).coalesce(1))
+    assert sum(sizes) == spark.read.parquet(f"{out}/dataset/examples").where("split_name = 'train'").count() > 500
+    assert max(sizes) < 100
+
+
 def deliver(folder: Path, days: list[dt.date]) -> None:
     """Add a file with one case of the same borough per entry of `days`."""
     cases = [{"carpeta_id": 1, "alcaldia_catalogo": "north", "fecha_inicio": day} for day in days]
