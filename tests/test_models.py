@@ -170,6 +170,28 @@ def test_the_perceptron_learns_alike_on_any_partitioning_and_scores_as_mllib_doe
     assert (np.stack(both.batched).argmax(axis=1) == both.true_class).mean() > 0.9
 
 
+def test_the_perceptron_follows_the_gradient_of_its_loss():
+    random, widths = np.random.default_rng(4), [3, 5, 4, 3]
+    weights, inputs, classes = random.normal(size=59), random.normal(size=(7, 3)), random.integers(3, size=7)
+
+    def loss(at: np.ndarray) -> float:
+        return perceptron._total_loss(perceptron._forward(perceptron._layers(at, widths), inputs)[-1], classes) / 7
+
+    layers = perceptron._layers(weights, widths)
+    found = perceptron._gradient(layers, perceptron._forward(layers, inputs), classes)
+    expected = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(59)]
+    np.testing.assert_allclose(found, expected, atol=1e-7)
+
+
+def test_shards_hold_every_row_and_stay_bounded_among_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(perceptron, "SHARD_ROWS", 200)
+    rows = spark.range(4_000).selectExpr("array(double(id * (id % 2))) AS features", "int(id % 2) AS true_class")
+    shards = list(perceptron._unpack(perceptron._in_shards(rows, 1).toArrow().to_batches()))
+    assert max(len(classes) for _, classes in shards) < 260
+    found = [row for inputs, classes in shards for row in zip(inputs.tolist(), classes.tolist())]
+    assert sorted(found) == sorted(rows_of(rows))
+
+
 def test_learning_from_nothing_is_an_error(rings):
     with pytest.raises(NoTrainingDataError):
         perceptron.train_perceptron(rings.where("split_name = 'validation'"), [2, 2], Schedule())
