@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from blotter.functions.columns import column
 from blotter.sources.schemas import STORE_YEAR, TABLES
-from blotter.workspace import concurrently
+from blotter.workspace import concurrently, default_setting
 
 # Whatever the session's defaults are, a table is replaced as a whole and marked once it is complete.
 _WRITE_OPTIONS = {
@@ -20,6 +20,10 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
+# A task keeps a file open in up to this many folders. Left to itself, Spark first sorts all of a task's rows by folder,
+# decoded, which takes some twenty times their size in Parquet and spills once memory is full.
+OPEN_FOLDERS = 64
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Scan a file or a folder, finding its partitions. A schema also fixes the column order."""
@@ -48,7 +52,12 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Snappy Parquet in place of any earlier table, and return the table as read back."""
-    df.write.options(**_WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = df.write.options(**_WRITE_OPTIONS).mode("overwrite")
+    if partition_by:
+        with default_setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FOLDERS):
+            writer.partitionBy(*partition_by).parquet(path)
+    else:
+        writer.parquet(path)
     return read_parquet(df.sparkSession, path, df.schema)
 
 

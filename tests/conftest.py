@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from blotter.operators import joins
 from blotter.session import build_session
@@ -85,6 +86,19 @@ def no_broadcast(monkeypatch, configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def open_folders(spark, monkeypatch) -> dict[str, int]:
+    """For each Parquet path that a test writes, into how many folders a task may write without sorting its rows."""
+    limits, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path, *args, **kwargs):
+        limits[path] = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return limits
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """A fresh output folder."""

@@ -16,7 +16,7 @@ from blotter.sources import csv_records
 from blotter.sources.csv_files import read_csv, read_large_csv, write_csv
 from blotter.sources.csv_records import read_records
 from blotter.sources.schemas import CASE_FILES
-from blotter.sources.tables import from_rows, load_cases, load_table, write_partitioned
+from blotter.sources.tables import OPEN_FOLDERS, from_rows, load_cases, load_table, write_partitioned
 from tests.odd_tables import AWKWARD_NAMES, csv_field, csv_record
 from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, run_sql
 
@@ -167,6 +167,22 @@ def test_a_new_table_replaces_all_years_of_the_old_one(spark, out, configure):
     assert_rows(stored, [(dt.date(2021, 1, 1), 2021)])
 
 
+def test_a_task_writes_its_year_folders_without_first_holding_all_its_rows(spark, out):
+    def with_files_begun(batches):
+        for batch in batches:
+            yield batch.assign(id=len(list(Path(out).rglob("*.parquet"))))
+
+    days = spark.range(1_000_000, numPartitions=1).withColumn("day", F.expr("make_date(2020 + int(id % 3), 1, 1)"))
+    stored = write_partitioned(days.mapInPandas(with_files_begun, days.schema), out, "day")
+    assert_rows(stored.agg(F.count("*"), F.max("id")), [(1_000_000, 3)])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_more_folders_than_a_task_keeps_open_lose_no_row(spark, out):
+    stored = write_partitioned(spark.range(2_000, numPartitions=1), out, buckets=OPEN_FOLDERS + 5)
+    assert_rows(stored.select("id"), [(number,) for number in range(2_000)])
+
+
 def test_text_survives_the_csv_round_trip(spark, out):
     rows = [(number, text) for number, text in enumerate([*AWKWARD_NAMES, "carriage\r\nreturn"]) if text != ""]
     assert_rows(write_csv(from_rows(spark, rows, "id int, text string"), out), rows)
