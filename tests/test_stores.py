@@ -113,6 +113,12 @@ def test_counts_catch_up_with_placements_that_were_recorded_before_a_stop(spark,
     assert before.items() <= data_files(out).items()
 
 
+def test_the_snapshot_and_its_batches_are_written_without_a_sort_by_year(open_folders, store, batch):
+    store.merge(batch)
+    assert_batch_is_applied(store)
+    assert len(open_folders) == 2 and min(open_folders.values()) > 4
+
+
 def test_a_reader_keeps_its_table_while_a_new_one_is_published(spark, out):
     earlier_run, table = (batched.BatchedTable(spark, out, spark.range(0).schema) for _ in range(2))
     earlier_run.overwrite(spark.range(1))
