@@ -91,6 +91,11 @@ def test_the_forest_learns_from_all_train_rows_in_tasks_of_bounded_size(spark, p
     assert max(sizes) < 100
 
 
+def test_the_forest_s_examples_are_stored_without_a_sort_by_split(spark, odd_dir, out, open_folders):
+    suggestions.prepare_dataset(load_cases(spark, odd_dir), out)
+    assert open_folders[f"{out}/examples"] > 3
+
+
 def deliver(folder: Path, days: list[dt.date]) -> None:
     """Add a file with one case of the same borough per entry of `days`."""
     cases = [{"carpeta_id": 1, "alcaldia_catalogo": "north", "fecha_inicio": day} for day in days]
