@@ -3,6 +3,8 @@
 Most lines are whole records and go straight through. Only the others, the pieces, are numbered and stitched.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,9 +12,9 @@ from pyspark.sql import functions as F
 
 from blotter.errors import reconcile
 from blotter.functions.csv_text import closes_quote, has_odd_quotes, is_numbered_record, is_well_formed, opens_quote
-from blotter.operators.joins import attach, broadcast_if_small
+from blotter.operators.joins import attach, broadcast_if_small, split_by_keys
 from blotter.operators.ordering import running_totals
-from blotter.workspace import materialize
+from blotter.workspace import default_setting, materialize
 
 # Pieces that would make a longer record are left apart, and so end up among the malformed records.
 MAX_RECORD_BYTES = 64 * 1024 * 1024
@@ -70,25 +72,33 @@ def read_records(spark: SparkSession, path: str, width: int, numbered: bool = Tr
     )
 
 
-def read_sound_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of undamaged files of any layout, in which lines with an odd number of quotes come in pairs."""
-    lines = materialize(scan_lines(spark, path))
-    census = _census(lines, has_odd_quotes("line"))
-    fits_its_role = F.when(F.col("n_edges") % 2 == 1, opens_quote("line")).otherwise(closes_quote("line"))
-    spans = materialize(
-        census.where("is_edge")
-        .groupBy("file_name", F.expr("(n_edges + 1) div 2"))
-        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"), F.count_if(fits_its_role).alias("ends"))
-    )
-    reconcile("Stray or unclosed quotes", spans.where("ends < 2").count(), 0)
-    members = spans.select("file_name", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
-    placed = _numbered(lines, census).join(broadcast_if_small(members), _LINE, "left")
-    joined = placed.where("first IS NOT NULL").groupBy("file_name", "first").agg(_joined_text())
-    return placed.where("first IS NULL").select(*_LINE, _record_text(F.col("line"))).union(joined)
+@contextmanager
+def read_sound_records(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """The records of undamaged files of any layout, in which lines with an odd number of quotes come in pairs.
+
+    Only records of several lines are stored. The others are read from the files again, so plan all work on the records
+    inside the `with` block: there, Spark cuts the files alike in every scan, even if executors come and go.
+    """
+    with default_setting(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism):
+        lines = scan_lines(spark, path)
+        census = _census(lines, has_odd_quotes("line"))
+        edges = census.where("is_edge").selectExpr(*_LINE, "line", "n_edges", "(n_edges + 1) div 2 AS span_no")
+        fits_its_role = F.when(F.col("n_edges") % 2 == 1, opens_quote("line")).otherwise(closes_quote("line"))
+        bounds = F.min("line_no").alias("first"), F.max("line_no").alias("last")
+        spans = materialize(edges.groupBy(*_SPAN).agg(*bounds, F.count_if(fits_its_role).alias("ends")))
+        reconcile("Stray or unclosed quotes", spans.where("ends < 2").count(), 0)
+
+        inner = spans.where("last > first + 1").selectExpr(*_SPAN, "explode(sequence(first + 1, last - 1)) AS line_no")
+        whole, parts = _numbered(lines, census).where(~has_odd_quotes("line")), edges.drop("n_edges")
+        if not inner.isEmpty():
+            whole, enclosed = split_by_keys(whole, inner, _LINE)
+            parts = parts.union(enclosed.join(inner, _LINE).select(*parts.columns))
+        joined = materialize(parts.groupBy(*_SPAN).agg(F.min("line_no").alias("line_no"), _joined_text()))
+        yield whole.select(*_LINE, _record_text(F.col("line"))).union(joined.drop("span_no"))
 
 
 def _numbered(lines: DataFrame, census: DataFrame) -> DataFrame:
-    """Add `line_no`. The lines must be materialized, since Spark may cut blocks differently in a second scan."""
+    """Add `line_no`. The lines must be cut into the same blocks as they were for the census."""
     shifts = census.select(*_BLOCK, F.expr("line_no - serial AS shift")).distinct()
     return lines.join(broadcast_if_small(shifts), _BLOCK).withColumn("line_no", F.expr("serial + shift"))
 

@@ -126,6 +126,23 @@ def test_records_with_line_breaks_are_parsed_without_a_second_set_of_files(spark
     assert all(file.endswith("notes.csv") for file in table.inputFiles())
 
 
+def test_only_records_with_line_breaks_are_stored_on_the_way(spark, tmp_path, monkeypatch, configure):
+    sizes, materialize = [], csv_records.materialize
+
+    def measured(df):
+        sizes.append((stored := materialize(df)).count())
+        return stored
+
+    monkeypatch.setattr(csv_records, "materialize", measured)
+    configure("spark.sql.files.maxPartitionBytes", 2_048)
+    rows = [(number, "plain" if number % 200 else "a\n1,plain\nb") for number in range(1_000)]
+    (tmp_path / "one.csv").write_text("id,nota\n" + "".join(f"{number},{csv_field(note)}\n" for number, note in rows))
+    table = read_large_csv(spark, str(tmp_path / "one.csv"))
+    configure("spark.sql.files.maxPartitionBytes", 777)
+    assert_rows(table, rows)
+    assert max(sizes) < 50
+
+
 def test_ingest_fails_if_a_record_goes_missing(spark, tmp_path, out, monkeypatch):
     monkeypatch.setattr(records, "rejected_records", lambda found, width: found.limit(0))
     with pytest.raises(ReconciliationError):
