@@ -1,6 +1,7 @@
 """The learners on planted signals, and the machinery that trains, stores and applies them."""
 
 import datetime as dt
+import importlib
 
 import numpy as np
 import pytest
@@ -192,6 +193,24 @@ def test_shards_hold_every_row_and_stay_bounded_among_many_copies(spark, monkeyp
     assert sorted(found) == sorted(rows_of(rows))
 
 
+def test_a_round_is_one_pass_and_the_model_kept_has_the_best_validation_loss(rings, spark, monkeypatch):
+    n_read, unpack = spark.sparkContext.accumulator(0), perceptron._unpack
+
+    def counted(*arguments):
+        *settings, shards = arguments
+        shards = list(shards)
+        n_read.add(sum(len(classes) for _, classes in unpack(shards)))
+        return importlib.import_module("blotter.models.perceptron")._learn(*settings, shards)
+
+    monkeypatch.setattr(perceptron, "_learn", counted)
+    training = perceptron.train_perceptron(rings, [2, 16, 8, 4, 2], Schedule(max_rounds=3))
+    assert n_read.value == 3 * 2_400
+
+    held_out = rings.where("split_name = 'validation'")
+    chance = F.get(perceptron.class_probabilities(training.model, "features"), "true_class")
+    assert_rows(held_out.select(-F.log(chance)).groupBy().avg(), [(min(loss for _, loss in training.history),)], 1e-5)
+
+
 def test_learning_from_nothing_is_an_error(rings):
     with pytest.raises(NoTrainingDataError):
         perceptron.train_perceptron(rings.where("split_name = 'validation'"), [2, 2], Schedule())
