@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from blotter import workspace
 from blotter.operators import joins, ordering
+from blotter.plans import preparation
 from blotter.queries import experiments, series, summaries
-from blotter.sources.tables import from_rows
+from blotter.sources.tables import from_rows, load_cases
 from tests.brute_force import frame
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -95,6 +96,19 @@ def test_series_work_shuffles_once_to_count_and_once_to_gather(spark, small_dir,
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2 and "SinglePartition" not in plan
 
 
+def test_the_features_are_not_standardised_by_one_wide_aggregate(spark, odd_dir, out, monkeypatch):
+    plans, write = {}, preparation.write_table
+
+    def record(df, path):
+        plans[path] = plan_of(df)
+        return write(df, path)
+
+    monkeypatch.setattr(preparation, "write_table", record)
+    preparation.standardised_examples(load_cases(spark, odd_dir), out)
+    widths = [line.count("partial_stddev_pop") for line in plans[f"{out}/scaler"].splitlines()]
+    assert max(widths) <= 5 and len(spark.read.parquet(f"{out}/scaler").columns) == 20
+
+
 def test_leaders_are_trimmed_before_the_shuffle(spark, small_dir):
     assert "row_number(), 20, Partial" in plan_of(summaries.leading_keys(spark, small_dir))
 
