@@ -30,6 +30,41 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * values) + 0.5
 
 
+def _halved_gates(dtype: np.dtype) -> np.ndarray:
+    """Factors for a layer's weights that do the halving within `sigmoid` once, instead of in every step."""
+    return np.array([0.5, 0.5, 1], dtype)[:, None, None]
+
+
+class GruReader:
+    """A trained layer over rows of an embedding table. What a row adds to the gates is worked out only once."""
+
+    def __init__(self, weights: Weights, name: str, embeddings: np.ndarray) -> None:
+        driven = embeddings @ weights[f"{name}.input"] + weights[f"{name}.bias"]
+        self._driven, self._recurrent = driven * _halved_gates(driven.dtype), weights[f"{name}.recurrent"] / 2
+
+    def states(self, ids: np.ndarray, state: np.ndarray | None = None) -> np.ndarray:
+        """The states of `GruPass` for the rows `ids`, by step and sequence. Nothing is kept for a backward pass."""
+        states = np.empty((*ids.shape, self._recurrent.shape[-1]), self._driven.dtype)
+        state = np.zeros_like(states[0]) if state is None else state
+        sums = np.empty((3, *state.shape), states.dtype)
+        gates, (twice_update, twice_reset, candidate) = sums[:2], sums
+        one, half = np.array(1, sums.dtype), np.array(0.5, sums.dtype)
+        for rows, after in zip(ids, states):
+            driven = self._driven.take(rows, axis=1)
+            np.matmul(state, self._recurrent, out=sums)
+            gates += driven[:2]
+            np.tanh(gates, out=gates)
+            gates += one
+            candidate *= twice_reset
+            candidate += driven[2]
+            np.tanh(candidate, out=candidate)
+            state = np.subtract(state, candidate, out=after)
+            state *= twice_update
+            state *= half
+            state += candidate
+        return states
+
+
 class GruPass:
     """One run of a layer over `inputs`, by step, sequence and feature, which leaves the `states` after each step.
 
@@ -48,15 +83,26 @@ class GruPass:
         self._input_weights, self._recurrent = weights[f"{name}.input"], weights[f"{name}.recurrent"]
         self.states = np.empty((*inputs.shape[:2], self._recurrent.shape[-1]), inputs.dtype)
         state = np.zeros_like(self.states[0]) if state is None else state
-        bias = weights[f"{name}.bias"].repeat(len(state), axis=1)
-        self._trace = []
+        halves = _halved_gates(inputs.dtype)
+        from_inputs, from_state = self._input_weights * halves, self._recurrent * halves
+        bias = (weights[f"{name}.bias"] * halves).repeat(len(state), axis=1)
+        recalled, self._trace = np.empty_like(bias), []
         for step, features in enumerate(inputs):
-            before = state if continues is None else state * continues[step]
-            driven, recalled = features @ self._input_weights + bias, before @ self._recurrent
-            update, reset = sigmoid(driven[:2] + recalled[:2])
-            candidate = np.tanh(driven[2] + reset * recalled[2])
-            state = np.add(candidate, update * (before - candidate), out=self.states[step])
-            self._trace.append((before, update, reset, candidate, recalled[2]))
+            before = state if continues is None or continues[step].all() else state * continues[step]
+            driven = features @ from_inputs
+            driven += bias
+            np.matmul(before, from_state, out=recalled)
+            gates, (update, reset, candidate) = driven[:2], driven
+            gates += recalled[:2]
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
+            candidate += np.multiply(reset, recalled[2], out=recalled[0])
+            np.tanh(candidate, out=candidate)
+            state = np.subtract(before, candidate, out=self.states[step])
+            state *= update
+            state += candidate
+            self._trace.append((before, update, reset, candidate, recalled[2].copy()))
 
     def backward(self, d_states: np.ndarray) -> tuple[np.ndarray, Weights]:
         """The gradients of the inputs and the weights, from those of `states`. None flows into the opening state."""
@@ -64,16 +110,19 @@ class GruPass:
         d_recurrent, transposed, carried = np.zeros_like(self._recurrent), self._recurrent.swapaxes(1, 2).copy(), 0
         for step in reversed(range(len(d_states))):
             before, update, reset, candidate, recalled = self._trace[step]
-            d_state = d_states[step] + carried
+            d_state, d_sums = d_states[step] + carried, d_driven[step]
             d_kept = d_state * update
-            d_driven[step, 2] = d_candidate = (d_state - d_kept) * (1 - candidate * candidate)
-            d_driven[step, 1] = d_candidate * recalled * reset * (1 - reset)
-            d_driven[step, 0] = d_kept * (before - candidate) * (1 - update)
-            d_recalled = d_driven[step].copy()
-            d_recalled[2] *= reset
-            d_recurrent += before.T @ d_recalled
-            carried = d_kept + (d_recalled @ transposed).sum(axis=0)
-            if self._continues is not None:
+            d_candidate = (d_state - d_kept) * (1 - candidate * candidate)
+            np.multiply(d_kept * (before - candidate), 1 - update, out=d_sums[0])
+            np.multiply(d_candidate * recalled * reset, 1 - reset, out=d_sums[1])
+            # The reset gate damps only what the state adds to the candidate, not what the inputs add.
+            np.multiply(d_candidate, reset, out=d_sums[2])
+            d_recurrent += before.T @ d_sums
+            carried, *others = d_sums @ transposed
+            for part in (*others, d_kept):
+                carried += part
+            d_sums[2] = d_candidate
+            if self._continues is not None and not self._continues[step].all():
                 carried *= self._continues[step]
         gradients = {
             f"{self._name}.input": (self._inputs.swapaxes(1, 2)[:, None] @ d_driven).sum(axis=0),
@@ -104,6 +153,12 @@ class Adam:
         rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, gradient in gradients.items():
             part, (means, squares) = rows.get(name, slice(None)), self._moments[name]
-            means[part] = mean = 0.9 * means[part] + 0.1 * gradient
-            squares[part] = square = 0.99 * squares[part] + 0.01 * gradient * gradient
-            self._weights[name][part] -= rate * mean / (np.sqrt(square) + self._epsilon)
+            mean, square, change = means[part], squares[part], 0.1 * gradient
+            mean *= 0.9
+            mean += change
+            square *= 0.99
+            square += np.multiply(np.multiply(gradient, 0.01, out=change), gradient, out=change)
+            means[part], squares[part] = mean, square
+            root = np.sqrt(square)
+            root += self._epsilon
+            self._weights[name][part] -= np.divide(np.multiply(mean, rate, out=change), root, out=change)

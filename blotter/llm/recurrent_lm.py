@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from blotter.llm.gru import Adam, GruPass, Weights, new_layer, random_weights, row_gradients
+from blotter.llm.gru import Adam, GruPass, GruReader, Weights, new_layer, random_weights, row_gradients
 from blotter.llm.ragged import run_offsets
 
 END = 0
@@ -98,7 +98,7 @@ def train(start: Weights, tokens: np.ndarray, rates: tuple[float, float]) -> Wei
 
 def log_likelihoods(weights: Weights, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The natural log-probability of each whole document, with its state carried from one window to the next."""
-    sizes = np.diff(offsets)
+    sizes, layer = np.diff(offsets), GruReader(weights, "gru", weights["embeddings"])
     totals, longest_first = np.zeros(len(sizes)), np.argsort(-sizes, kind="stable")
     for first in range(0, len(sizes), _SCORING_LANES):
         docs, done, state = longest_first[first : first + _SCORING_LANES], 0, None
@@ -106,7 +106,7 @@ def log_likelihoods(weights: Weights, tokens: np.ndarray, offsets: np.ndarray) -
             steps = np.arange(done, min(done + _SCORED_AT_ONCE // len(docs), sizes[docs[0]]))[:, None]
             inside = steps < sizes[docs]
             positions = offsets[docs] + steps * inside
-            states = GruPass(weights, "gru", weights["embeddings"].take(tokens[positions - 1], axis=0), state).states
+            states = layer.states(tokens[positions - 1], state)
             softmax = FactoredSoftmax(weights, states.reshape(-1, states.shape[-1]), tokens[positions.ravel()])
             totals[docs] += softmax.log_probabilities.reshape(inside.shape).sum(axis=0, where=inside)
             done += len(steps)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from blotter.llm import lm_scoring, recurrent_lm
-from blotter.llm.gru import GruPass
+from blotter.llm.gru import GruPass, GruReader
 from blotter.llm.ragged import offsets_of
 from blotter.llm.recurrent_lm import END, FactoredSoftmax
 from blotter.llm.words import WORD
@@ -55,6 +55,15 @@ def test_the_factored_softmax_is_a_distribution(weights):
     assert np.exp(softmax.log_probabilities).sum() == pytest.approx(1)
 
 
+def test_looking_up_what_a_slot_adds_to_the_gates_changes_no_state(weights):
+    rng = np.random.default_rng(19)
+    slots, opening = rng.integers(SLOTS, size=(30, 5)), rng.uniform(-1, 1, (5, 4))
+    reader = GruReader(weights, "gru", weights["embeddings"])
+    for state in (None, opening):
+        expected = GruPass(weights, "gru", weights["embeddings"][slots], state).states
+        np.testing.assert_allclose(reader.states(slots, state), expected, rtol=0, atol=1e-13)
+
+
 def test_scoring_in_windows_equals_reading_each_document_at_once(weights, monkeypatch):
     monkeypatch.setattr(recurrent_lm, "_SCORED_AT_ONCE", 12)
     monkeypatch.setattr(recurrent_lm, "_SCORING_LANES", 3)
