@@ -6,7 +6,9 @@ Whatever is computed once and read several times goes to the shared folder named
 
 import math
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_settings_lock, _open_blocks = threading.Lock(), Counter()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without the setting."""
@@ -43,15 +47,22 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
-    """Give a session setting this value for the length of a block, unless the session has set it."""
-    is_unset = spark.conf.get(key, None) is None
-    if is_unset:
-        spark.conf.set(key, value)
+    """Give a session setting this value for the length of a block, unless the session has set it.
+
+    Threads share the settings, and Spark reads them both to plan and to run, so only the last block to end unsets it.
+    """
+    with _settings_lock:
+        is_default = _open_blocks[id(spark), key] > 0 or spark.conf.get(key, None) is None
+        if is_default and not _open_blocks[id(spark), key]:
+            spark.conf.set(key, value)
+        _open_blocks[id(spark), key] += is_default
     try:
         yield
     finally:
-        if is_unset:
-            spark.conf.unset(key)
+        with _settings_lock:
+            _open_blocks[id(spark), key] -= is_default
+            if is_default and not _open_blocks[id(spark), key]:
+                spark.conf.unset(key)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
