@@ -21,7 +21,7 @@ from blotter.operators.series import STANDARD_FEATURES, supervised_frame
 from blotter.operators.splits import VALIDATION, ordered_split, split_at_date
 from blotter.sources.schemas import NETWORK_WEIGHTS
 from blotter.sources.tables import from_rows
-from blotter.workspace import materialize
+from blotter.workspace import default_setting, materialize
 from tests.brute_force import frame, rmse
 from tests.support import assert_rows, daily_series, rows_of
 
@@ -224,6 +224,12 @@ def test_a_stored_network_comes_back_unchanged(spark, out):
     assert (DenseNetwork.load(spark, out).parameters() == network.parameters()).all()
 
 
+def test_a_network_reaches_its_tasks_while_a_default_setting_is_held(spark):
+    network = DenseNetwork((np.array([[1.0], [2.0], [3.0]]),))
+    with default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", 4):
+        assert_rows(from_rows(spark, [([10, 100],)], "x array<double>").select(network.output("x")), [([321],)])
+
+
 def test_a_network_too_large_for_every_task_is_refused(spark):
     with pytest.raises(ValueError, match="too large"):
         DenseNetwork.from_table(from_rows(spark, [(1, "wide", 1, 2_999, 2_999, 0.5)], NETWORK_WEIGHTS))
