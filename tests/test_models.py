@@ -2,6 +2,7 @@
 
 import datetime as dt
 import importlib
+from functools import partial
 
 import numpy as np
 import pytest
@@ -211,6 +212,29 @@ def test_a_round_is_one_pass_and_the_model_kept_has_the_best_validation_loss(rin
     assert_rows(held_out.select(-F.log(chance)).groupBy().avg(), [(min(loss for _, loss in training.history),)], 1e-5)
 
 
+def test_a_task_hands_on_one_sum_of_its_shards_weighted_by_their_rows(rings):
+    widths, shards = [2, 16, 2], perceptron._in_shards(rings, 2)
+    learn = partial(perceptron._learn, start := perceptron._initial_weights(widths), widths, 1)
+    batches = shards.toArrow().to_batches()
+    assert [batch.num_rows for batch in learn(batches)] == [1]
+
+    outcomes = [(perceptron._pass_over(*rows, start, widths, 1), len(rows[1])) for rows in perceptron._unpack(batches)]
+    moved, sizes = zip(*outcomes)
+    assert len(set(sizes)) > 1
+    expected = np.average(moved, axis=0, weights=sizes)
+    np.testing.assert_allclose(perceptron._mean(shards.coalesce(2), learn), expected, atol=1e-6)
+
+
+def test_batches_reuse_their_arrays_and_get_the_gradient_of_fresh_ones():
+    random, widths = np.random.default_rng(6), [3, 5, 4, 3]
+    layers, classes = perceptron._layers(random.normal(size=59), widths), random.integers(3, size=7)
+    earlier, later = random.normal(size=(2, 7, 3))
+    perceptron._gradient(layers, used := perceptron._forward(layers, earlier), classes)
+    assert perceptron._forward(layers, later, used) is used
+    fresh = perceptron._gradient(layers, perceptron._forward(layers, later), classes)
+    np.testing.assert_array_equal(perceptron._gradient(layers, used, classes), fresh)
+
+
 def test_learning_from_nothing_is_an_error(rings):
     with pytest.raises(NoTrainingDataError):
         perceptron.train_perceptron(rings.where("split_name = 'validation'"), [2, 2], Schedule())
