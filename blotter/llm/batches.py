@@ -22,9 +22,11 @@ def whole_text(text: ColumnLike) -> Column:
     return F.coalesce(F.make_valid_utf8(column(text).cast("string")), F.lit(""))
 
 
-def text_slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch between rows, into slices with about `slice_bytes` in the last column."""
-    sizes = pc.binary_length(batch.columns[-1]).fill_null(0).to_numpy()
+def text_slices(
+    batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES, places: Sequence[int] = (-1,)
+) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between rows, into slices of about `slice_bytes`. A row's size is its first value at `places`."""
+    sizes = pc.coalesce(*(pc.binary_length(batch.columns[place]) for place in places)).fill_null(0).to_numpy()
     return (batch[rows] for rows in portions(sizes, slice_bytes))
 
 
@@ -36,12 +38,19 @@ def map_batches(
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(batch for batch in batches if batch.num_rows):
-            yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+        results = compute(batch for batch in batches if batch.num_rows)
+        yield from (pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema) for columns in results)
+        _release_freed_memory()
 
     return df.mapInArrow(run, struct)
 
 
+def _release_freed_memory() -> None:
+    """A worker outlives its task, and the allocators of Arrow and NumPy would hold on to what the task has freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def carried_columns(df: DataFrame, keep: Sequence[str] | None, added: Iterable[str]) -> list[str]:
     """The columns named in `keep`, by default all, without those that an added column replaces."""
     replaced = {name.lower() for name in added}
@@ -55,16 +64,23 @@ def map_column(
     schema: str,
     keep: Sequence[str] | None = None,
     slice_bytes: int = SLICE_BYTES,
+    made_from: str | None = None,
 ) -> DataFrame:
-    """The `keep` columns, then the columns of `schema` that `compute` derives from a text or binary `source`."""
+    """The `keep` columns, then the columns of `schema` that `compute` derives from a text or binary `source`.
+
+    A `source` that is never null may name the column it is `made_from`. If that is kept, a value that the two have in
+    common travels to the task only once.
+    """
     added = StructType.fromDDL(schema)
-    rows = df.select(*map(column, carried_columns(df, keep, added.names)), source)
+    names, places = carried_columns(df, keep, added.names), [-1]
+    if made_from in names and len({field.dataType for field in df.select(column(made_from), source).schema}) == 1:
+        source, places = F.nullif(source, column(made_from)), [-1, names.index(made_from)]
+    rows = df.select(*map(column, names), source)
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            for part in text_slices(batch, slice_bytes):
-                *carried, values = part.columns
-                yield [*carried, *compute(values)]
+            for part in text_slices(batch, slice_bytes, places):
+                yield [*part.columns[:-1], *compute(pc.coalesce(*(part.columns[place] for place in places)))]
 
     # mapInArrow cannot take a column whose name has a dot.
     renamed = rows.toDF(*(f"_{position}" for position in range(len(rows.columns))))

@@ -214,7 +214,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", keep: Sequ
         encoder = encoder or Encoder(tokenizer)
         return [encoder.encode(texts)]
 
-    return map_column(docs, whole_text(text), token_ids, "token_ids array<int>", keep, 4 * SLICE_BYTES)
+    return map_column(docs, whole_text(text), token_ids, "token_ids array<int>", keep, made_from=text)
 
 
 def decode(token_ids: ColumnLike, tokenizer: Tokenizer) -> Column:

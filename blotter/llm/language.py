@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.functions.columns import column, struct_of
-from blotter.llm.batches import SLICE_BYTES, carried_columns, map_batches, map_column, text_slices, whole_text
+from blotter.functions.columns import column
+from blotter.llm.batches import carried_columns, map_batches, map_column, text_slices, whole_text
 from blotter.llm.kneser_ney import CharacterModel, ModelTables, character_ngrams
 from blotter.llm.linking import digest_of
 from blotter.llm.ragged import item_sums, offsets_of, spans
@@ -135,7 +135,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in batches:
         numbered = pa.table(batch).append_column("row", pa.array(np.arange(batch.num_rows)))
         for group in numbered.group_by(["lang", "calibrates"], False).aggregate([("row", "list")]).to_pylist():
-            for part in text_slices(batch.take(group["row_list"]), 2 * SLICE_BYTES):
+            for part in text_slices(batch.take(group["row_list"])):
                 grams, counts = pc.value_counts(character_ngrams(part["text"])[0].view(np.int64)).flatten()
                 yield [pa.repeat(group["lang"], len(grams)), pa.repeat(group["calibrates"], len(grams)), grams, counts]
 
@@ -181,7 +181,7 @@ def identify(
     scores 0 and is rejected. An identifier that learnt from nothing calls all other texts `und` too, but keeps them.
     """
     if identifier.tables is None:
-        return map_column(docs, whole_text(text), identifier.predict, _PREDICTION, keep, 2 * SLICE_BYTES)
+        return map_column(docs, whole_text(text), identifier.predict, _PREDICTION, keep, made_from=text)
 
     added, portable = StructType.fromDDL(_PREDICTION), replace(identifier, tables=None)
     rows = docs.select(*map(column, carried_columns(docs, keep, added.names)), whole_text(text))
@@ -192,7 +192,7 @@ def identify(
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            for part in text_slices(batch, 2 * SLICE_BYTES):
+            for part in text_slices(batch):
                 yield [*part.columns[:-2], *portable.predict(part["text"], part["rare"])]
 
     schema = StructType([*rows.schema.fields[:-1], *added.fields])
@@ -210,5 +210,6 @@ def _rare_probabilities(texts: DataFrame, excerpts: LanguageIdentifier, tables:
 
 def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier, text: str = "text") -> DataFrame:
     """The rows that the identifier does not reject, unchanged, whatever their columns are called."""
-    packed = docs.select(struct_of(docs.columns).alias("row"), column(text).alias("text"))
-    return identify(packed, identifier, keep=["row"]).where("NOT rejected").select("row.*")
+    others = docs.drop(text).columns
+    plain = [f"_{position}" if name in others else "text" for position, name in enumerate(docs.columns)]
+    return identify(docs.toDF(*plain), identifier).where("NOT rejected").select(*plain).toDF(*docs.columns)

@@ -10,11 +10,11 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from blotter.llm import language, queries
+from blotter.llm import batches, language, queries
 from blotter.llm.kneser_ney import CharacterModel, character_ngrams
 from tests.brute_force import frame
 from tests.llm.corpora import odd_texts, prose, table
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 
 def kneser_ney(counts: Counter, gram: str) -> float:
@@ -65,6 +65,21 @@ def test_new_texts_are_recognised_and_only_foreign_ones_rejected(spark, identifi
     assert (result.lang_pred == result.lang).equals(result.doc_id == 0) and set(result.lang_pred) == {"north", "south"}
 
 
+def test_filtering_sends_a_valid_text_to_its_task_once_and_leaves_an_invalid_one_as_it_is(
+    spark, identifier, monkeypatch
+):
+    # The stray byte that corrupts the second text is made up for the test.
+    rng, sent, map_batches = random.Random(16), [], batches.map_batches
+    valid, corrupted = prose(rng, 60), prose(rng, 60)
+    rows = table(spark, [(1, valid), (2, corrupted), (3, None)])
+    docs = rows.selectExpr("doc_id AS rejected", "if(doc_id = 2, concat(text, string(X'FF')), text) AS `the.text`")
+    monkeypatch.setattr(batches, "map_batches", lambda df, *others: sent.append(df) or map_batches(df, *others))
+
+    kept = language.drop_rejected(docs, identifier, "the.text").selectExpr("rejected", "hex(`the.text`)")
+    assert_rows(kept, [(1, valid.encode().hex().upper()), (2, corrupted.encode().hex().upper() + "FF")])
+    assert sum(row.count(valid.encode()) for (row,) in rows_of(sent[0].selectExpr("binary(string(struct(*)))"))) == 1
+
+
 def test_a_text_without_a_letter_is_undetermined(spark, identifier):
     rows = [*odd_texts(0), (20, "\u0301")]
     result = language.identify(table(spark, rows), identifier)
