@@ -1,9 +1,10 @@
 """Connected components by alternating star operations (Kiveris and others, 2014), in a few passes for any shape."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.shuffles import join_counted, settle
+from blotter.llm.shuffles import join_counted, settle, without_estimate
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,6 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     oriented = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent"))
     links = settle(oriented.where("node > parent").distinct())
     while True:
+        links = without_estimate(links)
         both_ways = links.selectExpr("stack(2, parent, node, node, parent) AS (parent, neighbour)")
         around = settle(both_ways.groupBy("parent").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("n")))
         if around.where("lowest < parent AND n > 1").isEmpty():
@@ -28,3 +30,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         below = settle(links.groupBy("node").agg(F.min("parent").alias("lowest"), F.count("*").alias("n")))
         mover = "if(parent = lowest, node, parent) AS node"
         links = settle(join_counted(links, below, "node", "n").selectExpr(mover, "lowest AS parent").distinct())
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge the sets of each pair of nodes, so that `roots` again holds the smallest node of every node's set."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != (higher := roots[roots])).any():
+            roots[:] = higher

@@ -13,6 +13,7 @@ sampled at anchors: short stretches chosen by their content, which an edit elsew
 
 import string
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import cycle, islice, pairwise
 
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import ColumnLike, column
 from blotter.llm.batches import SLICE_BYTES, whole_text
+from blotter.llm.components import unite
+from blotter.llm.edit_bounds import consensus, fewest_edits
 from blotter.llm.linking import Matcher, PairTest, link_items, text_items
 from blotter.llm.ragged import (
     MULTIPLIER,
@@ -67,6 +70,10 @@ _DIAGONALS_AT_ONCE = 1 << 16
 _CHARACTERS_AT_ONCE = 1 << 19
 _SHORTEST_WINDOW, _LONGEST_WINDOW = 128, 4096
 
+# Bounding a group's distances costs about as much as aligning this many pairs a text, and this many cells besides.
+_PAIRS_PER_BOUND = 6
+_CELLS_PER_BOUND = 1 << 17
+
 
 def embed(texts: pa.Array, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The level of each text, and its samples by text, walk and place: 1 to 63, or 0 once a walk has left the text."""
@@ -249,7 +256,12 @@ def _end_of_match(first: str, second: str, position: int, shift: int) -> int:
 
 
 class _EditVerifier:
-    """`within_edits` for many pairs of the same texts, taking each step for all pairs of like size at once."""
+    """`within_edits` for many pairs of the same texts, taking each step for all pairs of like size at once.
+
+    The first of the texts that the pairs connect is their pivot, and each is aligned with it once. Two texts lie no
+    further apart than the sum of their distances from it and no nearer than the difference. Where that leaves many
+    pairs open, `edit_bounds` narrows the range. A pair is aligned only if its limit still falls inside.
+    """
 
     def __init__(self, texts: pa.Array, max_edit_share: float) -> None:
         self.texts, self.max_edit_share = texts, max_edit_share
@@ -261,34 +273,94 @@ class _EditVerifier:
         self.sides[:, : len(points)] = points
         self.sides[:, offsets[1:] - 1] = [[mark], [mark + 1]]
         self.windows = sliding_window_view(self.sides, _LONGEST_WINDOW, axis=1)
+        self.pivots = np.arange(len(texts))
+        self.at_least, self.at_most = np.zeros((2, len(texts)), np.int64)
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        limits, is_close = self._limits(left, right), np.zeros(len(left), bool)
+        possible = (abs(self.lengths[left] - self.lengths[right]) <= limits).nonzero()[0]
+        left, right, limits = left[possible], right[possible], limits[possible]
+        self._align_with_pivots(left, right)
+        at_least = np.maximum(self.at_least[left] - self.at_most[right], self.at_least[right] - self.at_most[left])
+        at_most = self.at_most[left] + self.at_most[right]
+        for pairs in self._crowds(left, limits, (at_least <= limits) & (limits < at_most)):
+            at_least[pairs], at_most[pairs] = self._narrow(left[pairs], right[pairs], int(limits[pairs].max()))
+        unsure = (at_least <= limits) & (limits < at_most)
+        _, at_most[unsure] = self._align(left[unsure], right[unsure], limits[unsure])
+        is_close[possible] = at_most <= limits
+        return is_close
+
+    def _limits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (self.max_edit_share * np.maximum(self.lengths[left], self.lengths[right])).astype(np.int64)
+
+    def _align_with_pivots(self, left: np.ndarray, right: np.ndarray) -> None:
+        before = self.pivots.copy()
+        unite(self.pivots, left, right)
+        rows = (self.pivots != before).nonzero()[0]
+        pivots = self.pivots[rows]
+        self.at_least[rows], self.at_most[rows] = self._align(rows, pivots, self._limits(rows, pivots))
+
+    def _crowds(self, left: np.ndarray, limits: np.ndarray, unsure: np.ndarray) -> Iterator[np.ndarray]:
+        """The unsure pairs of each pivot that has enough of them to be worth narrowing."""
+        pairs = unsure.nonzero()[0]
+        pivots, n_texts = self.pivots[left[pairs]], np.bincount(self.pivots)
+        n_pairs = np.bincount(pivots, minlength=len(n_texts))
+        n_cells = np.bincount(pivots, limits[pairs] ** 2 / 2, len(n_texts))
+        crowded = (n_pairs > _PAIRS_PER_BOUND * n_texts) & (n_cells >= _CELLS_PER_BOUND)
+        return (pairs[pivots == pivot] for pivot in crowded.nonzero()[0])
+
+    def _narrow(self, left: np.ndarray, right: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+        """A lower and an upper bound of each pair's distance up to `limit`, by way of the consensus of their texts."""
+        is_used = np.zeros(len(self.lengths), bool)
+        is_used[left] = is_used[right] = True
+        texts, numbers = self.texts.filter(is_used), is_used.cumsum() - 1
+        left, right, versions = numbers[left], numbers[right], texts.to_pylist()
+        pivot = consensus(versions, limit)
+        at_least = fewest_edits(pivot, texts, limit)[left, right]
+
+        rows = np.union1d(left[at_least <= limit], right[at_least <= limit])
+        to_pivot = np.maximum(self.lengths[is_used], len(pivot))
+        with_pivot = _EditVerifier(pa.array([*versions, pivot]), self.max_edit_share)
+        _, to_pivot[rows] = with_pivot._align(rows, np.full_like(rows, len(texts)), np.full_like(rows, limit))
+        return at_least, to_pivot[left] + to_pivot[right]
+
+    def _align(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A lower and an upper bound of each pair's distance, which lie on the same side of its limit."""
         shorter, longer = np.where(self.lengths[left] <= self.lengths[right], (left, right), (right, left))
         goals = self.lengths[longer] - self.lengths[shorter]
-        limits = (self.max_edit_share * self.lengths[longer]).astype(np.int64)
+        at_least, at_most = goals.copy(), self.lengths[longer]
         size_classes = (2 * np.log2(limits + 1)).astype(np.int64)
         order = np.lexsort((goals, size_classes))
-        order, is_close = order[(goals <= limits)[order]], np.zeros(len(left), bool)
+        order = order[(goals <= limits)[order]]
         for alike in np.split(order, run_offsets(size_classes[order])[1:-1]):
             for some in portions(limits[alike] + 1, _DIAGONALS_AT_ONCE):
                 pairs = alike[some]
-                judge = self._together if len(pairs) >= _FEWEST_VECTORISED else self._one_by_one
-                is_close[pairs] = judge(shorter[pairs], longer[pairs], limits[pairs])
-        return is_close
+                if len(pairs) >= _FEWEST_VECTORISED:
+                    at_least[pairs] = edits = self._together(shorter[pairs], longer[pairs], limits[pairs])
+                    is_close = edits <= limits[pairs]
+                else:
+                    edits = limits[pairs]
+                    is_close = np.array(self._one_by_one(shorter[pairs], longer[pairs], edits), bool)
+                    at_least[pairs[~is_close]] = edits[~is_close] + 1
+                at_most[pairs[is_close]] = edits[is_close]
+        return at_least, at_most
 
     def _one_by_one(self, shorter: np.ndarray, longer: np.ndarray, limits: np.ndarray) -> list[bool]:
         first, second = (self.texts.take(rows).to_pylist() for rows in (shorter, longer))
         return list(map(within_edits, first, second, limits.tolist()))
 
     def _together(self, shorter: np.ndarray, longer: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """`reach` holds, by diagonal and pair, the furthest place in the shorter text that the edits so far allow."""
+        """Each pair's distance, or its limit plus one if that is less.
+
+        `reach` holds, by diagonal and pair, the furthest place in the shorter text that the edits so far allow.
+        """
         goals, centre = self.lengths[longer] - self.lengths[shorter], int(limits.max()) + 1
         starts, ends = self.starts[shorter], self.starts[shorter] + self.lengths[shorter]
         diagonals = np.arange(-centre, centre + 1)[:, None]
         shifts, furthest = self.starts[longer] - starts + diagonals, ends + np.minimum(goals - diagonals, 0)
         reach = starts + np.where(diagonals == 0, -1, -centre - 1)
         lowest, highest = int((goals - limits).min()), int((goals + limits).max())
-        at_goal, is_close = (centre + goals, np.arange(len(goals))), np.zeros(len(goals), bool)
+        at_goal, distances = (centre + goals, np.arange(len(goals))), limits + 1
         for edits in range(centre):
             low, high = centre + max(-edits, lowest + edits), centre + min(edits, highest - edits) + 1
             places = np.maximum(reach[low:high], reach[low + 1 : high + 1])
@@ -296,10 +368,10 @@ class _EditVerifier:
             np.maximum(places, reach[low - 1 : high - 1], out=places)
             np.minimum(places, furthest[low:high], out=reach[low:high])
             self._follow_matches(reach[low:high].reshape(-1), shifts[low:high].reshape(-1))
-            is_close |= (reach[at_goal] == ends) & (edits <= limits)
-            if is_close.all():
+            distances[(reach[at_goal] == ends) & (edits < distances)] = edits
+            if distances.max() <= edits + 1:
                 break
-        return is_close
+        return distances
 
     def _follow_matches(self, places: np.ndarray, shifts: np.ndarray) -> None:
         """Move each place on, in place, for as long as its character equals the one `shift` further."""
@@ -374,11 +446,15 @@ class EditMatcher(Matcher):
         return np.hstack((keys, (bits[:, ::2] << 4 | bits[:, 1::2]).view(np.uint64)))
 
     def screen(self, keys: np.ndarray) -> PairTest:
-        bits = np.ascontiguousarray(keys[:, -self.screened_keys :]).view(np.uint8)
+        words = np.ascontiguousarray(keys[:, -self.screened_keys :].T).view(np.uint64)
 
         def enough_agree(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            differing = bits[left] ^ bits[right]
-            return (differing < 16).sum(axis=1) + (differing & 15 == 0).sum(axis=1) >= _FEWEST_AGREEING
+            n_differing = np.zeros(len(left), np.uint8)
+            for word in words:
+                differing = word.take(left) ^ word.take(right)
+                differing |= differing >> 2
+                n_differing += np.bitwise_count((differing | differing >> 1) & 0x1111111111111111)
+            return n_differing <= _ANCHORS - _FEWEST_AGREEING
 
         return enough_agree
 

@@ -8,6 +8,9 @@ The operators that find near duplicates say how an item is hashed and how a pair
 4. Candidates are screened by their hashes, and only the items of those that pass are fetched for the exact check.
 5. A tile reports a count of links and one edge of a spanning tree per item, and the edges give the classes.
 
+Near copies meet in most of their buckets. Where an item has many, they are therefore first gathered into families. A
+family is tiled once, like a single bucket, and the buckets are left with the pairs between different families.
+
 Counting the links among n different items that all resemble each other takes n * n / 2 checks, shared among the tasks.
 """
 
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import column
 from blotter.llm.batches import SLICE_BYTES, map_batches, map_groups, whole_text
-from blotter.llm.components import connected_components
+from blotter.llm.components import connected_components, unite
 from blotter.llm.ragged import item_sums, offsets_of, portions, spans
 from blotter.llm.shuffles import join_counted, settle
 from blotter.operators.joins import broadcast_if_small
@@ -34,7 +37,11 @@ _PAIRS_AT_ONCE = 1 << 18
 _PAIRS_IN_CACHE = 1 << 11
 _KEYS_AT_ONCE = 16
 
+# Items that only have a stock passage in common seldom meet in this many buckets. It steers the work, not the links.
+_FAMILY_MEETINGS = 4
+
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 class Matcher(ABC):
@@ -43,7 +50,7 @@ class Matcher(ABC):
     probes: int = 1
     slice_bytes: int = SLICE_BYTES // 2
 
-    # How many keys at the end of a row the screen reads, if not all.
+    # How many keys at the end of a row the screen reads, if not all. Such a matcher's items are gathered into families.
     screened_keys: int | None = None
 
     @abstractmethod
@@ -89,13 +96,8 @@ def link_items(items: DataFrame, matcher: Matcher) -> DataFrame:
     alike = [F.first(name).alias(name) for name in ("n_bytes", "buckets")]
     distinct = settle(members.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"), *alike))
 
-    tiles = _deal_into_tiles(distinct, matcher)
-    paired = settle(map_groups(tiles, ["bucket", "tile"], ["side"], partial(_keep_paired, matcher), tiles.schema))
-    wanted = settle(distinct.join(paired, "id", "left_semi").select("id", "digest"))
-    contents = items.join(broadcast_if_small(wanted), ["id", "digest"], "left_semi").dropDuplicates(["id"])
-    loaded = paired.join(contents.select("id", "content"), "id")
-    tally_columns = "id long, n_links long, root long"
-    tallies = settle(map_groups(loaded, ["bucket", "tile"], ["side"], partial(_tally, matcher), tally_columns))
+    tally_links = _tally_buckets if matcher.screened_keys is None else _tally_families
+    tallies = settle(tally_links(items, distinct, matcher))
 
     classes = settle(_classes(distinct, tallies))
     results = join_counted(members.select("id", "digest"), classes, "digest", "copies")
@@ -108,36 +110,125 @@ def link_items(items: DataFrame, matcher: Matcher) -> DataFrame:
     )
 
 
-def _deal_into_tiles(distinct: DataFrame, matcher: Matcher) -> DataFrame:
-    """Each item once per tile that it is in. Its `side` is 0 in the tile of its own block, else -1 or 1."""
+def _tally_buckets(items: DataFrame, distinct: DataFrame, matcher: Matcher) -> DataFrame:
+    """The tallies of all pairs that meet in a bucket."""
     entries = distinct.select("id", "n_bytes", F.explode("buckets").alias("bucket"))
+    keyed = join_counted(entries.drop("n_bytes"), _shared_buckets(entries), "bucket", "n").join(distinct, "id")
+    paired = _paired(_deal_into_tiles(keyed), matcher)
+    return _tally_tiles(paired.join(_contents(items, distinct, paired), "id"), ["side"], matcher, _candidates)
+
+
+def _tally_families(items: DataFrame, distinct: DataFrame, matcher: Matcher) -> DataFrame:
+    """The tallies of the pairs within each family, and of the pairs of two families that meet in a bucket."""
+    families = _families(distinct)
+    keyed = _with_keys(_mixed_entries(families), distinct, matcher)
+    between = _paired(_deal_into_tiles(keyed, "family", "rank"), matcher)
+
+    entries = families.selectExpr("id", "n_bytes", "rank", "family AS bucket")
+    screened = F.slice("buckets", -matcher.screened_keys, matcher.screened_keys).alias("buckets")
+    relatives = join_counted(entries, _shared_buckets(entries), "bucket", "n")
+    relatives = settle(relatives.join(distinct.select("id", "copies", screened), "id"))
+
+    contents = _contents(items, distinct, between.select("id").union(relatives.select("id")))
+    within = _deal_into_tiles(relatives.join(contents, "id"), "rank", "content")
+    tallies = _tally_tiles(within, ["side", "rank"], matcher, _family_candidates)
+    return tallies.union(_tally_tiles(between.join(contents, "id"), ["side", "rank"], matcher, _candidates))
+
+
+def _families(distinct: DataFrame) -> DataFrame:
+    """Each item that is not alone in its buckets, with those that are `shared`, its `family` and its `rank`.
+
+    An item follows the smallest id that heads several of its buckets, and its family is the one whom that item
+    follows. The fuller an item's buckets, the more typical of its near copies it is, and the lower is its rank.
+    """
+    entries = distinct.select("id", F.explode("buckets").alias("bucket"))
+    heads = settle(entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("head")).where("n > 1"))
+    lists = F.collect_list("bucket").alias("shared"), F.sort_array(F.collect_list("head")).alias("heads")
+    met = join_counted(entries, heads, "bucket", "n").groupBy("id").agg(*lists, (-F.sum("n")).alias("rank"))
+    often = F.filter("heads", lambda head, place: head == F.get("heads", place + _FAMILY_MEETINGS - 1))
+    followers = settle(met.select("id", "shared", "rank", F.coalesce(F.get(often, 0), "id").alias("leader")))
+    followed = followers.selectExpr("id AS leader", "leader AS family")
+    leaders = settle(followers.groupBy("leader").agg(F.count("*").alias("n")).join(followed, "leader"))
+    families = join_counted(followers, leaders, "leader", "n").drop("leader", "n")
+    return settle(families.join(distinct.select("id", "n_bytes"), "id"))
+
+
+def _n_blocks(n_items: Column, n_bytes: Column) -> Column:
+    return F.least(n_items, F.ceil(F.greatest(n_items / BLOCK_ROWS, n_bytes / BLOCK_BYTES)))
+
+
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """The buckets with several items, with the number `n` of these and the number of blocks that they fill."""
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("n_bytes").alias("n_bytes")).where("n > 1")
-    n_blocks = F.least("n", F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("n_bytes") / BLOCK_BYTES)))
-    shared = settle(sizes.select("bucket", "n", n_blocks.alias("n_blocks")))
+    return settle(sizes.select("bucket", "n", _n_blocks(F.col("n"), F.col("n_bytes")).alias("n_blocks")))
+
+
+def _mixed_entries(families: DataFrame) -> DataFrame:
+    """The entries of the buckets in which families meet, each with its `own` block and the `n_met` blocks it meets.
+
+    The largest family of a bucket fills the last blocks. These meet only the blocks before them, not each other.
+    """
+    entries = families.select("id", "n_bytes", "family", "rank", F.explode("shared").alias("bucket"))
+    parts = entries.groupBy("bucket", "family").agg(F.count("*").alias("n"), F.sum("n_bytes").alias("n_bytes"))
+    totals = (F.sum(name).alias(name) for name in ("n", "n_bytes"))
+    sizes = parts.groupBy("bucket").agg(*totals, F.max(F.struct("n", "n_bytes", "family")).alias("main"))
+    n_main = _n_blocks(F.col("main.n"), F.col("main.n_bytes")).alias("n_main")
+    n_rest = _n_blocks(F.expr("n - main.n"), F.expr("n_bytes - main.n_bytes")).alias("n_rest")
+    mixed = settle(sizes.where("n > main.n").select("bucket", "n", F.col("main.family").alias("main"), n_main, n_rest))
+    return join_counted(entries, mixed, "bucket", "n").selectExpr(
+        "*",
+        "n_rest + n_main AS n_blocks",
+        "if(family = main, n_rest + pmod(xxhash64(id), n_main), pmod(xxhash64(id), n_rest)) AS own",
+        "if(family = main, n_rest, n_rest + n_main) AS n_met",
+    )
+
+
+def _deal_into_tiles(entries: DataFrame, *carried: str) -> DataFrame:
+    """Each item once per tile that it is in. Its `side` is 0 in the tile of its own block, else -1 or 1.
+
+    Entries that have no block of their `own` yet are dealt evenly over their bucket's blocks, and meet all of them.
+    """
+    if "own" not in entries.columns:
+        entries = entries.selectExpr("*", "pmod(xxhash64(id), n_blocks) AS own", "n_blocks AS n_met")
     return (
-        _with_keys(join_counted(entries.drop("n_bytes"), shared, "bucket", "n"), distinct, matcher)
-        .selectExpr("*", "pmod(xxhash64(id), n_blocks) AS own", "explode(sequence(0L, n_blocks - 1)) AS other")
+        entries.selectExpr("*", "explode(sequence(0L, n_met - 1)) AS other")
         .withColumn("tile", F.expr("least(own, other) * n_blocks + greatest(own, other)"))
-        .selectExpr("bucket", "tile", "int(sign(own - other)) AS side", "id", "copies", "buckets")
+        .selectExpr("bucket", "tile", "int(sign(own - other)) AS side", "id", "copies", "buckets", *carried)
     )
 
 
 def _with_keys(entries: DataFrame, distinct: DataFrame, matcher: Matcher) -> DataFrame:
-    """Each entry of a shared bucket with its item's row of keys.
+    """Each entry of a bucket in which families meet, with its item's row of keys.
 
-    A key that no other item has and that the screen does not read gives way to the item's id, which matches nothing
+    A key that no other family has and that the screen does not read gives way to the item's id, which matches nothing
     either and compresses well.
     """
-    if matcher.screened_keys is None:
-        return entries.join(distinct, "id")
 
     def needed(key: Column, place: Column) -> Column:
         is_screened = place >= F.size("buckets") - matcher.screened_keys
         return F.when(is_screened | F.array_contains("shared", key), key).otherwise(F.col("id"))
 
-    lists = F.collect_list("bucket").alias("shared"), F.collect_list(F.struct("bucket", "n_blocks")).alias("entries")
-    items = entries.groupBy("id").agg(*lists).join(distinct, "id").withColumn("buckets", F.transform("buckets", needed))
-    return items.select("id", "copies", "buckets", F.inline("entries"))
+    places = F.collect_list(F.struct("bucket", "n_blocks", "own", "n_met")).alias("entries")
+    items = entries.groupBy("id", "family", "rank").agg(F.collect_list("bucket").alias("shared"), places)
+    keyed = items.join(distinct, "id").withColumn("buckets", F.transform("buckets", needed))
+    return keyed.select("id", "family", "rank", "copies", "buckets", F.inline("entries"))
+
+
+def _paired(tiles: DataFrame, matcher: Matcher) -> DataFrame:
+    """The rows of the tiles that are part of a candidate there."""
+    return settle(map_groups(tiles, ["bucket", "tile"], ["side"], partial(_keep_paired, matcher), tiles.schema))
+
+
+def _contents(items: DataFrame, distinct: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `content` of each `id` in `rows`."""
+    wanted = settle(distinct.join(rows, "id", "left_semi").select("id", "digest"))
+    contents = items.join(broadcast_if_small(wanted), ["id", "digest"], "left_semi").dropDuplicates(["id"])
+    return contents.select("id", "content")
+
+
+def _tally_tiles(tiles: DataFrame, order: list[str], matcher: Matcher, candidates: Callable[..., Pairs]) -> DataFrame:
+    tally = partial(_tally, matcher, candidates)
+    return map_groups(tiles, ["bucket", "tile"], order, tally, "id long, n_links long, root long")
 
 
 def _classes(distinct: DataFrame, tallies: DataFrame) -> DataFrame:
@@ -158,7 +249,7 @@ def _sketch(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[lis
             yield [part["id"], part["digest"], part["n_bytes"], lists]
 
 
-def _candidates(matcher: Matcher, rows: pa.RecordBatch, tiles: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _candidates(matcher: Matcher, rows: pa.RecordBatch, tiles: np.ndarray) -> Pairs:
     """The pairs of rows that first meet in their tile and pass the screen, a bounded number at a time."""
     keys = rows["buckets"].flatten().to_numpy().reshape(rows.num_rows, -1)
     if matcher.probes == 1:
@@ -166,22 +257,45 @@ def _candidates(matcher: Matcher, rows: pa.RecordBatch, tiles: np.ndarray) -> It
         first_meetings = partial(_first_equal_keys, strips)
     else:
         first_meetings = partial(_first_meetings, np.ascontiguousarray(keys.T).reshape(-1, matcher.probes, len(keys)))
-    passes, bucket, side = matcher.screen(keys), rows["bucket"].to_numpy(), rows["side"].to_numpy()
+    bucket, pairs = rows["bucket"].to_numpy(), _tile_pairs(rows, tiles)
+    if "family" in rows.column_names:
+        pairs = _of_two_families(pairs, rows["family"].to_numpy())
+    return _screened((first_meetings(bucket, *some) for some in pairs), matcher.screen(keys))
+
+
+def _family_candidates(matcher: Matcher, rows: pa.RecordBatch, tiles: np.ndarray) -> Pairs:
+    """The pairs of rows in the tiles of families that pass the screen, a bounded number at a time."""
+    keys = rows["buckets"].flatten().to_numpy().reshape(rows.num_rows, -1)
+    return _screened(_tile_pairs(rows, tiles), matcher.screen(keys))
+
 
-    sizes, numbers = np.diff(tiles), np.arange(rows.num_rows)
+def _tile_pairs(rows: pa.RecordBatch, tiles: np.ndarray) -> Pairs:
+    side, sizes, numbers = rows["side"].to_numpy(), np.diff(tiles), np.arange(rows.num_rows)
     tile_end = tiles[1:].repeat(sizes)
     across = item_sums(side > 0, tiles, np.int64).repeat(sizes)
     n_partners = np.select([side == 0, side < 0], [tile_end - numbers - 1, across])
-    waiting = np.empty((2, 0), np.int64)
     for some in portions(n_partners, _PAIRS_AT_ONCE):
         counts = n_partners[some]
-        pairs = numbers[some].repeat(counts), spans(tile_end[some] - counts, counts)
-        met = first_meetings(bucket, *pairs)
-        waiting = np.hstack((waiting, met[:, passes(*met)]))
+        yield numbers[some].repeat(counts), spans(tile_end[some] - counts, counts)
+
+
+def _of_two_families(pairs: Pairs, family: np.ndarray) -> Pairs:
+    for left, right in pairs:
+        apart = family[left] != family[right]
+        yield left[apart], right[apart]
+
+
+def _screened(pairs: Pairs, passes: PairTest) -> Pairs:
+    waiting = np.empty((2, 0), np.int64)
+    for left, right in pairs:
+        passed = passes(left, right)
+        waiting = np.hstack((waiting, (left[passed], right[passed])))
         # Few pairs of a crowded tile meet there first, and pairs are cheaper to verify in numbers.
-        if waiting.shape[1] >= _PAIRS_AT_ONCE // 8 or some.stop == rows.num_rows:
+        if waiting.shape[1] >= _PAIRS_AT_ONCE // 8:
             yield waiting[0], waiting[1]
             waiting = waiting[:, :0]
+    if waiting.size:
+        yield waiting[0], waiting[1]
 
 
 def _first_equal_keys(strips: list[np.ndarray], bucket: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -225,24 +339,15 @@ def _keep_paired(matcher: Matcher, rows: pa.RecordBatch, tiles: np.ndarray) -> l
     return rows.filter(is_paired).columns
 
 
-def _tally(matcher: Matcher, rows: pa.RecordBatch, tiles: np.ndarray) -> list:
+def _tally(matcher: Matcher, candidates: Callable[..., Pairs], rows: pa.RecordBatch, tiles: np.ndarray) -> list:
     """Each linked item of the tiles, with the copies that it is linked to there and the smallest id it reaches."""
     ids, node_of = np.unique(rows["id"].to_numpy(), return_inverse=True)
     copies, is_link = rows["copies"].to_numpy(), matcher.verifier(rows["content"], tiles)
     n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for left, right in _candidates(matcher, rows, tiles):
+    for left, right in candidates(matcher, rows, tiles):
         linked = is_link(left, right)
         left, right = left[linked], right[linked]
         np.add.at(n_links, node_of[left], copies[right])
         np.add.at(n_links, node_of[right], copies[left])
-        _unite(roots, node_of[left], node_of[right])
+        unite(roots, node_of[left], node_of[right])
     return [values[n_links > 0] for values in (ids, n_links, ids[roots])]
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the sets of each pair of nodes, so that `roots` again holds the smallest node of every node's set."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != (higher := roots[roots])).any():
-            roots[:] = higher

@@ -27,6 +27,16 @@ def settle(df: DataFrame) -> DataFrame:
     return materialize(releasing)
 
 
+def without_estimate(stored: DataFrame) -> DataFrame:
+    """The rows of a checkpoint, without the size that Spark estimated for them.
+
+    A checkpoint inherits its plan's estimate, and a join multiplies those of its sides. In a loop the number's length
+    thus doubles with every join, until planning a step takes far longer than running it.
+    """
+    spark, rows = stored.sparkSession, stored._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.javaRDD(), rows.schema()), spark)
+
+
 def join_counted(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """Inner-join `rows` to `groups`, a stored table with one narrow row per `key` and the key's count in `size`.
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from blotter.llm import fingerprints
+from blotter.llm import edit_bounds, fingerprints
 from blotter.llm.fingerprints import embed, fingerprint, likeness, within_edits
 from blotter.sources.tables import from_rows
 from tests.brute_force import frame
@@ -25,6 +25,14 @@ def levenshtein(first: str, second: str) -> int:
     return row[-1]
 
 
+def damaged(rng: random.Random, text: str, alphabet: str, n_places: int) -> str:
+    # The damage is made up for the test: short stretches that are dropped, added or replaced.
+    for _ in range(n_places):
+        place, added = rng.randint(0, len(text)), "".join(rng.choices(alphabet, k=rng.randint(0, 4)))
+        text = text[:place] + added + text[place + rng.randint(0, 4) :]
+    return text
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.text("abé", max_size=14), st.text("abé", max_size=14), st.integers(0, 15))
 def test_the_edit_check_is_exact(first, second, limit):
@@ -70,6 +78,53 @@ def test_many_pairs_are_verified_together_and_exactly(monkeypatch, alphabet, sha
     assert verify(left, right).tolist() == expected
 
 
+def test_most_pairs_of_a_crowd_of_near_copies_are_judged_without_aligning_them(monkeypatch):
+    rng, aligned, together = random.Random(17), [], fingerprints._EditVerifier._together
+    original = prose(rng, 600)[:1_500]
+    texts = [damaged(rng, original, "abcdefgh ", rng.randint(2, 16)) for _ in range(100)]
+    left, right = np.triu_indices(len(texts), 1)
+    pairs = [(texts[a], texts[b]) for a, b in zip(left, right)]
+    expected = [within_edits(a, b, int(0.02 * max(len(a), len(b)))) for a, b in pairs]
+
+    def counted(verifier, shorter, longer, limits):
+        aligned.append(len(limits))
+        return together(verifier, shorter, longer, limits)
+
+    monkeypatch.setattr(fingerprints._EditVerifier, "_together", counted)
+    verify = fingerprints.EditMatcher().verifier(pa.array(texts), np.array([0, len(texts)]))
+    assert verify(left, right).tolist() == expected and 0.1 < np.mean(expected) < 0.9
+    assert sum(aligned) < len(pairs) / 3
+
+
+@pytest.mark.parametrize("alphabet", ["aaaaab", "abc", "abcdefgh \0\xfe", "aš語😀"])
+@pytest.mark.parametrize("piece", [3, 8, 32])
+def test_bounds_by_a_pivot_never_change_a_verdict(monkeypatch, alphabet, piece):
+    monkeypatch.setattr(edit_bounds, "_PIECE", piece)
+    monkeypatch.setattr(fingerprints, "_PAIRS_PER_BOUND", 0)
+    monkeypatch.setattr(fingerprints, "_CELLS_PER_BOUND", 0)
+    rng = random.Random(piece)
+    for length in (2, 20, 45, 70, 100):
+        original = "".join(rng.choices(alphabet, k=length))
+        texts = [damaged(rng, original, alphabet, rng.randint(0, 4)) for _ in range(12)]
+        left, right = np.triu_indices(len(texts), 1)
+        distances = np.array([levenshtein(texts[a], texts[b]) for a, b in zip(left, right)])
+        for pivot in (original, texts[0], original[::-1], ""):
+            for limit in (1, 4, 9, 40):
+                fewest = edit_bounds.fewest_edits(pivot, pa.array(texts), limit)[left, right]
+                assert (fewest <= distances)[distances <= limit].all()
+
+        limits = [int(0.1 * max(len(texts[a]), len(texts[b]))) for a, b in zip(left, right)]
+        verify = fingerprints.EditMatcher(0.1).verifier(pa.array(texts), np.array([0, len(texts)]))
+        for some in (slice(40, None), slice(None)):
+            assert (verify(left[some], right[some]) == (distances <= limits)[some]).all()
+
+
+def test_the_consensus_of_damaged_copies_is_their_original():
+    rng = random.Random(18)
+    original = prose(rng, 400)
+    assert edit_bounds.consensus([damaged(rng, original, "#", 5) for _ in range(20)], 40) == original
+
+
 def test_likeness_falls_with_the_edit_distance(spark):
     rng, pairs = random.Random(12), []
     for _ in range(60):
